@@ -1,0 +1,40 @@
+"""Compare Spark results with DuckDB results, whatever the order of their rows."""
+
+import duckdb
+import pyarrow as pa
+import pyarrow.compute as pc
+import numpy as np
+
+from dockcast.sources.schemas import INPUT_TABLES
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB session in UTC with a view of each input table."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    return connection
+
+
+def _canonical(table: pa.Table) -> pa.Table:
+    """Timestamps without a zone, and rows sorted by the exact columns first."""
+    types = [pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type for field in table.schema]
+    table = table.cast(pa.schema(zip(table.column_names, types, strict=True)))
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in order if not pa.types.is_nested(field.type)])
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Names, types and values must agree; floating-point values to nine digits."""
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows
+    actual, expected = _canonical(actual), _canonical(expected)
+    for name in actual.column_names:
+        ours, theirs = actual[name], expected[name]
+        assert ours.type == theirs.type, name
+        if pa.types.is_floating(ours.type):
+            assert pc.is_null(ours).equals(pc.is_null(theirs)), name
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        else:
+            assert ours.equals(theirs), name
