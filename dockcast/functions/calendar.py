@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockcast.functions.clock import utc_date, utc_hour, utc_minute, utc_weekday
+from dockcast.functions.clock import on_days, utc_date, utc_hour, utc_minute, utc_weekday
 
 Holidays = Collection[date]
 
@@ -21,23 +21,18 @@ FEATURES = tuple(FEATURE_LIMITS)
 SATURDAY = 5
 
 
-def is_holiday(ts: Column | str, holidays: Holidays) -> Column:
-    """Whether the UTC date of ``ts`` is one of ``holidays``."""
-    return utc_date(ts).isin(list(holidays))
-
-
-def calendar_features(ts: Column | str, holidays: Holidays) -> dict[str, Column]:
+def calendar_features(ts: str, holidays: Holidays) -> dict[str, Column]:
     """The five features of a time, by name, ready for ``withColumns``."""
     return {
         "hour": utc_hour(ts),
         "minute": utc_minute(ts),
         "day_of_week": utc_weekday(ts),
         "month": F.month(utc_date(ts)),
-        "is_holiday": is_holiday(ts, holidays).cast("int"),
+        "is_holiday": on_days(ts, holidays).cast("int"),
     }
 
 
-def calendar_cell(ts: Column | str, holidays: Holidays) -> Column:
+def calendar_cell(ts: str, holidays: Holidays) -> Column:
     """The five features of a time packed into one integer, as digits with ``FEATURE_LIMITS`` as bases."""
     cell = F.lit(0)
     for name, feature in calendar_features(ts, holidays).items():
@@ -45,10 +40,6 @@ def calendar_cell(ts: Column | str, holidays: Holidays) -> Column:
     return cell
 
 
-def day_type(ts: Column | str, holidays: Holidays) -> Column:
+def day_type(ts: str, holidays: Holidays) -> Column:
     """``'holiday'``, else ``'weekend'``, else ``'workday'``."""
-    return (
-        F.when(is_holiday(ts, holidays), "holiday")
-        .when(utc_weekday(ts) >= SATURDAY, "weekend")
-        .otherwise("workday")
-    )
+    return F.when(on_days(ts, holidays), "holiday").when(utc_weekday(ts) >= SATURDAY, "weekend").otherwise("workday")

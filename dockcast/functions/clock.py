@@ -4,7 +4,8 @@ Everything is computed from the epoch offset. That keeps results the same in eve
 zone and is cheaper than Spark's zone-aware field extraction.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,15 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
 
 
+def on_days(ts: str, days: Collection[date]) -> Column:
+    """Whether the column ``ts`` falls on one of some UTC dates."""
+    if not days:
+        return F.lit(False)
+    # One SQL string, because ``isin`` makes several calls to the JVM for each date.
+    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds(`{ts}`) / {DAY}))) IN ({dates})")
+
+
 def utc_midnight(day: Column | str) -> Column:
     """The instant at which a UTC date begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)

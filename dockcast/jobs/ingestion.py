@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.clock import as_utc, floor_time
-from dockcast.operators.landing import file_verdicts
+from dockcast.operators.landing import FILE_KEY, file_verdicts, observed_fields
 from dockcast.operators.series import first_arrivals, merge_first_arrivals
 from dockcast.operators.snapshots import STANDARD_RULES, STATION_FIELDS, SnapshotRules, station_rows, to_bronze
+from dockcast.session import SNAPSHOT_SCANS, session_settings
 from dockcast.sources.files import require_locations
 from dockcast.sources.inputs import landing_stream, parquet_stream
 from dockcast.sources.schemas import bronze_schema, countries_with
@@ -56,16 +57,12 @@ def load_bronze(
     """Append every new file to ``bronze`` once, as a whole document with its name and the run's clock."""
     require_locations(landing=landing)
     documents = to_bronze(landing_stream(warehouse.spark, landing, landing_format), as_utc(now))
-    report = append_to_files(documents, warehouse.location("bronze"), checkpoint)
+    with session_settings(warehouse.spark, SNAPSHOT_SCANS):
+        report = append_to_files(documents, warehouse.location("bronze"), checkpoint)
     log.info("Bronze: %s", report)
     return report
 
 
-def read_bronze(warehouse: Warehouse, schema: str | None = None) -> DataFrame:
-    """The bronze table, whole or by a narrower schema."""
-    return warehouse.spark.read.schema(schema or bronze_schema()).parquet(warehouse.location("bronze"))
-
-
 def load_silver(
     warehouse: Warehouse, bronze_path: str, checkpoint: str, rules: SnapshotRules = STANDARD_RULES
 ) -> StreamReport:
@@ -77,10 +74,9 @@ def load_silver(
     schema = bronze_schema(countries_with(STATION_FIELDS))
     has_no_time = replace(rules, fail_on_invalid_name=False).time().isNull()
     bronze = counting_skipped(parquet_stream(warehouse.spark, bronze_path, schema), has_no_time)
-    # Files of a folder can share a delivery time. The one observed earlier then comes first.
-    rows = station_rows(bronze, rules).withColumn("observed_at", F.col("ts"))
-    firsts = first_per_bucket(rows, ["snapshot_id", "observed_at", "position"])
-    report = append_to_table(firsts, warehouse.table("silver"), checkpoint, "update")
+    firsts = first_per_bucket(station_rows(bronze, rules), ["snapshot_id", "position"])
+    with session_settings(warehouse.spark, SNAPSHOT_SCANS):
+        report = append_to_table(firsts, warehouse.table("silver"), checkpoint, "update")
     log.info("Silver: %s", report)
 
     if report.rows_skipped:
@@ -92,11 +88,18 @@ def load_silver(
 
 def quarantine_files(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     """Write a verdict per file to ``landing_verdicts``, and the files that are not ok to ``quarantine``."""
-    verdicts = warehouse.table("landing_verdicts").overwrite(file_verdicts(landing))
-    warehouse.table("quarantine").overwrite(landing.join(verdicts.where(F.col("verdict") != "ok"), "file_id"))
+    with session_settings(warehouse.spark, SNAPSHOT_SCANS):
+        verdicts = warehouse.table("landing_verdicts").overwrite(file_verdicts(landing))
+        warehouse.table("quarantine").overwrite(landing.join(verdicts.where(F.col("verdict") != "ok"), FILE_KEY))
     return verdicts
 
 
+def profile_fields(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
+    """Overwrite ``landing_fields`` with the fields that the files hold, so that a changed feed is noticed."""
+    with session_settings(warehouse.spark, SNAPSHOT_SCANS):
+        return warehouse.table("landing_fields").overwrite(observed_fields(landing))
+
+
 def deduplicate_readings(warehouse: Warehouse, readings: DataFrame, checkpoint: str) -> StreamReport:
     """Append one reading per new station and bucket of a stream to the folder ``bucketed_readings``."""
     report = append_to_files(any_per_bucket(readings), warehouse.location("bucketed_readings"), checkpoint)

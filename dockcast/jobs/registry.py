@@ -21,8 +21,8 @@ def new_run_ids() -> Column:
 
 
 def error_tag() -> Column:
-    """``test_mae`` as the text of a tag, to two decimals."""
-    return F.format_string("%.2f", "test_mae")
+    """``test_mae`` as the text of a tag, rounded to two decimals."""
+    return F.bround("test_mae", 2).cast("string")
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,8 @@ class Registry:
 
     def holidays(self) -> list[date]:
         """The holidays that models know: the ``public_holidays`` table or, without one, the statutory rule."""
-        listed = self.warehouse.table("public_holidays")
-        if listed.version():
-            return holiday_dates(listed.read())
+        if self.warehouse.has("public_holidays"):
+            return holiday_dates(self.warehouse.read("public_holidays"))
         years = self.warehouse.spark.range(*_STATUTORY_YEARS).select(F.col("id").cast("int").alias("year"))
         return holiday_dates(statutory_holidays(years))
 

@@ -33,9 +33,10 @@ from dockcast.operators.registry import (
     VALIDATION_TAGS,
     with_next_version,
 )
-from dockcast.operators.series import observed
+from dockcast.operators.series import known_stations, observed
 from dockcast.operators.splits import with_cutoffs, with_overrides
 from dockcast.sources.schemas import TREES
+from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,26 @@ class ChainOutcome:
     validations: DataFrame
 
 
+def configure_models(warehouse: Warehouse, target: str | None = None, station_id: int | None = None) -> DataFrame:
+    """Give every station of gold that has no model one with default parameters, or just one such station.
+
+    Returns:
+        The new rows of ``model_configs``. Their target is 'prod' unless another is given.
+    """
+    stations = known_stations(warehouse.read("gold")).select("station_id").distinct()
+    if station_id is not None:
+        stations = stations.where(F.col("station_id") == station_id)
+    parameters = {
+        "model_name": F.format_string("station_%d", "station_id"),
+        "deploy_target": F.lit(target or "prod"),
+        "force_promotion": F.lit("False"),
+        "force_retrain": F.lit(False),
+        "train_cutoff": F.lit(""),
+    }
+    configs = warehouse.table("model_configs")
+    return configs.append(stations.join(configs.read(), "station_id", "left_anti").withColumns(parameters))
+
+
 def run_baseline(
     warehouse: Warehouse,
     train_cutoff: str | None = None,
@@ -66,17 +87,20 @@ def run_baseline(
     configs = with_overrides(registry.configs, train_cutoff=train_cutoff, force_retrain=force_retrain)
     baselines = registry.aliases.where(F.col("alias_name") == BASELINE).select("model_name", "alias_name")
     is_due = F.col("alias_name").isNull() | F.col("force_retrain").eqNullSafe(True)
-    models = with_cutoffs(configs, now).join(baselines, "model_name", "left").withColumn("is_due", is_due)
-    means = fit_means(observed(warehouse.read("gold")), models.where("is_due"))
+    models = materialize(with_cutoffs(configs, now).join(baselines, "model_name", "left").withColumn("is_due", is_due))
+    due = models.where("is_due")
+    # Few models are due on an ordinary day. Catalyst can apply a semi join even before gold is aggregated.
+    means = fit_means(observed(warehouse.read("gold")).join(due, "station_id", "left_semi"), due)
 
     is_trained = F.col("mean_bikes").isNotNull()
+    figures = ["n_train", "n_test", "mean_bikes", "train_mae", "test_mae"]
     outcomes = warehouse.table("baseline_outcomes").overwrite(
         with_next_version(models, registry.versions)
         .join(means, "station_id", "left")
         .select(
             "model_name",
             F.when(is_trained, "trained").when(F.col("is_due"), "no_data").otherwise("skipped").alias("outcome"),
-            *("n_train", "n_test", "mean_bikes", "train_mae", "test_mae"),
+            *figures,
             F.when(is_trained, F.col("next_version")).alias("model_version"),
             F.when(is_trained, new_run_ids()).alias("run_id"),
         )

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.calendar import Holidays, calendar_cell
-from dockcast.models.forest import TreeSettings, grow_trees, model_columns
+from dockcast.models.forest import TreeSettings, grow_trees
 from dockcast.models.scoring import Period, with_errors
 from dockcast.operators.splits import is_training
 from dockcast.sources.schemas import TREES
 
 DEFAULT_SETTINGS = TreeSettings()
-# Even the shortest forest of a search should get close to its limit, so the search takes longer steps.
-SEARCH_SETTINGS = TreeSettings(learning_rate=0.3)
 
 
 def cell_totals(observations: DataFrame, holidays: Holidays) -> DataFrame:
@@ -44,7 +42,7 @@ def fit_trees(totals: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> D
         group = group.sort_by("cell")
         own_settings = replace(settings, **{name: group[name][0].as_py() for name in varied})
         model = grow_trees(*(group[name].to_numpy() for name in ("cell", "count", "total")), own_settings)
-        return pa.table({key: group[key][:1] for key in keys} | model_columns([model]))
+        return pa.table({key: group[key][:1] for key in keys} | model.columns())
 
     schema = f"{totals.select(keys).schema.toNullable().toDDL()}, base_score double, trees {TREES}"
     return totals.groupBy(keys).applyInArrow(fit, schema)
@@ -82,7 +80,7 @@ def search_settings(
     totals = cell_totals(observations.where(F.col("ts") <= F.lit(fit_until)), holidays)
     longest = fit_trees(
         totals.withColumn("max_depth", F.explode(F.lit(list(depths)))),
-        replace(SEARCH_SETTINGS, n_trees=max(tree_counts)),
+        replace(DEFAULT_SETTINGS, n_trees=max(tree_counts)),
     )
     candidates = longest.withColumn("n_trees", F.explode(F.lit(list(tree_counts))))
     candidates = candidates.withColumn("trees", F.slice("trees", 1, "n_trees"))
@@ -100,5 +98,5 @@ def refit_chosen(trials: DataFrame, observations: DataFrame, holidays: Holidays,
     """Fit each station's chosen setting on everything up to ``cutoff``, and add its ``test_mae`` after it."""
     chosen = trials.where("chosen").select("station_id", "max_depth", "n_trees")
     known = F.col("ts") <= F.lit(cutoff)
-    models = fit_trees(cell_totals(observations.where(known), holidays).join(chosen, "station_id"), SEARCH_SETTINGS)
+    models = fit_trees(cell_totals(observations.where(known), holidays).join(chosen, "station_id"))
     return with_errors(models, observations.where(~known), holidays, {"test": Period(after=cutoff)})

@@ -52,9 +52,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4) -> DataFrame:
         cluster's mean profile.
     """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    shapes = sorted(row.profile for row in profiles.select("profile").distinct().take(k + 1))
+    if not shapes:
         return profiles.select("station_id", F.col("station_id").alias("cluster_id"), F.lit(0.0).alias("distance"))
-    members = _assign(profiles, _fill_up(profiles, _best_centres(profiles, k), k))
+    members = _assign(profiles, shapes if len(shapes) <= k else _fill_up(profiles, _best_centres(profiles, k), k))
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(_HOURS)))
     clusters = members.groupBy("cluster").agg(F.min("station_id").alias("cluster_id"), mean_profile.alias("mean"))
     # At most k rows.

@@ -5,8 +5,8 @@ of position ``i`` (from 1) are ``2i``, for values below the threshold, and ``2i
 a feature is a leaf.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,35 @@ from dockcast.functions.calendar import FEATURE_LIMITS, FEATURES
 class TreeSettings:
     """Hyper-parameters of squared-error gradient boosting.
 
-    A few weeks of history put only a few observations into each calendar cell, so the defaults are
-    small: on a validation week they beat 100 trees of depth 6 at a tenth of the cost.
+    A few weeks of history put only a few observations into each calendar cell. Large forests learn
+    their noise, so the defaults are small.
     """
 
-    n_trees: int = 20
+    n_trees: int = 10
     max_depth: int = 4
-    learning_rate: float = 0.15
-    l2_penalty: float = 1.0
+    learning_rate: float = 0.3
+    l2_penalty: float = 10.0
+
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.max_depth, self.learning_rate, self.l2_penalty) <= 0:
+            raise ValueError(f"All tree settings must be positive: {self}")
+
+
+class Forest(NamedTuple):
+    """One stored model. Either part may be lost."""
+
+    base_score: float | None
+    trees: pa.ListArray | None
+
+    def columns(self) -> dict[str, pa.Array]:
+        """The model as one row of the columns ``base_score`` and ``trees``."""
+        trees = pa.ListArray.from_arrays([0, len(self.trees)], self.trees)
+        return {"base_score": pa.array([self.base_score]), "trees": trees}
+
+
+def forests_of(base_scores: pa.Array | pa.ChunkedArray, trees: pa.Array | pa.ChunkedArray) -> list[Forest]:
+    """The models in the columns ``base_score`` and ``trees``."""
+    return [Forest(score.as_py(), own_trees.values) for score, own_trees in zip(base_scores, trees, strict=True)]
 
 
 def cell_features(cells: np.ndarray) -> np.ndarray:
@@ -34,49 +55,50 @@ def cell_features(cells: np.ndarray) -> np.ndarray:
     return np.array(np.unravel_index(cells, tuple(FEATURE_LIMITS.values())))
 
 
-def grow_trees(
-    cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: TreeSettings
-) -> tuple[float, pa.ListArray]:
+def grow_trees(cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: TreeSettings) -> Forest:
     """Boost regression trees on the count and the sum of the observations in each calendar cell.
 
     For squared error that gives the same trees as the observations themselves. Splits and leaves
-    follow the L2-regularised objective of Chen and Guestrin (KDD 2016). There are only a few dozen
-    possible splits, so one matrix product scores them all for a whole level of a tree.
+    follow the L2-regularised objective of Chen and Guestrin (KDD 2016). Trees grow level by level,
+    from a histogram per node over the few dozen values that the features take.
     """
     features = cell_features(cells)
-    # Split 0 sends everything left. It wins where no real split gains anything, and marks a leaf.
-    splits = [(0, np.inf)] + [(i, value) for i, row in enumerate(features) for value in np.unique(row)[1:]]
-    split_feature, split_threshold = (np.array(column) for column in zip(*splits, strict=True))
-    goes_right = features[split_feature].T >= split_threshold
-    goes_left = 1.0 - goes_right
+    widest = max(FEATURE_LIMITS.values())
+    codes, cell_bins = np.unique(features + widest * np.arange(len(FEATURES))[:, None], return_inverse=True)
+    bin_feature, bin_value = np.divmod(codes, widest)
+    # Each bin's value is a threshold. Split 0 sends everything left instead: it wins where no real
+    # split gains anything, and marks a leaf.
+    threshold = np.append(np.inf, bin_value[1:])
+    bin_goes_left = ((bin_feature[:, None] == bin_feature) & (bin_value[:, None] < threshold)).astype(float)
+    cell_goes_right = (features[bin_feature].T >= threshold).ravel()
+    cell_start = np.arange(len(cells)) * len(codes)
 
     base_score = sums.sum() / counts.sum()
     residuals = sums - base_score * counts
-    every_cell = np.arange(len(cells))
     chosen = np.zeros((settings.n_trees, 2 ** (settings.max_depth + 1) - 1), dtype=np.intp)
     leaves = np.zeros(chosen.shape)
     for tree in range(settings.n_trees):
         node = np.zeros(len(cells), dtype=np.intp)
-        for depth in range(settings.max_depth + 1):
-            width = 2**depth
+        weights = [np.concatenate([values] * len(FEATURES)) for values in (residuals, counts)]
+        for width in 2 ** np.arange(settings.max_depth):
+            slots = (cell_bins.reshape(features.shape) + node * len(codes)).ravel()
+            histograms = (np.bincount(slots, values, width * len(codes)) for values in weights)
+            total, size = (histogram.reshape(width, -1) @ bin_goes_left for histogram in histograms)
             level = slice(width - 1, 2 * width - 1)
-            weight = np.bincount(node, counts, width) + settings.l2_penalty
-            leaves[tree, level] = settings.learning_rate * np.bincount(node, residuals, width) / weight
-            if depth < settings.max_depth:
-                by_node = np.zeros((2 * width, len(cells)))
-                by_node[node, every_cell], by_node[width + node, every_cell] = residuals, counts
-                chosen[tree, level] = best = _best_splits(by_node @ goes_left, settings.l2_penalty)
-                node = 2 * node + goes_right[every_cell, best[node]]
-        residuals = residuals - leaves[tree, level][node] * counts
-    return base_score, _as_trees(split_feature[chosen], split_threshold[chosen], leaves)
-
-
-def _best_splits(left: np.ndarray, l2_penalty: float) -> np.ndarray:
-    """The best split per node, from the residual sums (upper rows) and counts that each sends left."""
-    width = len(left) // 2
-    right = left[:, :1] - left
-    score = left[:width] ** 2 / (left[width:] + l2_penalty) + right[:width] ** 2 / (right[width:] + l2_penalty)
-    score[:, 1:] *= (left[width:, 1:] > 0) & (right[width:, 1:] > 0)
+            leaves[tree, level] = total[:, 0] / (size[:, 0] + settings.l2_penalty)
+            chosen[tree, level] = best = _best_splits(total, size, settings.l2_penalty)
+            node = 2 * node + cell_goes_right[cell_start + best[node]]
+        total, size = (np.bincount(node, values, 2**settings.max_depth) for values in (residuals, counts))
+        leaves[tree, -len(total) :] = lowest = total / (size + settings.l2_penalty)
+        residuals = residuals - settings.learning_rate * lowest[node] * counts
+    return Forest(base_score, _as_trees(bin_feature[chosen], threshold[chosen], settings.learning_rate * leaves))
+
+
+def _best_splits(left_total: np.ndarray, left_size: np.ndarray, l2_penalty: float) -> np.ndarray:
+    """The best split per node, from the summed residuals and the observations that each split sends left."""
+    right_total, right_size = left_total[:, :1] - left_total, left_size[:, :1] - left_size
+    score = left_total**2 / (left_size + l2_penalty) + right_total**2 / (right_size + l2_penalty)
+    score[:, 1:] *= (left_size * right_size)[:, 1:] > 0
     return score.argmax(axis=1)
 
 
@@ -91,20 +113,13 @@ def _as_trees(feature: np.ndarray, threshold: np.ndarray, leaf: np.ndarray) -> p
     return pa.ListArray.from_arrays(np.arange(0, leaf.size + 1, leaf.shape[1], dtype=np.int32), nodes)
 
 
-def model_columns(models: Sequence[tuple[float, pa.ListArray]]) -> dict[str, pa.Array]:
-    """The ``base_score`` and ``trees`` columns for one or more results of :func:`grow_trees`."""
-    base_scores, forests = zip(*models, strict=True)
-    ends = np.cumsum([0, *map(len, forests)], dtype=np.int32)
-    return {"base_score": pa.array(base_scores), "trees": pa.ListArray.from_arrays(ends, pa.concat_arrays(forests))}
-
-
-def walk_trees(base_score: pa.DoubleScalar, trees: pa.ListScalar, features: np.ndarray) -> np.ndarray:
+def walk_trees(forest: Forest, features: np.ndarray) -> np.ndarray:
     """A stored model's prediction for each column of ``features``; NaN where the model is damaged."""
     n_times = features.shape[1]
-    if not (base_score.is_valid and trees.is_valid) or trees.values.null_count:
+    if forest.base_score is None or forest.trees is None or forest.trees.null_count:
         return np.full(n_times, np.nan)
-    sizes = trees.values.value_lengths().to_numpy().astype(np.intp)
-    names, thresholds, leaves = trees.values.flatten().flatten()
+    sizes = forest.trees.value_lengths().to_numpy().astype(np.intp)
+    names, thresholds, leaves = forest.trees.flatten().flatten()
     feature = pc.index_in(names, pa.array(FEATURES)).fill_null(-1).to_numpy()
     threshold = thresholds.to_numpy(zero_copy_only=False)
     is_leaf = names.is_null().to_numpy(zero_copy_only=False)
@@ -126,4 +141,4 @@ def walk_trees(base_score: pa.DoubleScalar, trees: pa.ListScalar, features: np.n
     at_rest = np.append(is_leaf, True)
     while not at_rest[node].all():
         node = successors[2 * node + (values[feature_start[node] + times] >= threshold[node])]
-    return np.full(n_times, base_score.as_py()) + value[node].sum(axis=0)
+    return np.full(n_times, forest.base_score) + value[node].sum(axis=0)

@@ -10,17 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockcast.functions.calendar import Holidays, calendar_cell
-from dockcast.functions.clock import DAY, add_seconds, utc_midnight
+from dockcast.functions.clock import DAY
 from dockcast.functions.parsing import DEFAULT_HOLD_OUT, says_true
 from dockcast.models.boosting import DEFAULT_SETTINGS
-from dockcast.models.forest import TreeSettings, grow_trees, model_columns
-from dockcast.models.scoring import MODEL, Period, with_errors
+from dockcast.models.forest import TreeSettings, cell_features, grow_trees, walk_trees
 from dockcast.operators.promotion import CHALLENGER_OUTCOMES, challenger_outcome
 from dockcast.session import task_count
-from dockcast.sources.schemas import TREES
-from dockcast.sources.scratch import materialize
 
-_STATION_DAY = ["station_id", "day"]
+# What is kept of a model: its test error, and its error on its own day and on each observed day after it.
+_RECORD = "struct<test_mae: double, day: date, day_number: int, daily_mae: array<double>>"
+_DAILY_FITS = f"station_id bigint, n_train bigint, n_day bigint, trees {_RECORD}, mean {_RECORD}"
 
 
 def replay_policy(
@@ -34,9 +33,13 @@ def replay_policy(
 
     At each midnight a station's trees are fitted on its observations up to ``hold_out`` earlier and
     tested on the rest so far. The promotion rules then pick the Champion that forecasts the day.
-    Fitting does not depend on those decisions, so all days are fitted in one go, and the policy is
+    Fitting does not depend on those decisions, so all days are fitted in one pass, and the policy is
     a window over their errors.
 
+    The Baseline is the first day's unless retraining is forced. A Challenger must beat the
+    Champion's logged error, so the Champion is the best Challenger so far, or the latest one if
+    promotion is forced.
+
     Returns:
         One row per configured station and ``day`` that has training, test and own observations:
         the new model's ``n_train``, ``test_mae`` and ``outcome``; ``baseline_test_mae``, which it had
@@ -44,103 +47,71 @@ def replay_policy(
         the day the errors of the Champion, the new model and the Baseline, as ``champion_mae``,
         ``fresh_mae`` and ``baseline_mae``.
     """
-    held_out = int(hold_out.total_seconds())
-    history = materialize(observations.join(configs, "station_id", "left_semi"))
-    models = materialize(_daily_models(history, holidays, settings, held_out))
-
-    midnight = utc_midnight("day")
-    cutoff, eve = add_seconds(midnight, -held_out), add_seconds(midnight, -1)
-    the_day = {"day": Period(eve, add_seconds(eve, DAY))}
-    tested = with_errors(
-        _in_roles(models, {"fresh": F.col("day"), "baseline": F.col("day")}).withColumn("trees", _trees_of_role()),
-        history,
-        holidays,
-        {"train": Period(until=cutoff), "test": Period(cutoff, eve), **the_day},
-    )
-    days = tested.groupBy(_STATION_DAY).agg(
-        *(_of_role("fresh", name).alias(name) for name in ("n_train", "n_day", "test_mae")),
-        _of_role("fresh", "day_mae").alias("fresh_mae"),
-        _of_role("baseline", "test_mae").alias("mean_test_mae"),
-    )
-    decisions = materialize(_decide(days.join(configs, "station_id")))
+    history = observations.join(configs, "station_id", "left_semi")
+    fits = _daily_fits(history, holidays, settings, int(hold_out.total_seconds()))
 
-    on_duty = (
-        _in_roles(decisions, {"champion": F.col("champion_day"), "baseline": F.col("baseline_day")})
-        .join(models.withColumnRenamed("day", "trained_on"), ["station_id", "trained_on"])
-        .select(*_STATION_DAY, "role", "base_score", _trees_of_role().alias("trees"))
-    )
-    outcomes = (
-        with_errors(on_duty, history, holidays, the_day)
-        .groupBy(_STATION_DAY)
-        .agg(*(_of_role(role, "day_mae").alias(f"{role}_mae") for role in ("champion", "baseline")))
-    )
-    return decisions.join(outcomes, _STATION_DAY).select(
-        *_STATION_DAY,
-        *("n_train", "test_mae", "baseline_test_mae", "outcome", "champion_day"),
-        *("n_day", "champion_mae", "fresh_mae", "baseline_mae"),
+    so_far = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    baseline = F.when(F.col("force_retrain"), F.col("mean")).otherwise(F.first("mean").over(so_far))
+    challenger = F.when(F.col("outcome").isin(*CHALLENGER_OUTCOMES), F.col("trees"))
+    latest, best = F.last(challenger, ignorenulls=True).over(so_far), F.min(challenger).over(so_far)
+    return (
+        fits.select("*", "trees.day", "trees.day_number", "trees.test_mae")
+        .join(configs, "station_id")
+        .withColumn("baseline", baseline)
+        .withColumn("outcome", challenger_outcome(F.col("test_mae"), F.col("baseline.test_mae")))
+        .withColumn("champion", F.when(says_true(F.col("force_promotion")), latest).otherwise(best))
+        .select(
+            "station_id",
+            "day",
+            "n_train",
+            "test_mae",
+            F.col("baseline.test_mae").alias("baseline_test_mae"),
+            "outcome",
+            F.col("champion.day").alias("champion_day"),
+            "n_day",
+            _error_today("champion").alias("champion_mae"),
+            _error_today("trees").alias("fresh_mae"),
+            _error_today("baseline").alias("baseline_mae"),
+        )
     )
 
 
-def _daily_models(history: DataFrame, holidays: Holidays, settings: TreeSettings, held_out: int) -> DataFrame:
-    """A model per station and day. The days share one copy of the history instead of each getting its own."""
-    schema = StructType.fromDDL(f"station_id bigint, day date, base_score double, trees {TREES}")
-    no_models = to_arrow_schema(schema).empty_table()
+def _error_today(record: str) -> Column:
+    return F.get(f"{record}.daily_mae", F.col("day_number") - F.col(f"{record}.day_number"))
+
+
+def _daily_fits(history: DataFrame, holidays: Holidays, settings: TreeSettings, held_out: int) -> DataFrame:
+    """The trees and the mean of each station and day. The days share one copy of the station's series."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_DAILY_FITS))
 
     def fit_each_day(group: pa.Table) -> pa.Table:
         group = group.sort_by("seconds")
         seconds, bikes = group["seconds"].to_numpy(), group["bikes"].to_numpy()
         cells, position = np.unique(group["cell"].to_numpy(), return_inverse=True)
-        days, models = [], []
-        for day in np.unique(seconds // DAY):
-            n_train, n_known = np.searchsorted(seconds, (day * DAY - held_out, day * DAY - 1), side="right")
-            if 0 < n_train < n_known:
-                counts, sums = (np.bincount(position[:n_train], weights) for weights in (None, bikes[:n_train]))
-                seen = np.flatnonzero(counts)
-                days.append(int(day))
-                models.append(grow_trees(cells[seen], counts[seen].astype(float), sums[seen], settings))
-        if not models:
-            return no_models
-        keys = {"station_id": pa.repeat(group["station_id"][0], len(days)), "day": pa.array(days, pa.date32())}
-        return pa.table(keys | model_columns(models))
+        days, starts, sizes = np.unique(seconds // DAY, return_index=True, return_counts=True)
+        features, fits = cell_features(cells), []
+        for number, n_train in enumerate(np.searchsorted(seconds, days * DAY - held_out, side="right")):
+            if not 0 < n_train < starts[number]:
+                continue
+            counts, sums = (np.bincount(position[:n_train], weights) for weights in (None, bikes[:n_train]))
+            seen = np.flatnonzero(counts)
+            forest = grow_trees(cells[seen], counts[seen].astype(float), sums[seen], settings)
+            predictions = {"trees": walk_trees(forest, features)[position[n_train:]], "mean": forest.base_score}
+
+            fit = {"station_id": group["station_id"][0].as_py(), "n_train": n_train, "n_day": sizes[number]}
+            for name, predicted in predictions.items():
+                errors = np.abs(predicted - bikes[n_train:])
+                fit[name] = {
+                    "test_mae": errors[: starts[number] - n_train].mean(),
+                    "day": int(days[number]),
+                    "day_number": number,
+                    "daily_mae": np.add.reduceat(errors, starts[number:] - n_train) / sizes[number:],
+                }
+            fits.append(fit)
+        return pa.Table.from_pylist(fits, arrow_schema)
 
     examples = history.select(
         "station_id", F.unix_seconds("ts").alias("seconds"), calendar_cell("ts", holidays).alias("cell"), "bikes"
     )
     by_station = examples.repartition(task_count(history.sparkSession), "station_id").groupBy("station_id")
-    return by_station.applyInArrow(fit_each_day, schema).select(*_STATION_DAY, *MODEL)
-
-
-def _decide(days: DataFrame) -> DataFrame:
-    """Apply the promotion rules day by day.
-
-    The Baseline is the first day's unless retraining is forced. A Challenger must beat the
-    Champion's logged error, so the Champion is the best Challenger so far, or the latest one if
-    promotion is forced.
-    """
-    so_far = Window.partitionBy("station_id").orderBy("day")
-    todays_mean = F.struct("day", "mean_test_mae")
-    baseline = F.when(F.col("force_retrain"), todays_mean).otherwise(F.first(todays_mean).over(so_far))
-    is_challenger = F.col("outcome").isin(*CHALLENGER_OUTCOMES)
-    latest = F.max(F.when(is_challenger, F.col("day"))).over(so_far)
-    best = F.min(F.when(is_challenger, F.struct("test_mae", "day"))).over(so_far)["day"]
-    return (
-        days.withColumns({"baseline_day": baseline["day"], "baseline_mae": baseline["mean_test_mae"]})
-        .withColumn("outcome", challenger_outcome())
-        .withColumn("champion_day", F.when(says_true(F.col("force_promotion")), latest).otherwise(best))
-        .withColumnRenamed("baseline_mae", "baseline_test_mae")
-    )
-
-
-def _in_roles(rows: DataFrame, trained_on: dict[str, Column]) -> DataFrame:
-    """Repeat each row per ``role``, with the day on which the model in that role was ``trained_on``."""
-    roles = F.map_from_arrays(F.lit(list(trained_on)), F.array(*trained_on.values()))
-    return rows.select("*", F.explode(roles).alias("role", "trained_on"))
-
-
-def _trees_of_role() -> Column:
-    """A model's base score is its training mean, so without its trees it is that day's baseline."""
-    return F.when(F.col("role") == "baseline", F.slice("trees", 1, 0)).otherwise(F.col("trees"))
-
-
-def _of_role(role: str, column: str) -> Column:
-    return F.max(F.when(F.col("role") == role, F.col(column)))
+    return by_station.applyInArrow(fit_each_day, _DAILY_FITS)

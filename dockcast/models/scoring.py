@@ -5,7 +5,7 @@ they score. Models and series meet in a co-grouping by station, and each model i
 calendar cell. A damaged model gives null predictions and stops nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.functions.clock import grid_times
-from dockcast.models.forest import cell_features, walk_trees
+from dockcast.models.forest import cell_features, forests_of, walk_trees
 from dockcast.session import task_count
 
 MODEL = ["base_score", "trees"]
@@ -42,7 +43,21 @@ def _predictions(models: pa.Table, cells: pa.ChunkedArray) -> list[np.ndarray]:
     """For each model, its prediction per entry of ``cells``."""
     distinct, position = np.unique(cells.to_numpy(), return_inverse=True)
     features = cell_features(distinct)
-    return [walk_trees(*model, features)[position] for model in zip(*models.select(MODEL), strict=True)]
+    return [walk_trees(forest, features)[position] for forest in forests_of(*models.select(MODEL))]
+
+
+def _per_station(
+    models: DataFrame, rows: DataFrame, compute: Callable[[pa.Table, pa.Table], Sequence], fields: Sequence[StructField]
+) -> DataFrame:
+    """Call ``compute`` with each station's models and rows. It returns one column per field."""
+    schema = StructType(list(fields)).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_table(own_models: pa.Table, own_rows: pa.Table) -> pa.Table:
+        # Timestamps arrive labelled with the session's zone, and the schema relabels them as UTC.
+        return pa.table(compute(own_models, own_rows), schema=arrow_schema)
+
+    return models.groupBy("station_id").cogroup(rows.groupBy("station_id")).applyInArrow(as_table, schema)
 
 
 def with_predictions(series: DataFrame, models: DataFrame, holidays: Holidays) -> DataFrame:
@@ -57,16 +72,14 @@ def with_predictions(series: DataFrame, models: DataFrame, holidays: Holidays) -
     carried = [field for field in models.schema if field.name not in ("station_id", *MODEL)]
     carried_names = [field.name for field in carried]
 
-    def score(rows: pa.Table, model: pa.Table) -> pa.Table:
+    def score(model: pa.Table, rows: pa.Table) -> list[pa.Array]:
         rows = rows if len(model) else rows[:0]
         predicted = np.concatenate([np.empty(0), *_predictions(model, rows["cell"])])
         repeated = model.select(carried_names).take(np.zeros(len(rows), dtype=int))
-        columns = {name: rows[name] for name in own_columns} | {name: repeated[name] for name in carried_names}
-        return pa.table(columns | {"prediction": pa.array(predicted, mask=np.isnan(predicted))})
+        return [*rows.select(own_columns), *repeated, pa.array(predicted, mask=np.isnan(predicted))]
 
-    schema = StructType([*series.schema, *carried, StructField("prediction", DoubleType())]).toNullable()
-    by_station = series.withColumn("cell", calendar_cell("ts", holidays)).groupBy("station_id")
-    return by_station.cogroup(models.groupBy("station_id")).applyInArrow(score, schema)
+    fields = [*series.schema, *carried, StructField("prediction", DoubleType())]
+    return _per_station(models, series.withColumn("cell", calendar_cell("ts", holidays)), score, fields)
 
 
 def with_errors(
@@ -83,9 +96,9 @@ def with_errors(
         for name in periods
         for pattern, data_type in (("n_{}", LongType()), ("n_{}_scored", LongType()), ("{}_mae", DoubleType()))
     ]
-    added_types = {field.name: pa.int64() if field.dataType == LongType() else pa.float64() for field in added}
+    n_added = len(added)
 
-    def measure(group: pa.Table, rows: pa.Table) -> pa.Table:
+    def measure(group: pa.Table, rows: pa.Table) -> list[pa.Array | list]:
         times, bikes = rows["micros"].to_numpy(), rows["bikes"].to_numpy()
         figures = []
         for predicted, bounds in zip(_predictions(group, rows["cell"]), group["bounds"].to_pylist(), strict=True):
@@ -94,17 +107,13 @@ def with_errors(
                 # Sorted, so that the sum does not depend on the order in which rows arrive.
                 scored = np.sort(errors[~np.isnan(errors)])
                 figures += [len(errors), len(scored), scored.mean() if len(scored) else None]
-        result = group.select(own_columns)
-        for index, (name, data_type) in enumerate(added_types.items()):
-            result = result.append_column(name, pa.array(figures[index :: len(added_types)], data_type))
-        return result
+        return [*group.select(own_columns), *(figures[index::n_added] for index in range(n_added))]
 
     bounded = models.withColumn("bounds", F.array(*(period.micros() for period in periods.values())))
     cells = observations.select(
         "station_id", F.unix_micros("ts").alias("micros"), calendar_cell("ts", holidays).alias("cell"), "bikes"
     )
-    schema = StructType([*models.schema, *added]).toNullable()
-    return bounded.groupBy("station_id").cogroup(cells.groupBy("station_id")).applyInArrow(measure, schema)
+    return _per_station(bounded, cells, measure, [*models.schema, *added])
 
 
 def distinct_cells(series: DataFrame, holidays: Holidays) -> list[int]:
@@ -118,9 +127,9 @@ def with_can_predict(models: DataFrame, cells: Sequence[int]) -> DataFrame:
     features = cell_features(np.array(cells, dtype=int))
 
     @F.arrow_udf("boolean")
-    def covers_cells(base_scores: pa.Array, forests: pa.Array) -> pa.Array:
-        stored = zip(base_scores, forests, strict=True)
-        return pa.array([np.isfinite(walk_trees(*model, features)).all() for model in stored], pa.bool_())
+    def covers_cells(base_scores: pa.Array, trees: pa.Array) -> pa.Array:
+        forecasts = (walk_trees(forest, features) for forest in forests_of(base_scores, trees))
+        return pa.array([np.isfinite(forecast).all() for forecast in forecasts], pa.bool_())
 
     is_stored = F.col("base_score").isNotNull() & F.col("trees").isNotNull()
     return _spread(models).withColumn("can_predict", is_stored & covers_cells(*MODEL))
@@ -131,12 +140,12 @@ def forecast_next_day(models: DataFrame, now: datetime, holidays: Holidays) -> D
 
     A model that fails anywhere on the grid gives no rows at all.
     """
-    grid = F.transform(grid_times(now), lambda ts: calendar_cell(ts, holidays))
-    features = cell_features(np.array(models.sparkSession.range(1, numPartitions=1).select(grid).first()[0]))
+    grid = models.sparkSession.tvf.explode(grid_times(now)).toDF("ts").select(calendar_cell("ts", holidays))
+    features = cell_features(np.array([row[0] for row in grid.collect()]))
 
     @F.arrow_udf("array<double>")
-    def score_grid(base_scores: pa.Array, forests: pa.Array) -> pa.Array:
-        forecasts = (walk_trees(*model, features) for model in zip(base_scores, forests, strict=True))
+    def score_grid(base_scores: pa.Array, trees: pa.Array) -> pa.Array:
+        forecasts = (walk_trees(forest, features) for forest in forests_of(base_scores, trees))
         return pa.array([None if np.isnan(day).any() else day for day in forecasts], pa.list_(pa.float64()))
 
     others = [name for name in models.columns if name not in MODEL]

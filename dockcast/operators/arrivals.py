@@ -27,10 +27,17 @@ def split_by_arrival(rows: DataFrame, *boundaries: datetime) -> list[DataFrame]:
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
-    """The buckets whose readings disagree on ``bikes``, with the value that is kept and the range."""
+    """The buckets whose readings disagree on ``bikes``, with the value that is kept and the range.
+
+    Few buckets do. One cheap aggregation finds them, and only their readings are counted distinctly.
+    """
+    key = ["station_id", "ts"]
+    rows = _placed(readings).withColumn("ts", floor_time("ts"))
+    partly_null = F.count("bikes").between(1, F.count("*") - 1)
+    buckets = rows.groupBy(key).agg(((F.min("bikes") < F.max("bikes")) | partly_null).alias("disputed"))
     values = (
-        _placed(readings)
-        .groupBy("station_id", floor_time("ts").alias("ts"), "bikes")
+        rows.join(materialize(buckets.where("disputed")), key, "left_semi")
+        .groupBy(*key, "bikes")
         .agg(
             F.count_distinct("reading_id").alias("n_readings"),
             F.min("reading_id").alias("first_id"),
@@ -38,7 +45,7 @@ def conflicts(readings: DataFrame) -> DataFrame:
         )
     )
     return (
-        values.groupBy("station_id", "ts")
+        values.groupBy(key)
         .agg(
             F.sum("n_readings").alias("n_readings"),
             F.count("*").alias("n_values"),
@@ -72,10 +79,9 @@ def late_arrivals(
 
     # Within a bucket, later deliveries are only ever later, so its first reading decides.
     key = ["station_id", "bucket"]
-    first_late = late.groupBy(key).agg(F.min("reading_id").alias("first_late_id"))
-    first_of_all = rows.groupBy(key).agg(F.min("reading_id").alias("first_id"))
-    lost = first_of_all.join(first_late, key).where(F.col("first_id") == F.col("first_late_id"))
-    return late.join(materialize(lost), key, "left").select(
+    firsts = rows.groupBy(key).agg(F.min("reading_id").alias("first_id")).join(late, key, "left_semi")
+    lost = firsts.join(late.select(F.col("reading_id").alias("first_id")), "first_id", "left_semi")
+    return late.join(lost, key, "left").select(
         "reading_id",
         "station_id",
         F.timestamp_seconds(F.col("bucket") * BUCKET).alias("bucket_ts"),

@@ -1,4 +1,4 @@
-"""A change feed between two versions of a keyed table."""
+"""Upserts into a keyed table, and the change feed between two of its versions."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def upserted(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``new`` rows, and the stored ones that none of them matches on ``keys``."""
+    return stored.join(new, list(keys), "left_anti").unionByName(new)
+
+
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inserts, deletes and updates that turn ``old`` into ``new``.
 

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from dockcast.functions.parsing import name_time
-from dockcast.operators.snapshots import STANDARD_RULES, count_entries, home_places, is_json_object, read_countries
+from dockcast.operators.snapshots import STANDARD_RULES, count_entries, home_places, with_documents
 from dockcast.sources.schemas import COUNTRIES, countries_with
 from dockcast.sources.scratch import materialize
 
+FILE_KEY = ["file_id", "feed_id", "filename"]
+
 # Kinds of JSON scalars, as bits, so that the kinds seen at a path combine with a bitwise or.
 _BOOLEAN, _INTEGER, _NUMBER, _TEXT = 1, 2, 4, 8
 _KINDS = {bool: _BOOLEAN, int: _INTEGER, float: _NUMBER, str: _TEXT}
@@ -26,19 +29,18 @@ def file_verdicts(landing: DataFrame) -> DataFrame:
     A file is resent if its feed has delivered the same text for the same time before. Texts are
     read once and never shuffled: copies are found by their SHA-256 digest.
     """
-    body = F.col("body")
-    places = F.when(F.col("readable"), home_places(read_countries(body, countries_with(["spot"]))))
+    stations = F.filter(home_places(), STANDARD_RULES.is_station)
     checked = materialize(
-        landing.withColumn("readable", is_json_object(body)).select(
-            "file_id",
-            "feed_id",
+        with_documents(landing, countries_with(["spot"])).select(
+            *FILE_KEY,
             "readable",
             name_time(F.col("filename")).alias("ts"),
-            count_entries(F.filter(places, lambda place: STANDARD_RULES.is_station(place))).alias("n_stations"),
-            F.sha2(body, 256).alias("digest"),
+            count_entries(stations).alias("n_stations"),
+            F.sha2("body", 256).alias("digest"),
         )
     )
-    originals = checked.groupBy("feed_id", "ts", "digest").agg(F.min("file_id").alias("file_id"))
+    content = ["feed_id", "ts", "digest"]
+    originals = checked.groupBy(content).agg(F.min("file_id").alias("file_id"), F.lit(True).alias("original"))
     verdict = (
         F.when(F.col("ts").isNull(), "bad_name")
         .when(~F.col("readable"), "unreadable")
@@ -46,8 +48,9 @@ def file_verdicts(landing: DataFrame) -> DataFrame:
         .when(F.col("original").isNull(), "resent")
         .otherwise("ok")
     )
-    marked = checked.join(originals.select("file_id", F.lit(True).alias("original")), "file_id", "left")
-    return marked.select("file_id", verdict.alias("verdict"), "n_stations")
+    # With the id in the key, the copies of one text do not meet in one task.
+    marked = checked.join(originals, ["file_id", *content], "left")
+    return marked.select(*FILE_KEY, verdict.alias("verdict"), "n_stations")
 
 
 def observed_fields(landing: DataFrame) -> DataFrame:
@@ -99,19 +102,23 @@ def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _kinds_by_path(body: str) -> dict[str, int]:
     """The kinds of scalars at each ``.dotted.path`` of a JSON object; nothing for any other text."""
     try:
-        # Objects become tuples of pairs, which keeps repeated keys; int() refuses NaN and Infinity.
-        document = json.loads(body, object_pairs_hook=tuple, parse_constant=int)
+        # int() refuses NaN and Infinity, which are not JSON.
+        document = json.loads(body, parse_constant=int)
     except (ValueError, RecursionError):
         return {}
     kinds = defaultdict(int)
-    pending = [("", document)] if isinstance(document, tuple) else []
+    # All values at a path are taken together, so the loop runs once per path and not once per value.
+    pending = [("", [document])] if isinstance(document, dict) else []
     while pending:
-        path, value = pending.pop()
-        kind = _KINDS.get(type(value))
-        if kind:
-            kinds[path] |= _NUMBER if kind == _INTEGER and value not in _BIGINTS else kind
-        elif isinstance(value, tuple):
-            pending += [(f"{path}.{key}", member) for key, member in value]
-        elif value:
-            pending += [(path, item) for item in value]
+        path, values = pending.pop()
+        for value_type in set(map(type, values)):
+            same = [value for value in values if type(value) is value_type]
+            if value_type is dict:
+                pending += [(f"{path}.{key}", [value.get(key) for value in same]) for key in set().union(*same)]
+            elif value_type is list:
+                pending.append((path, list(chain.from_iterable(same))))
+            elif value_type is int and not (min(same) in _BIGINTS and max(same) in _BIGINTS):
+                kinds[path] |= _NUMBER
+            elif value_type in _KINDS:
+                kinds[path] |= _KINDS[value_type]
     return kinds

@@ -20,9 +20,8 @@ CHALLENGER_OUTCOMES = ("not_worse", "dev_override")
 CHAMPION_OUTCOMES = ("promoted", "forced")
 
 
-def challenger_outcome() -> Column:
-    """Judge a run by the columns ``test_mae``, ``baseline_mae`` and ``deploy_target``."""
-    test_mae, baseline_mae = F.col("test_mae"), F.col("baseline_mae")
+def challenger_outcome(test_mae: Column, baseline_mae: Column) -> Column:
+    """Judge a run by its error, that of the Baseline and the column ``deploy_target``."""
     return (
         F.when(test_mae.isNull() | baseline_mae.isNull(), "missing_metric")
         .when(test_mae <= baseline_mae, "not_worse")
@@ -36,7 +35,8 @@ def challenger_decisions(configs: DataFrame, runs: DataFrame, versions: DataFram
     baselines = with_test_error(aliased_versions(aliases, versions, BASELINE), runs).select(
         "model_name", F.col("test_mae").alias("baseline_mae"), F.lit(True).alias("has_baseline")
     )
-    outcome = F.when(F.col("has_baseline"), challenger_outcome()).otherwise("no_baseline")
+    by_error = challenger_outcome(F.col("test_mae"), F.col("baseline_mae"))
+    outcome = F.when(F.col("has_baseline"), by_error).otherwise("no_baseline")
     return (
         with_next_version(configs, versions)
         .join(baselines, "model_name", "left")

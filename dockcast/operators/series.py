@@ -5,7 +5,7 @@ shuffle, to at most 144 rows a day. Windows and per-station tasks in this packag
 series. Their size is set by the calendar, not by the volume of readings or the number of stations.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,10 +38,16 @@ def first_arrivals(readings: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def readings_between(readings: DataFrame, first_bucket: datetime, last_bucket: datetime) -> DataFrame:
+def readings_between(readings: DataFrame, first_bucket: Column | datetime, last_bucket: Column | datetime) -> DataFrame:
     """The readings of a range of buckets. Unlike a filter on the floored time, this one reaches the scan."""
-    end = last_bucket + timedelta(seconds=BUCKET)
-    return readings.where((F.col("ts") >= F.lit(first_bucket)) & (F.col("ts") < F.lit(end)))
+    ts = F.col("ts")
+    return readings.where((ts >= F.lit(first_bucket)) & (ts < add_seconds(F.lit(last_bucket), BUCKET)))
+
+
+def time_range(rows: DataFrame, time_column: str = "ts") -> tuple[Column, Column]:
+    """The least and the greatest time in ``rows``, as literals; null without any rows."""
+    first, last = rows.agg(F.unix_micros(F.min(time_column)), F.unix_micros(F.max(time_column))).first()
+    return F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long"))
 
 
 def known_stations(rows: DataFrame) -> DataFrame:

@@ -54,31 +54,38 @@ class SnapshotRules:
 STANDARD_RULES = SnapshotRules()
 
 
-def is_json_object(body: Column) -> Column:
-    """Whether a text is exactly one complete JSON object; never null.
+def with_documents(landing: DataFrame, countries_type: str = COUNTRIES) -> DataFrame:
+    """Add ``readable``, whether ``body`` is exactly one complete JSON object, and if so its ``countries``.
 
     Spark stops reading after the first value and salvages what it can of a broken one. Wrapping the
     text in a list with an end marker makes the parser read to the last character.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit('],"end":true}'))
-    parsed = F.from_json(wrapped, "items array<struct<>>, end boolean, error string", _STANDARD_JSON)
-    return F.to_json(parsed, {"ignoreNullFields": "true"}).eqNullSafe('{"items":[{}],"end":true}')
+    wrapped = F.concat(F.lit('{"items":['), "body", F.lit('],"end":true}'))
 
+    def parse(item_type: str) -> Column:
+        return F.from_json(wrapped, f"items array<{item_type}>, end boolean, error string", _STANDARD_JSON)
 
-def read_countries(body: Column, countries_type: str = COUNTRIES) -> Column:
-    """The ``countries`` list of a text that is known to be a JSON object."""
-    return F.from_json(body, f"countries {countries_type}")["countries"]
+    document = F.get("parsed.items", 0)
+    is_whole = F.col("parsed.end") & (F.array_size("parsed.items") == 1) & document.isNotNull()
+    # An error may be just one value of the wrong type. Only then is the text read again, for its syntax alone.
+    is_well_formed = F.to_json(parse("struct<>"), {"ignoreNullFields": "true"}) == '{"items":[{}],"end":true}'
+    readable = F.when(F.col("parsed.error").isNull(), is_whole).otherwise(is_well_formed)
+    return (
+        landing.withColumn("parsed", parse(f"struct<countries: {countries_type}>"))
+        .withColumn("readable", readable.eqNullSafe(True))
+        .withColumn("countries", F.when(F.col("readable"), document["countries"]))
+        .drop("parsed")
+    )
 
 
 def to_bronze(landing: DataFrame, ingestion_time: datetime) -> DataFrame:
     """One bronze row per landing file. An unreadable file keeps its row, with null ``countries``."""
-    body = F.col("body")
-    return landing.select(
+    return with_documents(landing).select(
         F.col("file_id").alias("snapshot_id"),
         "feed_id",
         "filename",
         F.lit(ingestion_time).alias("ingestion_time"),
-        F.when(is_json_object(body), read_countries(body)).alias("countries"),
+        "countries",
     )
 
 

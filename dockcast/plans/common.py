@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.functions.parsing import default_cutoff
 from dockcast.jobs.ingestion import rebuild_gold
 from dockcast.operators.holidays import holiday_dates
-from dockcast.operators.series import station_observations, station_series
+from dockcast.operators.series import first_arrivals, station_observations, station_series
 from dockcast.sources.inputs import DataFolder
 from dockcast.sources.warehouse import Warehouse
 
@@ -49,7 +49,13 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareh
 
 
 def warehouse_with_gold(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """The same, with gold built from the folder's readings."""
+    """The same, with gold built from the folder's readings and stored, for jobs that read it several times."""
     warehouse = scratch_warehouse(spark, data_dir, *tables)
     rebuild_gold(warehouse, read_readings(spark, data_dir))
     return warehouse
+
+
+def warehouse_over_readings(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """The same, with gold as a view of the readings, for jobs that read it once."""
+    gold = first_arrivals(read_readings(spark, data_dir), "bikes")
+    return scratch_warehouse(spark, data_dir, *tables).with_views(gold=gold)

@@ -5,18 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.jobs.ingestion import (
-    deduplicate_readings,
-    load_bronze,
-    load_silver,
-    merge_into_gold,
-    read_bronze,
-    run_ingestion,
-)
+from dockcast.jobs.ingestion import deduplicate_readings, load_bronze, load_silver, merge_into_gold, run_ingestion
 from dockcast.operators.arrivals import split_by_arrival
 from dockcast.operators.snapshots import STANDARD_RULES, SnapshotRules, document_sizes
 from dockcast.plans.common import read_readings, read_table, scratch_warehouse, warehouse_with_gold
 from dockcast.plans.shared_sql import HOME_PLACES, LANDED, NAME_TIME, PREFIX_TIME, bucket
+from dockcast.session import SNAPSHOT_SCANS, session_settings
+from dockcast.sources.files import write_parquet
 from dockcast.sources.inputs import DataFolder, parquet_stream
 
 INGESTION_TIME = datetime(2025, 5, 11, tzinfo=UTC)
@@ -68,7 +63,8 @@ def ingestion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, checkpoints = warehouse.location("landing"), warehouse.location("checkpoints")
     deliveries = split_by_arrival(read_table(spark, data_dir, "landing_files"), FILES_STOPPED_AT)
     for files, clock in zip(deliveries, (FILES_STOPPED_AT, INGESTION_TIME), strict=True):
-        files.write.mode("append").parquet(landing)
+        with session_settings(spark, SNAPSHOT_SCANS):
+            write_parquet(files, landing, mode="append")
         run_ingestion(warehouse, landing, checkpoints, "parquet", now=clock)
     run_number = F.when(F.col("ingestion_time") == F.lit(FILES_STOPPED_AT), 1).otherwise(2)
     return warehouse.read("silver").withColumn("run_number", run_number).drop("ingestion_time")
@@ -93,7 +89,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = data.scratch_warehouse()
     load_bronze(warehouse, data.location("landing_files"), warehouse.location("checkpoint"), "parquet", INGESTION_TIME)
-    return document_sizes(read_bronze(warehouse))
+    return document_sizes(warehouse.read("bronze"))
 
 
 BRONZE_INGEST_SQL = f"""
@@ -156,7 +152,7 @@ def stream_temporal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = warehouse.location("inbox")
     for arrived in split_by_arrival(read_readings(spark, data_dir), READINGS_STOPPED_AT):
         delivery = arrived.select("ts", "station_id", "bikes", "reading_id")
-        delivery.write.mode("append").parquet(inbox)
+        write_parquet(delivery, inbox, mode="append")
         readings = parquet_stream(spark, inbox, delivery.schema)
         deduplicate_readings(warehouse, readings, warehouse.location("checkpoint"))
-    return spark.read.parquet(warehouse.location("bucketed_readings"))
+    return warehouse.read("bucketed_readings")

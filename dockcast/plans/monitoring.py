@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.functions.clock import DAY, add_seconds
 from dockcast.jobs.monitoring import refresh_profiles, run_monitoring
 from dockcast.operators import drift, monitoring, quality
-from dockcast.operators.changes import row_changes
+from dockcast.operators.changes import row_changes, upserted
 from dockcast.operators.predictions import KEY, last_delivered
 from dockcast.operators.profiles import daily_profile
-from dockcast.operators.series import station_series
+from dockcast.operators.series import readings_between, station_observations, station_series, time_range
 from dockcast.plans.common import (
     CUTOFF,
     read_observations,
@@ -18,7 +19,7 @@ from dockcast.plans.common import (
     read_series,
     read_table,
     scratch_warehouse,
-    warehouse_with_gold,
+    warehouse_over_readings,
 )
 from dockcast.plans.shared_sql import FORECASTS, OBSERVATIONS, PAIRS, SERIES, bucket
 
@@ -35,7 +36,10 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.monitoring_rows(read_series(spark, data_dir), _predictions(spark, data_dir))
+    """The monitoring rows of the period that has predictions. Earlier and later readings are not even read."""
+    predictions = _predictions(spark, data_dir)
+    readings = readings_between(read_readings(spark, data_dir), *time_range(predictions))
+    return monitoring.monitoring_rows(station_series(readings), predictions)
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monitoring table and its quality metrics, and return the table."""
-    return run_monitoring(warehouse_with_gold(spark, data_dir, "stored_predictions"))
+    return run_monitoring(warehouse_over_readings(spark, data_dir, "stored_predictions"))
 
 
 MONITORING_JOB_SQL = f"WITH {SERIES}, {FORECASTS} SELECT * FROM series LEFT JOIN forecasts USING (station_id, ts)"
@@ -67,11 +71,11 @@ SELECT * FROM series LEFT JOIN watched USING (ts)
 def monitoring_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the monitoring table changes once late readings and waiting batches are in and old rows are retired."""
     readings, stored = read_readings(spark, data_dir), _predictions(spark, data_dir)
-    offered = read_table(spark, data_dir, "prediction_batches").unionByName(stored, allowMissingColumns=True)
+    merged = upserted(stored, last_delivered(read_table(spark, data_dir, "prediction_batches")).drop("batch_id"), KEY)
     old_series = station_series(readings.where(F.col("arrived_at") < F.lit(EARLIER_RUN)))
     new_series = station_series(readings.where(F.col("ts") >= F.lit(RETAINED_FROM)))
     old = monitoring.monitoring_rows(old_series, stored)
-    return row_changes(old, monitoring.monitoring_rows(new_series, last_delivered(offered)), KEY)
+    return row_changes(old, monitoring.monitoring_rows(new_series, merged), KEY)
 
 
 MONITORING_CHANGE_FEED_SQL = f"""
@@ -238,7 +242,12 @@ FROM pairs QUALIFY error_rank <= 10
 
 def forecast_skill_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error varies with lead time, and whether the forecast beats repeating yesterday's count."""
-    return quality.skill_by_horizon(_pairs(spark, data_dir), read_observations(spark, data_dir))
+    predictions = _predictions(spark, data_dir)
+    first, last = time_range(predictions)
+    readings = readings_between(read_readings(spark, data_dir), add_seconds(first, -DAY), last)
+    observations = station_observations(readings)
+    pairs = monitoring.scored_pairs(monitoring.monitoring_rows(observations, predictions))
+    return quality.skill_by_horizon(pairs, observations)
 
 
 FORECAST_SKILL_BY_HORIZON_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.jobs.training import register_freshest, run_promotion, run_validation
 from dockcast.operators.registry import latest_and_best, latest_versions, resolve_aliases
-from dockcast.plans.common import REGISTRY_TABLES, read_table, scratch_warehouse, warehouse_with_gold
+from dockcast.plans.common import REGISTRY_TABLES, read_table, scratch_warehouse, warehouse_over_readings
 from dockcast.plans.shared_sql import ALIASED, CALENDAR, bucket, stored_model_values
 
 _NEXT_VERSION = """(SELECT (coalesce(max(v.model_version::INT), 0) + 1)::VARCHAR FROM model_versions v
@@ -83,7 +83,8 @@ SELECT *, CASE WHEN outcome IN ('not_worse', 'dev_override') THEN {_NEXT_VERSION
 
 def challenger_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each Challenger against its Champion and against all of gold, and return the decisions."""
-    return run_validation(warehouse_with_gold(spark, data_dir, "model_configs", "public_holidays", *REGISTRY_TABLES))
+    warehouse = warehouse_over_readings(spark, data_dir, "model_configs", "public_holidays", *REGISTRY_TABLES)
+    return run_validation(warehouse)
 
 
 CHALLENGER_VALIDATION_JOB_SQL = f"""

@@ -4,9 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.jobs.ingestion import quarantine_files
+from dockcast.jobs.ingestion import profile_fields, quarantine_files
 from dockcast.operators import fleet
-from dockcast.operators.landing import observed_fields
 from dockcast.operators.snapshots import STATION_COLUMNS, STATION_FIELDS, SnapshotRules, file_times, station_rows
 from dockcast.plans.common import read_table, scratch_warehouse
 from dockcast.plans.shared_sql import HOME_PLACES, LANDED, NAME_TIME, PREFIX_TIME, bucket, distance
@@ -66,12 +65,13 @@ FLATTEN_STATIONS_STRICT_SQL = f"{FLATTEN_STATIONS_SQL} AND NOT place.bike"
 
 def inferred_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the files really hold, and which of them the snapshot schema would drop."""
-    return observed_fields(read_table(spark, data_dir, "landing_files"))
+    return profile_fields(scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "landing_files"))
 
 
 def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every landing file. Those that are not ok are copied to a quarantine."""
-    return quarantine_files(scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    verdicts = quarantine_files(scratch_warehouse(spark, data_dir), read_table(spark, data_dir, "landing_files"))
+    return verdicts.select("file_id", "verdict", "n_stations")
 
 
 LANDING_VALIDATION_SQL = f"""

@@ -7,16 +7,32 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Parquet keeps no statistics on Spark's default INT96 timestamps, so time filters could skip nothing.
+PARQUET_WRITES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Snapshots are large rows that compress about a hundredfold. With Spark's defaults a task would parse
+# gigabytes of text, and hold 4,096 documents at a time.
+SNAPSHOT_SCANS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on this machine if ``local_cores`` is given, else wherever spark-submit points."""
-    conf = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    conf = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line of every column expression makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     if local_cores:
         conf |= {
             "spark.master": f"local[{local_cores}]",
             "spark.ui.showConsoleProgress": "false",
             SHUFFLE_PARTITIONS: str(local_cores),
-            # Snapshots compress about a hundredfold, so even small files are worth splitting.
+            # The feeds compress so well that even small files are worth splitting.
             "spark.sql.files.openCostInBytes": "64k",
         }
     return SparkSession.builder.appName("dockcast").config(map=conf | dict(settings or {})).getOrCreate()

@@ -1,9 +1,11 @@
-"""Small file operations on whatever file system a path names (HDFS, an object store, local disk)."""
+"""File operations on whatever file system a path names (HDFS, an object store, local disk)."""
 
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from dockcast.session import PARQUET_WRITES, session_settings
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -61,6 +63,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has created {path}")
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error") -> None:
+    """Write rows as Parquet, with timestamps that filters can be pushed down to."""
+    with session_settings(rows.sparkSession, PARQUET_WRITES):
+        rows.write.parquet(path, mode, partition_by)
+
+
 def temporary_subfolder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new name under ``parent``. Only that folder goes when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -11,6 +11,10 @@ from dockcast.sources.schemas import INPUT_TABLES
 from dockcast.sources.scratch import scratch_folder
 from dockcast.sources.warehouse import Warehouse
 
+LANDING_FORMATS = ("json", "parquet")
+
+_PATH_BITS = 21
+
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream a Parquet table, be it a growing folder or a single file."""
@@ -29,17 +33,40 @@ def landing_stream(spark: SparkSession, path: str, landing_format: str = "json")
     feed. With ``"parquet"``, ``path`` is a table of such rows, which spares the file system
     millions of small files.
     """
-    if landing_format == "parquet":
+    if _is_table(landing_format):
         return parquet_stream(spark, path, INPUT_TABLES["landing_files"])
-    if landing_format != "json":
-        raise ValueError(f"Unknown landing format {landing_format!r}; use 'json' or 'parquet'")
-    modified = F.col("_metadata.file_modification_time")
-    return spark.readStream.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.unix_micros(modified).alias("file_id"),
-        F.xxhash64(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).alias("feed_id"),
+    return _delivered(spark.readStream.text(path, wholetext=True, recursiveFileLookup=True).toDF("body"))
+
+
+def read_landing(spark: SparkSession, path: str, landing_format: str = "json") -> DataFrame:
+    """The same rows as :func:`landing_stream`, in one batch."""
+    if _is_table(landing_format):
+        return spark.read.schema(INPUT_TABLES["landing_files"]).parquet(path)
+    return _delivered(spark.read.text(path, wholetext=True, recursiveFileLookup=True).toDF("body"))
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of JSON snapshots as bronze rows with an inferred schema, to explore fields that bronze drops."""
+    documents = _delivered(spark.read.json(path, multiLine=True, recursiveFileLookup=True))
+    return documents.withColumnsRenamed({"file_id": "snapshot_id", "arrived_at": "ingestion_time"})
+
+
+def _is_table(landing_format: str) -> bool:
+    if landing_format not in LANDING_FORMATS:
+        raise ValueError(f"Unknown landing format {landing_format!r}; use one of {LANDING_FORMATS}")
+    return landing_format == "parquet"
+
+
+def _delivered(files: DataFrame) -> DataFrame:
+    modified, path = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
+    # The low bits tell apart the files of one millisecond.
+    file_id = F.shiftleft(F.unix_millis(modified), _PATH_BITS) + F.pmod(F.xxhash64(path), F.lit(2**_PATH_BITS))
+    return files.select(
+        file_id.alias("file_id"),
+        F.xxhash64(F.regexp_replace(path, "/[^/]*$", "")).alias("feed_id"),
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("filename"),
         modified.alias("arrived_at"),
-        F.col("value").alias("body"),
+        "*",
     )
 
 

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.session import is_local
-from dockcast.sources.files import temporary_subfolder
+from dockcast.sources.files import temporary_subfolder, write_parquet
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -28,5 +28,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

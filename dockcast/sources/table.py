@@ -1,7 +1,7 @@
 """Parquet tables whose writes are all-or-nothing.
 
-Plain Parquet has no MERGE and cannot be overwritten while it is being read. So each write goes to a
-new folder, and then a numbered JSON file names the folders that make up the table::
+Plain Parquet has no MERGE and cannot be overwritten while it is being read. So Spark writes each
+result to a new folder, and a small numbered file then points at the folders that make up the table::
 
     <table>/data/<write id>/[utc_day=<date>/]part-*.parquet
     <table>/versions/<number>.json
@@ -11,8 +11,8 @@ nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.functions.clock import utc_date
+from dockcast.functions.clock import on_days, utc_date, utc_midnight
+from dockcast.operators.changes import upserted
 from dockcast.sources import files
 
 _DAY_FOLDER = "utc_day"
@@ -28,166 +29,187 @@ _DAY_FOLDER = "utc_day"
 _DAYS_WITHOUT_SHUFFLE = 3
 
 
-@dataclass(frozen=True)
-class _Part:
-    """A folder of Parquet files, the one day it holds (if so) and the label it was appended under."""
-
-    path: str
-    day: str | None = None
-    label: str | None = None
-
-
 def days_of(rows: DataFrame, time_column: str = "ts") -> list[date]:
     """The UTC dates on which ``rows`` fall. The list grows with the calendar, not with the rows."""
     return sorted(row[0] for row in rows.select(utc_date(time_column)).dropna().distinct().collect())
 
 
 @dataclass(frozen=True)
-class Table:
-    """A versioned Parquet table.
+class _Pointer:
+    """One version of a table.
+
+    Attributes:
+        version: Its number; 0 before the first write.
+        schema: Its columns in DDL.
+        folders: Its Parquet folders, by the label that they were written under.
+        days: Folders that replace single days of ``folders``, by ISO date; None for an emptied day.
+    """
+
+    version: int
+    schema: str | None
+    folders: dict[str, str] = field(default_factory=dict)
+    days: dict[str, str | None] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """What :class:`Table` and :class:`DailyTable` have in common.
 
     Args:
         spark: The session that reads the table.
         path: The table's folder.
         schema: Its columns in DDL. With a schema, a missing table reads as empty and writes are
             cast to it. Without one, the table has the columns that were written last.
-        time_column: Keep a folder per UTC day of this non-null column, so that a merge rewrites
-            only the days it touches.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
-    time_column: str | None = None
 
     def version(self) -> int:
         """The number of writes so far; 0 if the table does not exist."""
         names = files.list_names(self.spark, f"{self.path}/versions")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def folders(self) -> list[str]:
-        """The folders in use. All others under ``data/`` serve earlier versions only."""
-        return [part.path for part in self._load(self.version())[1]]
-
-    def days(self) -> set[date]:
-        """The days that have a folder of their own."""
-        return {date.fromisoformat(part.day) for part in self._load(self.version())[1] if part.day}
-
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``. Later writes do not affect the result."""
-        return self._scan(*self._load(self.version() if version is None else version))
+        pointer = self._load(version)
+        return self._scan(pointer.schema, pointer.folders.values())
 
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows of some days. The folders of other days are not even listed."""
-        schema, parts = self._load(self.version())
-        touched, _ = _split_by_days(parts, days)
-        return self._scan(schema, touched).where(utc_date(self.time_column).isin(list(days)))
+    def folders_in_use(self) -> list[str]:
+        """The folders of the current version. All others under ``data/`` serve earlier versions only."""
+        pointer = self._load()
+        return [folder for folder in (*pointer.folders.values(), *pointer.days.values()) if folder]
 
     def create_if_missing(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.version():
-            self._commit(1, self._declared(), [])
+            self._publish(_Pointer(1, self.schema))
 
     def adopt(self, parquet_path: str) -> None:
         """Let existing Parquet files be the table's content, without copying or ever changing them."""
-        self._commit(self.version() + 1, self._declared(), [_Part(files.absolute_uri(self.spark, parquet_path))])
+        folder = files.absolute_uri(self.spark, parquet_path)
+        schema = self.schema or self.spark.read.parquet(folder).schema.toDDL()
+        self._publish(_Pointer(self.version() + 1, schema, {"adopted": folder}))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
+
+    def _new_folder(self) -> str:
+        return files.absolute_uri(self.spark, f"{self.path}/data/{uuid4().hex}")
+
+    def _scan(self, schema: str | None, folders: Iterable[str | None]) -> DataFrame:
+        if schema is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        folders = [folder for folder in folders if folder]
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in StructType.fromDDL(schema)]
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _load(self, version: int | None = None) -> _Pointer:
+        version = self.version() if version is None else version
+        if not version:
+            return _Pointer(0, self.schema)
+        return _Pointer(**json.loads(files.read_text(self.spark, self._pointer_file(version))))
+
+    def _publish(self, pointer: _Pointer) -> None:
+        files.publish_text(self.spark, self._pointer_file(pointer.version), json.dumps(asdict(pointer)))
+
+    def _pointer_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:08d}.json"
+
+
+class Table(VersionedTable):
+    """A table that is replaced whole or appended to."""
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole content, and return it as stored."""
-        return self._write(self.version(), rows, kept=[])
+        return self._add(_Pointer(self.version(), self.schema), rows, uuid4().hex)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as stored. A second append under the same label adds nothing."""
-        version = self.version()
-        schema, parts = self._load(version)
-        earlier = [part for part in parts if label and part.label == label]
-        return self._scan(schema, earlier) if earlier else self._write(version, rows, parts, label=label)
+        current = self._load()
+        if label in current.folders:
+            # A stream that repeats a batch only saves its state if the batch is computed in full.
+            rows.write.format("noop").mode("overwrite").save()
+            return self._scan(current.schema, [current.folders[label]])
+        return self._add(current, rows, label or uuid4().hex)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace the rows that match on ``keys`` and insert the rest. Keys must be unique and non-null."""
+        self.overwrite(upserted(self.read(), self._conform(rows), keys))
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the whole content of ``days``."""
-        outside = ~utc_date(self.time_column).isin(list(days))
-        version = self.version()
-        schema, parts = self._load(version)
-        undated = [part for part in parts if part.day is None]
-        if undated:
-            rows = rows.unionByName(self._scan(schema, undated).where(outside))
-        self._write(version, rows, _split_by_days(parts, days)[1], None if undated else days)
+    def _add(self, current: _Pointer, rows: DataFrame, label: str) -> DataFrame:
+        folder, schema = self._new_folder(), self.schema or rows.schema.toNullable().toDDL()
+        files.write_parquet(self._conform(rows), folder)
+        self._publish(_Pointer(current.version + 1, schema, current.folders | {label: folder}))
+        return self._scan(schema, [folder])
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        days: Collection[date] | None = None,
-    ) -> None:
-        """Replace the stored rows by ``combine(stored, rows)``.
 
-        With a time column, only the days of ``rows`` are read and rewritten. Finding them takes a
-        pass over ``rows``, unless the caller names ``days``.
-        """
-        rows = self._conform(rows)
-        version = self.version()
-        if self.time_column and days is None:
-            days = days_of(rows, self.time_column)
-        touched, kept = _split_by_days(self._load(version)[1], days or [])
-        all_dated = all(part.day for part in touched)
-        self._write(version, combine(self._scan(rows.schema, touched), rows), kept, days if all_dated else None)
+@dataclass(frozen=True)
+class DailyTable(VersionedTable):
+    """A table that is merged into, and where a merge reads and rewrites only the days that it touches.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], days: Collection[date] | None = None) -> None:
-        """Replace the rows that match on ``keys`` and insert the rest. Keys must be unique and non-null."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new), days)
+    It needs a schema. Days are the UTC dates of ``time_column``, which must not be null.
+    """
 
-    def _declared(self) -> StructType | None:
-        return StructType.fromDDL(self.schema) if self.schema else None
+    time_column: str = "ts"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._declared()) if self.schema else rows
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at ``version``. Later writes do not affect the result."""
+        pointer = self._load(version)
+        return self._adopted_rows(pointer).unionByName(self._scan(pointer.schema, pointer.days.values()))
 
-    def _load(self, version: int) -> tuple[StructType | None, list[_Part]]:
-        if not version:
-            return self._declared(), []
-        stored = json.loads(files.read_text(self.spark, self._version_file(version)))
-        return StructType.fromJson(stored["schema"]), [_Part(**part) for part in stored["parts"]]
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days. The folders of other days are not even listed."""
+        pointer = self._load()
+        written = self._scan(pointer.schema, (pointer.days.get(day.isoformat()) for day in set(days)))
+        if not (days and pointer.folders):
+            return written
+        ts = F.col(self.time_column)
+        # Unlike the test for single days, the range reaches the scan.
+        in_range = (ts >= utc_midnight(F.lit(min(days)))) & (ts < utc_midnight(F.date_add(F.lit(max(days)), 1)))
+        return self._adopted_rows(pointer).where(in_range & on_days(self.time_column, days)).unionByName(written)
+
+    def written_days(self) -> set[date]:
+        """The days for which rows have been written, as opposed to adopted."""
+        return {date.fromisoformat(day) for day, folder in self._load().days.items() if folder}
 
-    def _scan(self, schema: StructType | None, parts: Sequence[_Part]) -> DataFrame:
-        if schema is None:
-            raise FileNotFoundError(f"No table at {self.path}")
-        if not parts:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make ``rows``, which must all fall on ``days``, the whole content of those days."""
+        if not days:
+            return
+        current, folder = self._load(), self._new_folder()
+        dated = self._conform(rows).withColumn(_DAY_FOLDER, utc_date(self.time_column))
+        if len(days) > _DAYS_WITHOUT_SHUFFLE:
+            dated = dated.hint("rebalance", _DAY_FOLDER)
+        files.write_parquet(dated, folder, _DAY_FOLDER)
+
+        names = [name for name in files.list_names(self.spark, folder) if name.startswith(_DAY_FOLDER)]
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        replaced = {day.isoformat(): written.pop(day.isoformat(), None) for day in set(days)}
+        if written:
+            raise ValueError(f"Rows fall outside the days to replace, on {', '.join(sorted(written))}")
+        self._publish(replace(current, version=current.version + 1, days=current.days | replaced))
 
-    def _write(
+    def merge(
         self,
-        version: int,
         rows: DataFrame,
-        kept: Sequence[_Part],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         days: Collection[date] | None = None,
-        label: str | None = None,
-    ) -> DataFrame:
-        rows = self._conform(rows)
-        folder = files.absolute_uri(self.spark, f"{self.path}/data/{uuid4().hex}")
-        if self.time_column:
-            dated = rows.withColumn(_DAY_FOLDER, utc_date(self.time_column))
-            if days is None or len(days) > _DAYS_WITHOUT_SHUFFLE:
-                dated = dated.hint("rebalance", _DAY_FOLDER)
-            dated.write.partitionBy(_DAY_FOLDER).parquet(folder)
-            names = [name for name in files.list_names(self.spark, folder) if name.startswith(_DAY_FOLDER)]
-            written = [_Part(f"{folder}/{name}", name.partition("=")[2], label) for name in names]
-        else:
-            rows.write.parquet(folder)
-            written = [_Part(folder, label=label)]
-        self._commit(version + 1, rows.schema, [*kept, *written])
-        return self._scan(rows.schema, written)
-
-    def _commit(self, version: int, schema: StructType, parts: Sequence[_Part]) -> None:
-        content = {"schema": schema.jsonValue(), "parts": [asdict(part) for part in parts]}
-        files.publish_text(self.spark, self._version_file(version), json.dumps(content))
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/versions/{version:08d}.json"
+    ) -> None:
+        """On the days of ``rows``, replace the stored rows by ``combine(stored, rows)``.
 
+        Finding those days takes a pass over ``rows``, unless the caller names them.
+        """
+        days = days_of(rows, self.time_column) if days is None else days
+        self.replace_days(combine(self.read_days(days), self._conform(rows)), days)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], days: Collection[date] | None = None) -> None:
+        """Replace the rows that match on ``keys`` and insert the rest. The time column must be a key."""
+        self.merge(rows, lambda stored, new: upserted(stored, new, keys), days)
 
-def _split_by_days(parts: Sequence[_Part], days: Collection[date]) -> tuple[list[_Part], list[_Part]]:
-    """The parts that may hold rows of ``days``, and the others."""
-    wanted = {None, *(day.isoformat() for day in days)}
-    return [part for part in parts if part.day in wanted], [part for part in parts if part.day not in wanted]
+    def _adopted_rows(self, pointer: _Pointer) -> DataFrame:
+        replaced = [date.fromisoformat(day) for day in pointer.days]
+        return self._scan(pointer.schema, pointer.folders.values()).where(~on_days(self.time_column, replaced))

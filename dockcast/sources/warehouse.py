@@ -1,15 +1,19 @@
 """The tables of one deployment, by name."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.sources.files import require_locations
-from dockcast.sources.schemas import INPUT_TABLES, PREDICTIONS, TREES
-from dockcast.sources.table import Table
+from dockcast.sources.files import list_names, require_locations
+from dockcast.sources.schemas import INPUT_TABLES, PREDICTIONS, TREES, bronze_schema
+from dockcast.sources.table import DailyTable, Table
 
 # Tables that jobs may read before anything has been written to them.
 _SCHEMAS = INPUT_TABLES | {
+    "bronze": bronze_schema(),
+    "bucketed_readings": "ts timestamp, station_id bigint, bikes bigint, reading_id bigint",
     "predictions": f"{PREDICTIONS}, batch_id bigint",
     "run_models": (
         "run_id string, model_name string, station_id bigint, cutoff timestamp, n_train bigint, n_test bigint, "
@@ -41,7 +45,6 @@ _SCHEMAS = INPUT_TABLES | {
 _TIME_COLUMNS = {
     "predictions": "ts",
     "merged_gold": "ts",
-    "alerts": "ts",
     "match_actuals": "ts",
     "match_forecasts": "ts",
     "forecast_matches": "ts",
@@ -49,26 +52,64 @@ _TIME_COLUMNS = {
     "rolling_quality": "window_start",
 }
 
+# Folders that Spark's file sink appends to. It keeps its own log of them, and other streams can read them.
+_SINK_FOLDERS = ("bronze", "bucketed_readings")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables under ``<catalog>/<schema>/``, where ``catalog`` is a folder that all executors can reach."""
+    """Tables under ``<catalog>/<schema>/``.
+
+    Args:
+        spark: The session that reads and writes the tables.
+        catalog: A folder that all executors can reach.
+        schema: The deployment's name, such as ``prod``.
+        views: DataFrames that jobs read in place of the tables of those names.
+    """
 
     spark: SparkSession
     catalog: str
     schema: str
+    views: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_locations(catalog=self.catalog, schema=self.schema)
 
+    def with_views(self, **views: DataFrame) -> Self:
+        """The same warehouse, with inputs that live elsewhere, as in ``with_views(gold=spark.table("gold"))``."""
+        return replace(self, views={**self.views, **views})
+
     def location(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.catalog.rstrip('/')}/{self.schema}/{name}"
 
-    def table(self, name: str) -> Table:
-        """A handle for reading and writing a table, whether or not it exists yet."""
-        return Table(self.spark, self.location(name), _SCHEMAS.get(name), _TIME_COLUMNS.get(name))
+    def table(self, name: str) -> Table | DailyTable:
+        """A handle for writing a table or reading its earlier versions, whether or not it exists yet."""
+        if name in self.views or name in _SINK_FOLDERS:
+            raise ValueError(f"{name} is a view or a stream's folder, and can only be read")
+        if name in _TIME_COLUMNS:
+            return DailyTable(self.spark, self.location(name), _SCHEMAS[name], _TIME_COLUMNS[name])
+        return Table(self.spark, self.location(name), _SCHEMAS.get(name))
+
+    def has(self, name: str) -> bool:
+        """Whether a table has been created or a view stands in for it."""
+        if name in self.views:
+            return True
+        if name in _SINK_FOLDERS:
+            return bool(list_names(self.spark, self.location(name)))
+        return self.table(name).version() > 0
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table."""
+        if name in self.views:
+            return self.views[name]
+        if name in _SINK_FOLDERS:
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(self.location(name))
         return self.table(name).read()
+
+    def create_temp_views(self) -> list[str]:
+        """Make every table, as it is now, available to ``spark.sql`` under its name, and return the names."""
+        names = sorted(filter(self.has, {*list_names(self.spark, self.location("")), *self.views}))
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names

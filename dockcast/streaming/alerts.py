@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dockcast.functions.calendar import Holidays
 from dockcast.functions.clock import floor_time
 from dockcast.models.scoring import MODEL, with_predictions
+from dockcast.operators.series import readings_between, time_range
 from dockcast.sources.scratch import materialize
-from dockcast.sources.table import Table, days_of
+from dockcast.sources.table import Table
 from dockcast.streaming.runner import for_each_batch
 
 
@@ -27,7 +28,7 @@ def raise_alerts(
         readings: The stream of readings.
         champions: ``station_id``, ``model_version``, ``test_mae`` and the stored model.
         holidays: The dates that count as holidays.
-        alerts: The table to append to, kept by day of ``ts``.
+        alerts: The table to append to.
         checkpoint: The stream's checkpoint folder.
         tolerance: The multiple of a Champion's ``test_mae`` that still passes.
     """
@@ -37,7 +38,7 @@ def raise_alerts(
     def check(batch: DataFrame, _: str) -> None:
         suspects = materialize(_suspect_buckets(batch, limits, holidays))
         found = batch.withColumn("bucket", floor_time("ts")).join(suspects, ["station_id", "bucket"])
-        known = alerts.read_days(days_of(suspects, "bucket"))
+        known = readings_between(alerts.read(), *time_range(suspects, "bucket"))
         alerts.append(found.where(_is_far("bikes")).distinct().join(known, "reading_id", "left_anti"))
 
     for_each_batch(readings.select("reading_id", "station_id", "ts", "bikes").dropna(), check, checkpoint)

@@ -14,16 +14,23 @@ from dockcast.functions.clock import floor_time
 LATENESS = "30 minutes"
 
 _KEY = ["station_id", "ts"]
+# The watermark must be on a column of the state's key, or state would never be evicted.
+_STATE_KEY = [*_KEY, "event_time"]
 
 
 def _bucketed(rows: DataFrame, lateness: str) -> DataFrame:
-    # The watermark must be on the floored time, which is the key, or state would never be evicted.
-    return rows.where(F.col("ts").isNotNull()).withColumn("ts", floor_time("ts")).withWatermark("ts", lateness)
+    return (
+        rows.where(F.col("ts").isNotNull())
+        .withColumn("ts", floor_time("ts"))
+        # Spark's watermark starts at the epoch. It would drop the rows of a reset clock even in the first run.
+        .withColumn("event_time", F.greatest("ts", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("event_time", lateness)
+    )
 
 
 def any_per_bucket(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Keep whichever row of a key is processed first. Works on batches too, and needs no arrival order."""
-    return _bucketed(rows, lateness).dropDuplicates(_KEY)
+    return _bucketed(rows, lateness).dropDuplicates(_STATE_KEY).drop("event_time")
 
 
 def first_per_bucket(stream: DataFrame, arrival_order: Sequence[str], lateness: str = LATENESS) -> DataFrame:
@@ -37,7 +44,7 @@ def first_per_bucket(stream: DataFrame, arrival_order: Sequence[str], lateness:
     return (
         _bucketed(stream, lateness)
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy(_KEY)
+        .groupBy(_STATE_KEY)
         .agg(
             F.min(F.struct(*arrival_order, *others)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

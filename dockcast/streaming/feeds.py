@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.clock import MINUTE, add_seconds
-from dockcast.operators.series import known_stations
+from dockcast.operators.series import known_stations, time_range
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 from dockcast.streaming.runner import for_each_batch
@@ -34,7 +34,7 @@ def track_station_status(readings: DataFrame, warehouse: Warehouse, checkpoint:
 
     def publish(batch: DataFrame, _: str) -> None:
         stations = materialize(batch)
-        newest = F.timestamp_micros(F.lit(stations.select(F.unix_micros(F.max("last_ts"))).first()[0]).cast("long"))
+        _, newest = time_range(stations, "last_ts")
         silent = add_seconds("last_ts", silence_minutes * MINUTE) < newest
         warehouse.table("station_status").overwrite(stations.withColumn("silent", silent))
 

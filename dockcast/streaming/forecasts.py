@@ -11,8 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.clock import utc_date
-from dockcast.operators.monitoring import scored_pairs
+from dockcast.functions.clock import on_days
+from dockcast.operators.monitoring import monitoring_rows, scored_pairs
 from dockcast.operators.predictions import KEY, freshest
 from dockcast.operators.series import first_arrivals, known_stations
 from dockcast.sources.table import days_of
@@ -66,7 +66,7 @@ def match_arriving_forecasts(scored: DataFrame, warehouse: Warehouse, checkpoint
 
 def _refresh_matches(warehouse: Warehouse, days: Collection[date]) -> None:
     actuals, forecasts = warehouse.table("match_actuals"), warehouse.table("match_forecasts")
-    days = set(days) & actuals.days() & forecasts.days()
+    days = set(days) & actuals.written_days() & forecasts.written_days()
     if days:
         issued = forecasts.read_days(days).withColumnRenamed("bikes", "prediction")
         warehouse.table("forecast_matches").replace_days(scored_pairs(issued.join(actuals.read_days(days), KEY)), days)
@@ -80,9 +80,10 @@ def track_rolling_quality(readings: DataFrame, warehouse: Warehouse, checkpoint:
         return first_arrivals(stored.unionByName(arrived), "reading_id", "error")
 
     def update(batch: DataFrame, _: str) -> None:
-        days = days_of(batch)
-        forecasts = warehouse.table("predictions").read_days(days).select(*KEY, F.col("bikes").alias("prediction"))
-        arrived = first_arrivals(batch, "reading_id", "bikes").join(forecasts.dropna(), KEY)
+        forecasts = warehouse.table("predictions").read_days(days_of(batch)).dropna(subset="bikes")
+        days = days_of(forecasts)
+        actuals = first_arrivals(batch.where(on_days("ts", days)), "reading_id", "bikes")
+        arrived = monitoring_rows(actuals, forecasts).dropna(subset="prediction")
         pairs.merge(arrived.withColumn("error", F.col("prediction") - F.col("bikes")), keep_first, days)
 
         start_days = _with_adjacent(days, -1)
@@ -91,7 +92,7 @@ def track_rolling_quality(readings: DataFrame, warehouse: Warehouse, checkpoint:
             .where(F.col("error").isNotNull())
             .groupBy("station_id", F.window("ts", "24 hours", "6 hours")["start"].alias("window_start"))
             .agg(F.count("*").alias("n"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"))
-            .where(utc_date("window_start").isin(list(start_days)))
+            .where(on_days("window_start", start_days))
         )
         warehouse.table("rolling_quality").replace_days(windows, start_days)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dockcast.session import SHUFFLE_PARTITIONS, is_local, session_settings, task_count
+from dockcast.session import PARQUET_WRITES, SHUFFLE_PARTITIONS, is_local, session_settings, task_count
 from dockcast.sources.files import require_locations
 from dockcast.sources.table import Table
 
@@ -84,17 +84,19 @@ def _drain(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str] | None = None
 ) -> StreamReport:
     require_locations(checkpoint=checkpoint)
-    own_settings = {
+    own_settings = PARQUET_WRITES | {
         # State is not coalesced adaptively, and the first run fixes its number of partitions.
         SHUFFLE_PARTITIONS: str(task_count(spark)),
         # The closing, empty micro-batch evicts old state and stores the watermark for the next run.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        # The report adds up all micro-batches of the run, not just the last hundred.
+        "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
     }
     if not is_local(spark):
         own_settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _DISK_BACKED_STATE)
     # A query works on its own copy of the settings, taken when it starts.
     with session_settings(spark, own_settings | dict(settings or {})):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query = writer.trigger(availableNow=True).start(queryName=checkpoint, checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
