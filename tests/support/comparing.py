@@ -1,9 +1,9 @@
 """Compare Spark results with DuckDB results, whatever the order of their rows."""
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import numpy as np
 
 from dockcast.sources.schemas import INPUT_TABLES
 
