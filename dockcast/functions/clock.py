@@ -52,14 +52,11 @@ def on_days(ts: str, days: Collection[date]) -> Column:
     """Whether the column ``ts`` falls on one of some UTC dates."""
     if not days:
         return F.lit(False)
-    # One SQL string, because ``isin`` makes several calls to the JVM for each date.
-    dates = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds(`{ts}`) / {DAY}))) IN ({dates})")
-
-
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which a UTC date begins."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)
+    numbers = sorted((day - date(1970, 1, 1)).days for day in days)
+    # The range reaches the scan. The list is SQL text because ``isin`` calls the JVM for each entry.
+    start, end = (F.timestamp_seconds(F.lit(number * DAY)) for number in (numbers[0], numbers[-1] + 1))
+    is_listed = F.expr(f"int(floor(unix_seconds(`{ts}`) / {DAY})) IN ({', '.join(map(str, numbers))})")
+    return (F.col(ts) >= start) & (F.col(ts) < end) & is_listed
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -79,5 +79,8 @@ def says_true(text: Column) -> Column:
 
 def district(station_name: Column) -> Column:
     """The district number in the first two characters of a station name; null if there is none."""
-    digits = F.regexp_extract(F.substring(station_name, 1, 2), r"(?U)\A\s*([+-]?[0-9]+)\s*\z", 1)
-    return F.when(digits != "", digits.cast("int"))
+    start = F.substring(station_name, 1, 2)
+    # Most names start with two digits, and those are spared the regular expression.
+    is_plain = start.between("00", "99") & F.substring(station_name, 2, 1).between("0", "9")
+    padded = F.nullif(F.regexp_extract(start, r"(?U)\A\s*([+-]?[0-9]+)\s*\z", 1), F.lit(""))
+    return F.when(is_plain, start).otherwise(padded).cast("int")

@@ -90,7 +90,7 @@ def run_baseline(
     models = materialize(with_cutoffs(configs, now).join(baselines, "model_name", "left").withColumn("is_due", is_due))
     due = models.where("is_due")
     # Few models are due on an ordinary day. Catalyst can apply a semi join even before gold is aggregated.
-    means = fit_means(observed(warehouse.read("gold")).join(due, "station_id", "left_semi"), due)
+    means = fit_means(observed(warehouse.read("gold").join(due, "station_id", "left_semi")), due)
 
     is_trained = F.col("mean_bikes").isNotNull()
     figures = ["n_train", "n_test", "mean_bikes", "train_mae", "test_mae"]

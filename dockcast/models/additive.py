@@ -3,19 +3,18 @@
 Unlike trees it involves no choice between splits, so its errors can be reproduced exactly.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockcast.functions.calendar import Holidays, calendar_cell
+from dockcast.functions.calendar import Holidays
 from dockcast.models.forest import cell_features
-
-_CURVE = pa.schema(
-    {"station_id": pa.int64(), "round_number": pa.int32(), "train_mae": pa.float64(), "test_mae": pa.float64()}
-)
+from dockcast.models.histograms import StationHistogram, cell_histograms
+from dockcast.models.tasks import per_station
+from dockcast.operators.splits import is_training
 
 
 def learning_curves(
@@ -27,27 +26,22 @@ def learning_curves(
     predictions at each value by ``learning_rate`` times the mean training residual there.
     """
 
-    def boost(group: pa.Table) -> pa.Table:
-        training, bikes = group["training"].to_numpy(), group["bikes"].to_numpy()
-        if not training.any():
-            return _CURVE.empty_table()
-        residuals = bikes - bikes[training].mean()
-        features = cell_features(group["cell"].to_numpy())
-        sizes = [np.bincount(values, training).clip(1) for values in features]
-        curve = []
+    def boost(rows: pa.Table) -> Iterator[dict]:
+        histogram = StationHistogram(rows)
+        weights = histogram.count * histogram.training.astype(float)
+        if not weights.any():
+            return
+        residuals = histogram.bikes - np.average(histogram.bikes, weights=weights)
+        features = cell_features(histogram.cell)
+        sizes = [np.bincount(values, weights).clip(1) for values in features]
         for number in range(1, n_passes + 1):
             for values, size in zip(features, sizes, strict=True):
-                residuals -= learning_rate * (np.bincount(values, residuals * training) / size)[values]
-            errors = np.abs(residuals)
-            test_mae = None if training.all() else errors[~training].mean()
-            curve.append((group["station_id"][0].as_py(), number, errors[training].mean(), test_mae))
-        return pa.table(list(zip(*curve, strict=True)), schema=_CURVE)
-
-    examples = observations.select(
-        "station_id",
-        calendar_cell("ts", holidays).alias("cell"),
-        (F.col("ts") <= F.lit(cutoff)).alias("training"),
-        F.col("bikes").cast("double"),
-    )
-    schema = "station_id bigint, round_number int, train_mae double, test_mae double"
-    return examples.groupBy("station_id").applyInArrow(boost, schema)
+                residuals -= (learning_rate * np.bincount(values, residuals * weights) / size)[values]
+            yield {
+                "round_number": number,
+                "train_mae": histogram.mae(residuals, histogram.training),
+                "test_mae": histogram.mae(residuals, ~histogram.training),
+            }
+
+    histograms = cell_histograms(observations, holidays, is_training(cutoff))
+    return per_station(histograms, boost, "round_number int, train_mae double, test_mae double")

@@ -60,7 +60,7 @@ def weekly_profile_errors(observations: DataFrame, cutoff: datetime) -> DataFram
             "station_id",
             utc_weekday("ts").alias("weekday"),
             utc_hour("ts").alias("hour"),
-            (F.col("ts") <= F.lit(cutoff)).alias("training"),
+            is_training(cutoff).alias("training"),
             "bikes",
         )
         .count()

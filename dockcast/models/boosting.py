@@ -1,6 +1,6 @@
 """Fit boosted trees on calendar features, one model per station, all stations in parallel."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
 
@@ -8,44 +8,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.functions.calendar import Holidays, calendar_cell
-from dockcast.models.forest import TreeSettings, grow_trees
-from dockcast.models.scoring import Period, with_errors
+from dockcast.functions.calendar import Holidays
+from dockcast.models.forest import Forest, TreeSettings
+from dockcast.models.histograms import StationHistogram, cell_histograms
+from dockcast.models.tasks import per_station
 from dockcast.operators.splits import is_training
 from dockcast.sources.schemas import TREES
 
 DEFAULT_SETTINGS = TreeSettings()
 
 
-def cell_totals(observations: DataFrame, holidays: Holidays) -> DataFrame:
-    """The ``count`` and ``total`` of each station's observations per calendar ``cell``.
-
-    The result stays partitioned by station, so fitting needs no further shuffle.
-    """
-    return (
-        observations.select("station_id", calendar_cell("ts", holidays).alias("cell"), "bikes")
-        .repartition("station_id")
-        .groupBy("station_id", "cell")
-        .agg(F.count("*").cast("double").alias("count"), F.sum(F.col("bikes").cast("double")).alias("total"))
-    )
+def fit_trees(histograms: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Fit a model for each station that has training observations, and measure it on both sets.
 
+    A column of ``histograms`` that is named like a setting overrides it for its station.
 
-def fit_trees(totals: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One ``base_score, trees`` model per station from :func:`cell_totals`.
-
-    A column of ``totals`` that is named like a setting overrides it and joins the model's key.
+    Returns:
+        ``station_id, base_score, trees, n_train, train_mae, n_test, test_mae``.
     """
-    varied = [name for name in asdict(settings) if name in totals.columns]
-    keys = ["station_id", *varied]
-
-    def fit(group: pa.Table) -> pa.Table:
-        group = group.sort_by("cell")
-        own_settings = replace(settings, **{name: group[name][0].as_py() for name in varied})
-        model = grow_trees(*(group[name].to_numpy() for name in ("cell", "count", "total")), own_settings)
-        return pa.table({key: group[key][:1] for key in keys} | model.columns())
-
-    schema = f"{totals.select(keys).schema.toNullable().toDDL()}, base_score double, trees {TREES}"
-    return totals.groupBy(keys).applyInArrow(fit, schema)
+    overridden = [name for name in asdict(settings) if name in histograms.columns]
+
+    def fit(rows: pa.Table) -> Iterator[dict]:
+        histogram = StationHistogram(rows)
+        training, test = histogram.training, ~histogram.training
+        if training.any():
+            forest = histogram.fit(replace(settings, **{name: rows[name][0].as_py() for name in overridden}))
+            residuals = histogram.residuals(forest)
+            yield {
+                "base_score": forest.base_score,
+                "trees": forest.trees.to_pylist(),
+                "n_train": histogram.size(training),
+                "train_mae": histogram.mae(residuals, training),
+                "n_test": histogram.size(test),
+                "test_mae": histogram.mae(residuals, test),
+            }
+
+    figures = "n_train bigint, train_mae double, n_test bigint, test_mae double"
+    return per_station(histograms, fit, f"base_score double, trees {TREES}, {figures}")
 
 
 def train_and_test(
@@ -54,14 +53,11 @@ def train_and_test(
     """Fit each model of ``cutoffs`` up to its cutoff, and measure it on both sides of it.
 
     Returns:
-        ``model_name, station_id, cutoff``, the model, ``n_train, train_mae, n_test, test_mae``.
-        Models that lack either set give no row.
+        ``model_name``, ``cutoff`` and the columns of :func:`fit_trees`. Models that lack either set give no row.
     """
-    cutoffs = cutoffs.select("model_name", "station_id", "cutoff")
-    training = observations.join(cutoffs, "station_id").where(is_training())
-    models = fit_trees(cell_totals(training, holidays), settings).join(cutoffs, "station_id")
-    periods = {"train": Period(until=F.col("cutoff")), "test": Period(after=F.col("cutoff"))}
-    return with_errors(models, observations, holidays, periods).where(F.col("n_test") > 0)
+    histograms = cell_histograms(observations.join(cutoffs, "station_id"), holidays, is_training())
+    models = fit_trees(histograms, settings).where(F.col("n_test") > 0)
+    return models.join(cutoffs.select("station_id", "model_name", "cutoff"), "station_id")
 
 
 def search_settings(
@@ -77,26 +73,26 @@ def search_settings(
     Boosting adds tree after tree, so only the longest forest of each depth is fitted, and the
     shorter ones are its beginnings.
     """
-    totals = cell_totals(observations.where(F.col("ts") <= F.lit(fit_until)), holidays)
-    longest = fit_trees(
-        totals.withColumn("max_depth", F.explode(F.lit(list(depths)))),
-        replace(DEFAULT_SETTINGS, n_trees=max(tree_counts)),
-    )
-    candidates = longest.withColumn("n_trees", F.explode(F.lit(list(tree_counts))))
-    candidates = candidates.withColumn("trees", F.slice("trees", 1, "n_trees"))
-    periods = {"fit": Period(until=fit_until), "validation": Period(after=fit_until, until=validate_until)}
+
+    def try_settings(rows: pa.Table) -> Iterator[dict]:
+        histogram = StationHistogram(rows)
+        sizes = {"n_fit": histogram.size(histogram.training), "n_validation": histogram.size(~histogram.training)}
+        if not all(sizes.values()):
+            return
+        for depth in depths:
+            base_score, trees = histogram.fit(replace(DEFAULT_SETTINGS, max_depth=depth, n_trees=max(tree_counts)))
+            for n_trees in tree_counts:
+                error = histogram.mae(histogram.residuals(Forest(base_score, trees[:n_trees])), ~histogram.training)
+                yield {"max_depth": depth, "n_trees": n_trees, "validation_mae": error} | sizes
+
+    histograms = cell_histograms(observations.where(is_training(validate_until)), holidays, is_training(fit_until))
+    schema = "max_depth int, n_trees int, n_fit bigint, n_validation bigint, validation_mae double"
     best_first = Window.partitionBy("station_id").orderBy("validation_mae", "max_depth", "n_trees")
-    return (
-        with_errors(candidates, observations.where(F.col("ts") <= F.lit(validate_until)), holidays, periods)
-        .where(F.col("n_validation") > 0)
-        .select("station_id", "max_depth", "n_trees", "n_fit", "n_validation", "validation_mae")
-        .withColumn("chosen", F.row_number().over(best_first) == 1)
-    )
+    return per_station(histograms, try_settings, schema).withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
 def refit_chosen(trials: DataFrame, observations: DataFrame, holidays: Holidays, cutoff: datetime) -> DataFrame:
-    """Fit each station's chosen setting on everything up to ``cutoff``, and add its ``test_mae`` after it."""
+    """Fit each station's chosen setting on everything up to ``cutoff``, and test it on the rest."""
     chosen = trials.where("chosen").select("station_id", "max_depth", "n_trees")
-    known = F.col("ts") <= F.lit(cutoff)
-    models = fit_trees(cell_totals(observations.where(known), holidays).join(chosen, "station_id"))
-    return with_errors(models, observations.where(~known), holidays, {"test": Period(after=cutoff)})
+    histograms = cell_histograms(observations, holidays, is_training(cutoff))
+    return chosen.join(fit_trees(histograms.join(chosen, "station_id")), "station_id")

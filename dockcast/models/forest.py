@@ -5,6 +5,7 @@ of position ``i`` (from 1) are ``2i``, for values below the threshold, and ``2i
 a feature is a leaf.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,10 @@ import pyarrow.compute as pc
 
 from dockcast.functions.calendar import FEATURE_LIMITS, FEATURES
 
+# The first features tell the time of day, and the others the kind of day.
+_TIME_FEATURES = 2
+_DAY_KINDS = math.prod(list(FEATURE_LIMITS.values())[_TIME_FEATURES:])
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -39,11 +44,6 @@ class Forest(NamedTuple):
     base_score: float | None
     trees: pa.ListArray | None
 
-    def columns(self) -> dict[str, pa.Array]:
-        """The model as one row of the columns ``base_score`` and ``trees``."""
-        trees = pa.ListArray.from_arrays([0, len(self.trees)], self.trees)
-        return {"base_score": pa.array([self.base_score]), "trees": trees}
-
 
 def forests_of(base_scores: pa.Array | pa.ChunkedArray, trees: pa.Array | pa.ChunkedArray) -> list[Forest]:
     """The models in the columns ``base_score`` and ``trees``."""
@@ -56,42 +56,52 @@ def cell_features(cells: np.ndarray) -> np.ndarray:
 
 
 def grow_trees(cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings: TreeSettings) -> Forest:
-    """Boost regression trees on the count and the sum of the observations in each calendar cell.
+    """Boost regression trees on the count and the sum of the observations in calendar cells, which may repeat.
 
     For squared error that gives the same trees as the observations themselves. Splits and leaves
-    follow the L2-regularised objective of Chen and Guestrin (KDD 2016). Trees grow level by level,
-    from a histogram per node over the few dozen values that the features take.
-    """
-    features = cell_features(cells)
-    widest = max(FEATURE_LIMITS.values())
-    codes, cell_bins = np.unique(features + widest * np.arange(len(FEATURES))[:, None], return_inverse=True)
-    bin_feature, bin_value = np.divmod(codes, widest)
-    # Each bin's value is a threshold. Split 0 sends everything left instead: it wins where no real
-    # split gains anything, and marks a leaf.
-    threshold = np.append(np.inf, bin_value[1:])
-    bin_goes_left = ((bin_feature[:, None] == bin_feature) & (bin_value[:, None] < threshold)).astype(float)
-    cell_goes_right = (features[bin_feature].T >= threshold).ravel()
-    cell_start = np.arange(len(cells)) * len(codes)
+    follow the L2-regularised objective of Chen and Guestrin (KDD 2016).
 
+    Cells form a grid, with a row per time of day and a column per kind of day. A split cuts either
+    rows or columns, so a node is a 0/1 mask over these *lines*, and a few small matrix products
+    score all splits of a whole level.
+    """
+    (times, row), (kinds, column) = (np.unique(part, return_inverse=True) for part in np.divmod(cells, _DAY_KINDS))
     base_score = sums.sum() / counts.sum()
-    residuals = sums - base_score * counts
+    grid = np.zeros((2, len(times), len(kinds)))
+    residuals, sizes = grid
+    for layer, values in ((residuals, sums), (sizes, counts)):
+        layer.flat = np.bincount(row * len(kinds) + column, values, layer.size)
+    residuals -= base_score * sizes
+
+    feature, threshold, below, sides = _splits(cell_features(np.append(times * _DAY_KINDS, kinds)), len(times))
     chosen = np.zeros((settings.n_trees, 2 ** (settings.max_depth + 1) - 1), dtype=np.intp)
     leaves = np.zeros(chosen.shape)
     for tree in range(settings.n_trees):
-        node = np.zeros(len(cells), dtype=np.intp)
-        weights = [np.concatenate([values] * len(FEATURES)) for values in (residuals, counts)]
-        for width in 2 ** np.arange(settings.max_depth):
-            slots = (cell_bins.reshape(features.shape) + node * len(codes)).ravel()
-            histograms = (np.bincount(slots, values, width * len(codes)) for values in weights)
-            total, size = (histogram.reshape(width, -1) @ bin_goes_left for histogram in histograms)
-            level = slice(width - 1, 2 * width - 1)
-            leaves[tree, level] = total[:, 0] / (size[:, 0] + settings.l2_penalty)
-            chosen[tree, level] = best = _best_splits(total, size, settings.l2_penalty)
-            node = 2 * node + cell_goes_right[cell_start + best[node]]
-        total, size = (np.bincount(node, values, 2**settings.max_depth) for values in (residuals, counts))
-        leaves[tree, -len(total) :] = lowest = total / (size + settings.l2_penalty)
-        residuals = residuals - settings.learning_rate * lowest[node] * counts
-    return Forest(base_score, _as_trees(bin_feature[chosen], threshold[chosen], settings.learning_rate * leaves))
+        nodes = np.ones((1, len(times) + len(kinds)))
+        for depth in range(settings.max_depth + 1):
+            level = slice(len(nodes) - 1, 2 * len(nodes) - 1)
+            rows, columns = nodes[:, : len(times)], nodes[:, len(times) :]
+            by_column = (rows @ grid) * columns
+            total, size = by_column.sum(axis=2)
+            leaves[tree, level] = settings.learning_rate * total / (size + settings.l2_penalty)
+            if depth < settings.max_depth:
+                by_line = np.concatenate([(columns @ grid.mT) * rows, by_column], axis=2)
+                chosen[tree, level] = best = _best_splits(*(by_line @ below), settings.l2_penalty)
+                nodes = (nodes[:, None] * sides[best]).reshape(2 * len(nodes), -1)
+        residuals -= (rows.T * leaves[tree, level]) @ columns * sizes
+    return Forest(base_score, _as_trees(feature[chosen], threshold[chosen], leaves))
+
+
+def _splits(lines: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
+    """Each split's feature and threshold, the lines that it cuts off to the left, and the masks of its two sides.
+
+    Split 0 sends everything left. It wins where no real split gains anything, and marks a leaf.
+    """
+    cuts = (np.arange(len(FEATURES)) < _TIME_FEATURES)[:, None] == (np.arange(lines.shape[1]) < n_rows)
+    real = [(i, value) for i in range(len(FEATURES)) for value in np.unique(lines[i, cuts[i]])[1:]]
+    feature, threshold = (np.array(values) for values in zip((0, np.inf), *real, strict=True))
+    below = cuts[feature] & (lines[feature] < threshold[:, None])
+    return feature, threshold, below.T.astype(float), np.stack([below | ~cuts[feature], ~below], axis=1).astype(float)
 
 
 def _best_splits(left_total: np.ndarray, left_size: np.ndarray, l2_penalty: float) -> np.ndarray:

@@ -1,25 +1,25 @@
 """A backtest of the daily routine: retrain, promote and forecast, for every station and past day."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.functions.clock import DAY
 from dockcast.functions.parsing import DEFAULT_HOLD_OUT, says_true
 from dockcast.models.boosting import DEFAULT_SETTINGS
 from dockcast.models.forest import TreeSettings, cell_features, grow_trees, walk_trees
+from dockcast.models.tasks import per_station
 from dockcast.operators.promotion import CHALLENGER_OUTCOMES, challenger_outcome
 from dockcast.session import task_count
 
 # What is kept of a model: its test error, and its error on its own day and on each observed day after it.
 _RECORD = "struct<test_mae: double, day: date, day_number: int, daily_mae: array<double>>"
-_DAILY_FITS = f"station_id bigint, n_train bigint, n_day bigint, trees {_RECORD}, mean {_RECORD}"
+_DAILY_FITS = f"n_train bigint, n_day bigint, trees {_RECORD}, mean {_RECORD}"
 
 
 def replay_policy(
@@ -82,23 +82,22 @@ def _error_today(record: str) -> Column:
 
 def _daily_fits(history: DataFrame, holidays: Holidays, settings: TreeSettings, held_out: int) -> DataFrame:
     """The trees and the mean of each station and day. The days share one copy of the station's series."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_DAILY_FITS))
 
-    def fit_each_day(group: pa.Table) -> pa.Table:
+    def fit_each_day(group: pa.Table) -> Iterator[dict]:
         group = group.sort_by("seconds")
         seconds, bikes = group["seconds"].to_numpy(), group["bikes"].to_numpy()
         cells, position = np.unique(group["cell"].to_numpy(), return_inverse=True)
         days, starts, sizes = np.unique(seconds // DAY, return_index=True, return_counts=True)
-        features, fits = cell_features(cells), []
+        features = cell_features(cells)
         for number, n_train in enumerate(np.searchsorted(seconds, days * DAY - held_out, side="right")):
             if not 0 < n_train < starts[number]:
                 continue
             counts, sums = (np.bincount(position[:n_train], weights) for weights in (None, bikes[:n_train]))
             seen = np.flatnonzero(counts)
-            forest = grow_trees(cells[seen], counts[seen].astype(float), sums[seen], settings)
+            forest = grow_trees(cells[seen], counts[seen], sums[seen], settings)
             predictions = {"trees": walk_trees(forest, features)[position[n_train:]], "mean": forest.base_score}
 
-            fit = {"station_id": group["station_id"][0].as_py(), "n_train": n_train, "n_day": sizes[number]}
+            fit = {"n_train": n_train, "n_day": sizes[number]}
             for name, predicted in predictions.items():
                 errors = np.abs(predicted - bikes[n_train:])
                 fit[name] = {
@@ -107,11 +106,9 @@ def _daily_fits(history: DataFrame, holidays: Holidays, settings: TreeSettings,
                     "day_number": number,
                     "daily_mae": np.add.reduceat(errors, starts[number:] - n_train) / sizes[number:],
                 }
-            fits.append(fit)
-        return pa.Table.from_pylist(fits, arrow_schema)
+            yield fit
 
     examples = history.select(
         "station_id", F.unix_seconds("ts").alias("seconds"), calendar_cell("ts", holidays).alias("cell"), "bikes"
     )
-    by_station = examples.repartition(task_count(history.sparkSession), "station_id").groupBy("station_id")
-    return by_station.applyInArrow(fit_each_day, _DAILY_FITS)
+    return per_station(examples.repartition(task_count(history.sparkSession), "station_id"), fit_each_day, _DAILY_FITS)

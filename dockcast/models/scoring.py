@@ -5,48 +5,26 @@ they score. Models and series meet in a co-grouping by station, and each model i
 calendar cell. A damaged model gives null predictions and stops nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.functions.clock import grid_times
 from dockcast.models.forest import cell_features, forests_of, walk_trees
+from dockcast.models.histograms import StationHistogram, cell_histograms
 from dockcast.session import task_count
 
 MODEL = ["base_score", "trees"]
 
-_EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
-
-@dataclass(frozen=True)
-class Period:
-    """The times later than ``after`` and up to and including ``until``. Either may differ per model."""
-
-    after: Column | datetime | None = None
-    until: Column | datetime | None = None
-
-    def micros(self) -> Column:
-        """Both ends in microseconds since the epoch."""
-        ends = ((self.after, _EARLIEST), (self.until, _LATEST))
-        return F.array(*(F.lit(widest) if end is None else F.unix_micros(F.lit(end)) for end, widest in ends))
-
-
-def _predictions(models: pa.Table, cells: pa.ChunkedArray) -> list[np.ndarray]:
-    """For each model, its prediction per entry of ``cells``."""
-    distinct, position = np.unique(cells.to_numpy(), return_inverse=True)
-    features = cell_features(distinct)
-    return [walk_trees(forest, features)[position] for forest in forests_of(*models.select(MODEL))]
-
-
-def _per_station(
+def _cogrouped(
     models: DataFrame, rows: DataFrame, compute: Callable[[pa.Table, pa.Table], Sequence], fields: Sequence[StructField]
 ) -> DataFrame:
     """Call ``compute`` with each station's models and rows. It returns one column per field."""
@@ -74,46 +52,37 @@ def with_predictions(series: DataFrame, models: DataFrame, holidays: Holidays) -
 
     def score(model: pa.Table, rows: pa.Table) -> list[pa.Array]:
         rows = rows if len(model) else rows[:0]
-        predicted = np.concatenate([np.empty(0), *_predictions(model, rows["cell"])])
+        cells, position = np.unique(rows["cell"].to_numpy(), return_inverse=True)
+        forests = forests_of(*model.select(MODEL))
+        predicted = walk_trees(forests[0], cell_features(cells))[position] if forests else np.empty(0)
         repeated = model.select(carried_names).take(np.zeros(len(rows), dtype=int))
         return [*rows.select(own_columns), *repeated, pa.array(predicted, mask=np.isnan(predicted))]
 
     fields = [*series.schema, *carried, StructField("prediction", DoubleType())]
-    return _per_station(models, series.withColumn("cell", calendar_cell("ts", holidays)), score, fields)
+    return _cogrouped(models, series.withColumn("cell", calendar_cell("ts", holidays)), score, fields)
 
 
-def with_errors(
-    models: DataFrame, observations: DataFrame, holidays: Holidays, periods: Mapping[str, Period]
-) -> DataFrame:
+def evaluate(models: DataFrame, observations: DataFrame, holidays: Holidays) -> DataFrame:
     """Measure each model on its station's observations. A station may have several models.
 
-    Adds, for each named period, ``n_<name>`` observations, ``n_<name>_scored`` of them with a
-    prediction, and ``<name>_mae`` over those.
+    Returns:
+        The other columns of ``models``, the ``n_rows`` observations, the ``n_scored`` of them that
+        have a prediction, and the ``mae`` over those.
     """
-    own_columns = models.columns
-    added = [
-        StructField(pattern.format(name), data_type)
-        for name in periods
-        for pattern, data_type in (("n_{}", LongType()), ("n_{}_scored", LongType()), ("{}_mae", DoubleType()))
-    ]
-    n_added = len(added)
-
-    def measure(group: pa.Table, rows: pa.Table) -> list[pa.Array | list]:
-        times, bikes = rows["micros"].to_numpy(), rows["bikes"].to_numpy()
-        figures = []
-        for predicted, bounds in zip(_predictions(group, rows["cell"]), group["bounds"].to_pylist(), strict=True):
-            for after, until in bounds:
-                errors = np.abs(predicted - bikes)[(times > after) & (times <= until)]
-                # Sorted, so that the sum does not depend on the order in which rows arrive.
-                scored = np.sort(errors[~np.isnan(errors)])
-                figures += [len(errors), len(scored), scored.mean() if len(scored) else None]
-        return [*group.select(own_columns), *(figures[index::n_added] for index in range(n_added))]
-
-    bounded = models.withColumn("bounds", F.array(*(period.micros() for period in periods.values())))
-    cells = observations.select(
-        "station_id", F.unix_micros("ts").alias("micros"), calendar_cell("ts", holidays).alias("cell"), "bikes"
-    )
-    return _per_station(bounded, cells, measure, [*models.schema, *added])
+    identity = models.drop(*MODEL).schema
+    added = StructType.fromDDL("n_rows bigint, n_scored bigint, mae double")
+
+    def measure(own_models: pa.Table, rows: pa.Table) -> list[pa.Array | list]:
+        histogram = StationHistogram(rows)
+        residuals = [histogram.residuals(forest) for forest in forests_of(*own_models.select(MODEL))]
+        return [
+            *own_models.select(identity.names),
+            [histogram.count.sum()] * len(own_models),
+            [histogram.size(~np.isnan(own)) for own in residuals],
+            [histogram.mae(own, ~np.isnan(own)) for own in residuals],
+        ]
+
+    return _cogrouped(models, cell_histograms(observations, holidays, F.lit(False)), measure, [*identity, *added])
 
 
 def distinct_cells(series: DataFrame, holidays: Holidays) -> list[int]:

@@ -4,6 +4,7 @@ The model is a ridge regression on a linear trend and Fourier terms. It is store
 coefficients, so forecasting needs no history.
 """
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.clock import BUCKET, BUCKETS_PER_DAY, DAY, WEEK, grid_bounds, grid_times
+from dockcast.models.tasks import per_station
 
 # Counts are clipped to these quantiles of their station, against sensor glitches such as 255.
 _CLIPPING = (0.005, 0.995)
@@ -60,7 +62,7 @@ def fit_seasonal(history: DataFrame, settings: SeasonalSettings = DEFAULT_SETTIN
     """
     tail = (1 - settings.interval_width) / 2
 
-    def fit(group: pa.Table) -> pa.Table:
+    def fit(group: pa.Table) -> Iterator[dict]:
         group = group.sort_by("seconds")
         seconds, bikes = group["seconds"].to_numpy(), group["bikes"].to_numpy()
         terms, needs = _terms(seconds, seconds[-1], settings.daily_order, settings.weekly_order)
@@ -70,26 +72,21 @@ def fit_seasonal(history: DataFrame, settings: SeasonalSettings = DEFAULT_SETTIN
         clipped = bikes.clip(*np.quantile(bikes, _CLIPPING))
         coefficients = np.linalg.solve(terms.T @ terms + np.diag(penalties), terms.T @ clipped)
         below, above = np.quantile(bikes - terms @ coefficients, (tail, 1 - tail))
-        model = {
+        yield {
             "n_observations": len(bikes),
             "origin_seconds": seconds[-1],
             "coefficients": coefficients,
             "lower_offset": min(below, 0.0),
             "upper_offset": max(above, 0.0),
         }
-        return pa.table({"station_id": group["station_id"][:1]} | {name: [value] for name, value in model.items()})
 
     schema = (
-        "station_id bigint, n_observations bigint, origin_seconds bigint, coefficients array<double>, "
+        "n_observations bigint, origin_seconds bigint, coefficients array<double>, "
         "lower_offset double, upper_offset double"
     )
-    return (
-        history.select("station_id", F.unix_seconds("ts").alias("seconds"), F.col("bikes").cast("double"))
-        .groupBy("station_id")
-        .applyInArrow(fit, schema)
-        .where(F.col("n_observations") >= 2)
-        .withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
-    )
+    series = history.select("station_id", F.unix_seconds("ts").alias("seconds"), F.col("bikes").cast("double"))
+    models = per_station(series, fit, schema).where(F.col("n_observations") >= 2)
+    return models.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
 
 
 def forecast_seasonal(models: DataFrame, start: datetime) -> DataFrame:

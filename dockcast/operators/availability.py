@@ -8,8 +8,7 @@ from dockcast.functions.clock import BUCKET, MINUTE, add_seconds, period_number,
 from dockcast.functions.parsing import district
 from dockcast.operators.series import first_arrivals, known_stations, observed, station_timeline
 
-# Percentiles are right to within 1/200 of a group's rows.
-_BAND_ACCURACY = 200
+BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
 def by_district(readings: DataFrame) -> DataFrame:
@@ -83,10 +82,21 @@ def by_day_type(observations: DataFrame, holidays: Holidays) -> DataFrame:
 
 
 def hourly_bands(observations: DataFrame) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentile of each station's count per hour of the day."""
-    band = F.percentile_approx("bikes", [0.1, 0.5, 0.9], _BAND_ACCURACY)
-    # A group has six rows a day, too few for partial sketches to be smaller than the rows.
-    hours = observations.select("station_id", utc_hour("ts").alias("hour"), "bikes").repartition("station_id", "hour")
-    return hours.groupBy("station_id", "hour").agg(
-        F.count("*").alias("n"), band[0].alias("p10"), band[1].alias("p50"), band[2].alias("p90")
+    """The 10th, 50th and 90th percentile of each station's count per hour of the day.
+
+    Counts are small integers, so their histogram is cheaper than a quantile sketch, and exact.
+    """
+    key = ["station_id", "hour"]
+    ascending = Window.partitionBy(key).orderBy("bikes")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = [F.min(F.when(F.col("share") >= share, F.col("bikes"))).alias(name) for name, share in BANDS.items()]
+    # One partitioning serves the counting, the window and the final aggregation.
+    return (
+        observations.withColumn("hour", utc_hour("ts"))
+        .repartition(*key)
+        .groupBy(*key, "bikes")
+        .count()
+        .withColumn("share", F.sum("count").over(ascending) / F.sum("count").over(whole))
+        .groupBy(key)
+        .agg(F.sum("count").alias("n"), *bands)
     )

@@ -106,7 +106,7 @@ def skill_by_horizon(pairs: DataFrame, observations: DataFrame) -> DataFrame:
     naive = observations.select("station_id", add_seconds("ts", DAY).alias("ts"), F.col("bikes").alias("naive"))
     horizon = F.floor(seconds_between(floor_time("prediction_date"), "ts") / HOUR)
     return (
-        pairs.join(naive, KEY)
+        pairs.join(naive.hint("shuffle_hash"), KEY)
         .groupBy(horizon.alias("horizon_hours"))
         .agg(
             F.count("*").alias("n"),

@@ -28,13 +28,18 @@ def salted_join(
     helps where a join is heavy on computation.
     """
     keys = list(keys)
-    shares = F.broadcast(
+    frequent = (
         crowded.groupBy(keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("shares"))
         .where(F.col("shares") > 1)
-        .orderBy(F.desc("shares"), *keys)
+        .orderBy(F.desc("shares"))
         .limit(_MOST_SPLIT_KEYS)
+        .toArrow()
     )
+    if not len(frequent):
+        return crowded.join(other, keys)
+
+    shares = F.broadcast(crowded.sparkSession.createDataFrame(frequent))
     n_shares = F.coalesce("shares", F.lit(1))
     dealt = crowded.join(shares, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_shares))
     repeated = other.join(shares, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_shares - 1)))

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from dockcast.functions.clock import utc_date
 from dockcast.jobs.cycle import run_day
 from dockcast.jobs.inference import merge_backlog, run_inference
-from dockcast.models.scoring import MODEL, Period, with_errors, with_predictions
+from dockcast.models.scoring import MODEL, evaluate, with_predictions
 from dockcast.operators.predictions import COLUMNS, scoring_grid
 from dockcast.operators.registry import BASELINE, CHALLENGER, CHAMPION, aliased_versions, station_models
 from dockcast.operators.series import observed, readings_between, station_observations
-from dockcast.plans.common import CUTOFF, read_holidays, read_readings, read_series, read_table, scratch_warehouse
+from dockcast.plans.common import read_holidays, read_readings, read_series, read_table, scratch_warehouse
 from dockcast.plans.shared_sql import ALIASED, CALENDAR, OBSERVATIONS, SERIES, stored_model_values
 
 GRID_TIME = datetime(2025, 4, 30, 16, 38, 9, tzinfo=UTC)
 INFERENCE_TIME = datetime(2025, 5, 8, 9, 47, 12, tzinfo=UTC)
 CYCLE_TIME = datetime(2025, 5, 7, tzinfo=UTC)
-EVALUATION_END = datetime(2025, 5, 4, tzinfo=UTC)
+EVALUATION_BUCKETS = datetime(2025, 4, 24, 0, 10, tzinfo=UTC), datetime(2025, 5, 4, tzinfo=UTC)
 
 _PREDICTION_COLUMNS = """station_id, ts::TIMESTAMP AS ts, bikes, model_version,
     prediction_date::TIMESTAMP AS prediction_date"""
@@ -102,11 +102,8 @@ def fixed_window_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of Baseline, Challenger and Champion on the same ten days, so that they can be compared."""
     identity = ["model_name", "alias_name", "model_version"]
     models = _serving(spark, data_dir, BASELINE, CHALLENGER, CHAMPION).select("station_id", *identity, *MODEL)
-    observations = station_observations(readings_between(read_readings(spark, data_dir), CUTOFF, EVALUATION_END))
-    periods = {"rows": Period(after=CUTOFF, until=EVALUATION_END)}
-    return with_errors(models, observations, read_holidays(spark, data_dir), periods).select(
-        *identity, "n_rows", F.col("n_rows_scored").alias("n_scored"), F.col("rows_mae").alias("mae")
-    )
+    observations = station_observations(readings_between(read_readings(spark, data_dir), *EVALUATION_BUCKETS))
+    return evaluate(models, observations, read_holidays(spark, data_dir)).drop("station_id")
 
 
 FIXED_WINDOW_EVALUATION_SQL = f"""

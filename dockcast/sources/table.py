@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.functions.clock import on_days, utc_date, utc_midnight
+from dockcast.functions.clock import on_days, utc_date
 from dockcast.operators.changes import upserted
 from dockcast.sources import files
 
@@ -165,12 +165,9 @@ class DailyTable(VersionedTable):
         """The rows of some days. The folders of other days are not even listed."""
         pointer = self._load()
         written = self._scan(pointer.schema, (pointer.days.get(day.isoformat()) for day in set(days)))
-        if not (days and pointer.folders):
+        if not pointer.folders:
             return written
-        ts = F.col(self.time_column)
-        # Unlike the test for single days, the range reaches the scan.
-        in_range = (ts >= utc_midnight(F.lit(min(days)))) & (ts < utc_midnight(F.date_add(F.lit(max(days)), 1)))
-        return self._adopted_rows(pointer).where(in_range & on_days(self.time_column, days)).unionByName(written)
+        return self._adopted_rows(pointer).where(on_days(self.time_column, days)).unionByName(written)
 
     def written_days(self) -> set[date]:
         """The days for which rows have been written, as opposed to adopted."""

@@ -69,7 +69,7 @@ def test_boosting_on_cell_totals_equals_boosting_on_the_observations(n_cells):
         expected += own.learning_rate * greedy_tree(features, bikes - expected, own.max_depth, own.l2_penalty)
 
     cells, position = np.unique(observed, return_inverse=True)
-    forest = grow_trees(cells, np.bincount(position).astype(float), np.bincount(position, bikes), own)
+    forest = grow_trees(cells, np.bincount(position), np.bincount(position, bikes), own)
     np.testing.assert_allclose(walk_trees(forest, features), expected)
 
 
