@@ -91,6 +91,16 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, ro
         result.show(rows, truncate=False)
 
 
+def _list_queries() -> None:
+    """List the ready-made queries with their purposes."""
+    for name, query in all_queries().items():
+        print(f"{name:<29}{_summary(query)}")
+
+
+def _summary(function: Callable[..., object]) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
+
+
 _FLAG = {"action": "store_true"}
 _ARGUMENTS = {
     "--catalog": {"required": True, "help": "folder that holds the deployments"},
@@ -114,7 +124,7 @@ _ARGUMENTS = {
     "table": {"help": "name of the table"},
     "path": {"help": "Parquet file or folder"},
     "statement": {"help": "the SQL text"},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "a name that the command queries lists"},
     "data_dir": {"help": "folder with one <table>.parquet per input table"},
 }
 
@@ -153,9 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
     commands = {name: (run, ["--catalog", "--schema", *arguments]) for name, (run, arguments) in _JOBS.items()}
     commands["query"] = (_query, ["name", "data_dir", "--output", "--rows"])
+    commands["queries"] = (_list_queries, [])
     for name, (run, arguments) in commands.items():
-        summary = run.__doc__.splitlines()[0].replace("``", "")
-        command = subcommands.add_parser(name, help=summary, description=summary)
+        command = subcommands.add_parser(name, help=_summary(run), description=_summary(run))
         command.set_defaults(run=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
@@ -169,6 +179,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("dockcast").setLevel(logging.INFO)
 
     run, local_cores = options.pop("run"), options.pop("local_cores")
+    if run is _list_queries:
+        run()
+        return
     spark = SparkSession.getActiveSession() or build_session(local_cores)
     if run is _query:
         run(spark, **options)

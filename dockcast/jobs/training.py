@@ -184,7 +184,10 @@ def run_training_chain(
     settings: TreeSettings = DEFAULT_SETTINGS,
     now: datetime | None = None,
 ) -> ChainOutcome:
-    """Run the four tasks in order, on one clock. A task that fails raises, and the later ones do not run."""
+    """Run baseline, training, promotion and validation in order, on one clock.
+
+    A task that fails raises, and the later ones do not run.
+    """
     now = as_utc(now)
     baselines = run_baseline(warehouse, train_cutoff, force_retrain, now)
     trainings = run_training(warehouse, train_cutoff, settings, now)

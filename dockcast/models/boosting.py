@@ -35,8 +35,7 @@ def fit_trees(histograms: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS)
             forest = histogram.fit(replace(settings, **{name: rows[name][0].as_py() for name in overridden}))
             residuals = histogram.residuals(forest)
             yield {
-                "base_score": forest.base_score,
-                "trees": forest.trees.to_pylist(),
+                **forest.as_record(),
                 "n_train": histogram.size(training),
                 "train_mae": histogram.mae(residuals, training),
                 "n_test": histogram.size(test),

@@ -44,6 +44,10 @@ class Forest(NamedTuple):
     base_score: float | None
     trees: pa.ListArray | None
 
+    def as_record(self) -> dict[str, float | pa.ListScalar]:
+        """The model as the values of the columns ``base_score`` and ``trees``."""
+        return {"base_score": self.base_score, "trees": pa.ListArray.from_arrays([0, len(self.trees)], self.trees)[0]}
+
 
 def forests_of(base_scores: pa.Array | pa.ChunkedArray, trees: pa.Array | pa.ChunkedArray) -> list[Forest]:
     """The models in the columns ``base_score`` and ``trees``."""

@@ -1,5 +1,6 @@
 """Audits of the reading stream: what a lateness limit and deduplication would throw away."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ from dockcast.sources.scratch import materialize
 
 # 19 years of 10-minute buckets, 16 MB.
 MOST_BROADCAST_BUCKETS = 1_000_000
+LIMITS_TO_COMPARE = (10, 30, 60, 180, 720, 1440, 2880)
 
 
 def _placed(readings: DataFrame) -> DataFrame:
@@ -64,17 +66,9 @@ def late_arrivals(
     """The readings whose bucket is ``limit_minutes`` or more behind the newest one delivered before them.
 
     ``bucket_lost`` tells that the station's bucket has no punctual reading, so that gold would miss it.
-
-    The newest bucket so far is a running maximum over all readings, yet it can only rise at the
-    first reading of a bucket. While there are few enough buckets, those steps are broadcast and the
-    readings need no sorting.
     """
     rows = _placed(readings).select("reading_id", "station_id", period_number("ts").alias("bucket"))
-    openings = rows.groupBy("bucket").agg(F.min("reading_id").alias("reading_id"))
-    steps = openings.limit(most_broadcast_buckets + 1).toArrow()
-    marked = _newest_by_lookup(rows, steps) if len(steps) <= most_broadcast_buckets else _newest_by_sorting(rows)
-
-    behind = marked.withColumn("minutes_behind", (F.col("newest") - F.col("bucket")) * (BUCKET // MINUTE))
+    behind = _with_minutes_behind(rows, most_broadcast_buckets)
     late = materialize(behind.where(F.col("minutes_behind") >= limit_minutes).distinct())
 
     # Within a bucket, later deliveries are only ever later, so its first reading decides.
@@ -90,6 +84,40 @@ def late_arrivals(
     )
 
 
+def losses_by_limit(readings: DataFrame, limits_minutes: Sequence[int] = LIMITS_TO_COMPARE) -> DataFrame:
+    """Per feed and lateness limit, how many of its stations' buckets gold would lose.
+
+    A bucket belongs to the feed of its first reading, and is lost if even that reading is late.
+    """
+    firsts = (
+        _placed(readings)
+        .groupBy("station_id", period_number("ts").alias("bucket"))
+        .agg(F.min("reading_id").alias("reading_id"), F.min_by("feed_id", "reading_id").alias("feed_id"))
+    )
+    losses = [F.count_if(F.col("minutes_behind") >= limit) for limit in limits_minutes]
+    by_limit = F.explode(F.map_from_arrays(F.lit(list(limits_minutes)), "losses")).alias("limit_minutes", "n_lost")
+    return (
+        _with_minutes_behind(materialize(firsts.drop("station_id")), MOST_BROADCAST_BUCKETS)
+        .groupBy("feed_id")
+        .agg(F.count("*").alias("n_buckets"), F.array(*losses).alias("losses"))
+        .select("feed_id", by_limit, "n_buckets")
+        .withColumn("lost_share", F.col("n_lost") / F.col("n_buckets"))
+    )
+
+
+def _with_minutes_behind(rows: DataFrame, most_broadcast_buckets: int) -> DataFrame:
+    """Add how far each row's ``bucket`` lies behind the newest one up to its ``reading_id``.
+
+    The newest bucket so far is a running maximum over all rows, yet it can only rise at the first
+    reading of a bucket. While there are few enough buckets, those steps are broadcast and the rows
+    need no sorting.
+    """
+    openings = rows.groupBy("bucket").agg(F.min("reading_id").alias("reading_id"))
+    steps = openings.limit(most_broadcast_buckets + 1).toArrow()
+    marked = _newest_by_lookup(rows, steps) if len(steps) <= most_broadcast_buckets else _newest_by_sorting(rows)
+    return marked.withColumn("minutes_behind", (F.col("newest") - F.col("bucket")) * (BUCKET // MINUTE))
+
+
 def _newest_by_lookup(rows: DataFrame, steps: pa.Table) -> DataFrame:
     """Add ``newest``, the greatest bucket up to and including each reading, by binary search."""
     steps = steps.sort_by("reading_id")

@@ -26,8 +26,8 @@ _EASTER_HOLIDAYS = {"Good Friday": -2, "Easter Sunday": 0, "Easter Monday": 1, "
 
 def holiday_dates(public_holidays: DataFrame, country: str = DEFAULT_COUNTRY) -> list[date]:
     """One country's holidays. There are at most 366 a year, so features test them as a literal set."""
-    dates = public_holidays.where(F.col("country") == country).select("holiday_date").dropna().distinct()
-    return sorted(row.holiday_date for row in dates.collect())
+    dates = public_holidays.where(F.col("country") == country).select("holiday_date").dropna()
+    return sorted(row.holiday_date for row in dates.coalesce(1).distinct().collect())
 
 
 def easter_sunday(year: Column) -> Column:

@@ -123,3 +123,21 @@ def error_quantiles(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(scoring_day()).agg(
         F.count("*").alias("n"), quantiles[0].alias("p50"), quantiles[1].alias("p90"), quantiles[2].alias("p99")
     )
+
+
+def live_errors(pairs: DataFrame, models: DataFrame, tolerance: float = 1.5) -> DataFrame:
+    """Each model's error on the forecasts that it has issued, beside the ``test_mae`` that got it promoted.
+
+    Args:
+        pairs: The scored pairs of all versions.
+        models: ``model_name, station_id, model_version, test_mae``.
+        tolerance: A model is ``degraded`` once its live error exceeds this multiple of its test error.
+    """
+    version = ["station_id", "model_version"]
+    live = pairs.groupBy(version).agg(F.count("*").alias("n"), F.avg(F.abs("error")).alias("live_mae"))
+    return (
+        models.join(live, version, "left")
+        .fillna({"n": 0})
+        .withColumn("degraded", F.col("live_mae") > tolerance * F.col("test_mae"))
+        .select("model_name", "model_version", "test_mae", "n", "live_mae", "degraded")
+    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.functions.calendar import FEATURES
+
 BASELINE, CHALLENGER, CHAMPION = "Baseline", "Challenger", "Champion"
 BASELINE_RUN, BOOSTED_RUN = "dummy", "boosted"
 FINISHED = "FINISHED"
@@ -81,6 +83,17 @@ def with_test_error(versions: DataFrame, runs: DataFrame) -> DataFrame:
     return versions.join(runs.select("run_id", "test_mae"), "run_id", "left")
 
 
+def feature_usage(models: DataFrame) -> DataFrame:
+    """Per feature that stored trees split on, the numbers of models and of splits, and whether scoring knows it."""
+    return (
+        models.select("model_name", F.explode(F.flatten(F.array_compact("trees"))["feature"]).alias("feature"))
+        .dropna()
+        .groupBy("feature")
+        .agg(F.count_distinct("model_name").alias("n_models"), F.count("*").alias("n_splits"))
+        .withColumn("known", F.col("feature").isin(*FEATURES))
+    )
+
+
 def resolve_aliases(aliases: DataFrame, versions: DataFrame, runs: DataFrame, tags: DataFrame) -> DataFrame:
     """Follow every alias to its version, run and validation tags; ``link_state`` tells where that fails."""
     version = ["model_name", "model_version"]

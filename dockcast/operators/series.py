@@ -106,6 +106,23 @@ def gaps(observations: DataFrame) -> DataFrame:
     )
 
 
+def frozen_counts(observations: DataFrame, least_observations: int = BUCKETS_PER_DAY) -> DataFrame:
+    """The long runs of observations in which a station that has bikes reports the very same count.
+
+    They point to a stuck counter, from which a model would learn nothing true.
+    """
+    timeline = station_timeline()
+    changed = ~F.col("bikes").eqNullSafe(F.lag("bikes").over(timeline))
+    return (
+        observations.withColumn("run", F.count_if(changed).over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("bikes") != 0)
+        .groupBy("station_id", "run", "bikes")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_observations"))
+        .where(F.col("n_observations") >= least_observations)
+        .select("station_id", "first_ts", "last_ts", "bikes", "n_observations")
+    )
+
+
 def fill_gaps(observations: DataFrame, max_age_minutes: int = 60) -> DataFrame:
     """Carry each observation forward until the next one, for at most ``max_age_minutes``."""
     last_step = F.least(F.coalesce(_buckets_to_next() - 1, F.lit(0)), F.lit(max_age_minutes * MINUTE // BUCKET))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.functions.parsing import default_cutoff
 from dockcast.jobs.ingestion import rebuild_gold
 from dockcast.operators.holidays import holiday_dates
+from dockcast.operators.registry import aliased_versions, station_models
 from dockcast.operators.series import first_arrivals, station_observations, station_series
 from dockcast.sources.inputs import DataFolder
 from dockcast.sources.warehouse import Warehouse
@@ -43,6 +44,13 @@ def read_holidays(spark: SparkSession, data_dir: str) -> list[date]:
     return holiday_dates(read_table(spark, data_dir, "public_holidays"))
 
 
+def read_serving(spark: SparkSession, data_dir: str, *alias_names: str) -> DataFrame:
+    """The configured models' stored versions under some aliases, each with its ``station_id``."""
+    data = DataFolder(spark, data_dir)
+    aliased = aliased_versions(data.read("model_aliases"), data.read("model_versions"), *alias_names)
+    return station_models(data.read("model_configs"), aliased)
+
+
 def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
     """A new warehouse that starts out with some of the folder's tables."""
     return DataFolder(spark, data_dir).scratch_warehouse(*tables)

@@ -10,9 +10,9 @@ from dockcast.jobs.cycle import run_day
 from dockcast.jobs.inference import merge_backlog, run_inference
 from dockcast.models.scoring import MODEL, evaluate, with_predictions
 from dockcast.operators.predictions import COLUMNS, scoring_grid
-from dockcast.operators.registry import BASELINE, CHALLENGER, CHAMPION, aliased_versions, station_models
+from dockcast.operators.registry import BASELINE, CHALLENGER, CHAMPION
 from dockcast.operators.series import observed, readings_between, station_observations
-from dockcast.plans.common import read_holidays, read_readings, read_series, read_table, scratch_warehouse
+from dockcast.plans.common import read_holidays, read_readings, read_series, read_serving, read_table, scratch_warehouse
 from dockcast.plans.shared_sql import ALIASED, CALENDAR, OBSERVATIONS, SERIES, stored_model_values
 
 GRID_TIME = datetime(2025, 4, 30, 16, 38, 9, tzinfo=UTC)
@@ -24,12 +24,6 @@ _PREDICTION_COLUMNS = """station_id, ts::TIMESTAMP AS ts, bikes, model_version,
     prediction_date::TIMESTAMP AS prediction_date"""
 
 
-def _serving(spark: SparkSession, data_dir: str, *alias_names: str) -> DataFrame:
-    aliases, versions = read_table(spark, data_dir, "model_aliases"), read_table(spark, data_dir, "model_versions")
-    aliased = aliased_versions(aliases, versions, *alias_names)
-    return station_models(read_table(spark, data_dir, "model_configs"), aliased)
-
-
 def prediction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring input: 24 hours in 10-minute steps with calendar features, for every configured station."""
     return scoring_grid(read_table(spark, data_dir, "model_configs"), GRID_TIME, read_holidays(spark, data_dir))
@@ -85,7 +79,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY batch_id DESC NU
 
 def champion_backscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's whole series beside what its Champion predicts for those times."""
-    champions = _serving(spark, data_dir, CHAMPION).select("station_id", "model_version", *MODEL)
+    champions = read_serving(spark, data_dir, CHAMPION).select("station_id", "model_version", *MODEL)
     return with_predictions(read_series(spark, data_dir), champions, read_holidays(spark, data_dir))
 
 
@@ -101,7 +95,7 @@ FROM times JOIN model_values USING (model_name, model_version, ts)
 def fixed_window_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of Baseline, Challenger and Champion on the same ten days, so that they can be compared."""
     identity = ["model_name", "alias_name", "model_version"]
-    models = _serving(spark, data_dir, BASELINE, CHALLENGER, CHAMPION).select("station_id", *identity, *MODEL)
+    models = read_serving(spark, data_dir, BASELINE, CHALLENGER, CHAMPION).select("station_id", *identity, *MODEL)
     observations = station_observations(readings_between(read_readings(spark, data_dir), *EVALUATION_BUCKETS))
     return evaluate(models, observations, read_holidays(spark, data_dir)).drop("station_id")
 

@@ -11,17 +11,19 @@ from dockcast.operators import drift, monitoring, quality
 from dockcast.operators.changes import row_changes, upserted
 from dockcast.operators.predictions import KEY, last_delivered
 from dockcast.operators.profiles import daily_profile
+from dockcast.operators.registry import CHAMPION, with_test_error
 from dockcast.operators.series import readings_between, station_observations, station_series, time_range
 from dockcast.plans.common import (
     CUTOFF,
     read_observations,
     read_readings,
     read_series,
+    read_serving,
     read_table,
     scratch_warehouse,
     warehouse_over_readings,
 )
-from dockcast.plans.shared_sql import FORECASTS, OBSERVATIONS, PAIRS, SERIES, bucket
+from dockcast.plans.shared_sql import ALIASED, FORECASTS, OBSERVATIONS, PAIRS, SERIES, bucket
 
 EARLIER_RUN = datetime(2025, 5, 7, 12, tzinfo=UTC)
 RETAINED_FROM = datetime(2025, 4, 3, 12, tzinfo=UTC)
@@ -226,6 +228,20 @@ FROM observations FULL JOIN (FROM forecasts WHERE prediction IS NOT NULL) USING
 """
 
 
+def champion_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Champion's error in service beside its test error, to find the models that are due for replacement."""
+    champions = with_test_error(read_serving(spark, data_dir, CHAMPION), read_table(spark, data_dir, "model_runs"))
+    return quality.live_errors(_pairs(spark, data_dir), champions)
+
+
+CHAMPION_DEGRADATION_SQL = f"""
+WITH {PAIRS}, {ALIASED}
+SELECT model_name, model_version, test_mae, count(miss) AS n, avg(abs(miss)) AS live_mae,
+    live_mae > 1.5 * test_mae AS degraded
+FROM champions LEFT JOIN pairs USING (station_id, model_version) GROUP BY 1, 2, 3
+"""
+
+
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten largest forecast errors over all stations."""
     return quality.largest_errors(_pairs(spark, data_dir))

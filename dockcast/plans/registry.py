@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.jobs.training import register_freshest, run_promotion, run_validation
-from dockcast.operators.registry import latest_and_best, latest_versions, resolve_aliases
-from dockcast.plans.common import REGISTRY_TABLES, read_table, scratch_warehouse, warehouse_over_readings
+from dockcast.operators.registry import CHAMPION, feature_usage, latest_and_best, latest_versions, resolve_aliases
+from dockcast.plans.common import REGISTRY_TABLES, read_serving, read_table, scratch_warehouse, warehouse_over_readings
 from dockcast.plans.shared_sql import ALIASED, CALENDAR, bucket, stored_model_values
 
 _NEXT_VERSION = """(SELECT (coalesce(max(v.model_version::INT), 0) + 1)::VARCHAR FROM model_versions v
@@ -62,6 +62,20 @@ LEFT JOIN tags USING (model_name, model_version) LEFT JOIN model_runs r ON r.run
 """
 
 
+def champion_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the Champions' trees really split on, including any that scoring does not know."""
+    return feature_usage(read_serving(spark, data_dir, CHAMPION))
+
+
+CHAMPION_FEATURE_USAGE_SQL = f"""
+WITH {ALIASED}, forests AS (SELECT model_name, unnest(trees) AS tree FROM champions),
+nodes AS (SELECT model_name, unnest(tree).feature AS feature FROM forests)
+SELECT feature, count(DISTINCT model_name) AS n_models, count(*) AS n_splits,
+    feature IN ('hour', 'minute', 'day_of_week', 'month', 'is_holiday') AS known
+FROM nodes WHERE feature IS NOT NULL GROUP BY feature
+"""
+
+
 def promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register each model's latest run as Challenger where the rules allow, and return the decisions."""
     return run_promotion(scratch_warehouse(spark, data_dir, "model_configs", *REGISTRY_TABLES))

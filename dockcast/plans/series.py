@@ -13,6 +13,10 @@ _READINGS = f"""readings AS (
     WHERE station_id IS NOT NULL AND ts IS NOT NULL)"""
 _FIRST_READINGS = f"""{_READINGS},
 firsts AS (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY reading_id) = 1)"""
+_BEHIND = f"""{_READINGS}, behind AS (
+    SELECT reading_id, station_id, feed_id, ts AS bucket_ts, coalesce(date_diff('minute', ts,
+        max(ts) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0) AS minutes_behind
+    FROM readings)"""
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,15 +25,27 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_READINGS_SQL = f"""
-WITH {_READINGS}, behind AS (
-    SELECT reading_id, station_id, ts AS bucket_ts, coalesce(date_diff('minute', ts,
-        max(ts) OVER (ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0) AS minutes_behind
-    FROM readings)
-SELECT *, bool_and(minutes_behind >= 30) OVER (PARTITION BY station_id, bucket_ts) AS bucket_lost
+WITH {_BEHIND}
+SELECT * EXCLUDE (feed_id), bool_and(minutes_behind >= 30) OVER (PARTITION BY station_id, bucket_ts) AS bucket_lost
 FROM behind QUALIFY minutes_behind >= 30
 """
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feed gold would lose under lateness limits from ten minutes to two days."""
+    return arrivals.losses_by_limit(read_readings(spark, data_dir))
+
+
+LATENESS_TRADEOFF_SQL = f"""
+WITH {_BEHIND}, buckets AS (
+    SELECT arg_min(feed_id, reading_id) AS feed_id, min(minutes_behind) AS minutes_behind
+    FROM behind GROUP BY station_id, bucket_ts)
+SELECT feed_id, limit_minutes, count(*) FILTER (minutes_behind >= limit_minutes) AS n_lost, count(*) AS n_buckets,
+    n_lost / n_buckets AS lost_share
+FROM buckets, unnest([10, 30, 60, 180, 720, 1440, 2880]) limits(limit_minutes) GROUP BY 1, 2
+"""
+
+
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets in which deduplication has to choose between different counts."""
     return arrivals.conflicts(read_readings(spark, data_dir))
@@ -58,6 +74,21 @@ FROM observations WINDOW timeline AS (PARTITION BY station_id ORDER BY ts) QUALI
 """
 
 
+def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a station reported the same non-zero count for a day's worth of observations or more."""
+    return series.frozen_counts(read_observations(spark, data_dir))
+
+
+STUCK_COUNTERS_SQL = f"""
+WITH {OBSERVATIONS}, runs AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts)
+        - row_number() OVER (PARTITION BY station_id, bikes ORDER BY ts) AS run
+    FROM observations)
+SELECT station_id, min(ts) AS first_ts, max(ts) AS last_ts, bikes, count(*) AS n_observations
+FROM runs WHERE bikes <> 0 GROUP BY station_id, bikes, run HAVING n_observations >= 144
+"""
+
+
 def series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's series with the last value carried across gaps for up to an hour."""
     return series.fill_gaps(read_observations(spark, data_dir))

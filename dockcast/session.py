@@ -10,11 +10,13 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Parquet keeps no statistics on Spark's default INT96 timestamps, so time filters could skip nothing.
 PARQUET_WRITES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# The feeds compress so well that even a small file is worth splitting over several tasks.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "64k"}
+
 # Snapshots are large rows that compress about a hundredfold. With Spark's defaults a task would parse
 # gigabytes of text, and hold 4,096 documents at a time.
-SNAPSHOT_SCANS = {
+SNAPSHOT_SCANS = SMALL_SPLITS | {
     "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.files.openCostInBytes": "64k",
     "spark.sql.parquet.columnarReaderBatchSize": "128",
 }
 
@@ -28,12 +30,10 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if local_cores:
-        conf |= {
+        conf |= SMALL_SPLITS | {
             "spark.master": f"local[{local_cores}]",
             "spark.ui.showConsoleProgress": "false",
             SHUFFLE_PARTITIONS: str(local_cores),
-            # The feeds compress so well that even small files are worth splitting.
-            "spark.sql.files.openCostInBytes": "64k",
         }
     return SparkSession.builder.appName("dockcast").config(map=conf | dict(settings or {})).getOrCreate()
 
@@ -49,6 +49,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The entries of ``defaults`` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier ones back afterwards."""

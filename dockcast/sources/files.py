@@ -5,7 +5,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.session import PARQUET_WRITES, session_settings
+from dockcast.session import PARQUET_WRITES, SMALL_SPLITS, session_settings, unless_set
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -65,7 +65,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error") -> None:
     """Write rows as Parquet, with timestamps that filters can be pushed down to."""
-    with session_settings(rows.sparkSession, PARQUET_WRITES):
+    spark = rows.sparkSession
+    with session_settings(spark, PARQUET_WRITES | unless_set(spark, SMALL_SPLITS)):
         rows.write.parquet(path, mode, partition_by)
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dockcast.session import PARQUET_WRITES, SHUFFLE_PARTITIONS, is_local, session_settings, task_count
+from dockcast import session
 from dockcast.sources.files import require_locations
 from dockcast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_DISK_BACKED_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# On a cluster, state is kept on disk rather than on the executors' heaps.
+_CLUSTER_DEFAULTS = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
 _WRITTEN, _SKIPPED = "written", "skipped"
 
 
@@ -84,18 +85,17 @@ def _drain(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, settings: Mapping[str, str] | None = None
 ) -> StreamReport:
     require_locations(checkpoint=checkpoint)
-    own_settings = PARQUET_WRITES | {
+    own_settings = session.PARQUET_WRITES | {
         # State is not coalesced adaptively, and the first run fixes its number of partitions.
-        SHUFFLE_PARTITIONS: str(task_count(spark)),
+        session.SHUFFLE_PARTITIONS: str(session.task_count(spark)),
         # The closing, empty micro-batch evicts old state and stores the watermark for the next run.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
         # The report adds up all micro-batches of the run, not just the last hundred.
         "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
     }
-    if not is_local(spark):
-        own_settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _DISK_BACKED_STATE)
+    own_settings |= session.unless_set(spark, session.SMALL_SPLITS if session.is_local(spark) else _CLUSTER_DEFAULTS)
     # A query works on its own copy of the settings, taken when it starts.
-    with session_settings(spark, own_settings | dict(settings or {})):
+    with session.session_settings(spark, own_settings | dict(settings or {})):
         query = writer.trigger(availableNow=True).start(queryName=checkpoint, checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

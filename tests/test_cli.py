@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from dockcast.cli import main
+from dockcast.plans.catalog import all_queries
 from tests.support.feeds import deliver, snapshot, station
 from tests.support.rows import at, rows_of
 
@@ -47,6 +48,12 @@ def test_existing_tables_can_be_attached(spark, warehouse, job, awkward_dir, tmp
     assert rows_of(spark.read.parquet(str(tmp_path / "gold"))) == rows_of(warehouse.read("gold"))
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == all_queries().keys()
+
+
 def test_an_empty_catalog_is_refused():
     with pytest.raises(ValueError, match="catalog"):
         main(["monitor", "--catalog", "", "--schema", "prod"])
