@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.session import task_count
+
 # Bounds the broadcast list of keys to split. Any further key holds under 1/10,000 of the rows.
 _MOST_SPLIT_KEYS = 10_000
 
@@ -15,7 +17,9 @@ def ordered_chunks(rows: DataFrame, *order: Column | str) -> DataFrame:
     A window per chunk stays small however the values are distributed. The cuts come from a sample,
     so a result that is used twice must be materialized first.
     """
-    return rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
+    chunks = rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
+    # A window would place the chunks by their hash, several in some tasks and none in others.
+    return chunks.repartitionById(task_count(rows.sparkSession), "chunk")
 
 
 def salted_join(

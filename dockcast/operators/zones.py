@@ -23,6 +23,7 @@ from dockcast.sources.scratch import materialize
 WALK_RANGE = range(15, 20_001)
 
 _SITE = ["lat", "lng"]
+_ZONE_COLUMNS = ["zone_id", "zone_size", "n_links"]
 _SITES_PER_TILE = 128
 _TILES_PER_TASK = 256
 _AXIS_BITS = 21
@@ -40,16 +41,17 @@ def walking_zones(positions: DataFrame, walk_meters: int = 400) -> DataFrame:
     if walk_meters not in WALK_RANGE:
         raise ValueError(f"A walk must be {WALK_RANGE.start} to {WALK_RANGE.stop - 1} whole metres")
     positions = materialize(positions)
-    contacts = materialize(_contacts(materialize(_tiles(positions, walk_meters)), walk_meters))
+    tiles = materialize(_tiles(positions, walk_meters))
+    contacts = materialize(_contacts(tiles, walk_meters))
 
-    edges = contacts.select(F.col("cell").alias("low"), F.explode("linked_cells").alias("high"))
-    cells = contacts.groupBy("cell").agg(F.min("first_id").alias("first_id"), F.sum("n_stations").alias("n_stations"))
+    edges = contacts.select(F.col("cell").alias("low"), F.col("other_cell").alias("high"))
+    cells = tiles.groupBy("cell").agg(F.min("first_id").alias("first_id"), F.sum("n_stations").alias("n_stations"))
     cells = materialize(_with_component(cells, edges.where(F.col("low") < F.col("high"))))
     zones = cells.groupBy("component").agg(F.min("first_id").alias("zone_id"), F.sum("n_stations").alias("zone_size"))
 
     zoned_cells = salted_join(cells.select("cell", "component"), zones, ["component"], F.col("cell"))
-    stations = positions.join(contacts.select(*_SITE, "cell", "n_links"), _SITE)
-    return stations.join(zoned_cells, "cell").select("station_id", "zone_id", "zone_size", "n_links")
+    sites = contacts.groupBy(*_SITE, "cell").agg((F.sum("n_near") - 1).alias("n_links")).join(zoned_cells, "cell")
+    return salted_join(positions, sites, _SITE, F.col("station_id")).select("station_id", *_ZONE_COLUMNS)
 
 
 def _cell_side(walk_meters: int) -> float:
@@ -71,7 +73,8 @@ def _tiles(positions: DataFrame, walk_meters: int) -> DataFrame:
         .withColumn("tile", F.ceil(seat / _SITES_PER_TILE))
         .groupBy("chunk", "cell", "tile")
         .agg(
-            F.collect_list(F.struct(*_SITE, "n_stations", "first_id")).alias("sites"),
+            F.collect_list(F.struct(*_SITE, "n_stations")).alias("sites"),
+            F.min("first_id").alias("first_id"),
             F.sum("n_stations").alias("n_stations"),
             *(((F.max(axis) + F.min(axis)) / 2).alias(axis) for axis in AXES),
             *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in AXES),
@@ -80,7 +83,7 @@ def _tiles(positions: DataFrame, walk_meters: int) -> DataFrame:
 
 
 def _contacts(tiles: DataFrame, walk_meters: int) -> DataFrame:
-    """Per distinct position, the ``n_links`` of each of its stations and the cells that they reach."""
+    """Per distinct position and ``other_cell``, the ``n_near`` stations within a walk of it, its own included."""
     probe, target = F.col("probe"), F.col("target")
 
     def box_distance(sign: int) -> Column:
@@ -88,25 +91,21 @@ def _contacts(tiles: DataFrame, walk_meters: int) -> DataFrame:
         spans = [F.abs(probe[a] - target[a]) + sign * (probe[f"half_{a}"] + target[f"half_{a}"]) for a in AXES]
         return F.sqrt(sum(F.greatest(span, F.lit(0.0)) * span for span in spans))
 
-    def add_if_linked(total: Column, other: Column) -> Column:
-        distance = distance_meters(F.col("lat"), F.col("lng"), other["lat"], other["lng"])
-        return total + F.when(distance <= walk_meters, other["n_stations"]).otherwise(0)
-
-    one_by_one = F.aggregate(target["sites"], F.lit(0).cast("long"), add_if_linked)
-    n_near = F.when(F.col("all_linked"), target["n_stations"]).otherwise(one_by_one)
+    # Where all of a tile is within a walk, its stations are counted without looking at them one by one.
+    other = F.col("other")
+    doubtful = F.when(box_distance(1) > walk_meters, target["sites"]).alias("doubtful")
+    is_linked = distance_meters(F.col("lat"), F.col("lng"), other["lat"], other["lng"]) <= walk_meters
     # A site lies within half a walk of its tile's centre.
     centre_reach = 2 * walk_meters + DISTANCE_SLACK
     spread_tiles = tiles.repartition(task_count(tiles.sparkSession), "chunk", "cell", "tile")
     return (
         grid_join(spread_tiles, spread_tiles, centre_reach, targets_per_task=_TILES_PER_TASK)
         .where(box_distance(-1) <= walk_meters + DISTANCE_SLACK)
-        .select("probe.cell", "target", (box_distance(1) <= walk_meters).alias("all_linked"), F.inline("probe.sites"))
-        .withColumn("n_near", n_near)
-        .groupBy(*_SITE, "cell", "n_stations", "first_id")
-        .agg(
-            (F.sum("n_near") - 1).alias("n_links"),
-            F.collect_set(F.when(F.col("n_near") > 0, target["cell"])).alias("linked_cells"),
-        )
+        .select("probe.cell", "target", doubtful, F.inline("probe.sites"))
+        .withColumn("other", F.explode_outer("doubtful"))
+        .where(other.isNull() | is_linked)
+        .groupBy(*_SITE, "cell", target["cell"].alias("other_cell"))
+        .agg(F.sum(F.coalesce(other["n_stations"], target["n_stations"])).alias("n_near"))
     )
 
 

@@ -169,13 +169,15 @@ def test_a_pooled_model_is_logged_and_can_be_loaded(spark, warehouse, awkward_di
     assert rows_of(model.predict(bare_times), *KEY, "prediction") == rows_of(run.predictions, *KEY, "prediction")
 
 
-def test_the_next_hour_model_beats_the_station_means_by_far(spark, sample_dir, observed):
-    examples = observed.merge(observed[KEY].assign(ts=observed.ts + pd.Timedelta(hours=1)))
+def test_the_next_hour_model_beats_the_station_means_and_the_last_count(spark, sample_dir, observed):
+    examples = observed.merge(observed[KEY].assign(ts=observed.ts + pd.Timedelta(hours=1), earlier=observed.bikes))
     known, result = examples[examples.ts <= CUTOFF], result_of(training.neighbour_boosted_model, spark, sample_dir)
     assert_same_observations(result, examples[examples.ts > CUTOFF])
     assert np.isfinite(result.prediction).all()
     familiar = result[result.station_id.isin(known.station_id)]
     assert mae(familiar.prediction, familiar.bikes) < 0.65 * mae_of_means(known, familiar)
+    met = result.merge(examples)
+    assert mae(met.prediction, met.bikes) < mae(met.earlier, met.bikes)
 
 
 def test_seasonal_forecasts_beat_the_mean_and_their_intervals_hold(spark, sample_dir, observed):
