@@ -76,6 +76,12 @@ def _changes(warehouse: Warehouse, since: int | None, rows: int) -> None:
     monitoring_changes(warehouse, since).show(rows, truncate=False)
 
 
+def _unused_folders(warehouse: Warehouse, table: str, kept_versions: int) -> None:
+    """List the folders of a table that only its old versions need, for a clean-up of your own."""
+    for folder in warehouse.table(table).unused_folders(kept_versions):
+        print(folder)
+
+
 def _sql(warehouse: Warehouse, statement: str, rows: int) -> None:
     """Show the result of a Spark SQL statement over the warehouse's tables."""
     warehouse.create_temp_views()
@@ -119,6 +125,7 @@ _ARGUMENTS = {
     "--target": {"help": "deployment target, such as prod or dev"},
     "--force-promotion": {"help": "'true' promotes every Challenger (default: each model's own)"},
     "--since": {"type": int, "help": "the version to compare with (default: the one before)"},
+    "--kept-versions": {"type": int, "default": 2, "help": "how many of the latest versions stay readable"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "table": {"help": "name of the table"},
@@ -152,6 +159,7 @@ _JOBS: dict[str, tuple[Callable[..., object], list[str]]] = {
     "monitor": (run_monitoring, []),
     "profile": (_profile, []),
     "changes": (_changes, ["--since", "--rows"]),
+    "unused-folders": (_unused_folders, ["table", "--kept-versions"]),
     "sql": (_sql, ["statement", "--rows"]),
 }
 

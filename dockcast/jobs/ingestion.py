@@ -113,7 +113,10 @@ def rebuild_gold(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
 
 
 def merge_into_gold(warehouse: Warehouse, readings: DataFrame, load_number: int) -> None:
-    """Merge one load of flat readings into ``merged_gold``, rewriting only the days that it touches."""
+    """Merge one load of flat readings into ``merged_gold``, rewriting only the days that it touches.
+
+    Other jobs can work from it with ``warehouse.with_views(gold=warehouse.read("merged_gold"))``.
+    """
     timed = readings.where(F.col("ts").isNotNull())
     load = timed.withColumns({"ts": floor_time("ts"), "load_number": F.lit(load_number)})
     warehouse.table("merged_gold").merge(load, merge_first_arrivals)

@@ -8,7 +8,6 @@ Spark reduces the series to that histogram, whose size stops growing however lon
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.models.forest import Forest, TreeSettings, cell_features, grow_trees, walk_trees

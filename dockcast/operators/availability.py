@@ -53,7 +53,7 @@ def outage_spells(readings: DataFrame) -> DataFrame:
 
 
 def daily_flows(observations: DataFrame) -> DataFrame:
-    """Bikes returned to and taken from each station per day, judged by changes between adjacent buckets."""
+    """Bikes returned to and taken from each station per day, from the changes between adjacent buckets."""
     timeline = station_timeline()
     adjacent = seconds_between(F.lag("ts").over(timeline), "ts") == BUCKET
     change = F.col("change")

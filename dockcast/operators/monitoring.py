@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.clock import utc_date
 from dockcast.operators.predictions import KEY
+from dockcast.operators.skew import partitioned
 
 # 19 years of one station's 10-minute forecasts, some 50 MB.
 MOST_BROADCAST_FORECASTS = 1_000_000
@@ -18,9 +19,7 @@ def _as_forecasts(predictions: DataFrame) -> DataFrame:
 
 def monitoring_rows(series: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every series row, with the ``prediction`` for its station and time if there is one."""
-    # Predictions compress so well that Spark would broadcast millions of them. Their keys are unique, so
-    # they spread evenly over the partitions, and a hash join there spares both sides a sort.
-    return series.join(_as_forecasts(predictions).hint("shuffle_hash"), KEY, "left")
+    return series.join(partitioned(_as_forecasts(predictions)), KEY, "left")
 
 
 def monitoring_rows_by_time(
@@ -49,7 +48,7 @@ def daily_coverage(observations: DataFrame, predictions: DataFrame) -> DataFrame
     """Per station and day, how many observations and predictions found each other and how many did not."""
     has_actual, has_forecast = F.col("bikes").isNotNull(), F.col("prediction").isNotNull()
     return (
-        observations.join(_as_forecasts(predictions).where(has_forecast).hint("shuffle_hash"), KEY, "full")
+        observations.join(partitioned(_as_forecasts(predictions).where(has_forecast)), KEY, "full")
         .groupBy("station_id", utc_date("ts").alias("day"))
         .agg(
             F.count_if(has_actual & has_forecast).alias("n_matched"),

@@ -21,7 +21,7 @@ CHAMPION_OUTCOMES = ("promoted", "forced")
 
 
 def challenger_outcome(test_mae: Column, baseline_mae: Column) -> Column:
-    """Judge a run by its error, that of the Baseline and the column ``deploy_target``."""
+    """What becomes of a run, by its error, that of the Baseline and the column ``deploy_target``."""
     return (
         F.when(test_mae.isNull() | baseline_mae.isNull(), "missing_metric")
         .when(test_mae <= baseline_mae, "not_worse")

@@ -20,6 +20,7 @@ from dockcast.functions.clock import (
     week_start,
 )
 from dockcast.operators.predictions import KEY
+from dockcast.operators.skew import partitioned
 
 # Quantiles are right to within 1/2000 of a day's pairs.
 _QUANTILE_ACCURACY = 2_000
@@ -106,7 +107,7 @@ def skill_by_horizon(pairs: DataFrame, observations: DataFrame) -> DataFrame:
     naive = observations.select("station_id", add_seconds("ts", DAY).alias("ts"), F.col("bikes").alias("naive"))
     horizon = F.floor(seconds_between(floor_time("prediction_date"), "ts") / HOUR)
     return (
-        pairs.join(naive.hint("shuffle_hash"), KEY)
+        pairs.join(partitioned(naive), KEY)
         .groupBy(horizon.alias("horizon_hours"))
         .agg(
             F.count("*").alias("n"),

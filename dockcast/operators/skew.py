@@ -1,4 +1,4 @@
-"""Ways to order and join rows when a single key may hold a large part of them."""
+"""Ways to order and join rows when they are many, and a single key may hold a large part of them."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,15 @@ def ordered_chunks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return chunks.repartitionById(task_count(rows.sparkSession), "chunk")
 
 
+def partitioned(side: DataFrame) -> DataFrame:
+    """Mark a join side with unique keys to be hashed partition by partition, and never broadcast.
+
+    Series and predictions compress so well that Spark would broadcast millions of their rows. Unique
+    keys spread evenly over the partitions, and a hash join there spares both sides a sort.
+    """
+    return side.hint("shuffle_hash")
+
+
 def salted_join(
     crowded: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Column, rows_per_salt: int = 10_000
 ) -> DataFrame:

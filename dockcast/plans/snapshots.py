@@ -132,7 +132,7 @@ sightings AS (
         unnest(place.bike_list) AS bike
     FROM places),
 last_seen AS (
-    SELECT * FROM sightings WHERE bike.number IS NOT NULL
+    SELECT * FROM sightings WHERE ts IS NOT NULL AND bike.number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY feed_id, bike.number
         ORDER BY ts DESC, snapshot_id DESC, country_position DESC, city_position DESC, p DESC, b DESC) = 1)
 SELECT feed_id, bike.bike_type AS bike_type, bike.state AS state, count(*) AS n_bikes,

@@ -28,6 +28,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         "spark.ui.enabled": "false",
         # Recording the Python line of every column expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A chain of jobs generates more classes than the hundred that Spark keeps compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     if local_cores:
         conf |= SMALL_SPLITS | {

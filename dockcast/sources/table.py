@@ -76,10 +76,15 @@ class VersionedTable:
         pointer = self._load(version)
         return self._scan(pointer.schema, pointer.folders.values())
 
-    def folders_in_use(self) -> list[str]:
-        """The folders of the current version. All others under ``data/`` serve earlier versions only."""
-        pointer = self._load()
-        return [folder for folder in (*pointer.folders.values(), *pointer.days.values()) if folder]
+    def unused_folders(self, kept_versions: int = 2) -> list[str]:
+        """The table's own folders that none of its latest versions needs. Ask while no job is writing."""
+        if kept_versions < 1:
+            raise ValueError("The current version must be kept")
+        pointers = [self._load(number) for number in range(self.version(), 0, -1)[:kept_versions]]
+        needed = {folder for pointer in pointers for folder in pointer.folders.values()}
+        needed |= {folder.rpartition("/")[0] for pointer in pointers for folder in pointer.days.values() if folder}
+        data = files.absolute_uri(self.spark, f"{self.path}/data")
+        return sorted({f"{data}/{name}" for name in files.list_names(self.spark, data)} - needed)
 
     def create_if_missing(self) -> None:
         """Create the table, empty, unless it exists."""

@@ -29,7 +29,11 @@ def _bucketed(rows: DataFrame, lateness: str) -> DataFrame:
 
 
 def any_per_bucket(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Keep whichever row of a key is processed first. Works on batches too, and needs no arrival order."""
+    """Keep whichever row of a key is processed first. Works on batches too, and needs no arrival order.
+
+    Every row is shuffled. A busy station spreads over its buckets, but where a single bucket can be
+    huge use :func:`first_per_bucket`, which reduces it before the shuffle.
+    """
     return _bucketed(rows, lateness).dropDuplicates(_STATE_KEY).drop("event_time")
 
 

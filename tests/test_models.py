@@ -1,4 +1,4 @@
-"""Fitted models, judged on held-out observations and against plain pandas versions."""
+"""Fitted models, measured on held-out observations and against plain pandas versions."""
 
 import numpy as np
 import pandas as pd

@@ -22,7 +22,7 @@ from dockcast.streaming import feeds, forecasts
 from dockcast.streaming.alerts import raise_alerts
 from dockcast.streaming.dedup import any_per_bucket
 from tests.support.comparing import assert_same_rows, connect
-from tests.support.rows import GOLD, at, frame, rows_of
+from tests.support.rows import GOLD, at, frame
 
 
 @pytest.fixture

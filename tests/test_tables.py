@@ -69,16 +69,23 @@ def test_a_second_writer_of_a_version_is_refused(spark, tmp_path):
 
 def test_a_merge_rewrites_only_the_days_it_touches(spark, daily, tmp_path):
     daily.upsert(frame(GOLD, [(1, TUESDAY, 9)]), ["station_id", "ts"])
-    folders = daily.folders_in_use()
+    earlier_files = daily.read().inputFiles()
     daily.upsert(frame(GOLD, [(1, WEDNESDAY, 8)]), ["station_id", "ts"])
 
     assert rows_of(daily.read()) == [(1, MONDAY, 1), (1, TUESDAY, 9), (1, WEDNESDAY, 8), (2, TUESDAY, 3)]
     assert rows_of(daily.read_days([MONDAY.date(), WEDNESDAY.date()]), "bikes") == [(1,), (8,)]
-    assert set(folders) < set(daily.folders_in_use())
+    assert set(earlier_files) < set(daily.read().inputFiles())
     assert daily.written_days() == {TUESDAY.date(), WEDNESDAY.date()}
     assert spark.read.parquet(str(tmp_path / "existing")).count() == 3
 
 
+def test_only_superseded_folders_are_unused(spark, daily):
+    for day, bikes in ((MONDAY, 7), (TUESDAY, 8), (TUESDAY, 9)):
+        daily.replace_days(frame(GOLD, [(1, day, bikes)]), [day.date()])
+    assert daily.unused_folders() == []
+    assert rows_of(spark.read.parquet(*daily.unused_folders(kept_versions=1)), "bikes") == [(8,)]
+
+
 def test_a_day_can_be_emptied_but_no_other_written(daily):
     daily.replace_days(frame(GOLD, []), [TUESDAY.date()])
     with pytest.raises(ValueError, match="2025-05-07"):
