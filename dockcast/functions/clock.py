@@ -69,11 +69,6 @@ def utc_minute(ts: Column | str) -> Column:
     return _position(ts, MINUTE, HOUR)
 
 
-def bucket_of_day(ts: Column | str) -> Column:
-    """Position of a time's 10-minute bucket in its UTC day, 0 to 143."""
-    return _position(ts, BUCKET, DAY)
-
-
 def utc_weekday(ts: Column | str) -> Column:
     """UTC day of the week, Monday 0 to Sunday 6."""
     return F.weekday(utc_date(ts))

@@ -16,7 +16,7 @@ from dockcast.sources.files import require_locations
 from dockcast.sources.inputs import landing_stream, parquet_stream
 from dockcast.sources.schemas import bronze_schema, countries_with
 from dockcast.sources.warehouse import Warehouse
-from dockcast.streaming.dedup import any_per_bucket, first_per_bucket
+from dockcast.streaming.dedup import append_first_readings, first_per_bucket
 from dockcast.streaming.runner import StreamReport, append_to_files, append_to_table, counting_skipped
 
 log = logging.getLogger(__name__)
@@ -101,8 +101,8 @@ def profile_fields(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
 
 
 def deduplicate_readings(warehouse: Warehouse, readings: DataFrame, checkpoint: str) -> StreamReport:
-    """Append one reading per new station and bucket of a stream to the folder ``bucketed_readings``."""
-    report = append_to_files(any_per_bucket(readings), warehouse.location("bucketed_readings"), checkpoint)
+    """Append the first reading of each new station and bucket of a stream to ``bucketed_readings``."""
+    report = append_first_readings(readings, warehouse.table("bucketed_readings"), checkpoint)
     log.info("Bucketed readings: %s", report)
     return report
 

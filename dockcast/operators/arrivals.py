@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.clock import BUCKET, MINUTE, floor_time, period_number
-from dockcast.operators.skew import ordered_chunks
+from dockcast.operators.skew import ordered_chunks, rows_matching
 from dockcast.sources.scratch import materialize
 
 # 19 years of 10-minute buckets, 16 MB.
@@ -38,10 +38,10 @@ def conflicts(readings: DataFrame) -> DataFrame:
     partly_null = F.count("bikes").between(1, F.count("*") - 1)
     buckets = rows.groupBy(key).agg(((F.min("bikes") < F.max("bikes")) | partly_null).alias("disputed"))
     values = (
-        rows.join(materialize(buckets.where("disputed")), key, "left_semi")
+        rows_matching(rows.select(*key, "reading_id", "bikes"), materialize(buckets.where("disputed")), key)
         .groupBy(*key, "bikes")
         .agg(
-            F.count_distinct("reading_id").alias("n_readings"),
+            F.count("*").alias("n_readings"),
             F.min("reading_id").alias("first_id"),
             F.max("reading_id").alias("last_id"),
         )

@@ -31,6 +31,15 @@ def partitioned(side: DataFrame) -> DataFrame:
     return side.hint("shuffle_hash")
 
 
+def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``rows`` whose ``keys`` occur in ``wanted``.
+
+    Where ``wanted`` is small enough to broadcast, Catalyst applies it first. Otherwise copies are
+    dropped before the join, which would send them all to one task.
+    """
+    return rows.distinct().join(wanted, list(keys), "left_semi")
+
+
 def salted_join(
     crowded: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Column, rows_per_salt: int = 10_000
 ) -> DataFrame:

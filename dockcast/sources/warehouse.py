@@ -53,7 +53,7 @@ _TIME_COLUMNS = {
 }
 
 # Folders that Spark's file sink appends to. It keeps its own log of them, and other streams can read them.
-_SINK_FOLDERS = ("bronze", "bucketed_readings")
+_SINK_FOLDERS = ("bronze",)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from dockcast.functions.calendar import Holidays
 from dockcast.functions.clock import floor_time
 from dockcast.models.scoring import MODEL, with_predictions
 from dockcast.operators.series import readings_between, time_range
+from dockcast.operators.skew import rows_matching
 from dockcast.sources.scratch import materialize
 from dockcast.sources.table import Table
 from dockcast.streaming.runner import for_each_batch
@@ -37,9 +38,10 @@ def raise_alerts(
 
     def check(batch: DataFrame, _: str) -> None:
         suspects = materialize(_suspect_buckets(batch, limits, holidays))
-        found = batch.withColumn("bucket", floor_time("ts")).join(suspects, ["station_id", "bucket"])
+        key = ["station_id", "bucket"]
+        found = rows_matching(batch.withColumn("bucket", floor_time("ts")), suspects, key).join(suspects, key)
         known = readings_between(alerts.read(), *time_range(suspects, "bucket"))
-        alerts.append(found.where(_is_far("bikes")).distinct().join(known, "reading_id", "left_anti"))
+        alerts.append(found.where(_is_far("bikes")).join(known, "reading_id", "left_anti"))
 
     for_each_batch(readings.select("reading_id", "station_id", "ts", "bikes").dropna(), check, checkpoint)
 

@@ -1,58 +1,82 @@
-"""Reduce a stream to one row per station and 10-minute bucket, with state that stays bounded.
+"""Reduce a stream to the first row per station and 10-minute bucket, with state that stays bounded.
 
-Within a run nothing is late. A later run drops the buckets that lie ``lateness`` or more before the
-newest bucket of the earlier runs, and those buckets leave the state.
+Within a micro-batch nothing is late. A later one drops the buckets that lie the lateness limit or
+more before the newest bucket so far, and those buckets leave the state.
+
+``dropDuplicates`` is not used: it cannot be told which row came first, and it sends all copies of a
+row to one task. Both forms here aggregate before they shuffle.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.clock import floor_time
+from dockcast.functions.clock import MINUTE, add_seconds, floor_time
+from dockcast.operators.series import first_arrivals, time_range
+from dockcast.sources.table import Table
+from dockcast.streaming.runner import StreamReport, for_each_batch
 
-LATENESS = "30 minutes"
+LATENESS_MINUTES = 30
 
 _KEY = ["station_id", "ts"]
-# The watermark must be on a column of the state's key, or state would never be evicted.
-_STATE_KEY = [*_KEY, "event_time"]
 
 
-def _bucketed(rows: DataFrame, lateness: str) -> DataFrame:
+def first_per_bucket(
+    rows: DataFrame, arrival_order: Sequence[str], lateness_minutes: int = LATENESS_MINUTES
+) -> DataFrame:
+    """Keep each key's first row by ``arrival_order``, with a watermark and Spark's state. Works on batches too.
+
+    Write the result in update mode. A key is emitted only while all its rows stem from one
+    micro-batch, which happens exactly once, so the sink can simply append.
+    """
+    others = [name for name in rows.columns if name not in (*_KEY, *arrival_order)]
     return (
         rows.where(F.col("ts").isNotNull())
-        .withColumn("ts", floor_time("ts"))
+        .withColumns({"ts": floor_time("ts"), "batch_time": F.current_timestamp()})
         # Spark's watermark starts at the epoch. It would drop the rows of a reset clock even in the first run.
         .withColumn("event_time", F.greatest("ts", F.timestamp_seconds(F.lit(1))))
-        .withWatermark("event_time", lateness)
+        .withWatermark("event_time", f"{lateness_minutes} minutes")
+        # The watermark's column must be part of the key, or state would never be evicted.
+        .groupBy(*_KEY, "event_time")
+        .agg(
+            F.min(F.struct(*arrival_order, *others)).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .where("is_new")
+        .select(*_KEY, "first.*")
     )
 
 
-def any_per_bucket(rows: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Keep whichever row of a key is processed first. Works on batches too, and needs no arrival order.
+def append_first_readings(
+    readings: DataFrame, table: Table, checkpoint: str, lateness_minutes: int = LATENESS_MINUTES
+) -> StreamReport:
+    """Append each key's lowest ``reading_id`` to ``table``, for a stream whose micro-batches span weeks.
 
-    Every row is shuffled. A busy station spreads over its buckets, but where a single bucket can be
-    huge use :func:`first_per_bucket`, which reduces it before the shuffle.
+    Spark's state would take in every key of such a batch, only to evict nearly all of them
+    afterwards. Here the state is a table of just the keys that are still open when the batch ends.
+    ``rows_skipped`` counts the readings without a time.
     """
-    return _bucketed(rows, lateness).dropDuplicates(_STATE_KEY).drop("event_time")
+    open_keys = Table(table.spark, f"{checkpoint}/open_keys", "station_id bigint, ts timestamp")
+    values = readings.drop(*_KEY).columns
+    totals = Counter(rows_read=0, rows_written=0, rows_late=0, rows_skipped=0)
 
+    def is_late_after(keys: DataFrame) -> Column:
+        _, newest = time_range(keys)
+        return (floor_time("ts") <= add_seconds(newest, -lateness_minutes * MINUTE)).eqNullSafe(True)
 
-def first_per_bucket(stream: DataFrame, arrival_order: Sequence[str], lateness: str = LATENESS) -> DataFrame:
-    """Keep a key's first row by ``arrival_order`` from the first micro-batch that has the key.
+    def append(batch: DataFrame, label: str) -> None:
+        known = open_keys.read()
+        is_late = is_late_after(known)
+        firsts = first_arrivals(batch.where(~is_late), *values)
+        is_known = [firsts[name].eqNullSafe(known[name]) for name in _KEY]
+        written = table.append(firsts.join(known, is_known, "left_anti"), label)
+        keys = known.unionByName(written.select(_KEY))
+        open_keys.overwrite(keys.where(~is_late_after(keys)).distinct())
 
-    Spark's own deduplication cannot be told an order, so this is an aggregation, to be written in
-    update mode. A key is emitted only while all its rows stem from one micro-batch, which happens
-    exactly once. The sink can therefore simply append.
-    """
-    others = [name for name in stream.columns if name not in (*_KEY, *arrival_order)]
-    return (
-        _bucketed(stream, lateness)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(_STATE_KEY)
-        .agg(
-            F.min(F.struct(*arrival_order, *others)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select(*_KEY, "first.*")
-    )
+        n_read, n_late, n_untimed = batch.agg(F.count("*"), F.count_if(is_late), F.count_if(F.isnull("ts"))).first()
+        totals.update(rows_read=n_read, rows_written=written.count(), rows_late=n_late, rows_skipped=n_untimed)
+
+    for_each_batch(readings, append, checkpoint)
+    return StreamReport(**totals)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from dockcast.sources.schemas import INPUT_TABLES
 
 GOLD = "station_id bigint, ts timestamp, bikes bigint"
+READINGS = f"reading_id bigint, {GOLD}"
 
 
 def at(text: str) -> datetime:

@@ -11,13 +11,11 @@ from dockcast.jobs.ingestion import merge_into_gold, quarantine_files, rebuild_g
 from dockcast.operators.snapshots import SnapshotRules, station_rows, with_documents
 from dockcast.plans.snapshots import inferred_snapshot_schema
 from dockcast.sources.inputs import read_documents, read_landing
-from dockcast.sources.table import Table
 from dockcast.streaming.runner import StreamReport
 from tests.support.comparing import connect
+from tests.support.crashes import crash_after
 from tests.support.feeds import deliver, snapshot, station
-from tests.support.rows import at, frame, rows_of
-
-READINGS = "reading_id bigint, station_id bigint, ts timestamp, bikes bigint"
+from tests.support.rows import READINGS, at, frame, rows_of
 
 
 @pytest.fixture
@@ -51,16 +49,16 @@ def test_runs_load_each_file_once_and_drop_what_is_late(warehouse, landing, inge
     assert warehouse.read("bronze").count() == 6
 
 
-def test_a_crash_between_the_write_and_the_checkpoint_repeats_nothing(warehouse, landing, ingest, monkeypatch):
-    append = Table.append
+def test_buckets_behind_the_watermark_leave_the_state(spark, landing, ingest, tmp_path):
+    for minute in ("00", "20", "30", "50"):
+        deliver(landing, f"2025-05-09T10-{minute}-00Z.json", snapshot(station(1, 5)))
+    assert ingest().silver.rows_written == 4
+    assert spark.read.format("statestore").load(str(tmp_path / "checkpoints/silver")).count() == 2
 
-    def append_and_crash(*arguments):
-        append(*arguments)
-        raise ConnectionError("the machine is gone")
 
+def test_a_crash_between_the_write_and_the_checkpoint_repeats_nothing(warehouse, landing, ingest):
     deliver(landing, "2025-05-09T10-00-00Z.json", snapshot(station(1, 5)))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "append", append_and_crash)
+    with crash_after("append"):
         ingest()
     deliver(landing, "2025-05-09T10-05-00Z.json", snapshot(station(1, 6), station(2, 6)))
     ingest()

@@ -14,15 +14,16 @@ from dockcast.operators.predictions import COLUMNS
 from dockcast.operators.registry import CHAMPION, with_test_error
 from dockcast.plans import streams
 from dockcast.plans.common import REGISTRY_TABLES, scratch_warehouse
-from dockcast.plans.ingestion import stream_temporal_dedup
-from dockcast.plans.shared_sql import bucket
 from dockcast.sources.inputs import parquet_stream
 from dockcast.sources.schemas import INPUT_TABLES
+from dockcast.sources.table import Table
 from dockcast.streaming import feeds, forecasts
 from dockcast.streaming.alerts import raise_alerts
-from dockcast.streaming.dedup import any_per_bucket
+from dockcast.streaming.dedup import first_per_bucket
+from dockcast.streaming.runner import StreamReport
 from tests.support.comparing import assert_same_rows, connect
-from tests.support.rows import GOLD, at, frame
+from tests.support.crashes import crash_after
+from tests.support.rows import READINGS, at, frame, rows_of
 
 
 @pytest.fixture
@@ -47,6 +48,10 @@ def in_two_deliveries(data_dir: str, name: str, folder: Path) -> Iterator[DataFr
         yield parquet_stream(SparkSession.active(), str(inbox), INPUT_TABLES[name])
 
 
+def readings_at(*minutes: str) -> DataFrame:
+    return frame(READINGS, [(number, 1, at(f"2025-05-09 10:{minute}"), 0) for number, minute in enumerate(minutes)])
+
+
 def assert_agrees(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
 
@@ -96,27 +101,30 @@ def test_a_reading_raises_one_alert_however_often_it_comes(stocked, awkward_dir,
     assert_agrees(stocked.read("alerts"), awkward_dir, streams.STREAM_CHAMPION_ALERTS_SQL)
 
 
-def test_deduplication_keeps_one_real_reading_of_the_earliest_run(spark, data_dir):
-    connection = connect(data_dir)
-    connection.register("kept", stream_temporal_dedup(spark, data_dir).toArrow())
-    connection.execute(f"""
-        CREATE TABLE allowed AS
-        WITH readings AS (
-            SELECT {bucket("ts")} AS ts, station_id, bikes, reading_id, arrived_at >= '2025-04-28' AS resumed
-            FROM station_readings WHERE ts IS NOT NULL)
-        SELECT * EXCLUDE (resumed) FROM readings
-        WHERE NOT resumed OR ts > (SELECT max(ts) - INTERVAL 30 MINUTES FROM readings WHERE NOT resumed)
-        QUALIFY resumed = min(resumed) OVER (PARTITION BY station_id, ts)""")
-    assert connection.sql("FROM kept EXCEPT FROM allowed").fetchall() == []
-    keys = ("SELECT ts, station_id FROM kept", "SELECT DISTINCT ts, station_id FROM allowed")
-    assert_same_rows(*(connection.sql(statement).to_arrow_table() for statement in keys))
-
-
-def test_deduplication_forgets_buckets_behind_the_lateness_limit(spark, warehouse, tmp_path, checkpoint):
-    times = [at(f"2025-05-09 10:{minute}") for minute in ("00", "10", "20", "30", "40", "50", "55")]
-    readings = frame(GOLD, [(1, ts, 0) for ts in times])
-    readings.write.parquet(str(tmp_path / "inbox"))
-    report = deduplicate_readings(warehouse, parquet_stream(spark, str(tmp_path / "inbox"), GOLD), checkpoint)
-    assert (report.rows_read, report.rows_written) == (7, 6)
-    assert spark.read.format("statestore").load(checkpoint).count() == 3
-    assert any_per_bucket(readings).count() == 6
+@pytest.fixture
+def deduplicate(spark, warehouse, tmp_path, checkpoint):
+    def run(*minutes: str) -> StreamReport:
+        readings_at(*minutes).write.mode("append").parquet(str(tmp_path / "inbox"))
+        return deduplicate_readings(warehouse, parquet_stream(spark, str(tmp_path / "inbox"), READINGS), checkpoint)
+
+    return run
+
+
+def test_deduplication_counts_late_rows_and_forgets_closed_buckets(spark, deduplicate, checkpoint):
+    first, second = deduplicate("00", "10", "30", "50", "55"), deduplicate("20", "29", "35", "40")
+    assert first == StreamReport(rows_read=5, rows_written=4, rows_late=0, rows_skipped=0)
+    assert second == StreamReport(rows_read=4, rows_written=1, rows_late=2, rows_skipped=0)
+    assert [ts.minute for _, ts in rows_of(Table(spark, f"{checkpoint}/open_keys").read())] == [30, 40, 50]
+
+
+@pytest.mark.parametrize("write", ["append", "overwrite"], ids=["after the rows", "after the state"])
+def test_deduplication_survives_a_crash(warehouse, deduplicate, write):
+    with crash_after(write):
+        deduplicate("00", "50")
+    deduplicate("05", "40", "55")
+    assert [ts.minute for (ts,) in rows_of(warehouse.read("bucketed_readings"), "ts")] == [0, 40, 50]
+
+
+def test_deduplication_works_on_a_batch_too():
+    kept = first_per_bucket(readings_at("40", "55", "50"), ["reading_id"])
+    assert rows_of(kept, "ts", "reading_id") == [(at("2025-05-09 10:40"), 0), (at("2025-05-09 10:50"), 1)]
