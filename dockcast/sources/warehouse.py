@@ -12,7 +12,6 @@ from dockcast.sources.table import DailyTable, Table
 
 # Tables that jobs may read before anything has been written to them.
 _SCHEMAS = INPUT_TABLES | {
-    "bronze": bronze_schema(),
     "bucketed_readings": "ts timestamp, station_id bigint, bikes bigint, reading_id bigint",
     "predictions": f"{PREDICTIONS}, batch_id bigint",
     "run_models": (
@@ -52,8 +51,8 @@ _TIME_COLUMNS = {
     "rolling_quality": "window_start",
 }
 
-# Folders that Spark's file sink appends to. It keeps its own log of them, and other streams can read them.
-_SINK_FOLDERS = ("bronze",)
+# Bronze is a folder of Spark's file sink, which keeps its own log, so that another stream can read it.
+_BRONZE = "bronze"
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table | DailyTable:
         """A handle for writing a table or reading its earlier versions, whether or not it exists yet."""
-        if name in self.views or name in _SINK_FOLDERS:
+        if name in self.views or name == _BRONZE:
             raise ValueError(f"{name} is a view or a stream's folder, and can only be read")
         if name in _TIME_COLUMNS:
             return DailyTable(self.spark, self.location(name), _SCHEMAS[name], _TIME_COLUMNS[name])
@@ -95,7 +94,7 @@ class Warehouse:
         """Whether a table has been created or a view stands in for it."""
         if name in self.views:
             return True
-        if name in _SINK_FOLDERS:
+        if name == _BRONZE:
             return bool(list_names(self.spark, self.location(name)))
         return self.table(name).version() > 0
 
@@ -103,8 +102,8 @@ class Warehouse:
         """The current content of a table."""
         if name in self.views:
             return self.views[name]
-        if name in _SINK_FOLDERS:
-            return self.spark.read.schema(_SCHEMAS[name]).parquet(self.location(name))
+        if name == _BRONZE:
+            return self.spark.read.schema(bronze_schema()).parquet(self.location(name))
         return self.table(name).read()
 
     def create_temp_views(self) -> list[str]:

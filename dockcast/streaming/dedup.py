@@ -62,21 +62,26 @@ def append_first_readings(
     values = readings.drop(*_KEY).columns
     totals = Counter(rows_read=0, rows_written=0, rows_late=0, rows_skipped=0)
 
-    def is_late_after(keys: DataFrame) -> Column:
-        _, newest = time_range(keys)
+    def is_behind(newest: Column) -> Column:
         return (floor_time("ts") <= add_seconds(newest, -lateness_minutes * MINUTE)).eqNullSafe(True)
 
     def append(batch: DataFrame, label: str) -> None:
         known = open_keys.read()
-        is_late = is_late_after(known)
-        firsts = first_arrivals(batch.where(~is_late), *values)
+        _, newest_before = time_range(known)
+        summary = batch.agg(
+            F.count("*").alias("rows_read"),
+            F.count_if(is_behind(newest_before)).alias("rows_late"),
+            F.count_if(F.isnull("ts")).alias("rows_skipped"),
+            F.unix_seconds(floor_time(F.max("ts"))).alias("newest"),
+        )
+        counts = summary.first().asDict()
+        newest = F.greatest(newest_before, F.timestamp_seconds(F.lit(counts.pop("newest")).cast("long")))
+
+        firsts = first_arrivals(batch.where(~is_behind(newest_before)), *values)
         is_known = [firsts[name].eqNullSafe(known[name]) for name in _KEY]
         written = table.append(firsts.join(known, is_known, "left_anti"), label)
-        keys = known.unionByName(written.select(_KEY))
-        open_keys.overwrite(keys.where(~is_late_after(keys)).distinct())
-
-        n_read, n_late, n_untimed = batch.agg(F.count("*"), F.count_if(is_late), F.count_if(F.isnull("ts"))).first()
-        totals.update(rows_read=n_read, rows_written=written.count(), rows_late=n_late, rows_skipped=n_untimed)
+        open_keys.overwrite(known.unionByName(written.select(_KEY)).where(~is_behind(newest)).distinct())
+        totals.update(counts, rows_written=written.count())
 
     for_each_batch(readings, append, checkpoint)
     return StreamReport(**totals)

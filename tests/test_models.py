@@ -9,7 +9,7 @@ from dockcast.functions.calendar import FEATURES
 from dockcast.jobs.experiments import run_pooled_training
 from dockcast.models.boosting import train_and_test
 from dockcast.models.clusters import cluster_profiles
-from dockcast.models.pooled import PooledModel, calendar_examples
+from dockcast.models.pooled import NEXT_HOUR_INPUTS, PooledModel, calendar_examples, next_hour_examples, station_habits
 from dockcast.models.seasonal import fit_seasonal, forecast_seasonal
 from dockcast.plans import inference, training
 from dockcast.plans.common import CUTOFF, read_holidays, read_observations, read_table
@@ -180,6 +180,16 @@ def test_the_next_hour_model_beats_the_station_means_and_the_last_count(spark, s
     assert mae(met.prediction, met.bikes) < mae(met.earlier, met.bikes)
 
 
+def test_next_hour_inputs_come_from_exactly_an_hour_before():
+    counts = [(1, "08:00", 3), (2, "08:00", 5), (1, "08:10", 77), (2, "08:10", 88), (2, "09:00", 99)]
+    observations = frame(GOLD, [(station, at(f"2025-05-05 {time}"), bikes) for station, time, bikes in counts])
+    neighbours = frame("station_id bigint, neighbour_rank int, other_station_id bigint", [(1, 1, 7), (1, 2, 2)])
+    examples = next_hour_examples(observations, neighbours, station_habits(frame(GOLD, []), []), [])
+    at_nine = examples.where((F.col("station_id") == 1) & (F.col("ts") == F.lit(at("2025-05-05 09:00"))))
+    expected = dict.fromkeys(NEXT_HOUR_INPUTS, 0) | {"hour": 9, "month": 5, "bikes_1h": 3, "close_bikes_2": 5}
+    assert at_nine.select(*NEXT_HOUR_INPUTS).toArrow().to_pylist() == [expected]
+
+
 def test_seasonal_forecasts_beat_the_mean_and_their_intervals_hold(spark, sample_dir, observed):
     result = result_of(training.station_forecasts, spark, sample_dir)
     history = observed[observed.ts < training.FORECAST_DAY]

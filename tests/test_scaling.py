@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.arrivals import late_arrivals
 from dockcast.operators.monitoring import monitoring_rows_by_time
-from dockcast.operators.skew import salted_join
+from dockcast.operators.skew import rows_matching, salted_join
 from dockcast.plans import inference, monitoring, series, snapshots, stations
 from dockcast.plans.common import read_readings, read_series, read_table
 from dockcast.session import session_settings
@@ -65,6 +65,14 @@ def test_a_frequent_key_is_joined_in_several_tasks(spark, large_inputs):
     assert max(sizes) < 1000
 
 
+def test_copies_are_dropped_before_a_join_that_shuffles(spark, large_inputs, plan_of):
+    copies = spark.range(1000).select((F.col("id") % 2).alias("key"), (F.col("id") % 3).alias("value"))
+    matching = rows_matching(copies, spark.range(1).toDF("key"), ["key"])
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(matching), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("SortMergeJoin")
+    assert matching.count() == 3
+
+
 def test_periods_are_joined_across_chunks(spark, awkward_dir, large_inputs):
     expected = connect(awkward_dir).sql(stations.STATION_HISTORY_SQL).to_arrow_table()
     assert_same_rows(stations.station_history(spark, awkward_dir).toArrow(), expected)

@@ -16,7 +16,7 @@ from dockcast.plans import streams
 from dockcast.plans.common import REGISTRY_TABLES, scratch_warehouse
 from dockcast.sources.inputs import parquet_stream
 from dockcast.sources.schemas import INPUT_TABLES
-from dockcast.sources.table import Table
+from dockcast.sources.table import DailyTable, Table
 from dockcast.streaming import feeds, forecasts
 from dockcast.streaming.alerts import raise_alerts
 from dockcast.streaming.dedup import first_per_bucket
@@ -81,6 +81,14 @@ def test_rolling_quality_counts_no_bucket_twice(stocked, awkward_dir, tmp_path,
     assert_agrees(stocked.read("rolling_quality"), awkward_dir, streams.STREAM_ROLLING_QUALITY_SQL)
 
 
+def test_rolling_quality_is_completed_after_a_crash_between_its_two_tables(stocked, awkward_dir, tmp_path, checkpoint):
+    deliveries = in_two_deliveries(awkward_dir, "station_readings", tmp_path)
+    with crash_after("replace_days", DailyTable):
+        forecasts.track_rolling_quality(next(deliveries), stocked, checkpoint)
+    forecasts.track_rolling_quality(next(deliveries), stocked, checkpoint)
+    assert_agrees(stocked.read("rolling_quality"), awkward_dir, streams.STREAM_ROLLING_QUALITY_SQL)
+
+
 def test_an_older_reading_never_replaces_a_status(stocked, awkward_dir, tmp_path, checkpoint):
     for readings in in_two_deliveries(awkward_dir, "station_readings", tmp_path):
         feeds.track_station_status(readings, stocked, checkpoint)

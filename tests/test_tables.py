@@ -1,6 +1,7 @@
 """Versioned tables, the warehouse and scratch space."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.changes import row_changes
 from dockcast.sources.files import publish_text, read_text
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialize, scratch_folder
 from dockcast.sources.table import DailyTable, Table
 from dockcast.sources.warehouse import Warehouse
 from tests.support.rows import GOLD, at, frame, rows_of
@@ -121,3 +122,15 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     stored = materialize(frame(PAIRS, [(1, 10)]))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
     assert rows_of(stored) == [(1, 10)]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
+def test_a_write_leaves_the_session_settings_as_they_were(spark, table):
+    before = spark.conf.getAll
+    table.overwrite(frame(PAIRS, [(1, 10)]))
+    assert spark.conf.getAll == before
