@@ -11,15 +11,18 @@ from dockcast.session import task_count
 _MOST_SPLIT_KEYS = 10_000
 
 
-def ordered_chunks(rows: DataFrame, *order: Column | str) -> DataFrame:
+def ordered_chunks(rows: DataFrame, *order: Column | str, most_chunks: int | None = None) -> DataFrame:
     """Add ``chunk``, which cuts the rows, taken in ``order``, into consecutive pieces of similar size.
 
     A window per chunk stays small however the values are distributed. The cuts come from a sample,
-    so a result that is used twice must be materialized first.
+    so a result that is used twice must be materialized first. Adaptive execution picks the number of
+    chunks, unless ``most_chunks`` is given.
     """
-    chunks = rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
+    n_tasks = task_count(rows.sparkSession)
+    number = [min(most_chunks, n_tasks)] if most_chunks else []
+    chunks = rows.repartitionByRange(*number, *order).withColumn("chunk", F.spark_partition_id())
     # A window would place the chunks by their hash, several in some tasks and none in others.
-    return chunks.repartitionById(task_count(rows.sparkSession), "chunk")
+    return chunks.repartitionById(n_tasks, "chunk")
 
 
 def partitioned(side: DataFrame) -> DataFrame:
