@@ -33,10 +33,11 @@ def _ingest(
     checkpoints: str,
     landing_format: str,
     now: datetime | None,
+    recover_late: bool,
     **rules: bool | datetime | None,
 ) -> None:
     """Load new snapshot files into bronze and silver, and overwrite gold."""
-    run_ingestion(warehouse, landing, checkpoints, landing_format, SnapshotRules(**rules), now)
+    run_ingestion(warehouse, landing, checkpoints, landing_format, SnapshotRules(**rules), now, recover_late)
 
 
 def _check_landing(warehouse: Warehouse, landing: str, landing_format: str) -> None:
@@ -117,6 +118,7 @@ _ARGUMENTS = {
     "--fail-on-invalid-name": _FLAG | {"help": "stop at a file whose name gives no time"},
     "--time-from-prefix": _FLAG | {"help": "read the time from a name's first 19 characters"},
     "--exclude-loose-bikes": _FLAG | {"help": "drop the places that are, or may be, loose bikes"},
+    "--recover-late": _FLAG | {"help": "also add the buckets that were dropped as late; reads all of bronze"},
     "--start": {"type": datetime.fromisoformat, "help": "ignore snapshots taken before this time"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock (default: the present)"},
     "--station-id": {"type": int, "help": "configure this station only"},
@@ -139,7 +141,7 @@ _LANDING = ["--landing", "--landing-format"]
 _RULES = ["--fail-on-invalid-name", "--time-from-prefix", "--exclude-loose-bikes", "--start"]
 # The commands that work on a warehouse, each with its function and the arguments that it passes on.
 _JOBS: dict[str, tuple[Callable[..., object], list[str]]] = {
-    "ingest": (_ingest, [*_LANDING, "--checkpoints", *_RULES, "--now"]),
+    "ingest": (_ingest, [*_LANDING, "--checkpoints", *_RULES, "--now", "--recover-late"]),
     "check-landing": (_check_landing, _LANDING),
     "attach": (_attach, ["table", "path"]),
     "rebuild-gold": (_rebuild_gold, []),

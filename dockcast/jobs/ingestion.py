@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.clock import as_utc, floor_time
 from dockcast.operators.landing import FILE_KEY, file_verdicts, observed_fields
-from dockcast.operators.series import first_arrivals, merge_first_arrivals
+from dockcast.operators.series import first_arrivals, merge_first_arrivals, new_buckets
 from dockcast.operators.snapshots import STANDARD_RULES, STATION_FIELDS, SnapshotRules, station_rows, to_bronze
 from dockcast.session import SNAPSHOT_SCANS, session_settings
 from dockcast.sources.files import require_locations
@@ -21,6 +21,8 @@ from dockcast.streaming.runner import StreamReport, append_to_files, append_to_t
 
 log = logging.getLogger(__name__)
 
+_BRONZE_FOR_SILVER = bronze_schema(countries_with(STATION_FIELDS))
+
 
 @dataclass(frozen=True)
 class IngestionReport:
@@ -37,15 +39,19 @@ def run_ingestion(
     landing_format: str = "json",
     rules: SnapshotRules = STANDARD_RULES,
     now: datetime | None = None,
+    recover_late: bool = False,
 ) -> IngestionReport:
     """Load the new files of ``landing`` into ``bronze``, then into ``silver``, and overwrite ``gold``.
 
     Each stream has its own checkpoint under ``checkpoints``. The job can be stopped anywhere and run
-    again without losing or repeating a row.
+    again without losing or repeating a row. With ``recover_late`` it also reads all of bronze, to add
+    the buckets that this or an earlier run has dropped as late.
     """
     require_locations(landing=landing, checkpoints=checkpoints)
     bronze = load_bronze(warehouse, landing, f"{checkpoints}/bronze", landing_format, now)
     silver = load_silver(warehouse, warehouse.location("bronze"), f"{checkpoints}/silver", rules)
+    if recover_late:
+        _recover_late_buckets(warehouse, rules)
     # Silver already has one row per station and bucket, so gold needs no shuffle.
     warehouse.table("gold").overwrite(warehouse.read("silver").select("station_id", "ts", "bikes"))
     return IngestionReport(bronze, silver)
@@ -71,21 +77,33 @@ def load_silver(
     Snapshots whose name gives no time are listed in ``invalid_names``, unless ``rules`` make them
     fail the run.
     """
-    schema = bronze_schema(countries_with(STATION_FIELDS))
     has_no_time = replace(rules, fail_on_invalid_name=False).time().isNull()
-    bronze = counting_skipped(parquet_stream(warehouse.spark, bronze_path, schema), has_no_time)
-    firsts = first_per_bucket(station_rows(bronze, rules), ["snapshot_id", "position"])
+    bronze = counting_skipped(parquet_stream(warehouse.spark, bronze_path, _BRONZE_FOR_SILVER), has_no_time)
     with session_settings(warehouse.spark, SNAPSHOT_SCANS):
-        report = append_to_table(firsts, warehouse.table("silver"), checkpoint, "update")
+        report = append_to_table(_to_silver(bronze, rules), warehouse.table("silver"), checkpoint, "update")
     log.info("Silver: %s", report)
 
+    if report.rows_late:
+        log.warning("%d buckets came too late for silver; their snapshots are still in bronze", report.rows_late)
     if report.rows_skipped:
-        unnamed = warehouse.spark.read.schema(schema).parquet(bronze_path).where(has_no_time).drop("countries")
-        warehouse.table("invalid_names").overwrite(unnamed)
+        unnamed = warehouse.spark.read.schema(_BRONZE_FOR_SILVER).parquet(bronze_path).where(has_no_time)
+        warehouse.table("invalid_names").overwrite(unnamed.drop("countries"))
         log.warning("%d new snapshots have an invalid name; see the table invalid_names", report.rows_skipped)
     return report
 
 
+def _to_silver(bronze: DataFrame, rules: SnapshotRules) -> DataFrame:
+    return first_per_bucket(station_rows(bronze, rules), ["snapshot_id", "position"])
+
+
+def _recover_late_buckets(warehouse: Warehouse, rules: SnapshotRules) -> None:
+    """Once the stream has caught up, whatever silver lacks lies behind its watermark and will never come again."""
+    bronze = warehouse.spark.read.schema(_BRONZE_FOR_SILVER).parquet(warehouse.location("bronze"))
+    silver = warehouse.table("silver")
+    with session_settings(warehouse.spark, SNAPSHOT_SCANS):
+        silver.append(new_buckets(_to_silver(bronze, rules), silver.read()))
+
+
 def quarantine_files(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     """Write a verdict per file to ``landing_verdicts``, and the files that are not ok to ``quarantine``."""
     with session_settings(warehouse.spark, SNAPSHOT_SCANS):

@@ -38,6 +38,11 @@ def first_arrivals(readings: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def new_buckets(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose station and bucket are not in ``known``. A null station counts as one station."""
+    return rows.join(known, [rows[name].eqNullSafe(known[name]) for name in ("station_id", "ts")], "left_anti")
+
+
 def readings_between(readings: DataFrame, first_bucket: Column | datetime, last_bucket: Column | datetime) -> DataFrame:
     """The readings of a range of buckets. Unlike a filter on the floored time, this one reaches the scan."""
     ts = F.col("ts")

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.session import task_count
+from dockcast.session import SHUFFLE_PARTITIONS, task_count
 
 # Bounds the broadcast list of keys to split. Any further key holds under 1/10,000 of the rows.
 _MOST_SPLIT_KEYS = 10_000
+# In Parquet, per partition: about a million predictions, or 100 MB as a hash table.
+_MOST_HASHED_BYTES = 2 * 2**20
 
 
 def ordered_chunks(rows: DataFrame, *order: Column | str, most_chunks: int | None = None) -> DataFrame:
@@ -25,13 +27,16 @@ def ordered_chunks(rows: DataFrame, *order: Column | str, most_chunks: int | Non
     return chunks.repartitionById(n_tasks, "chunk")
 
 
-def partitioned(side: DataFrame) -> DataFrame:
-    """Mark a join side with unique keys to be hashed partition by partition, and never broadcast.
+def partitioned(side: DataFrame, most_hashed_bytes: int = _MOST_HASHED_BYTES) -> DataFrame:
+    """Mark a join side with unique keys to be joined partition by partition, and never broadcast.
 
     Series and predictions compress so well that Spark would broadcast millions of their rows. Unique
-    keys spread evenly over the partitions, and a hash join there spares both sides a sort.
+    keys spread evenly, so while the partitions are small they are hashed, which spares both sides a
+    sort. Larger ones are sorted and merged, which can spill.
     """
-    return side.hint("shuffle_hash")
+    stored_bytes = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_partitions = int(side.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return side.hint("shuffle_hash" if stored_bytes <= most_hashed_bytes * n_partitions else "merge")
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

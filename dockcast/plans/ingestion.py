@@ -23,6 +23,15 @@ WARM_UP_END = datetime(2025, 5, 9, 18, tzinfo=UTC)
 _SILVER_COLUMNS = """ts, place.number AS station_id, place.bikes AS bikes, place.maintenance AS maintenance,
     place.name AS station_name, place.lat AS lat, place.lng AS lng"""
 _FIRST_PLACE = "row_number() OVER (PARTITION BY ts, place.number ORDER BY snapshot_id, place_position) = 1"
+_CANDIDATES = f"""{LANDED},
+places AS (
+    SELECT snapshot_id, {bucket(f"({NAME_TIME})")} AS ts, {HOME_PLACES},
+        if(arrived_at::TIMESTAMP < TIMESTAMP '2025-05-10', 1, 2) AS run_number
+    FROM landed),
+candidates AS (
+    SELECT *, max(ts) FILTER (run_number = 1) OVER () AS newest FROM places WHERE place.spot AND ts IS NOT NULL)"""
+_FIRST_CANDIDATE = """
+row_number() OVER (PARTITION BY ts, place.number ORDER BY run_number, snapshot_id, place_position) = 1"""
 
 
 def _ingest(spark: SparkSession, data_dir: str, rules: SnapshotRules) -> DataFrame:
@@ -57,30 +66,36 @@ WHERE place.spot AND NOT place.bike AND ts >= TIMESTAMP '2025-05-09 18:00:00' QU
 """
 
 
-def ingestion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the files in two runs, as they arrived, and return silver with the run that added each row."""
+def _ingest_in_two_runs(spark: SparkSession, data_dir: str, recover_late: bool) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     landing, checkpoints = warehouse.location("landing"), warehouse.location("checkpoints")
-    deliveries = split_by_arrival(read_table(spark, data_dir, "landing_files"), FILES_STOPPED_AT)
-    for files, clock in zip(deliveries, (FILES_STOPPED_AT, INGESTION_TIME), strict=True):
+    earlier, later = split_by_arrival(read_table(spark, data_dir, "landing_files"), FILES_STOPPED_AT)
+    for files, clock, recover in ((earlier, FILES_STOPPED_AT, False), (later, INGESTION_TIME, recover_late)):
         with session_settings(spark, SNAPSHOT_SCANS):
             write_parquet(files, landing, mode="append")
-        run_ingestion(warehouse, landing, checkpoints, "parquet", now=clock)
+        run_ingestion(warehouse, landing, checkpoints, "parquet", now=clock, recover_late=recover)
     run_number = F.when(F.col("ingestion_time") == F.lit(FILES_STOPPED_AT), 1).otherwise(2)
     return warehouse.read("silver").withColumn("run_number", run_number).drop("ingestion_time")
 
 
+def ingestion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the files in two runs, as they arrived, and return silver with the run that added each row."""
+    return _ingest_in_two_runs(spark, data_dir, recover_late=False)
+
+
 INGESTION_RESTART_SQL = f"""
-WITH {LANDED},
-places AS (
-    SELECT snapshot_id, {bucket(f"({NAME_TIME})")} AS ts, {HOME_PLACES},
-        if(arrived_at::TIMESTAMP < TIMESTAMP '2025-05-10', 1, 2) AS run_number
-    FROM landed),
-candidates AS (SELECT *, max(ts) FILTER (run_number = 1) OVER () AS newest FROM places
-               WHERE place.spot AND ts IS NOT NULL)
-SELECT {_SILVER_COLUMNS}, run_number FROM candidates
-WHERE run_number = 1 OR newest IS NULL OR ts > newest - INTERVAL 30 MINUTES
-QUALIFY row_number() OVER (PARTITION BY ts, place.number ORDER BY run_number, snapshot_id, place_position) = 1
+WITH {_CANDIDATES} SELECT {_SILVER_COLUMNS}, run_number FROM candidates
+WHERE run_number = 1 OR newest IS NULL OR ts > newest - INTERVAL 30 MINUTES QUALIFY {_FIRST_CANDIDATE}
+"""
+
+
+def ingestion_late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the files in two runs, of which the second recovers from bronze what came too late for the stream."""
+    return _ingest_in_two_runs(spark, data_dir, recover_late=True)
+
+
+INGESTION_LATE_RECOVERY_SQL = f"""
+WITH {_CANDIDATES} SELECT {_SILVER_COLUMNS}, run_number FROM candidates QUALIFY {_FIRST_CANDIDATE}
 """
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.clock import MINUTE, add_seconds, floor_time
-from dockcast.operators.series import first_arrivals, time_range
+from dockcast.operators.series import first_arrivals, new_buckets, time_range
 from dockcast.sources.table import Table
 from dockcast.streaming.runner import StreamReport, for_each_batch
 
@@ -78,8 +78,7 @@ def append_first_readings(
         newest = F.greatest(newest_before, F.timestamp_seconds(F.lit(counts.pop("newest")).cast("long")))
 
         firsts = first_arrivals(batch.where(~is_behind(newest_before)), *values)
-        is_known = [firsts[name].eqNullSafe(known[name]) for name in _KEY]
-        written = table.append(firsts.join(known, is_known, "left_anti"), label)
+        written = table.append(new_buckets(firsts, known), label)
         open_keys.overwrite(known.unionByName(written.select(_KEY)).where(~is_behind(newest)).distinct())
         totals.update(counts, rows_written=written.count())
 

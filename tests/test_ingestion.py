@@ -48,6 +48,9 @@ def test_runs_load_each_file_once_and_drop_what_is_late(warehouse, landing, inge
     assert rows_of(warehouse.read("gold")) == gold
     assert warehouse.read("bronze").count() == 6
 
+    ingest(recover_late=True)
+    assert rows_of(warehouse.read("gold")) == [(1, at("2025-05-09 10:20"), 2), *gold]
+
 
 def test_buckets_behind_the_watermark_leave_the_state(spark, landing, ingest, tmp_path):
     for minute in ("00", "20", "30", "50"):
