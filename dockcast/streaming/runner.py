@@ -14,9 +14,13 @@ from dockcast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 # On a cluster, state is kept on disk rather than on the executors' heaps.
-_CLUSTER_DEFAULTS = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+_CLUSTER_DEFAULTS = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"}
+# On a local disk, the default manager runs shell commands for every checkpoint file that it renames.
+_LOCAL_DEFAULTS = session.SMALL_SPLITS | {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
 _WRITTEN, _SKIPPED = "written", "skipped"
 
 
@@ -93,7 +97,7 @@ def _drain(
         # The report adds up all micro-batches of the run, not just the last hundred.
         "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
     }
-    own_settings |= session.unless_set(spark, session.SMALL_SPLITS if session.is_local(spark) else _CLUSTER_DEFAULTS)
+    own_settings |= session.unless_set(spark, _LOCAL_DEFAULTS if session.is_local(spark) else _CLUSTER_DEFAULTS)
     # A query works on its own copy of the settings, taken when it starts.
     with session.session_settings(spark, own_settings | dict(settings or {})):
         query = writer.trigger(availableNow=True).start(queryName=checkpoint, checkpointLocation=checkpoint)
