@@ -5,8 +5,9 @@ every length is covered by as few sequences as possible. Its size depends on the
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 
@@ -14,9 +15,12 @@ type Configuration = tuple[int, ...]
 
 _PRICINGS = 40
 _UPDATES_PER_PRICING = 60
-_LEARNING_RATE = 0.2
-# A new configuration starts with this share of its scarcest length, and is dropped below the second share.
-_ENTERING_SHARE, _LEAVING_SHARE = 1e-2, 1e-4
+_LEARNING_RATE = 0.003
+# No configuration joins at the last pricings, so that the uses can settle.
+_SETTLING_PRICINGS = 5
+# New configurations together take the first share of a length's demand. One leaves when it covers under the second.
+_ENTERING_SHARE, _LEAVING_SHARE = 0.5, 1e-4
+_ROUNDING_SCALES = (1.0, 0.99, 0.95, 0.9, 0.8)
 
 
 @dataclass(frozen=True)
@@ -58,18 +62,19 @@ def solve_program(demand: np.ndarray) -> FractionalPacking:
     weights = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
     # Prices that grow faster than the length favour few, long companions, so the start is varied.
     _, companions = knapsack(weights**1.01)
-    uses = {_ordered(length, *companions[capacity - length]): demand[length] / 2 for length in lengths}
+    once = {_ordered(length, *companions[capacity - length]) for length in lengths}
+    often = {_ordered(*[length] * (capacity // length), *companions[capacity % length]) for length in lengths}
+    uses = _shared_out(once | often, demand)
     lower_bound = float(weights @ demand)
-    for pricing in range(_PRICINGS, 0, -1):
-        uses, weights = _reweigh(uses, weights, demand)
-        values, fillings = knapsack(weights)
-        lower_bound = max(lower_bound, weights @ demand / values[capacity])
-        uses = {held: n for held, n in uses.items() if n > _LEAVING_SHARE * _scarcest(held, demand)}
-        if pricing > 1:
-            for length in lengths:
-                if weights[length] + values[capacity - length] > 1:
-                    held = _ordered(length, *fillings[capacity - length])
-                    uses.setdefault(held, _ENTERING_SHARE * _scarcest(held, demand))
+    for pricing in range(_PRICINGS):
+        uses, weights, prices = _reweigh(uses, weights, demand)
+        values, fillings = knapsack(prices)
+        lower_bound = max(lower_bound, prices @ demand / values[capacity])
+        if pricing < _PRICINGS - _SETTLING_PRICINGS:
+            worthwhile = [length for length in lengths if prices[length] + values[capacity - length] > 1]
+            dearest = {_ordered(length, *fillings[capacity - length]) for length in worthwhile}
+            for held, amount in _shared_out(dearest, _ENTERING_SHARE * demand).items():
+                uses[held] = uses.get(held, 0) + amount
     return FractionalPacking(uses, lower_bound)
 
 
@@ -77,37 +82,48 @@ def _ordered(*lengths: int) -> Configuration:
     return tuple(sorted(lengths, reverse=True))
 
 
-def _scarcest(held: Configuration, supply: np.ndarray) -> float:
-    """How many sequences of a configuration the supply could fill."""
-    return min(supply[length] / held.count(length) for length in set(held))
+def _entries(configurations: Iterable[Configuration]) -> tuple[np.ndarray, np.ndarray]:
+    """For every piece of the configurations, the number of its configuration and its length."""
+    configurations = list(configurations)
+    sizes = list(map(len, configurations))
+    return np.repeat(np.arange(len(sizes)), sizes), np.fromiter(chain.from_iterable(configurations), np.int64)
 
 
-def _reweigh(uses: dict, weights: np.ndarray, demand: np.ndarray) -> tuple[dict, np.ndarray]:
-    entries = [(number, *entry) for number, held in enumerate(uses) for entry in Counter(held).items()]
-    owners, lengths, copies = np.array(entries).T.copy()
+def _shared_out(configurations: set[Configuration], supply: np.ndarray) -> dict[Configuration, float]:
+    """Uses at which the configurations together stay within the supply."""
+    each = (supply / np.maximum(np.bincount(_entries(configurations)[1], minlength=len(supply)), 1)).tolist()
+    return {held: min(each[length] for length in held) for held in sorted(configurations)}
+
+
+def _reweigh(uses: dict, weights: np.ndarray, demand: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The uses that have not faded, the weights, and the last prices, after some multiplicative updates."""
+    numbers, lengths = _entries(uses)
     amounts = np.fromiter(uses.values(), float)
     for _ in range(_UPDATES_PER_PRICING):
-        covered = np.bincount(lengths, copies * amounts[owners], len(demand))
-        shortage = np.clip(demand / np.maximum(covered, 1e-12), 0.25, 4)
-        amounts *= np.bincount(owners, copies * (weights * shortage)[lengths])
-        weights = np.clip(weights * shortage**_LEARNING_RATE, 1e-9, 1) * (demand > 0)
-    return dict(zip(uses, amounts.tolist())), weights
+        covered = np.maximum(np.bincount(lengths, amounts[numbers], len(demand)), 1e-200)
+        shortage = demand / covered
+        prices = weights * shortage
+        amounts *= np.bincount(numbers, prices[lengths])
+        weights = np.clip(weights * np.clip(shortage, 0.5, 2) ** _LEARNING_RATE, 1e-6, 1)
+    shares = np.bincount(numbers, amounts[numbers] / np.minimum(covered, demand)[lengths])
+    return dict(compress(zip(uses, amounts.tolist()), shares > _LEAVING_SHARE)), weights, prices
 
 
 def round_packing(uses: dict[Configuration, float], demand: np.ndarray) -> dict[Configuration, int]:
     """Whole numbers of sequences that hold exactly the demand.
 
-    Uses are rounded down, and then up, largest fraction first, as far as the pieces last. The few pieces left over go
-    where they fit best, longest first.
+    Uses are rounded down, and the pieces left over go where they fit best, longest first. A remainder packs the better
+    the more it has to choose from, so the uses are also tried scaled down a little, and the smallest plan is taken.
     """
-    left, plan = demand.copy(), Counter()
-    whole = [(held, int(uses[held])) for held in sorted(uses, key=lambda held: (-held[0], -uses[held]))]
-    partial = [(held, 1) for held in sorted(uses, key=lambda held: -(uses[held] % 1)) if uses[held] % 1 >= 0.5]
-    for held, wanted in chain(whole, partial):
-        if taken := min(wanted, int(_scarcest(held, left))):
-            plan[held] += taken
-            np.subtract.at(left, list(held), taken)
-    return _fit_best(plan, left)
+    plans = []
+    for scale in _ROUNDING_SCALES:
+        left, plan = demand.copy(), {}
+        for held in sorted((held for held in uses if scale * uses[held] >= 1), key=lambda held: (-sum(held), held)):
+            if taken := min(int(scale * uses[held]), *(int(left[n]) // held.count(n) for n in set(held))):
+                plan[held] = taken
+                np.subtract.at(left, list(held), taken)
+        plans.append(_fit_best(plan, left))
+    return min(plans, key=lambda plan: sum(plan.values()))
 
 
 def _fit_best(plan: dict[Configuration, int], left: np.ndarray) -> dict[Configuration, int]:
