@@ -9,8 +9,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dockcast.llm.arrays import binary_array, bounds_of, flat_bytes, portions
 from dockcast.llm.tasks import Shared, map_texts
@@ -19,9 +22,14 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 ENCODE_BYTES = 8 * 2**20
 
-_MOST_REMEMBERED_WORDS = 1_000_000
-_MOST_REMEMBERED_BYTES = 64 * 2**20
+_MOST_REMEMBERED_WORDS = 500_000
+_MOST_REMEMBERED_BYTES = 32 * 2**20
 _BYTES_PER_CALL = 2**17
+# The pattern by which byte-level tokenizers split a text before they merge.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A space and then Latin, Greek, Cyrillic or common punctuation, on whose classes all regex engines agree. It ends
+# visibly, so plain words can be laid end to end without changing how they split.
+_PLAIN_WORD = r"^ [\x00-\x{52F}\x{2010}-\x{2027}]{0,60}[!-~\x{A1}-\x{52F}\x{2010}-\x{2027}]$"
 
 
 class Encoder:
@@ -35,13 +43,13 @@ class Encoder:
         """Read a tokenizer file; by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
         path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         self._definition = path.read_text(encoding="utf-8")
-        self._by_words = _splits_before_spaces(json.loads(self._definition))
+        parsed, tokenizer = json.loads(self._definition), Tokenizer.from_str(self._definition)
+        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
+        self._by_words = _splits_before_spaces(parsed)
+        self._ranks = _equivalent_ranks(parsed["model"], tokenizer) if self._by_words else None
+        self._added_tokens = [token["content"] for token in parsed.get("added_tokens", [])]
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
-    def vocabulary_size(self) -> int:
-        """One more than the largest id."""
-        return max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         table, places, bounds = self._look_up(texts)
@@ -60,13 +68,27 @@ class Encoder:
         words, bounds = _cut_before_spaces(texts)
         n_known = len(self._known_words)
         merged = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        table = pa.concat_arrays([self._known_ids, self._encode_each(merged.dictionary[n_known:])])
+        table = pa.concat_arrays([self._known_ids, self._encode_words(merged.dictionary[n_known:])])
         # Frequent words turn up early, so a full memory forgets its later half.
         full = len(table) > _MOST_REMEMBERED_WORDS or table.nbytes + merged.dictionary.nbytes > _MOST_REMEMBERED_BYTES
         n_kept = len(table) // 2 if full else len(table)
         self._known_words, self._known_ids = merged.dictionary[:n_kept], table[:n_kept]
         return table, merged.indices.to_numpy()[n_known:], bounds
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode the plain words in one go by their ranks, which is several times faster, and the others one by one."""
+        if self._ranks is None:
+            return self._encode_each(words)
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for token in self._added_tokens:
+            is_plain &= ~pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        by_ranks, token_sizes = self._rank_encoder
+        data, bounds = flat_bytes(words.filter(is_plain))
+        ids = by_ranks.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
+        plain = binary_array(ids, np.searchsorted(bounds_of(token_sizes[ids]), bounds))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._encode_each(words.filter(~is_plain))]).take(places)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.large_binary())]
         for some in portions(np.diff(flat_bytes(texts)[1]), _BYTES_PER_CALL):
@@ -84,6 +106,36 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _rank_encoder(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        token_sizes = np.zeros(self.vocabulary_size, np.int64)
+        token_sizes[list(self._ranks.values())] = list(map(len, self._ranks))
+        return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens={}), token_sizes
+
+
+def _equivalent_ranks(model: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The vocabulary as bytes and ranks, if merging by rank is sure to give the same ids as the list of merges.
+
+    It is where ids rise with the merges and every merged token encodes to itself: two neighbours that spell a token
+    can then only be that token's own merge.
+    """
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))):
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    # A visible Latin-1 character stands for its own byte, and the characters from U+0100 on for the other bytes.
+    alphabet = sorted(ByteLevel.alphabet())
+    byte_values = sorted(range(256), key=lambda byte: chr(byte) not in alphabet)
+    as_bytes = dict(zip(map(ord, alphabet), byte_values))
+    if (
+        ids != sorted(set(ids))
+        or not model["vocab"].keys() >= set(alphabet)
+        or any(len(tokenizer.model.tokenize(token)) != 1 for token in merged)
+        or model.get("ignore_merges")
+    ):
+        return None
+    return {token.translate(as_bytes).encode("latin-1"): model["vocab"][token] for token in alphabet + merged}
+
 
 def _splits_before_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
