@@ -72,14 +72,26 @@ def map_texts(
 
     ``compute`` takes a binary array of texts and returns the new columns, each with one value per text.
     """
+    return map_binary(docs, text_bytes(), compute, schema, keep, most_bytes)
+
+
+def map_binary(
+    docs: DataFrame,
+    values: Column,
+    compute: Callable[[pa.Array], Sequence],
+    schema: str,
+    keep: Sequence[str],
+    most_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """The same for any binary ``values`` that are never null."""
     added = StructType.fromDDL(schema)
     kept = docs.select(*map(named, keep)).drop(*added.names)
     result = StructType(kept.schema.fields + added.fields)
     result_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in sliced(batches, most_bytes=most_bytes):
-            yield record_batch([*rows.columns[1:], *compute(texts)], result_schema)
+        for rows, some in sliced(batches, 0, most_bytes):
+            yield record_batch([*rows.columns[1:], *compute(some)], result_schema)
 
     carried = [named(name).alias(f"kept_{place}") for place, name in enumerate(kept.columns)]
-    return docs.select(text_bytes(), *carried).mapInArrow(run, result)
+    return docs.select(values.alias("value"), *carried).mapInArrow(run, result)

@@ -11,7 +11,11 @@ from dockcast.llm.arrays import binary_array, flat_bytes
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = ord(" ")
-_WHITESPACE_TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+
+# Byte tables for splitting: at white space; the same with A to Z lower-cased; and at all ASCII punctuation too.
+UNCHANGED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+LOWER_CASE = UNCHANGED.lower()
+ALPHANUMERIC = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte in LOWER_CASE)
 
 
 def words_of(text: Column | str) -> Column:
@@ -27,7 +31,7 @@ class Words:
     ``bounds[t]`` up to ``bounds[t + 1]``.
     """
 
-    def __init__(self, texts: pa.Array, table: bytes = _WHITESPACE_TO_SPACE):
+    def __init__(self, texts: pa.Array, table: bytes = UNCHANGED):
         nothing, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
         data, self.text_starts = flat_bytes(pc.binary_join_element_wise(texts, nothing, space))
         self.data = np.frombuffer(data.tobytes().translate(table), np.uint8)
