@@ -1,18 +1,25 @@
 """Ready-made queries that apply each operator, with its production settings, to a folder's whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.llm.frames import row_key
+from dockcast.llm.language_model import model_scores, train_model
 from dockcast.llm.lengths import length_histogram
+from dockcast.llm.licenses import scan_licenses
 from dockcast.llm.mixing import mix_sources
 from dockcast.llm.packing import cut_pieces, pack_pieces
 from dockcast.llm.quality import clean_lines
+from dockcast.llm.search import quantize, top_k
 from dockcast.llm.simhash import near_duplicate_classes
 from dockcast.llm.substrings import remove_repeated_passages
 from dockcast.llm.text import words_of
-from dockcast.llm.tokenizing import token_counts
+from dockcast.llm.tokenizing import Encoder, token_counts, token_ids
+from dockcast.llm.toxicity import fit_toxicity, toxicity_scores
+from dockcast.llm.unigrams import unigram_scores
 from dockcast.session import task_count
 from dockcast.sources.files import is_file
+from dockcast.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.repartition(task_count(spark)) if is_file(spark, path) else table
 
 
+def _held_out(n_folds: int) -> Column:
+    """Whether a document lies in the one fold of ``n_folds`` that a model may not learn from. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2).alias("held_out")
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with the totals, the quantile and the truncated total at each length."""
     return length_histogram(read_table(spark, data_dir, "documents"))
@@ -33,11 +45,52 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(docs).drop("text", "clean_text")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram and an attention model, both learned from six sevenths."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = materialize(token_ids(docs.select("*", row_key()), ("doc_id", "row_key")))
+    model = train_model(encoded.where(~_held_out(7)), Encoder().vocabulary_size)
+    scores = model_scores(encoded, model, ("doc_id", "row_key"))
+    both = scores.join(unigram_scores(docs, docs.where(~_held_out(7))), "row_key")
+    perplexity = F.pow(10, -F.col("score") / F.col("n_subwords")).alias("perplexity")
+    return both.select(
+        "doc_id", _held_out(7), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords", perplexity
+    )
+
+
 def temperature_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a corpus with flattened source weights."""
     return mix_sources(token_counts(read_table(spark, data_dir, "documents"), ("doc_id", "source")))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity after its disguises are undone, by the labels of three quarters of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out(4)))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return toxicity_scores(docs, model).select("doc_id", _held_out(4), "score", predicted)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a family of licenses, and which licenses' wording it holds."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all the others."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the words that stay."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
