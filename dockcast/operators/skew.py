@@ -1,42 +1,47 @@
 """Ways to order and join rows when they are many, and a single key may hold a large part of them."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.session import SHUFFLE_PARTITIONS, task_count
+from dockcast.session import task_count
+from dockcast.sources.scratch import materialize
 
 # Bounds the broadcast list of keys to split. Any further key holds under 1/10,000 of the rows.
 _MOST_SPLIT_KEYS = 10_000
-# In Parquet, per partition: about a million predictions, or 100 MB as a hash table.
-_MOST_HASHED_BYTES = 2 * 2**20
+# Spark's increasing ids hold the partition above these bits, and the row's number within it below.
+_ROW_BITS = 33
 
 
-def ordered_chunks(rows: DataFrame, *order: Column | str, most_chunks: int | None = None) -> DataFrame:
+def ordered_chunks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``chunk``, which cuts the rows, taken in ``order``, into consecutive pieces of similar size.
 
     A window per chunk stays small however the values are distributed. The cuts come from a sample,
-    so a result that is used twice must be materialized first. Adaptive execution picks the number of
-    chunks, unless ``most_chunks`` is given.
+    so a result that is used twice must be materialized first.
     """
-    n_tasks = task_count(rows.sparkSession)
-    number = [min(most_chunks, n_tasks)] if most_chunks else []
-    chunks = rows.repartitionByRange(*number, *order).withColumn("chunk", F.spark_partition_id())
+    chunks = rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
     # A window would place the chunks by their hash, several in some tasks and none in others.
-    return chunks.repartitionById(n_tasks, "chunk")
+    return chunks.repartitionById(task_count(rows.sparkSession), "chunk")
 
 
-def partitioned(side: DataFrame, most_hashed_bytes: int = _MOST_HASHED_BYTES) -> DataFrame:
-    """Mark a join side with unique keys to be joined partition by partition, and never broadcast.
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``place``, each row's number from 0 in a total ``order``. The rows are sorted in parallel and stored."""
+    stored = materialize(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()))
+    partition = F.shiftright("place", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[partition]
+    return stored.withColumn("place", rows_before + F.col("place") % 2**_ROW_BITS)
 
-    Series and predictions compress so well that Spark would broadcast millions of their rows. Unique
-    keys spread evenly, so while the partitions are small they are hashed, which spares both sides a
-    sort. Larger ones are sorted and merged, which can spill.
+
+def partitioned(side: DataFrame) -> DataFrame:
+    """Mark a join side to be sorted and merged partition by partition, which can spill, and never broadcast.
+
+    Series and predictions compress so well that Spark would broadcast millions of their rows.
     """
-    stored_bytes = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    n_partitions = int(side.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return side.hint("shuffle_hash" if stored_bytes <= most_hashed_bytes * n_partitions else "merge")
+    return side.hint("merge")
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,17 +54,24 @@ def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
 
 
 def salted_join(
-    crowded: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Column, rows_per_salt: int = 10_000
+    crowded: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    rows_per_salt: int = 10_000,
+    how: str = "inner",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join on ``keys`` that splits the frequent keys of ``crowded`` over several tasks.
+    """An inner or left join on ``keys`` that splits the frequent keys of ``crowded`` over several tasks.
 
     Rows of such a key are dealt out by the hash of ``spread_by``, and its rows in ``other`` are
     repeated for each share. Unlike adaptive skew handling this goes by rows, not bytes, so it also
-    helps where a join is heavy on computation.
+    helps where a join is heavy on computation. ``counted`` is a cheaper table of some of the keys
+    that shows which are frequent.
     """
-    keys = list(keys)
+    counted = crowded.select(*keys) if counted is None else counted
     frequent = (
-        crowded.groupBy(keys)
+        counted.groupBy(counted.columns)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("shares"))
         .where(F.col("shares") > 1)
         .orderBy(F.desc("shares"))
@@ -67,10 +79,11 @@ def salted_join(
         .toArrow()
     )
     if not len(frequent):
-        return crowded.join(other, keys)
+        return crowded.join(other, list(keys), how)
 
     shares = F.broadcast(crowded.sparkSession.createDataFrame(frequent))
     n_shares = F.coalesce("shares", F.lit(1))
-    dealt = crowded.join(shares, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_shares))
-    repeated = other.join(shares, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return dealt.drop("shares").join(repeated.drop("shares"), [*keys, "salt"]).drop("salt")
+    dealt, repeated = (side.join(shares, counted.columns, "left") for side in (crowded, other))
+    dealt = dealt.withColumn("salt", F.pmod(F.xxhash64(spread_by), n_shares)).drop("shares")
+    repeated = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), n_shares - 1))).drop("shares")
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

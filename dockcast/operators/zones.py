@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.functions.geo import AXES, DISTANCE_SLACK, cartesian, distance_meters
+from dockcast.functions.geo import AXES, DISTANCE_SLACK, cartesian, curve_position, distance_meters
 from dockcast.operators.grid import grid_join
 from dockcast.operators.skew import ordered_chunks, salted_join
 from dockcast.session import task_count
@@ -23,6 +23,7 @@ from dockcast.sources.scratch import materialize
 WALK_RANGE = range(15, 20_001)
 
 _SITE = ["lat", "lng"]
+_TILE = ["chunk", "cell", "tile"]
 _ZONE_COLUMNS = ["zone_id", "zone_size", "n_links"]
 _SITES_PER_TILE = 128
 _TILES_PER_TASK = 256
@@ -50,7 +51,8 @@ def walking_zones(positions: DataFrame, walk_meters: int = 400) -> DataFrame:
     zones = cells.groupBy("component").agg(F.min("first_id").alias("zone_id"), F.sum("n_stations").alias("zone_size"))
 
     zoned_cells = salted_join(cells.select("cell", "component"), zones, ["component"], F.col("cell"))
-    sites = contacts.groupBy(*_SITE, "cell").agg((F.sum("n_near") - 1).alias("n_links")).join(zoned_cells, "cell")
+    linked = contacts.groupBy(*_SITE, "cell").agg((F.sum("n_near") - 1).alias("n_links"))
+    sites = salted_join(linked, zoned_cells, ["cell"], F.struct(*_SITE), _TILES_PER_TASK, counted=tiles.select("cell"))
     return salted_join(positions, sites, _SITE, F.col("station_id")).select("station_id", *_ZONE_COLUMNS)
 
 
@@ -59,19 +61,20 @@ def _cell_side(walk_meters: int) -> float:
 
 
 def _tiles(positions: DataFrame, walk_meters: int) -> DataFrame:
-    """Pack the distinct positions of each cell into rows of bounded size, with their bounding boxes."""
+    """Pack the distinct positions of each cell into compact tiles of bounded size, with their bounding boxes."""
     indices = [F.floor(F.col(axis) / _cell_side(walk_meters)) for axis in AXES]
     sites = (
         positions.groupBy(_SITE)
         .agg(F.count("*").alias("n_stations"), F.min("station_id").alias("first_id"))
         .withColumns(cartesian())
         .withColumn("cell", reduce(lambda packed, index: F.shiftleft(packed, _AXIS_BITS) + index, indices))
+        .withColumn("curve", curve_position())
     )
-    seat = F.row_number().over(Window.partitionBy("chunk", "cell").orderBy(_SITE))
+    seat = F.row_number().over(Window.partitionBy("chunk", "cell").orderBy("curve", *_SITE))
     return (
-        ordered_chunks(sites, "cell", *_SITE)
+        ordered_chunks(sites, "cell", "curve", *_SITE)
         .withColumn("tile", F.ceil(seat / _SITES_PER_TILE))
-        .groupBy("chunk", "cell", "tile")
+        .groupBy(_TILE)
         .agg(
             F.collect_list(F.struct(*_SITE, "n_stations")).alias("sites"),
             F.min("first_id").alias("first_id"),
@@ -83,7 +86,7 @@ def _tiles(positions: DataFrame, walk_meters: int) -> DataFrame:
 
 
 def _contacts(tiles: DataFrame, walk_meters: int) -> DataFrame:
-    """Per distinct position and ``other_cell``, the ``n_near`` stations within a walk of it, its own included."""
+    """Per distinct position and ``other_cell``, rows that add up to the ``n_near`` stations within a walk of it."""
     probe, target = F.col("probe"), F.col("target")
 
     def box_distance(sign: int) -> Column:
@@ -91,22 +94,29 @@ def _contacts(tiles: DataFrame, walk_meters: int) -> DataFrame:
         spans = [F.abs(probe[a] - target[a]) + sign * (probe[f"half_{a}"] + target[f"half_{a}"]) for a in AXES]
         return F.sqrt(sum(F.greatest(span, F.lit(0.0)) * span for span in spans))
 
-    # Where all of a tile is within a walk, its stations are counted without looking at them one by one.
-    other = F.col("other")
-    doubtful = F.when(box_distance(1) > walk_meters, target["sites"]).alias("doubtful")
-    is_linked = distance_meters(F.col("lat"), F.col("lng"), other["lat"], other["lng"]) <= walk_meters
     # A site lies within half a walk of its tile's centre.
     centre_reach = 2 * walk_meters + DISTANCE_SLACK
-    spread_tiles = tiles.repartition(task_count(tiles.sparkSession), "chunk", "cell", "tile")
-    return (
-        grid_join(spread_tiles, spread_tiles, centre_reach, targets_per_task=_TILES_PER_TASK)
-        .where(box_distance(-1) <= walk_meters + DISTANCE_SLACK)
-        .select("probe.cell", "target", doubtful, F.inline("probe.sites"))
-        .withColumn("other", F.explode_outer("doubtful"))
-        .where(other.isNull() | is_linked)
-        .groupBy(*_SITE, "cell", target["cell"].alias("other_cell"))
-        .agg(F.sum(F.coalesce(other["n_stations"], target["n_stations"])).alias("n_near"))
+    spread_tiles = tiles.repartition(task_count(tiles.sparkSession), *_TILE)
+    pairs = grid_join(spread_tiles, spread_tiles, centre_reach, targets_per_task=_TILES_PER_TASK)
+    other_cell, other = target["cell"].alias("other_cell"), F.col("other")
+
+    # Tiles that lie wholly within a walk count alike for all sites of a tile, so they are added up first.
+    sure = (
+        pairs.where(box_distance(1) <= walk_meters)
+        .groupBy(*(probe[name].alias(name) for name in _TILE), other_cell)
+        .agg(F.sum(target["n_stations"]).alias("n_near"))
+        .join(tiles, _TILE)
+        .select("cell", "other_cell", "n_near", F.inline("sites"))
+    )
+    doubtful = (
+        pairs.where((box_distance(1) > walk_meters) & (box_distance(-1) <= walk_meters + DISTANCE_SLACK))
+        .select("probe.cell", "target", F.inline("probe.sites"))
+        .withColumn("other", F.explode("target.sites"))
+        .where(distance_meters(F.col("lat"), F.col("lng"), other["lat"], other["lng"]) <= walk_meters)
+        .groupBy(*_SITE, "cell", other_cell)
+        .agg(F.sum(other["n_stations"]).alias("n_near"))
     )
+    return doubtful.unionByName(sure.drop("n_stations"))
 
 
 def _with_component(cells: DataFrame, edges: DataFrame) -> DataFrame:

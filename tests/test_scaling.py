@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockcast.operators.arrivals import late_arrivals
 from dockcast.operators.monitoring import monitoring_rows_by_time
 from dockcast.operators.skew import partitioned, rows_matching, salted_join
+from dockcast.operators.stations import current_positions
 from dockcast.plans import inference, monitoring, series, snapshots, stations
 from dockcast.plans.common import read_readings, read_series, read_table
 from dockcast.session import session_settings
@@ -45,10 +46,21 @@ def test_the_monitoring_join_reuses_the_partitioning_of_the_series(spark, awkwar
     assert "Broadcast" not in plan
 
 
-@pytest.mark.parametrize(("most_bytes", "strategy"), [(2**20, "ShuffledHashJoin"), (100, "SortMergeJoin")])
-def test_only_small_partitions_are_hashed(spark, awkward_dir, plan_of, most_bytes, strategy):
-    predictions = partitioned(read_table(spark, awkward_dir, "stored_predictions"), most_bytes)
-    assert strategy in plan_of(read_series(spark, awkward_dir).join(predictions, ["station_id", "ts"]))
+def test_predictions_are_merged_however_small_their_files_are(spark, awkward_dir, plan_of):
+    predictions = partitioned(read_table(spark, awkward_dir, "stored_predictions"))
+    assert "SortMergeJoin" in plan_of(read_series(spark, awkward_dir).join(predictions, ["station_id", "ts"]))
+
+
+def test_positions_come_from_one_pass_without_a_sort(spark, awkward_dir, plan_of):
+    plan = plan_of(current_positions(read_readings(spark, awkward_dir)))
+    assert "Sort" not in plan
+    assert plan.count("ReadSchema") == 1
+
+
+def test_neighbour_features_read_stored_neighbours(spark, awkward_dir, large_inputs, plan_of):
+    plan = plan_of(stations.neighbour_features(spark, awkward_dir))
+    assert plan.count("hashpartitioning") == 6
+    assert plan.count("ReadSchema") == 4
 
 
 def test_a_fixed_evaluation_period_reaches_the_scan(spark, awkward_dir, plan_of):

@@ -3,19 +3,31 @@
 import numpy as np
 import pytest
 
+from dockcast.operators import nearest
 from dockcast.operators.fleet import loose_bike_stations
+from dockcast.operators.grid import grid_join
 from dockcast.operators.nearest import nearest_stations, nearest_with_ties, nearly_nearest_stations, neighbour_lists
+from dockcast.operators.neighbours import with_close_bikes
 from dockcast.operators.zones import walking_zones
 from dockcast.plans import snapshots, stations
 from dockcast.plans.common import read_table
+from dockcast.session import SHUFFLE_PARTITIONS, session_settings
 from tests.support.comparing import assert_same_rows, connect
-from tests.support.rows import frame, rows_of
+from tests.support.rows import GOLD, at, frame, rows_of
 
 POSITIONS = "station_id bigint, lat double, lng double"
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 
+def clear_of_rounding(points: np.ndarray) -> np.ndarray:
+    """Drop one point of each close pair whose whole metres hang on the last bit of a sine, which platforms vary in."""
+    lat, lng = np.radians(points.T)
+    cosines = np.outer(np.sin(lat), np.sin(lat)) + np.outer(np.cos(lat), np.cos(lat)) * np.cos(lng[:, None] - lng)
+    least, most = (np.floor(6_371_000 * np.arccos(np.clip(cosines + error, -1, 1))) for error in (4e-16, -4e-16))
+    return points[~np.triu((least != most) & (least < 10)).any(axis=0)]
+
+
 @pytest.fixture(scope="module")
 def positions(spark):
     random = np.random.default_rng(3)
@@ -30,7 +42,7 @@ def positions(spark):
         "pole": [(90 - abs(random.normal(0, 0.002)), random.uniform(-180, 180)) for _ in range(20)],
         "far apart": random.uniform((-90, -180), (90, 180), (25, 2)),
     }
-    points = np.concatenate(list(groups.values()))
+    points = clear_of_rounding(np.concatenate(list(groups.values())))
     return frame(POSITIONS, zip(random.permutation(len(points)) - 100, *points.T, strict=True))
 
 
@@ -75,3 +87,41 @@ def test_large_snapshots_are_searched_by_a_join_with_the_same_result(spark, awkw
     found = loose_bike_stations(read_table(spark, awkward_dir, "bronze_snapshots"), most_places_in_row=0)
     expected = connect(awkward_dir).sql(snapshots.LOOSE_BIKES_NEAREST_STATION_SQL)
     assert_same_rows(found.toArrow(), expected.to_arrow_table())
+
+
+def scattered(n_stations: int, degrees: float):
+    points = np.random.default_rng(n_stations).uniform(0, degrees, (n_stations, 2)) + (47.5, 19.0)
+    return frame(POSITIONS, zip(range(n_stations), *points.T, strict=True))
+
+
+@pytest.mark.parametrize(("degrees", "n_partitions"), [(0.00002, 7), (0.5, 200)], ids=["jitter", "tiny partitions"])
+def test_candidate_pairs_grow_with_the_stations_and_not_with_their_square(spark, monkeypatch, degrees, n_partitions):
+    joined = []
+
+    def counting_join(*arguments):
+        joined.append((pairs := grid_join(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(nearest, "grid_join", counting_join)
+    sizes = (400, 800) if n_partitions == 200 else (2000, 4000)
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(n_partitions)}):
+        few, many = (nearest.neighbour_candidates(scattered(size, degrees)).count() + joined[-1] for size in sizes)
+    assert many < 2.8 * few
+    assert many < 300 * sizes[1]
+
+
+def test_the_approximate_search_does_not_depend_on_tasks_or_windows(spark, positions, monkeypatch):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "1"}):
+        alone = rows_of(nearly_nearest_stations(positions))
+    monkeypatch.setattr(nearest, "_PLACES_PER_WINDOW", 7)
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "16"}):
+        assert rows_of(nearly_nearest_stations(positions)) == alone
+
+
+def test_a_neighbour_of_very_many_stations_is_joined_in_shares(spark, capsys):
+    series = frame(GOLD, [(station, at("2025-05-01"), station + 7) for station in range(25_000)])
+    neighbours = spark.range(1, 25_000).selectExpr("id AS station_id", "1 AS neighbour_rank", "0L AS other_station_id")
+    features = with_close_bikes(series, neighbours)
+    assert rows_of(features.groupBy("close_bikes_1").count()) == [(7, 24_999), (None, 1)]
+    features.explain()
+    assert "salt" in capsys.readouterr().out
