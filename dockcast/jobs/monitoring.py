@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from dockcast.operators.changes import row_changes
 from dockcast.operators.monitoring import monitoring_rows, scored_pairs
 from dockcast.operators.predictions import KEY
-from dockcast.operators.profiles import segment_drift, segment_histograms, segment_profiles, with_drift
+from dockcast.operators.profiles import DRIFT_COLUMNS, SEGMENT, segment_histograms, segment_statistics
 from dockcast.operators.quality import daily_quality, weekly_quality
 from dockcast.operators.series import known_stations
+from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 
 
@@ -39,5 +40,8 @@ def refresh_profiles(
 ) -> DataFrame:
     """Overwrite ``monitor_histograms``, ``monitor_profiles`` and ``monitor_drift``; return the last two as one."""
     histograms = warehouse.table("monitor_histograms").overwrite(segment_histograms(monitoring, slices))
-    profiles = warehouse.table("monitor_profiles").overwrite(segment_profiles(histograms))
-    return with_drift(profiles, warehouse.table("monitor_drift").overwrite(segment_drift(histograms)))
+    statistics = materialize(segment_statistics(histograms))
+    warehouse.table("monitor_profiles").overwrite(statistics.drop(*DRIFT_COLUMNS))
+    drift = statistics.selectExpr(*SEGMENT, "window_start", "n_rows - n_null AS n", *DRIFT_COLUMNS)
+    warehouse.table("monitor_drift").overwrite(drift.dropna(subset=DRIFT_COLUMNS))
+    return statistics

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.calendar import SATURDAY
 from dockcast.functions.clock import HOUR, seconds_between, utc_hour, utc_weekday, week_start
-from dockcast.operators.drift import consecutive_shift
 from dockcast.operators.quality import explode_slices, scoring_day
+from dockcast.sources.scratch import materialize
 
 # What tells the monitor's distributions apart. A null model_version stands for all versions.
 SEGMENT = ["granularity", "model_version", "slice_key", "slice_value", "column_name"]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+DRIFT_COLUMNS = ["n_before", "mean_shift", "ks_distance", "wasserstein_distance"]
 
 _DAY_PARTS = ["night", "morning", "afternoon", "evening"]
 
@@ -43,11 +44,11 @@ def daily_profile(monitoring: DataFrame) -> DataFrame:
 
 
 def segment_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | None = None) -> DataFrame:
-    """A histogram of every measure for every day and week, model version and slice, in one pass.
+    """How often each exact value of every measure occurs, for every day and week, model version and slice.
 
     The measures are the actual count, the prediction, the error and the lead time in hours. The
-    default slices are the part of the day, weekends and empty stations. Rows are binned once, at
-    the finest grain, and only the bins are fanned out into the segments that contain them.
+    default slices are the part of the day, weekends and empty stations. Rows are counted once, at
+    the finest grain, and only the counts are fanned out into the segments that contain them.
     """
     if slices is None:
         slices = {
@@ -61,74 +62,88 @@ def segment_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | Non
         "error": F.col("prediction") - F.col("bikes"),
         "lead_hours": seconds_between("prediction_date", "ts") / HOUR,
     }
-    grain, exact = ["day", "model_version", *slices], F.col("exact")
+    grain = ["day", "model_version", *slices]
     finest = (
         _predicted(monitoring)
         .withColumns({"day": scoring_day(), **slices, **measures})
-        .unpivot(grain, list(measures), "column_name", "exact")
-        .groupBy(*grain, "column_name", _bin(exact).alias("value"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(exact == 0).alias("n_zero"),
-            F.sum(exact).alias("total"),
-            F.sum(exact * exact).alias("squares"),
-            F.min(exact).alias("least"),
-            F.max(exact).alias("greatest"),
-        )
+        .unpivot(grain, list(measures), "column_name", "value")
+        .groupBy(*grain, "column_name", "value")
+        .agg(F.count("*").alias("n"))
     )
     windows = F.create_map(F.lit("day"), F.col("day"), F.lit("week"), week_start("day"))
     return (
         finest.select("*", explode_slices(list(slices)))
         .select("*", F.explode(windows).alias("granularity", "window_start"))
-        .withColumn("model_version", F.explode(F.array("model_version", F.lit(None))))
+        .withColumn("model_version", F.explode(F.array_distinct(F.array("model_version", F.lit(None)))))
         .groupBy(*SEGMENT, "window_start", "value")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n", "n_zero", "total", "squares")),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
-        )
+        .agg(F.sum("n").alias("n"))
     )
 
 
-def _bin(value: Column) -> Column:
-    """The nearest whole number, or two significant digits from 100 on, which bounds the number of bins."""
-    step = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(value))) - 1)
-    return F.when(F.abs(value) < 100, F.rint(value)).otherwise(F.rint(value / step) * step)
+def segment_statistics(histograms: DataFrame) -> DataFrame:
+    """The exact profile of each histogram, and its drift against the day or week before.
 
-
-def segment_profiles(histograms: DataFrame) -> DataFrame:
-    """Counts, range, mean and standard deviation of each histogram, and its quartiles to the nearest bin."""
-    n_values = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0))
-    ascending = Window.partitionBy(*SEGMENT, "window_start").orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mean = F.try_divide(F.sum("total"), n_values)
-    squared_deviations = F.greatest(F.sum("squares") - mean * F.sum("total"), F.lit(0.0))
+    The ``DRIFT_COLUMNS`` are null unless both windows have values.
+    """
+    value, n, n_before = F.col("value"), F.col("n"), F.col("n_before")
+    n_values, n_values_before = F.max("size"), F.max("size_before")
+    mean = F.try_divide(F.sum(n * value), n_values)
+    squared_deviations = F.greatest(F.sum(n * value * value) - mean * F.sum(n * value), F.lit(0.0))
+    gap = F.abs(F.col("share") - F.col("share_before"))
+    drift = [
+        n_values_before,
+        mean - F.try_divide(F.sum(n_before * value), n_values_before),
+        F.max(gap),
+        F.coalesce(F.sum(gap * (F.col("next_value") - value)), F.lit(0.0)),
+    ]
+    both_have_values = (n_values > 0) & (n_values_before > 0)
     return (
-        histograms.withColumn("share", F.try_divide(n_values.over(ascending), n_values.over(whole)))
-        .groupBy(*SEGMENT, "window_start")
+        _distribution_functions(histograms)
+        .groupBy("segment")
         .agg(
-            F.sum("n").alias("n_rows"),
-            (F.sum("n") - n_values).alias("n_null"),
-            F.sum("n_zero").alias("n_zero"),
-            F.min("least").alias("min_value"),
-            F.max("greatest").alias("max_value"),
+            F.sum(n).alias("n_rows"),
+            (F.sum(n) - n_values).alias("n_null"),
+            F.sum(F.when(value == 0, n).otherwise(0)).alias("n_zero"),
+            F.min(F.when(n > 0, value)).alias("min_value"),
+            F.max(F.when(n > 0, value)).alias("max_value"),
             mean.alias("mean_value"),
             F.when(n_values > 1, F.sqrt(squared_deviations / (n_values - 1))).alias("stddev_value"),
-            *(F.min(F.when(F.col("share") >= q, F.col("value"))).alias(name) for name, q in QUARTILES.items()),
+            *(F.min(F.when(F.col("share") >= q, value)).alias(name) for name, q in QUARTILES.items()),
+            *(F.when(both_have_values, figure).alias(name) for name, figure in zip(DRIFT_COLUMNS, drift, strict=True)),
         )
+        .where(F.col("n_rows") > 0)
+        .select("segment.*", "*")
+        .drop("segment")
     )
 
 
-def segment_drift(histograms: DataFrame) -> DataFrame:
-    """The shift of each histogram against the day or week before. Distances are to the nearest bin."""
-    length = F.when(F.col("granularity") == "week", 7).otherwise(1)
-    counted = histograms.where(F.col("value").isNotNull())
-    return consecutive_shift(counted, SEGMENT, "window_start", F.date_add("window_start", length))
+def _distribution_functions(histograms: DataFrame) -> DataFrame:
+    """At each value of a window or of the one before it, the share of either's values that do not exceed it.
 
+    A window may have as many values as rows. They are cut into chunks by range, so a running sum covers one chunk,
+    and starts from the totals of the chunks before it.
+    """
 
-def with_drift(profiles: DataFrame, drift: DataFrame) -> DataFrame:
-    """Each profile beside its drift, which is null where the window before has no values."""
-    keys = [*SEGMENT, "window_start"]
-    # Structs compare equal on null fields, which the rows over all model versions need.
-    keyed_drift = drift.withColumn("segment", F.struct(*keys)).drop(*keys, "n")
-    return profiles.withColumn("segment", F.struct(*keys)).join(keyed_drift, "segment", "left").drop("segment")
+    def side(start: Column, n: Column, n_before: Column) -> Column:
+        # Structs compare equal on null fields, which the rows over all model versions need.
+        segment = F.struct(*SEGMENT, start.alias("window_start"))
+        return F.struct(segment.alias("segment"), n.alias("n"), n_before.alias("n_before"))
+
+    start, n, none = F.col("window_start"), F.col("n"), F.lit(0).cast("long")
+    next_start = F.date_add(start, F.when(F.col("granularity") == "week", 7).otherwise(1))
+    sides = histograms.select("value", F.inline(F.array(side(start, n, none), side(next_start, none, n))))
+    chunks = materialize(sides.repartitionByRange("segment", "value").withColumn("chunk", F.spark_partition_id()))
+
+    in_chunk = Window.partitionBy("segment", "chunk").orderBy("value")
+    across = Window.partitionBy("segment").orderBy("chunk")
+    totals, offsets, shares = [F.min("value").alias("least")], {"next_least": F.lead("least").over(across)}, {}
+    for when in ("", "_before"):
+        n_values, own = F.sum(F.when(F.col("value").isNotNull(), F.col(f"n{when}")).otherwise(0)), F.col(f"own{when}")
+        totals.append(n_values.alias(f"own{when}"))
+        offsets[f"below{when}"] = F.sum(own).over(across) - own
+        offsets[f"size{when}"] = F.sum(own).over(Window.partitionBy("segment"))
+        # The default frame includes all rows with an equal value, so ties step together.
+        shares[f"share{when}"] = F.try_divide(F.col(f"below{when}") + n_values.over(in_chunk), F.col(f"size{when}"))
+    summaries = chunks.groupBy("segment", "chunk").agg(*totals).withColumns(offsets)
+    next_value = F.coalesce(F.lead("value").over(in_chunk), "next_least")
+    return chunks.join(summaries, ["segment", "chunk"]).withColumns(shares | {"next_value": next_value})

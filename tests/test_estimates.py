@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dockcast.jobs.monitoring import refresh_profiles
 from dockcast.plans import monitoring, series, snapshots
 from dockcast.plans.shared_sql import NAME_TIME, OBSERVATIONS, PAIRS
 from tests.support.comparing import connect
-from tests.support.rows import rows_of
+from tests.support.rows import GOLD, at, frame, rows_of
 
 
 def assert_quantiles(rows: list[tuple], samples: list[tuple], shares: tuple, rank_error: float) -> None:
@@ -66,12 +67,18 @@ def measures_by_segment(data_dir: str) -> dict[tuple, pd.Series]:
     return dict(iter(rows.groupby(list(rows.columns[:-1])).x))
 
 
-def binned(values: pd.Series) -> np.ndarray:
-    """Values below 1,000 as the monitor bins them: to whole numbers, and from 100 on to tens."""
-    return np.sort(values.round().where(values.abs() < 100, values.round(-1)).dropna())
+def test_a_shift_of_less_than_one_bike_is_measured_exactly(warehouse):
+    days = {at("2025-05-01"): 4.6, at("2025-05-02"): 5.4}
+    rows = [(station, day, 5, prediction, "1", day) for day, prediction in days.items() for station in range(3)]
+    schema = f"{GOLD}, prediction double, model_version string, prediction_date timestamp"
+    refresh_profiles(warehouse, frame(schema, rows))
+    overall = "column_name = 'prediction' AND slice_key = 'all' AND granularity = 'day' AND model_version IS NULL"
+    profiles, drift = (warehouse.read(name).where(overall) for name in ("monitor_profiles", "monitor_drift"))
+    assert rows_of(profiles, "p25", "p50", "p75", "max_value") == [(4.6,) * 4, (5.4,) * 4]
+    assert rows_of(drift, "n", "ks_distance", "wasserstein_distance") == [(3, 1, pytest.approx(0.8))]
 
 
-def test_the_full_monitor_refresh_agrees_with_each_segment_computed_alone(spark, awkward_dir):
+def test_the_full_monitor_refresh_agrees_with_each_segment_computed_alone(spark, awkward_dir, many_tasks):
     segments = measures_by_segment(awkward_dir)
     result = monitoring.monitor_refresh_full(spark, awkward_dir).toArrow().to_pandas()
     assert len(result) == len(segments)
@@ -85,12 +92,12 @@ def test_the_full_monitor_refresh_agrees_with_each_segment_computed_alone(spark,
         np.testing.assert_allclose(figures, [now.min(), now.max(), now.mean(), now.std()], atol=1e-6)
 
         before = segments.get((*segment, row.column_name, start - length), now[:0])
-        bins, earlier_bins = binned(now), binned(before)
-        if len(bins):
-            assert [row.p25, row.p50, row.p75] == np.quantile(bins, [0.25, 0.5, 0.75], method="inverted_cdf").tolist()
+        values, earlier = np.sort(now.dropna()), np.sort(before.dropna())
+        if len(values):
+            assert [row.p25, row.p50, row.p75] == np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf").tolist()
         drift = [math.nan] * 3
-        if len(bins) and len(earlier_bins):
-            steps = np.union1d(bins, earlier_bins)
-            gaps = np.abs(np.subtract(*(own.searchsorted(steps, "right") / len(own) for own in (bins, earlier_bins))))
+        if len(values) and len(earlier):
+            steps = np.union1d(values, earlier)
+            gaps = np.abs(np.subtract(*(own.searchsorted(steps, "right") / len(own) for own in (values, earlier))))
             drift = [now.mean() - before.mean(), gaps.max(), gaps[:-1] @ np.diff(steps)]
         np.testing.assert_allclose([row.mean_shift, row.ks_distance, row.wasserstein_distance], drift, atol=1e-9)
