@@ -2,24 +2,35 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.functions.clock import DAY
 from dockcast.functions.parsing import DEFAULT_HOLD_OUT, says_true
 from dockcast.models.boosting import DEFAULT_SETTINGS
-from dockcast.models.forest import TreeSettings, cell_features, grow_trees, walk_trees
+from dockcast.models.forest import Forest, TreeSettings, cell_features, grow_trees, walk_trees
 from dockcast.models.tasks import per_station
 from dockcast.operators.promotion import CHALLENGER_OUTCOMES, challenger_outcome
 from dockcast.session import task_count
 
-# What is kept of a model: its test error, and its error on its own day and on each observed day after it.
-_RECORD = "struct<test_mae: double, day: date, day_number: int, daily_mae: array<double>>"
-_DAILY_FITS = f"n_train bigint, n_day bigint, trees {_RECORD}, mean {_RECORD}"
+_REPLAYED_DAYS = (
+    "day date, n_train bigint, test_mae double, baseline_test_mae double, outcome string, champion_day date, "
+    "n_day bigint, champion_mae double, fresh_mae double, baseline_mae double"
+)
+
+
+class _Fit(NamedTuple):
+    """What was trained on one day, with the test errors of the trees and of the plain mean."""
+
+    day: int
+    forest: Forest
+    test_mae: float
+    mean_test_mae: float
 
 
 def replay_policy(
@@ -33,8 +44,8 @@ def replay_policy(
 
     At each midnight a station's trees are fitted on its observations up to ``hold_out`` earlier and
     tested on the rest so far. The promotion rules then pick the Champion that forecasts the day.
-    Fitting does not depend on those decisions, so all days are fitted in one pass, and the policy is
-    a window over their errors.
+    Each day adds its own rows to the training totals and scores only the held-out period and
+    itself, so the work is linear in the days.
 
     The Baseline is the first day's unless retraining is forced. A Challenger must beat the
     Champion's logged error, so the Champion is the best Challenger so far, or the latest one if
@@ -47,68 +58,62 @@ def replay_policy(
         the day the errors of the Champion, the new model and the Baseline, as ``champion_mae``,
         ``fresh_mae`` and ``baseline_mae``.
     """
-    history = observations.join(configs, "station_id", "left_semi")
-    fits = _daily_fits(history, holidays, settings, int(hold_out.total_seconds()))
-
-    so_far = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    baseline = F.when(F.col("force_retrain"), F.col("mean")).otherwise(F.first("mean").over(so_far))
-    challenger = F.when(F.col("outcome").isin(*CHALLENGER_OUTCOMES), F.col("trees"))
-    latest, best = F.last(challenger, ignorenulls=True).over(so_far), F.min(challenger).over(so_far)
-    return (
-        fits.select("*", "trees.day", "trees.day_number", "trees.test_mae")
-        .join(configs, "station_id")
-        .withColumn("baseline", baseline)
-        .withColumn("outcome", challenger_outcome(F.col("test_mae"), F.col("baseline.test_mae")))
-        .withColumn("champion", F.when(says_true(F.col("force_promotion")), latest).otherwise(best))
-        .select(
-            "station_id",
-            "day",
-            "n_train",
-            "test_mae",
-            F.col("baseline.test_mae").alias("baseline_test_mae"),
-            "outcome",
-            F.col("champion.day").alias("champion_day"),
-            "n_day",
-            _error_today("champion").alias("champion_mae"),
-            _error_today("trees").alias("fresh_mae"),
-            _error_today("baseline").alias("baseline_mae"),
-        )
+    policies = configs.select(
+        "station_id",
+        "force_retrain",
+        says_true(F.col("force_promotion")).alias("force_promotion"),
+        # The promotion rule, applied ahead to both ways in which the errors can compare.
+        challenger_outcome(F.lit(0), F.lit(0)).alias("if_not_worse"),
+        challenger_outcome(F.lit(1), F.lit(0)).alias("if_worse"),
     )
-
-
-def _error_today(record: str) -> Column:
-    return F.get(f"{record}.daily_mae", F.col("day_number") - F.col(f"{record}.day_number"))
-
-
-def _daily_fits(history: DataFrame, holidays: Holidays, settings: TreeSettings, held_out: int) -> DataFrame:
-    """The trees and the mean of each station and day. The days share one copy of the station's series."""
-
-    def fit_each_day(group: pa.Table) -> Iterator[dict]:
-        group = group.sort_by("seconds")
-        seconds, bikes = group["seconds"].to_numpy(), group["bikes"].to_numpy()
-        cells, position = np.unique(group["cell"].to_numpy(), return_inverse=True)
-        days, starts, sizes = np.unique(seconds // DAY, return_index=True, return_counts=True)
-        features = cell_features(cells)
-        for number, n_train in enumerate(np.searchsorted(seconds, days * DAY - held_out, side="right")):
-            if not 0 < n_train < starts[number]:
-                continue
-            counts, sums = (np.bincount(position[:n_train], weights) for weights in (None, bikes[:n_train]))
-            seen = np.flatnonzero(counts)
-            forest = grow_trees(cells[seen], counts[seen], sums[seen], settings)
-            predictions = {"trees": walk_trees(forest, features)[position[n_train:]], "mean": forest.base_score}
-
-            fit = {"n_train": n_train, "n_day": sizes[number]}
-            for name, predicted in predictions.items():
-                errors = np.abs(predicted - bikes[n_train:])
-                fit[name] = {
-                    "test_mae": errors[: starts[number] - n_train].mean(),
-                    "day": int(days[number]),
-                    "day_number": number,
-                    "daily_mae": np.add.reduceat(errors, starts[number:] - n_train) / sizes[number:],
-                }
-            yield fit
-
-    examples = history.select(
+    examples = observations.select(
         "station_id", F.unix_seconds("ts").alias("seconds"), calendar_cell("ts", holidays).alias("cell"), "bikes"
-    )
-    return per_station(examples.repartition(task_count(history.sparkSession), "station_id"), fit_each_day, _DAILY_FITS)
+    ).repartition(task_count(observations.sparkSession), "station_id")
+    held_out = int(hold_out.total_seconds())
+    history = examples.join(policies, "station_id")
+    return per_station(history, lambda group: _replay_station(group, settings, held_out), _REPLAYED_DAYS)
+
+
+def _replay_station(group: pa.Table, settings: TreeSettings, held_out: int) -> Iterator[dict]:
+    group, (policy,) = group.sort_by("seconds"), group[:1].to_pylist()
+    seconds, bikes = group["seconds"].to_numpy(), group["bikes"].to_numpy().astype(float)
+    cells, position = np.unique(group["cell"].to_numpy(), return_inverse=True)
+    features = cell_features(cells)
+    counts, sums, n_counted = np.zeros(len(cells), np.int64), np.zeros(len(cells)), 0
+
+    def error_of_trees(forest: Forest, rows: slice) -> float:
+        return np.abs(walk_trees(forest, features[:, position[rows]]) - bikes[rows]).mean()
+
+    def error_of_mean(forest: Forest, rows: slice) -> float:
+        return np.abs(forest.base_score - bikes[rows]).mean()
+
+    baseline = champion = None
+    for day, start, size in zip(*np.unique(seconds // DAY, return_index=True, return_counts=True), strict=True):
+        n_train = np.searchsorted(seconds, day * DAY - held_out, side="right")
+        if not 0 < n_train < start:
+            continue
+        added, tested, today = slice(n_counted, n_train), slice(n_train, start), slice(start, start + size)
+        np.add.at(counts, position[added], 1)
+        np.add.at(sums, position[added], bikes[added])
+        seen, n_counted = np.flatnonzero(counts), n_train
+        forest = grow_trees(cells[seen], counts[seen], sums[seen], settings)
+        fresh = _Fit(int(day), forest, error_of_trees(forest, tested), error_of_mean(forest, tested))
+
+        if baseline is None or policy["force_retrain"]:
+            baseline = fresh
+        outcome = policy["if_not_worse" if fresh.test_mae <= baseline.mean_test_mae else "if_worse"]
+        wins = champion is None or fresh.test_mae < champion.test_mae or policy["force_promotion"]
+        if wins and outcome in CHALLENGER_OUTCOMES:
+            champion = fresh
+        yield {
+            "day": fresh.day,
+            "n_train": n_train,
+            "test_mae": fresh.test_mae,
+            "baseline_test_mae": baseline.mean_test_mae,
+            "outcome": outcome,
+            "champion_day": champion and champion.day,
+            "n_day": size,
+            "champion_mae": champion and error_of_trees(champion.forest, today),
+            "fresh_mae": error_of_trees(forest, today),
+            "baseline_mae": error_of_mean(baseline.forest, today),
+        }
