@@ -10,23 +10,30 @@ from pyspark.sql import functions as F
 from dockcast.functions.clock import as_utc, floor_time
 from dockcast.operators.landing import FILE_KEY, file_verdicts, observed_fields
 from dockcast.operators.series import first_arrivals, merge_first_arrivals, new_buckets
-from dockcast.operators.snapshots import STANDARD_RULES, STATION_FIELDS, SnapshotRules, station_rows, to_bronze
+from dockcast.operators.snapshots import (
+    STANDARD_RULES,
+    STATION_FIELDS,
+    SnapshotRules,
+    delivery_order,
+    station_rows,
+    to_bronze,
+)
 from dockcast.session import SNAPSHOT_SCANS, session_settings
 from dockcast.sources.files import require_locations
-from dockcast.sources.inputs import landing_stream, parquet_stream
+from dockcast.sources.inputs import empty_files, landing_stream, parquet_stream
 from dockcast.sources.schemas import bronze_schema, countries_with
 from dockcast.sources.warehouse import Warehouse
-from dockcast.streaming.dedup import append_first_readings, first_per_bucket
+from dockcast.streaming.dedup import first_per_bucket, one_per_bucket
 from dockcast.streaming.runner import StreamReport, append_to_files, append_to_table, counting_skipped
 
 log = logging.getLogger(__name__)
 
-_BRONZE_FOR_SILVER = bronze_schema(countries_with(STATION_FIELDS))
+_BRONZE_FOR_SILVER = f"{bronze_schema(countries_with(STATION_FIELDS))}, modified_at timestamp"
 
 
 @dataclass(frozen=True)
 class IngestionReport:
-    """The row counts of both streams. ``silver.rows_skipped`` counts the files with an invalid name."""
+    """The row counts of both streams. Bronze skips the empty files, and silver those with an invalid name."""
 
     bronze: StreamReport
     silver: StreamReport
@@ -40,60 +47,81 @@ def run_ingestion(
     rules: SnapshotRules = STANDARD_RULES,
     now: datetime | None = None,
     recover_late: bool = False,
+    batch_bytes: int | None = None,
 ) -> IngestionReport:
     """Load the new files of ``landing`` into ``bronze``, then into ``silver``, and overwrite ``gold``.
 
     Each stream has its own checkpoint under ``checkpoints``. The job can be stopped anywhere and run
-    again without losing or repeating a row. With ``recover_late`` it also reads all of bronze, to add
-    the buckets that this or an earlier run has dropped as late.
+    again without losing or repeating a row, and a run without new files writes nothing. With
+    ``recover_late`` it also reads all of bronze, to add the buckets that this or an earlier run has
+    dropped as late. With ``batch_bytes``, bronze saves its progress after every so many bytes of files.
     """
     require_locations(landing=landing, checkpoints=checkpoints)
-    bronze = load_bronze(warehouse, landing, f"{checkpoints}/bronze", landing_format, now)
+    bronze = load_bronze(warehouse, landing, f"{checkpoints}/bronze", landing_format, now, batch_bytes)
     silver = load_silver(warehouse, warehouse.location("bronze"), f"{checkpoints}/silver", rules)
     if recover_late:
         _recover_late_buckets(warehouse, rules)
     # Silver already has one row per station and bucket, so gold needs no shuffle.
-    warehouse.table("gold").overwrite(warehouse.read("silver").select("station_id", "ts", "bikes"))
+    gold = warehouse.read("silver").select("station_id", "ts", "bikes")
+    warehouse.table("gold").overwrite(gold, label=f"silver/{warehouse.table('silver').version()}")
     return IngestionReport(bronze, silver)
 
 
 def load_bronze(
-    warehouse: Warehouse, landing: str, checkpoint: str, landing_format: str = "json", now: datetime | None = None
+    warehouse: Warehouse,
+    landing: str,
+    checkpoint: str,
+    landing_format: str = "json",
+    now: datetime | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamReport:
-    """Append every new file to ``bronze`` once, as a whole document with its name and the run's clock."""
+    """Append every new file to ``bronze`` once, as a whole document with its name and the run's clock.
+
+    Spark reads no file of length zero from a folder. Those are listed in ``empty_files`` instead.
+    """
     require_locations(landing=landing)
-    documents = to_bronze(landing_stream(warehouse.spark, landing, landing_format), as_utc(now))
+    documents = to_bronze(landing_stream(warehouse.spark, landing, landing_format, batch_bytes), as_utc(now))
     with session_settings(warehouse.spark, SNAPSHOT_SCANS):
         report = append_to_files(documents, warehouse.location("bronze"), checkpoint)
+    if landing_format == "json":
+        report = replace(report, rows_skipped=_record_empty_files(warehouse, landing))
     log.info("Bronze: %s", report)
     return report
 
 
+def _record_empty_files(warehouse: Warehouse, landing: str) -> int:
+    table = warehouse.table("empty_files")
+    new = empty_files(warehouse.spark, landing).join(table.read(), "file_id", "left_anti")
+    return 0 if new.isEmpty() else table.append(new).count()
+
+
 def load_silver(
     warehouse: Warehouse, bronze_path: str, checkpoint: str, rules: SnapshotRules = STANDARD_RULES
 ) -> StreamReport:
     """Append the first arrival of each new station and bucket to ``silver``.
 
-    Snapshots whose name gives no time are listed in ``invalid_names``, unless ``rules`` make them
-    fail the run.
+    Snapshots whose name gives no time are first appended to ``invalid_names``, by a stream that
+    reads names only and has a checkpoint beside silver's. ``rules`` may then fail the run on them.
     """
-    has_no_time = replace(rules, fail_on_invalid_name=False).time().isNull()
-    bronze = counting_skipped(parquet_stream(warehouse.spark, bronze_path, _BRONZE_FOR_SILVER), has_no_time)
+    require_locations(checkpoint=checkpoint)
+    bronze = parquet_stream(warehouse.spark, bronze_path, _BRONZE_FOR_SILVER)
+    names = parquet_stream(warehouse.spark, bronze_path, bronze.drop("countries").schema)
+    unnamed = names.where(replace(rules, fail_on_invalid_name=False).time().isNull())
+    n_unnamed = append_to_table(unnamed, warehouse.table("invalid_names"), f"{checkpoint}_names").rows_written
+    if n_unnamed:
+        log.warning("%d new snapshots have an invalid name; see the table invalid_names", n_unnamed)
+
     with session_settings(warehouse.spark, SNAPSHOT_SCANS):
         report = append_to_table(_to_silver(bronze, rules), warehouse.table("silver"), checkpoint, "update")
+    report = replace(report, rows_skipped=n_unnamed)
     log.info("Silver: %s", report)
-
     if report.rows_late:
         log.warning("%d buckets came too late for silver; their snapshots are still in bronze", report.rows_late)
-    if report.rows_skipped:
-        unnamed = warehouse.spark.read.schema(_BRONZE_FOR_SILVER).parquet(bronze_path).where(has_no_time)
-        warehouse.table("invalid_names").overwrite(unnamed.drop("countries"))
-        log.warning("%d new snapshots have an invalid name; see the table invalid_names", report.rows_skipped)
     return report
 
 
 def _to_silver(bronze: DataFrame, rules: SnapshotRules) -> DataFrame:
-    return first_per_bucket(station_rows(bronze, rules), ["snapshot_id", "position"])
+    return first_per_bucket(station_rows(bronze, rules), [*delivery_order(bronze, "snapshot_id"), "position"])
 
 
 def _recover_late_buckets(warehouse: Warehouse, rules: SnapshotRules) -> None:
@@ -119,8 +147,12 @@ def profile_fields(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
 
 
 def deduplicate_readings(warehouse: Warehouse, readings: DataFrame, checkpoint: str) -> StreamReport:
-    """Append the first reading of each new station and bucket of a stream to ``bucketed_readings``."""
-    report = append_first_readings(readings, warehouse.table("bucketed_readings"), checkpoint)
+    """Append one reading of each new station and bucket of a stream to ``bucketed_readings``.
+
+    ``rows_skipped`` counts the readings without a time.
+    """
+    kept = one_per_bucket(counting_skipped(readings, F.isnull("ts")))
+    report = append_to_table(kept, warehouse.table("bucketed_readings"), checkpoint)
     log.info("Bucketed readings: %s", report)
     return report
 

@@ -1,26 +1,24 @@
 """Checks on snapshot files before they are loaded."""
 
-import json
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from dockcast.functions.parsing import name_time
-from dockcast.operators.snapshots import STANDARD_RULES, count_entries, home_places, with_documents
+from dockcast.operators.snapshots import STANDARD_RULES, count_entries, delivery_order, home_places, with_documents
+from dockcast.session import session_settings
 from dockcast.sources.schemas import COUNTRIES, countries_with
 from dockcast.sources.scratch import materialize
 
 FILE_KEY = ["file_id", "feed_id", "filename"]
 
-# Kinds of JSON scalars, as bits, so that the kinds seen at a path combine with a bitwise or.
-_BOOLEAN, _INTEGER, _NUMBER, _TEXT = 1, 2, 4, 8
-_KINDS = {bool: _BOOLEAN, int: _INTEGER, float: _NUMBER, str: _TEXT}
-_BIGINTS = range(-(2**63), 2**63)
+# Kinds of JSON values, as bits, so that the kinds seen at a path combine with a bitwise or.
+_BOOLEAN, _INTEGER, _NUMBER, _TEXT, _NESTED = 1, 2, 4, 8, 16
+# A snapshot is ten objects and lists deep. Deeper documents take further passes.
+_LEVELS_PER_PASS = 11
 
 
 def file_verdicts(landing: DataFrame) -> DataFrame:
@@ -33,6 +31,7 @@ def file_verdicts(landing: DataFrame) -> DataFrame:
     checked = materialize(
         with_documents(landing, countries_with(["spot"])).select(
             *FILE_KEY,
+            F.struct(*delivery_order(landing, "file_id")).alias("delivery"),
             "readable",
             name_time(F.col("filename")).alias("ts"),
             count_entries(stations).alias("n_stations"),
@@ -40,7 +39,8 @@ def file_verdicts(landing: DataFrame) -> DataFrame:
         )
     )
     content = ["feed_id", "ts", "digest"]
-    originals = checked.groupBy(content).agg(F.min("file_id").alias("file_id"), F.lit(True).alias("original"))
+    first = F.min("delivery")["file_id"].alias("file_id")
+    originals = checked.groupBy(content).agg(first, F.lit(True).alias("original"))
     verdict = (
         F.when(F.col("ts").isNull(), "bad_name")
         .when(~F.col("readable"), "unreadable")
@@ -57,8 +57,8 @@ def observed_fields(landing: DataFrame) -> DataFrame:
     """Every path at which the files hold a scalar, its type, and whether the snapshot schema declares it.
 
     Spark's own inference merges all files into one schema, which loses both the number of files
-    per path and the paths below a field whose type varies. Tasks therefore walk their own files and
-    pass on counts only.
+    per path and the paths below a field whose type varies. The documents are therefore unfolded as
+    variants, and reduced to one row per file and path before any shuffle.
     """
     kinds = F.bit_or("kinds")
     inferred_type = (
@@ -69,11 +69,10 @@ def observed_fields(landing: DataFrame) -> DataFrame:
     )
     declared = list(_scalar_paths(DataType.fromDDL(COUNTRIES), "countries"))
     return (
-        landing.select("body")
-        .dropna()
-        .mapInArrow(_count_paths, "path string, kinds bigint, n_files bigint")
+        _kinds_by_path(landing)
+        .where(F.col("kinds") != 0)
         .groupBy("path")
-        .agg(inferred_type.alias("inferred_type"), F.sum("n_files").alias("n_files"))
+        .agg(inferred_type.alias("inferred_type"), F.count_distinct("file_id").alias("n_files"))
         .withColumn("declared", F.col("path").isin(declared))
     )
 
@@ -88,37 +87,40 @@ def _scalar_paths(data_type: DataType, path: str) -> Iterator[str]:
         yield path
 
 
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = Counter(found for body in batch["body"] for found in _kinds_by_path(body.as_py()).items())
-        rows = [
-            {"path": path[1:].encode(errors="replace").decode(), "kinds": kinds, "n_files": n_files}
-            for (path, kinds), n_files in counts.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _kinds_by_path(body: str) -> dict[str, int]:
-    """The kinds of scalars at each ``.dotted.path`` of a JSON object; nothing for any other text."""
-    try:
-        # int() refuses NaN and Infinity, which are not JSON.
-        document = json.loads(body, parse_constant=int)
-    except (ValueError, RecursionError):
-        return {}
-    kinds = defaultdict(int)
-    # All values at a path are taken together, so the loop runs once per path and not once per value.
-    pending = [("", [document])] if isinstance(document, dict) else []
-    while pending:
-        path, values = pending.pop()
-        for value_type in set(map(type, values)):
-            same = [value for value in values if type(value) is value_type]
-            if value_type is dict:
-                pending += [(f"{path}.{key}", [value.get(key) for value in same]) for key in set().union(*same)]
-            elif value_type is list:
-                pending.append((path, list(chain.from_iterable(same))))
-            elif value_type is int and not (min(same) in _BIGINTS and max(same) in _BIGINTS):
-                kinds[path] |= _NUMBER
-            elif value_type in _KINDS:
-                kinds[path] |= _KINDS[value_type]
-    return kinds
+def _kinds_by_path(landing: DataFrame) -> DataFrame:
+    """The ``kinds`` of scalars in each readable ``file_id`` at each dotted ``path``."""
+    passes = []
+    with session_settings(landing.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        values = with_documents(landing, "array<struct<>>").selectExpr(
+            "file_id", "string(NULL) AS path", "try_parse_json(if(readable, body, NULL)) AS value"
+        )
+        while True:
+            unfolded = _unfolded(values)
+            passes.append(materialize(unfolded.groupBy("file_id", "path").agg(F.bit_or("kind").alias("kinds"))))
+            if passes[-1].where(F.col("kinds") >= _NESTED).isEmpty():
+                return reduce(DataFrame.union, passes).withColumn("kinds", F.col("kinds") % _NESTED)
+            values = materialize(unfolded.where(F.col("kind") == _NESTED).drop("kind"))
+
+
+def _unfolded(values: DataFrame) -> DataFrame:
+    """Replace objects and lists by their members, several levels deep, and tell the ``kind`` of what is left."""
+    for _ in range(_LEVELS_PER_PASS):
+        members = values.sparkSession.tvf.variant_explode_outer(F.col("value").outer()).toDF("place", "key", "member")
+        values = values.select("file_id", "path", "value").lateralJoin(members).selectExpr(
+            "file_id",
+            "if(key IS NULL, path, concat_ws('.', path, key)) AS path",
+            "coalesce(member, value) AS value",
+            "place IS NOT NULL AS is_unopened",
+        )
+    type_name = F.col("type_name")
+    kind = (
+        F.when(type_name == "BIGINT", _INTEGER)
+        .when(type_name == "STRING", _TEXT)
+        .when(type_name == "BOOLEAN", _BOOLEAN)
+        # Integers beyond 64 bits are read as decimals.
+        .when((type_name == "DOUBLE") | type_name.startswith("DECIMAL"), _NUMBER)
+        .when((type_name != "VOID") & F.col("is_unopened"), _NESTED)
+        .otherwise(0)
+    )
+    typed = values.withColumn("type_name", F.schema_of_variant("value"))
+    return typed.select("file_id", "path", "value", kind.alias("kind"))

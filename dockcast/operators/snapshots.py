@@ -57,31 +57,44 @@ STANDARD_RULES = SnapshotRules()
 def with_documents(landing: DataFrame, countries_type: str = COUNTRIES) -> DataFrame:
     """Add ``readable``, whether ``body`` is exactly one complete JSON object, and if so its ``countries``.
 
-    Spark stops reading after the first value and salvages what it can of a broken one. Wrapping the
-    text in a list with an end marker makes the parser read to the last character.
+    Spark stops reading after the first value and salvages what it can of a broken one. The text is
+    therefore put in a list between two marks, which makes the parser read to its last character.
+    The marks hold the text's own digest, so it cannot close the list and supply them itself.
     """
-    wrapped = F.concat(F.lit('{"items":['), "body", F.lit('],"end":true}'))
+    mark = F.concat(F.lit('{"mark":"'), "body_digest", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), mark, F.lit(","), "body", F.lit(","), mark, F.lit("]}"))
 
-    def parse(item_type: str) -> Column:
-        return F.from_json(wrapped, f"items array<{item_type}>, end boolean, error string", _STANDARD_JSON)
+    def parse(*fields: str) -> Column:
+        item = ", ".join(["mark: string", *fields])
+        return F.from_json(wrapped, f"items array<struct<{item}>>, error string", _STANDARD_JSON)
+
+    def is_whole(parsed: Column) -> Column:
+        opening, document, closing = (F.get(parsed["items"], place) for place in range(3))
+        is_marked = (opening["mark"] == F.col("body_digest")) & (closing["mark"] == F.col("body_digest"))
+        return parsed["error"].isNull() & is_marked & document.isNotNull()
 
-    document = F.get("parsed.items", 0)
-    is_whole = F.col("parsed.end") & (F.array_size("parsed.items") == 1) & document.isNotNull()
     # An error may be just one value of the wrong type. Only then is the text read again, for its syntax alone.
-    is_well_formed = F.to_json(parse("struct<>"), {"ignoreNullFields": "true"}) == '{"items":[{}],"end":true}'
-    readable = F.when(F.col("parsed.error").isNull(), is_whole).otherwise(is_well_formed)
+    is_well_formed = F.exists(F.array(parse()), is_whole)
+    readable = F.when(F.col("parsed.error").isNull(), is_whole(F.col("parsed"))).otherwise(is_well_formed)
     return (
-        landing.withColumn("parsed", parse(f"struct<countries: {countries_type}>"))
+        landing.withColumn("body_digest", F.md5("body"))
+        .withColumn("parsed", parse(f"countries: {countries_type}"))
         .withColumn("readable", readable.eqNullSafe(True))
-        .withColumn("countries", F.when(F.col("readable"), document["countries"]))
-        .drop("parsed")
+        .withColumn("countries", F.when(F.col("readable"), F.get("parsed.items", 1)["countries"]))
+        .drop("body_digest", "parsed")
     )
 
 
+def delivery_order(files: DataFrame, id_column: str) -> list[str]:
+    """The columns that tell which file came first. Files from a folder have a ``modified_at``, and ids in no order."""
+    return [name for name in ("modified_at", id_column) if name in files.columns]
+
+
 def to_bronze(landing: DataFrame, ingestion_time: datetime) -> DataFrame:
     """One bronze row per landing file. An unreadable file keeps its row, with null ``countries``."""
-    return with_documents(landing).select(
-        F.col("file_id").alias("snapshot_id"),
+    documents = with_documents(landing).withColumnRenamed("file_id", "snapshot_id")
+    return documents.select(
+        *delivery_order(documents, "snapshot_id"),
         "feed_id",
         "filename",
         F.lit(ingestion_time).alias("ingestion_time"),
@@ -152,6 +165,7 @@ def station_places(bronze: DataFrame, rules: SnapshotRules = STANDARD_RULES) ->
 
 
 def station_rows(bronze: DataFrame, rules: SnapshotRules = STANDARD_RULES) -> DataFrame:
-    """Flatten documents into station rows. ``snapshot_id`` and ``position`` tell which arrived first."""
+    """Flatten documents into station rows. The delivery order and ``position`` tell which arrived first."""
     fields = [F.col("place")[field].alias(column) for column, field in STATION_COLUMNS.items()]
-    return station_places(bronze, rules).select("snapshot_id", "position", "ingestion_time", "ts", *fields)
+    order = [*delivery_order(bronze, "snapshot_id"), "position"]
+    return station_places(bronze, rules).select(*order, "ingestion_time", "ts", *fields)

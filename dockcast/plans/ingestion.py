@@ -173,12 +173,13 @@ def stream_temporal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("bucketed_readings")
 
 
-STREAM_TEMPORAL_DEDUP_SQL = f"""
+# The readings of which the stream may keep any one per station and bucket.
+ADMISSIBLE_READINGS_SQL = f"""
 WITH readings AS (
     SELECT {bucket("ts")} AS ts, station_id, bikes, reading_id, arrived_at::TIMESTAMP >= '2025-04-28' AS resumed
     FROM station_readings WHERE ts IS NOT NULL),
 candidates AS (SELECT *, max(ts) FILTER (NOT resumed) OVER () AS newest FROM readings)
 SELECT ts, station_id, bikes, reading_id FROM candidates
 WHERE NOT resumed OR newest IS NULL OR ts > newest - INTERVAL 30 MINUTES
-QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY resumed, reading_id) = 1
+QUALIFY rank() OVER (PARTITION BY station_id, ts ORDER BY resumed) = 1
 """

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,29 +14,31 @@ from dockcast.sources.warehouse import Warehouse
 
 LANDING_FORMATS = ("json", "parquet")
 
-_PATH_BITS = 21
 
-
-def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType | str, **options: int) -> DataFrame:
     """Stream a Parquet table, be it a growing folder or a single file."""
     if is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.options(**options).schema(schema).parquet(path)
 
 
-def landing_stream(spark: SparkSession, path: str, landing_format: str = "json") -> DataFrame:
+def landing_stream(
+    spark: SparkSession, path: str, landing_format: str = "json", batch_bytes: int | None = None
+) -> DataFrame:
     """Stream snapshot files as rows of ``file_id, feed_id, filename, arrived_at, body``.
 
     With ``landing_format="json"``, ``path`` holds the files themselves, in one folder per feed. A
-    file's modification time then serves as its delivery number, and a hash of its folder as its
-    feed. With ``"parquet"``, ``path`` is a table of such rows, which spares the file system
-    millions of small files.
+    hash of its path then identifies a file, a hash of its folder the feed, and ``modified_at`` gives
+    the order of delivery. With ``"parquet"``, ``path`` is a table of such rows, which spares the file
+    system millions of small files. A micro-batch takes files of up to ``batch_bytes``, or all new ones.
     """
+    options = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     if _is_table(landing_format):
-        return parquet_stream(spark, path, INPUT_TABLES["landing_files"])
-    return _delivered(spark.readStream.text(path, wholetext=True, recursiveFileLookup=True).toDF("body"))
+        return parquet_stream(spark, path, INPUT_TABLES["landing_files"], **options)
+    texts = spark.readStream.options(**options).text(path, wholetext=True, recursiveFileLookup=True)
+    return _delivered(texts.toDF("body"))
 
 
 def read_landing(spark: SparkSession, path: str, landing_format: str = "json") -> DataFrame:
@@ -45,6 +48,14 @@ def read_landing(spark: SparkSession, path: str, landing_format: str = "json") -
     return _delivered(spark.read.text(path, wholetext=True, recursiveFileLookup=True).toDF("body"))
 
 
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id, feed_id, filename`` of a folder's files of length zero, which Spark lists but never reads."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    read = files.select(*_identity(F.col("_metadata.file_path")))
+    return listed.select(*_identity(F.col("path"))).join(read, "file_id", "left_anti")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """A folder of JSON snapshots as bronze rows with an inferred schema, to explore fields that bronze drops."""
     documents = _delivered(spark.read.json(path, multiLine=True, recursiveFileLookup=True))
@@ -59,15 +70,15 @@ def _is_table(landing_format: str) -> bool:
 
 def _delivered(files: DataFrame) -> DataFrame:
     modified, path = F.col("_metadata.file_modification_time"), F.col("_metadata.file_path")
-    # The low bits tell apart the files of one millisecond.
-    file_id = F.shiftleft(F.unix_millis(modified), _PATH_BITS) + F.pmod(F.xxhash64(path), F.lit(2**_PATH_BITS))
-    return files.select(
-        file_id.alias("file_id"),
-        F.xxhash64(F.regexp_replace(path, "/[^/]*$", "")).alias("feed_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("filename"),
-        modified.alias("arrived_at"),
-        "*",
-    )
+    return files.select(*_identity(path), modified.alias("arrived_at"), modified.alias("modified_at"), "*")
+
+
+def _identity(path: Column) -> list[Column]:
+    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    # A listing and a scan write the scheme with different numbers of slashes.
+    path = F.regexp_replace(path, "^([^:/]+):/+", "$1:/")
+    folder = F.regexp_replace(path, "/[^/]*$", "")
+    return [F.xxhash64(path).alias("file_id"), F.xxhash64(folder).alias("feed_id"), name.alias("filename")]
 
 
 @dataclass(frozen=True)

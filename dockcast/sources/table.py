@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.functions.clock import on_days, utc_date
+from dockcast.functions.clock import DAY, on_days, utc_date
 from dockcast.operators.changes import upserted
 from dockcast.sources import files
 
@@ -76,6 +76,23 @@ class VersionedTable:
         pointer = self._load(version)
         return self._scan(pointer.schema, pointer.folders.values())
 
+    def as_sql(self) -> str:
+        """A query of the current version that any Spark session can run, without this library."""
+        pointer = self._load()
+        # Days that were written later replace those of the other folders.
+        parts = [(folder, self._outside(pointer.days)) for folder in pointer.folders.values()]
+        parts += [(folder, "true") for folder in pointer.days.values() if folder]
+        selects = []
+        for folder, condition in parts or [(None, "false")]:
+            stored = self.spark.read.parquet(folder).columns if folder else []
+            columns = ", ".join(
+                f"`{name}`" if name in stored else f"CAST(NULL AS {sql_type}) AS `{name}`"
+                for name, sql_type in self._scan(pointer.schema, []).dtypes
+            )
+            source = f"parquet.`{folder.replace('`', '``')}`" if folder else "range(0)"
+            selects.append(f"SELECT {columns} FROM {source} WHERE {condition}")
+        return " UNION ALL ".join(selects)
+
     def unused_folders(self, kept_versions: int = 2) -> list[str]:
         """The table's own folders that none of its latest versions needs. Ask while no job is writing."""
         if kept_versions < 1:
@@ -97,6 +114,10 @@ class VersionedTable:
         schema = self.schema or self.spark.read.parquet(folder).schema.toDDL()
         self._publish(_Pointer(self.version() + 1, schema, {"adopted": folder}))
 
+    def _outside(self, days: Iterable[str]) -> str:
+        """The SQL condition that a row lies on none of some days. Only a :class:`DailyTable` has any."""
+        return "true"
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
 
@@ -128,9 +149,11 @@ class VersionedTable:
 class Table(VersionedTable):
     """A table that is replaced whole or appended to."""
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole content, and return it as stored."""
-        return self._add(_Pointer(self.version(), self.schema), rows, uuid4().hex)
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Replace the whole content, and return it as stored. Content that has this very label already stays."""
+        if label and list(self._load().folders) == [label]:
+            return self.read()
+        return self._add(_Pointer(self.version(), self.schema), rows, label or uuid4().hex)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, and return them as stored. A second append under the same label adds nothing."""
@@ -212,6 +235,10 @@ class DailyTable(VersionedTable):
         """Replace the rows that match on ``keys`` and insert the rest. The time column must be a key."""
         self.merge(rows, lambda stored, new: upserted(stored, new, keys), days)
 
+    def _outside(self, days: Iterable[str]) -> str:
+        day = f"string(date_from_unix_date(int(floor(unix_seconds({self.time_column}) / {DAY}))))"
+        return f"NOT {day} IN ({', '.join(map(repr, days))})" if days else "true"
+
     def _adopted_rows(self, pointer: _Pointer) -> DataFrame:
         replaced = [date.fromisoformat(day) for day in pointer.days]
         return self._scan(pointer.schema, pointer.folders.values()).where(~on_days(self.time_column, replaced))

@@ -13,6 +13,7 @@ from dockcast.sources.table import DailyTable, Table
 # Tables that jobs may read before anything has been written to them.
 _SCHEMAS = INPUT_TABLES | {
     "bucketed_readings": "ts timestamp, station_id bigint, bikes bigint, reading_id bigint",
+    "empty_files": "file_id bigint, feed_id bigint, filename string",
     "predictions": f"{PREDICTIONS}, batch_id bigint",
     "run_models": (
         "run_id string, model_name string, station_id bigint, cutoff timestamp, n_train bigint, n_test bigint, "
@@ -112,3 +113,14 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
         return names
+
+    def publish(self, database: str) -> list[str]:
+        """Make every stored table, as it is now, a view in a database of Spark's catalog, and return the names.
+
+        Other jobs can then read ``<database>.gold`` by name. A view stays at its version until the next call.
+        """
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+        names = sorted(filter(self.has, set(list_names(self.spark, self.location(""))) - {*self.views, _BRONZE}))
+        for name in names:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {self.table(name).as_sql()}")
+        return names

@@ -3,43 +3,40 @@
 Within a micro-batch nothing is late. A later one drops the buckets that lie the lateness limit or
 more before the newest bucket so far, and those buckets leave the state.
 
-``dropDuplicates`` is not used: it cannot be told which row came first, and it sends all copies of a
-row to one task. Both forms here aggregate before they shuffle.
+Both forms keep that state, and the watermark, in the stream's checkpoint.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.clock import MINUTE, add_seconds, floor_time
-from dockcast.operators.series import first_arrivals, new_buckets, time_range
-from dockcast.sources.table import Table
-from dockcast.streaming.runner import StreamReport, for_each_batch
+from dockcast.functions.clock import floor_time
 
 LATENESS_MINUTES = 30
 
 _KEY = ["station_id", "ts"]
+# The watermark's column must be part of the key, or state would never be evicted.
+_STATE_KEY = [*_KEY, "event_time"]
+
+
+def one_per_bucket(rows: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
+    """Keep any one row of each key, from the first micro-batch that has it. The state holds keys only."""
+    return _watermarked(rows, lateness_minutes).dropDuplicates(_STATE_KEY).drop("event_time")
 
 
 def first_per_bucket(
     rows: DataFrame, arrival_order: Sequence[str], lateness_minutes: int = LATENESS_MINUTES
 ) -> DataFrame:
-    """Keep each key's first row by ``arrival_order``, with a watermark and Spark's state. Works on batches too.
+    """Keep each key's first row by ``arrival_order``, which ``dropDuplicates`` cannot be told. Works on batches too.
 
     Write the result in update mode. A key is emitted only while all its rows stem from one
     micro-batch, which happens exactly once, so the sink can simply append.
     """
     others = [name for name in rows.columns if name not in (*_KEY, *arrival_order)]
     return (
-        rows.where(F.col("ts").isNotNull())
-        .withColumns({"ts": floor_time("ts"), "batch_time": F.current_timestamp()})
-        # Spark's watermark starts at the epoch. It would drop the rows of a reset clock even in the first run.
-        .withColumn("event_time", F.greatest("ts", F.timestamp_seconds(F.lit(1))))
-        .withWatermark("event_time", f"{lateness_minutes} minutes")
-        # The watermark's column must be part of the key, or state would never be evicted.
-        .groupBy(*_KEY, "event_time")
+        _watermarked(rows.withColumn("batch_time", F.current_timestamp()), lateness_minutes)
+        .groupBy(_STATE_KEY)
         .agg(
             F.min(F.struct(*arrival_order, *others)).alias("first"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -49,38 +46,11 @@ def first_per_bucket(
     )
 
 
-def append_first_readings(
-    readings: DataFrame, table: Table, checkpoint: str, lateness_minutes: int = LATENESS_MINUTES
-) -> StreamReport:
-    """Append each key's lowest ``reading_id`` to ``table``, for a stream whose micro-batches span weeks.
-
-    Spark's state would take in every key of such a batch, only to evict nearly all of them
-    afterwards. Here the state is a table of just the keys that are still open when the batch ends.
-    ``rows_skipped`` counts the readings without a time.
-    """
-    open_keys = Table(table.spark, f"{checkpoint}/open_keys", "station_id bigint, ts timestamp")
-    values = readings.drop(*_KEY).columns
-    totals = Counter(rows_read=0, rows_written=0, rows_late=0, rows_skipped=0)
-
-    def is_behind(newest: Column) -> Column:
-        return (floor_time("ts") <= add_seconds(newest, -lateness_minutes * MINUTE)).eqNullSafe(True)
-
-    def append(batch: DataFrame, label: str) -> None:
-        known = open_keys.read()
-        _, newest_before = time_range(known)
-        summary = batch.agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(is_behind(newest_before)).alias("rows_late"),
-            F.count_if(F.isnull("ts")).alias("rows_skipped"),
-            F.unix_seconds(floor_time(F.max("ts"))).alias("newest"),
-        )
-        counts = summary.first().asDict()
-        newest = F.greatest(newest_before, F.timestamp_seconds(F.lit(counts.pop("newest")).cast("long")))
-
-        firsts = first_arrivals(batch.where(~is_behind(newest_before)), *values)
-        written = table.append(new_buckets(firsts, known), label)
-        open_keys.overwrite(known.unionByName(written.select(_KEY)).where(~is_behind(newest)).distinct())
-        totals.update(counts, rows_written=written.count())
-
-    for_each_batch(readings, append, checkpoint)
-    return StreamReport(**totals)
+def _watermarked(rows: DataFrame, lateness_minutes: int) -> DataFrame:
+    return (
+        rows.where(F.col("ts").isNotNull())
+        .withColumn("ts", floor_time("ts"))
+        # Spark's watermark starts at the epoch. It would drop the rows of a reset clock even in the first run.
+        .withColumn("event_time", F.greatest("ts", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("event_time", f"{lateness_minutes} minutes")
+    )

@@ -10,13 +10,15 @@ from dockcast.sources.table import Table
 
 
 @contextmanager
-def crash_after(write: str, table_class: type = Table) -> Iterator[None]:
-    """Expect the stream in the block to fail right after its first call of a table's method ``write``."""
+def crash_after(write: str, table_class: type = Table, table_name: str = "") -> Iterator[None]:
+    """Expect the stream in the block to fail right after its first call of a (named) table's ``write``."""
     method = getattr(table_class, write)
 
-    def write_and_crash(*arguments):
-        method(*arguments)
-        raise ConnectionError("the machine is gone")
+    def write_and_crash(table, *arguments):
+        written = method(table, *arguments)
+        if table.path.endswith(table_name):
+            raise ConnectionError("the machine is gone")
+        return written
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):
         patch.setattr(table_class, write, write_and_crash)

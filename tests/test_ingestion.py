@@ -1,13 +1,16 @@
 """Ingestion from real JSON files: restarts, late and broken files, and the checks before loading."""
 
 import json
+import os
 from collections import defaultdict
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockcast.jobs.ingestion import merge_into_gold, quarantine_files, rebuild_gold, run_ingestion
+from dockcast.operators.landing import observed_fields
 from dockcast.operators.snapshots import SnapshotRules, station_rows, with_documents
 from dockcast.plans.snapshots import inferred_snapshot_schema
 from dockcast.sources.inputs import read_documents, read_landing
@@ -44,7 +47,9 @@ def test_runs_load_each_file_once_and_drop_what_is_late(warehouse, landing, inge
     gold = [(1, at("2025-05-09 10:30"), 3), (1, at("2025-05-09 10:50"), 5), (2, at("2025-05-09 10:50"), None)]
     assert rows_of(warehouse.read("gold")) == gold
 
+    written = sorted(Path(warehouse.catalog).rglob("*"))
     assert ingest().bronze.rows_read == 0
+    assert sorted(Path(warehouse.catalog).rglob("*")) == written
     assert rows_of(warehouse.read("gold")) == gold
     assert warehouse.read("bronze").count() == 6
 
@@ -61,13 +66,48 @@ def test_buckets_behind_the_watermark_leave_the_state(spark, landing, ingest, tm
 
 def test_a_crash_between_the_write_and_the_checkpoint_repeats_nothing(warehouse, landing, ingest):
     deliver(landing, "2025-05-09T10-00-00Z.json", snapshot(station(1, 5)))
-    with crash_after("append"):
+    with crash_after("append", table_name="silver"):
         ingest()
     deliver(landing, "2025-05-09T10-05-00Z.json", snapshot(station(1, 6), station(2, 6)))
     ingest()
     assert rows_of(warehouse.read("gold"), "station_id", "bikes") == [(1, 5), (2, 6)]
 
 
+@pytest.mark.parametrize("table_name", ["invalid_names", "silver"])
+def test_invalid_names_are_reported_once_wherever_the_job_stops(warehouse, landing, ingest, table_name):
+    deliver(landing, "latest.json", snapshot(station(2, 5)))
+    with crash_after("append", table_name=table_name):
+        ingest()
+    assert rows_of(warehouse.read("invalid_names"), "filename") == [("latest.json",)]
+    deliver(landing, "other.json", snapshot(station(2, 5)))
+    ingest()
+    assert rows_of(warehouse.read("invalid_names"), "filename") == [("latest.json",), ("other.json",)]
+
+
+def test_empty_files_are_accounted_for_once(warehouse, landing, ingest):
+    deliver(landing, "north side/2025-05-09T10-00-00Z.json", snapshot(station(1, 5)))
+    deliver(landing, "north side/2025-05-09T10-10-00Z.json", "")
+    assert ingest().bronze == StreamReport(rows_read=1, rows_written=1, rows_late=0, rows_skipped=1)
+    assert ingest().bronze.rows_skipped == 0
+    ((feed_id,),) = rows_of(warehouse.read("bronze"), "feed_id")
+    assert rows_of(warehouse.read("empty_files"), "feed_id", "filename") == [(feed_id, "2025-05-09T10-10-00Z.json")]
+
+
+def test_files_of_the_same_moment_stay_distinct(spark, landing):
+    landing.mkdir()
+    for number in range(5000):
+        (landing / f"{number}.json").write_text("{}")
+        os.utime(landing / f"{number}.json", (1e9, 1e9))
+    assert read_landing(spark, str(landing)).select("file_id").distinct().count() == 5000
+
+
+def test_bronze_can_load_a_backlog_in_steps_without_making_any_of_it_late(warehouse, landing, ingest, tmp_path):
+    for hour in (12, 10, 11):
+        deliver(landing, f"2025-05-09T{hour}-00-00Z.json", snapshot(station(1, hour)))
+    assert ingest(batch_bytes=1).silver == StreamReport(rows_read=3, rows_written=3, rows_late=0, rows_skipped=0)
+    assert len(list((tmp_path / "checkpoints/bronze/commits").glob("[0-9]"))) == 3
+
+
 def test_strict_mode_fails_the_run_and_a_lenient_one_resumes_it(warehouse, landing, ingest):
     deliver(landing, "2025-05-09T10-00-00Z.json", snapshot(station(1, 5)))
     deliver(landing, "latest.json", snapshot(station(2, 5)))
@@ -89,7 +129,8 @@ def test_only_one_complete_json_object_is_readable():
     whole = snapshot(station(1, 5))
     broken = [None, "", '""', "[]", f"[{whole}]", whole + whole, f"{whole},", '{"a": tru, "b": 1}', '{"a": NaN}']
     broken += [whole[:length] for length in range(1, len(whole))]
-    readable = ["{}", f"\n {whole}\n", '{"error": "busy", "end": false}', '{"countries": 3}']
+    broken += [whole + tail for tail in ('],"x":[1', '],"end":true}<html>', '],"items":[{},{}', ',{"mark":""}]}', "]}")]
+    readable = ["{}", '{"mark": [1]}', f"\n {whole}\n", '{"error": "busy", "end": false}', '{"countries": 3}']
     documents = with_documents(frame("body string", [(body,) for body in broken + readable]))
     assert rows_of(documents.where("readable"), "body") == [(body,) for body in sorted(readable)]
     assert documents.where("countries IS NOT NULL").count() == 1
@@ -105,7 +146,7 @@ def test_documents_can_be_explored_with_an_inferred_schema(spark, landing):
     deliver(landing, "2025-05-09T10-01-02Z.json", snapshot(place))
     documents = read_documents(spark, str(landing))
     assert rows_of(documents.selectExpr("countries[0].cities[0].places.chargers")) == [([2],)]
-    flat = station_rows(documents).drop("snapshot_id", "position", "ingestion_time")
+    flat = station_rows(documents).drop("modified_at", "snapshot_id", "position", "ingestion_time")
     assert rows_of(flat) == [(at("2025-05-09 10:01:02"), 1, 5, False, "05 Park", 47.5, 19.0)]
 
 
@@ -167,3 +208,21 @@ def test_observed_fields_agree_with_a_plain_walk(spark, data_dir):
     assert [field[:3] for field in fields] == sorted((path, type_of(values[path]), len(files[path])) for path in values)
     declared = {path for path, *_, is_declared in fields if is_declared}
     assert {"countries.cities.places.bike_numbers", "countries.cities.places.bike_list.state"} < declared < set(values)
+
+
+def test_observed_fields_have_no_depth_limit_and_tell_numbers_apart():
+    bodies = [
+        '{"a": 1, "b": 1.0, "c": 9223372036854775807, "d": 9223372036854775808, "e": [[], {}, null], "f": 1, "f": 2}',
+        '{"a": [true, {"": 1e400}], "c": ' + "[" * 30 + "2" + "]" * 30 + "}",
+        '{"n": ' * 25 + "2.0" + "}" * 25,
+        '{"unreadable": 1} and more',
+    ]
+    assert rows_of(observed_fields(frame("file_id bigint, body string", enumerate(bodies))).drop("declared")) == [
+        ("a", "string", 2),
+        ("a.", "double", 1),
+        ("b", "double", 1),
+        ("c", "bigint", 2),
+        ("d", "double", 1),
+        ("f", "bigint", 1),
+        (".".join("n" * 25), "double", 1),
+    ]

@@ -7,16 +7,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.jobs.ingestion import deduplicate_readings
 from dockcast.jobs.registry import Registry
 from dockcast.operators.predictions import COLUMNS
 from dockcast.operators.registry import CHAMPION, with_test_error
-from dockcast.plans import streams
+from dockcast.plans import ingestion, streams
 from dockcast.plans.common import REGISTRY_TABLES, scratch_warehouse
 from dockcast.sources.inputs import parquet_stream
 from dockcast.sources.schemas import INPUT_TABLES
-from dockcast.sources.table import DailyTable, Table
+from dockcast.sources.table import DailyTable
 from dockcast.streaming import feeds, forecasts
 from dockcast.streaming.alerts import raise_alerts
 from dockcast.streaming.dedup import first_per_bucket
@@ -122,17 +123,32 @@ def test_deduplication_counts_late_rows_and_forgets_closed_buckets(spark, dedupl
     first, second = deduplicate("00", "10", "30", "50", "55"), deduplicate("20", "29", "35", "40")
     assert first == StreamReport(rows_read=5, rows_written=4, rows_late=0, rows_skipped=0)
     assert second == StreamReport(rows_read=4, rows_written=1, rows_late=2, rows_skipped=0)
-    assert [ts.minute for _, ts in rows_of(Table(spark, f"{checkpoint}/open_keys").read())] == [30, 40, 50]
+    state = spark.read.format("statestore").load(checkpoint)
+    assert [ts.minute for (ts,) in rows_of(state, "key.ts")] == [30, 40, 50]
 
 
-@pytest.mark.parametrize("write", ["append", "overwrite"], ids=["after the rows", "after the state"])
-def test_deduplication_survives_a_crash(warehouse, deduplicate, write):
-    with crash_after(write):
+def test_deduplication_survives_a_crash(warehouse, deduplicate):
+    with crash_after("append"):
         deduplicate("00", "50")
     deduplicate("05", "40", "55")
     assert [ts.minute for (ts,) in rows_of(warehouse.read("bucketed_readings"), "ts")] == [0, 40, 50]
 
 
+def test_a_repeated_batch_is_not_late_against_its_own_rows(warehouse, deduplicate):
+    with crash_after("append"):
+        deduplicate("00", "10", "20", "50")
+    assert deduplicate() == StreamReport(rows_read=4, rows_written=4, rows_late=0, rows_skipped=0)
+    assert warehouse.read("bucketed_readings").count() == 4
+
+
+def test_two_runs_keep_one_admissible_reading_of_every_key(spark, data_dir):
+    admissible = connect(data_dir).sql(f"SELECT epoch(ts), * EXCLUDE ts FROM ({ingestion.ADMISSIBLE_READINGS_SQL})")
+    admissible = set(admissible.fetchall())
+    kept = rows_of(ingestion.stream_temporal_dedup(spark, data_dir).withColumn("ts", F.unix_seconds("ts")))
+    assert set(kept) <= admissible
+    assert len(kept) == len({row[:2] for row in kept}) == len({row[:2] for row in admissible})
+
+
 def test_deduplication_works_on_a_batch_too():
     kept = first_per_bucket(readings_at("40", "55", "50"), ["reading_id"])
     assert rows_of(kept, "ts", "reading_id") == [(at("2025-05-09 10:40"), 0), (at("2025-05-09 10:50"), 1)]

@@ -134,3 +134,9 @@ def test_a_write_leaves_the_session_settings_as_they_were(spark, table):
     before = spark.conf.getAll
     table.overwrite(frame(PAIRS, [(1, 10)]))
     assert spark.conf.getAll == before
+
+
+def test_plain_sql_reads_what_the_library_reads(spark, table, daily):
+    assert rows_of(spark.sql(table.as_sql())) == []
+    daily.upsert(frame(GOLD, [(1, TUESDAY, 7), (1, WEDNESDAY, 8)]), ["station_id", "ts"])
+    assert rows_of(spark.sql(daily.as_sql())) == [(1, MONDAY, 1), (1, TUESDAY, 7), (1, WEDNESDAY, 8), (2, TUESDAY, 3)]
