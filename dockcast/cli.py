@@ -34,10 +34,12 @@ def _ingest(
     landing_format: str,
     now: datetime | None,
     recover_late: bool,
+    batch_bytes: int | None,
     **rules: bool | datetime | None,
 ) -> None:
     """Load new snapshot files into bronze and silver, and overwrite gold."""
-    run_ingestion(warehouse, landing, checkpoints, landing_format, SnapshotRules(**rules), now, recover_late)
+    chosen = SnapshotRules(**rules)
+    run_ingestion(warehouse, landing, checkpoints, landing_format, chosen, now, recover_late, batch_bytes)
 
 
 def _check_landing(warehouse: Warehouse, landing: str, landing_format: str) -> None:
@@ -112,6 +114,7 @@ _FLAG = {"action": "store_true"}
 _ARGUMENTS = {
     "--catalog": {"required": True, "help": "folder that holds the deployments"},
     "--schema": {"required": True, "help": "name of the deployment"},
+    "--publish-as": {"help": "afterwards, make all tables views in this database of Spark's catalog"},
     "--landing": {"required": True, "help": "folder in which snapshots arrive"},
     "--landing-format": {"choices": LANDING_FORMATS, "default": "json", "help": "single files, or a table of them"},
     "--checkpoints": {"required": True, "help": "folder for the streams' checkpoints"},
@@ -119,9 +122,11 @@ _ARGUMENTS = {
     "--time-from-prefix": _FLAG | {"help": "read the time from a name's first 19 characters"},
     "--exclude-loose-bikes": _FLAG | {"help": "drop the places that are, or may be, loose bikes"},
     "--recover-late": _FLAG | {"help": "also add the buckets that were dropped as late; reads all of bronze"},
+    "--batch-bytes": {"type": int, "help": "save bronze's progress after every so many bytes of files"},
     "--start": {"type": datetime.fromisoformat, "help": "ignore snapshots taken before this time"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock (default: the present)"},
-    "--station-id": {"type": int, "help": "configure this station only"},
+    "--station-id": {"type": int, "help": "work on this station's model only"},
+    "--evaluation-end": {"type": datetime.fromisoformat, "help": "ignore observations after this time"},
     "--train-cutoff": {"help": "end of the training period (default: each model's own)"},
     "--force-retrain": _FLAG | {"default": None, "help": "retrain baselines that exist"},
     "--target": {"help": "deployment target, such as prod or dev"},
@@ -139,22 +144,20 @@ _ARGUMENTS = {
 
 _LANDING = ["--landing", "--landing-format"]
 _RULES = ["--fail-on-invalid-name", "--time-from-prefix", "--exclude-loose-bikes", "--start"]
+_TRAINING = ["--train-cutoff", "--evaluation-end", "--station-id", "--now"]
 # The commands that work on a warehouse, each with its function and the arguments that it passes on.
 _JOBS: dict[str, tuple[Callable[..., object], list[str]]] = {
-    "ingest": (_ingest, [*_LANDING, "--checkpoints", *_RULES, "--now", "--recover-late"]),
+    "ingest": (_ingest, [*_LANDING, "--checkpoints", *_RULES, "--now", "--recover-late", "--batch-bytes"]),
     "check-landing": (_check_landing, _LANDING),
     "attach": (_attach, ["table", "path"]),
     "rebuild-gold": (_rebuild_gold, []),
     "closest-stations": (_closest_stations, []),
     "configure": (configure_models, ["--target", "--station-id"]),
-    "training-chain": (
-        run_training_chain,
-        ["--train-cutoff", "--force-retrain", "--target", "--force-promotion", "--now"],
-    ),
-    "baseline": (run_baseline, ["--train-cutoff", "--force-retrain", "--now"]),
-    "train": (run_training, ["--train-cutoff", "--now"]),
-    "promote": (run_promotion, ["--target"]),
-    "validate": (run_validation, ["--force-promotion"]),
+    "training-chain": (run_training_chain, [*_TRAINING, "--force-retrain", "--target", "--force-promotion"]),
+    "baseline": (run_baseline, [*_TRAINING, "--force-retrain"]),
+    "train": (run_training, _TRAINING),
+    "promote": (run_promotion, ["--target", "--station-id"]),
+    "validate": (run_validation, ["--force-promotion", "--station-id"]),
     "register-freshest": (register_freshest, []),
     "infer": (run_inference, ["--now"]),
     "merge-backlog": (_merge_backlog, []),
@@ -171,7 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockcast", description="Ingest, forecast and monitor bike-share feeds.")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of where spark-submit points")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    commands = {name: (run, ["--catalog", "--schema", *arguments]) for name, (run, arguments) in _JOBS.items()}
+    shared = ["--catalog", "--schema", "--publish-as"]
+    commands = {name: (run, [*shared, *arguments]) for name, (run, arguments) in _JOBS.items()}
     commands["query"] = (_query, ["name", "data_dir", "--output", "--rows"])
     commands["queries"] = (_list_queries, [])
     for name, (run, arguments) in commands.items():
@@ -195,5 +199,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(local_cores)
     if run is _query:
         run(spark, **options)
-    else:
-        run(Warehouse(spark, options.pop("catalog"), options.pop("schema")), **options)
+        return
+    warehouse, database = Warehouse(spark, options.pop("catalog"), options.pop("schema")), options.pop("publish_as")
+    run(warehouse, **options)
+    if database:
+        warehouse.publish(database)

@@ -12,6 +12,7 @@ from dockcast.jobs.registry import Registry
 from dockcast.models.scoring import MODEL, forecast_next_day
 from dockcast.operators.predictions import KEY, ambiguous_batches, last_delivered
 from dockcast.operators.registry import CHAMPION
+from dockcast.operators.skew import salted_join
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 
@@ -34,8 +35,8 @@ def run_inference(warehouse: Warehouse, now: datetime | None = None) -> Inferenc
     predictions.create_if_missing()
 
     champions = registry.serving(CHAMPION).select("station_id", "model_version", *MODEL)
-    forecasts = materialize(forecast_next_day(champions, now, registry.holidays()))
     first, last = grid_bounds(now)
+    forecasts = materialize(forecast_next_day(champions, now, registry.holidays([first.year, last.year])))
     stamped = forecasts.withColumns({"prediction_date": F.lit(now), "batch_id": F.lit(None).cast("long")})
     predictions.upsert(stamped, KEY, days={first.date(), last.date()})
 
@@ -53,5 +54,6 @@ def merge_backlog(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     predictions = warehouse.table("predictions")
     predictions.create_if_missing()
     rejected = warehouse.table("rejected_batches").overwrite(ambiguous_batches(batches))
-    predictions.upsert(materialize(last_delivered(batches.join(rejected, "batch_id", "left_anti"))), KEY)
+    accepted = salted_join(batches, rejected, ["batch_id"], F.struct(*KEY), rows_per_salt=1_000_000, how="left_anti")
+    predictions.upsert(materialize(last_delivered(accepted)), KEY)
     return rejected

@@ -1,5 +1,6 @@
 """The model registry of a warehouse, as the jobs read and write it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from uuid import uuid4
@@ -7,13 +8,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.functions.clock import utc_date
 from dockcast.models.scoring import MODEL
 from dockcast.operators.holidays import holiday_dates, statutory_holidays
 from dockcast.operators.registry import FINISHED, aliased_versions, station_models, with_test_error
 from dockcast.sources.warehouse import Warehouse
 
-_STATUTORY_YEARS = (2017, 2101)
-
 
 def new_run_ids() -> Column:
     """A new ``run_id`` per ``model_name``. A task that is tried again arrives at the same ids."""
@@ -55,12 +55,18 @@ class Registry:
         """The named pointers to versions."""
         return self.warehouse.read("model_aliases")
 
-    def holidays(self) -> list[date]:
-        """The holidays that models know: the ``public_holidays`` table or, without one, the statutory rule."""
+    def holidays(self, years: Sequence[int] | None = None) -> list[date]:
+        """The holidays that models know: the ``public_holidays`` table or, without one, the statutory rule.
+
+        The rule is applied to some ``years``, by default to those that occur in gold.
+        """
         if self.warehouse.has("public_holidays"):
             return holiday_dates(self.warehouse.read("public_holidays"))
-        years = self.warehouse.spark.range(*_STATUTORY_YEARS).select(F.col("id").cast("int").alias("year"))
-        return holiday_dates(statutory_holidays(years))
+        if years is None:
+            wanted = self.warehouse.read("gold").select(F.year(utc_date("ts"))).distinct()
+        else:
+            wanted = self.warehouse.spark.range(1).select(F.explode(F.lit(list(years))))
+        return holiday_dates(statutory_holidays(wanted.toDF("year")))
 
     def aliased(self, alias_name: str) -> DataFrame:
         """The stored versions under an alias, with the ``test_mae`` of their runs."""

@@ -3,6 +3,9 @@
 Every task covers all models of ``model_configs`` and takes its input from the warehouse. Parameters
 that are given override the configured ones for all models. A task stores its decisions in a table
 before it changes the registry, and returns that table.
+
+With a ``station_id``, a task touches that station's model alone. With an ``evaluation_end``, later
+observations are ignored, so that runs of different days can be compared over the same period.
 """
 
 import logging
@@ -77,12 +80,15 @@ def run_baseline(
     train_cutoff: str | None = None,
     force_retrain: bool | None = None,
     now: datetime | None = None,
+    station_id: int | None = None,
+    evaluation_end: datetime | None = None,
 ) -> DataFrame:
     """Register the training mean as Baseline of every model that has none, or that is forced to retrain.
 
     Returns:
         ``baseline_outcomes``: per model 'skipped', 'no_data' or 'trained', and the figures if trained.
     """
+    warehouse = _narrowed(warehouse, station_id, evaluation_end)
     registry = Registry(warehouse)
     configs = with_overrides(registry.configs, train_cutoff=train_cutoff, force_retrain=force_retrain)
     baselines = registry.aliases.where(F.col("alias_name") == BASELINE).select("model_name", "alias_name")
@@ -120,12 +126,15 @@ def run_training(
     train_cutoff: str | None = None,
     settings: TreeSettings = DEFAULT_SETTINGS,
     now: datetime | None = None,
+    station_id: int | None = None,
+    evaluation_end: datetime | None = None,
 ) -> DataFrame:
     """Fit boosted trees for every model, save them in ``run_models`` and log a run for each.
 
     Returns:
         The new rows of ``run_models``: each model with its cutoff, row counts and errors.
     """
+    warehouse = _narrowed(warehouse, station_id, evaluation_end)
     registry = Registry(warehouse)
     cutoffs = with_cutoffs(with_overrides(registry.configs, train_cutoff=train_cutoff), now)
     models = train_and_test(observed(warehouse.read("gold")), cutoffs, registry.holidays(), settings)
@@ -137,13 +146,13 @@ def run_training(
     return saved
 
 
-def run_promotion(warehouse: Warehouse, target: str | None = None) -> DataFrame:
+def run_promotion(warehouse: Warehouse, target: str | None = None, station_id: int | None = None) -> DataFrame:
     """Make each model's latest run its Challenger if it is no worse than the Baseline, or on a dev target.
 
     Returns:
         ``promotion_outcomes``: the decision per model.
     """
-    registry = Registry(warehouse)
+    registry = Registry(_narrowed(warehouse, station_id))
     configs = with_overrides(registry.configs, deploy_target=target)
     outcomes = warehouse.table("promotion_outcomes").overwrite(
         challenger_decisions(configs, registry.runs, registry.versions, registry.aliases)
@@ -155,14 +164,16 @@ def run_promotion(warehouse: Warehouse, target: str | None = None) -> DataFrame:
     return outcomes
 
 
-def run_validation(warehouse: Warehouse, force_promotion: str | None = None) -> DataFrame:
+def run_validation(
+    warehouse: Warehouse, force_promotion: str | None = None, station_id: int | None = None
+) -> DataFrame:
     """Make each Challenger the Champion if its error is lower and it can score all of gold, or if forced.
 
     Returns:
         ``validation_outcomes``: both checks and the decision per model with a Challenger.
     """
     registry = Registry(warehouse)
-    configs = with_overrides(registry.configs, force_promotion=force_promotion)
+    configs = with_overrides(_narrowed(warehouse, station_id).read("model_configs"), force_promotion=force_promotion)
     cells = distinct_cells(warehouse.read("gold"), registry.holidays())
     challengers = with_can_predict(registry.aliased(CHALLENGER), cells)
     outcomes = warehouse.table("validation_outcomes").overwrite(
@@ -183,16 +194,18 @@ def run_training_chain(
     force_promotion: str | None = None,
     settings: TreeSettings = DEFAULT_SETTINGS,
     now: datetime | None = None,
+    station_id: int | None = None,
+    evaluation_end: datetime | None = None,
 ) -> ChainOutcome:
     """Run baseline, training, promotion and validation in order, on one clock.
 
     A task that fails raises, and the later ones do not run.
     """
     now = as_utc(now)
-    baselines = run_baseline(warehouse, train_cutoff, force_retrain, now)
-    trainings = run_training(warehouse, train_cutoff, settings, now)
-    promotions = run_promotion(warehouse, target)
-    return ChainOutcome(baselines, trainings, promotions, run_validation(warehouse, force_promotion))
+    baselines = run_baseline(warehouse, train_cutoff, force_retrain, now, station_id, evaluation_end)
+    trainings = run_training(warehouse, train_cutoff, settings, now, station_id, evaluation_end)
+    promotions = run_promotion(warehouse, target, station_id)
+    return ChainOutcome(baselines, trainings, promotions, run_validation(warehouse, force_promotion, station_id))
 
 
 def register_freshest(warehouse: Warehouse) -> DataFrame:
@@ -212,6 +225,17 @@ def register_freshest(warehouse: Warehouse) -> DataFrame:
     return outcomes
 
 
+def _narrowed(warehouse: Warehouse, station_id: int | None, evaluation_end: datetime | None = None) -> Warehouse:
+    if station_id is not None:
+        is_own = F.col("station_id") == station_id
+        own = {name: warehouse.read(name).where(is_own) for name in ("model_configs", "gold") if warehouse.has(name)}
+        warehouse = warehouse.with_views(**own)
+    if evaluation_end is not None:
+        gold = warehouse.read("gold").where(F.col("ts") <= F.lit(as_utc(evaluation_end)))
+        warehouse = warehouse.with_views(gold=gold)
+    return warehouse
+
+
 def _log_outcomes(task: str, outcomes: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         log.info("%s: %s", task, dict(outcomes.groupBy("outcome").count().collect()))

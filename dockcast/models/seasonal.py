@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from dockcast.functions.clock import BUCKET, BUCKETS_PER_DAY, DAY, WEEK, grid_bounds, grid_times
 from dockcast.models.tasks import per_station
 
-# Counts are clipped to these quantiles of their station, against sensor glitches such as 255.
-_CLIPPING = (0.005, 0.995)
 # The epoch was a Thursday, so its week's third and fourth days are the weekend.
 _WEEKEND = (2, 3)
 _TREND_PENALTY_PER_ROW = 0.5
@@ -26,11 +24,20 @@ _WAVE_PENALTY = 10.0
 
 @dataclass(frozen=True)
 class SeasonalSettings:
-    """The number of sine and cosine pairs per cycle, and the share of outcomes that an interval should hold."""
+    """How a model is fitted. The settings are saved with it.
+
+    Args:
+        daily_order: The number of sine and cosine pairs of the daily cycle.
+        weekly_order: The same for the weekly cycle.
+        interval_width: The share of outcomes that an interval should hold.
+        clipped_share: This share of a station's counts at either end is clipped for the fit, against sensor
+            glitches such as 255. With 0 the counts are fitted as they are.
+    """
 
     daily_order: int = 4
     weekly_order: int = 3
     interval_width: float = 0.8
+    clipped_share: float = 0.005
 
 
 DEFAULT_SETTINGS = SeasonalSettings()
@@ -69,7 +76,7 @@ def fit_seasonal(history: DataFrame, settings: SeasonalSettings = DEFAULT_SETTIN
         terms = terms * (needs <= seconds[-1] - seconds[0])
         penalties = np.full(len(needs), _WAVE_PENALTY)
         penalties[:2] = 0, _TREND_PENALTY_PER_ROW * len(bikes)
-        clipped = bikes.clip(*np.quantile(bikes, _CLIPPING))
+        clipped = bikes.clip(*np.quantile(bikes, (settings.clipped_share, 1 - settings.clipped_share)))
         coefficients = np.linalg.solve(terms.T @ terms + np.diag(penalties), terms.T @ clipped)
         below, above = np.quantile(bikes - terms @ coefficients, (tail, 1 - tail))
         yield {

@@ -28,7 +28,9 @@ def test_from_snapshot_files_to_quality_metrics(warehouse, job, tmp_path, capsys
     job("configure", "--station-id", "2")
     job("training-chain", "--train-cutoff", "2025-02-08")
     job("infer", "--now", "2025-02-10")
-    job("monitor")
+    job("monitor", "--publish-as", "bikes")
+    for name in ("gold", "predictions", "model_versions", "quarantine"):
+        assert rows_of(warehouse.spark.table(f"bikes.{name}")) == rows_of(warehouse.read(name))
     assert rows_of(warehouse.read("closest_stations")) == [(1, [2], [751]), (2, [1], [751])]
     accurate = warehouse.read("quality_daily").where("mae < 1")
     assert rows_of(accurate, "station_id", "model_version", "n") == [(2, "2", 4)]

@@ -1,16 +1,27 @@
 """Fitted models, measured on held-out observations and against plain pandas versions."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast.functions.calendar import FEATURES
-from dockcast.jobs.experiments import run_pooled_training
+from dockcast.jobs.experiments import run_next_hour_training, run_pooled_training, run_seasonal_forecasts, run_tuning
+from dockcast.jobs.registry import Registry
+from dockcast.jobs.training import configure_models, run_training_chain
 from dockcast.models.boosting import train_and_test
 from dockcast.models.clusters import cluster_profiles
-from dockcast.models.pooled import NEXT_HOUR_INPUTS, PooledModel, calendar_examples, next_hour_examples, station_habits
-from dockcast.models.seasonal import fit_seasonal, forecast_seasonal
+from dockcast.models.pooled import (
+    NEXT_HOUR_INPUTS,
+    PooledModel,
+    calendar_examples,
+    next_hour_examples,
+    station_habits,
+    without_glitches,
+)
+from dockcast.models.seasonal import SeasonalSettings, fit_seasonal, forecast_seasonal
 from dockcast.plans import inference, training
 from dockcast.plans.common import CUTOFF, read_holidays, read_observations, read_table
 from dockcast.plans.shared_sql import CALENDAR, OBSERVATIONS
@@ -227,3 +238,72 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(n_shapes):
     shapes = [*range(n_shapes), *[0] * 10 * n_shapes]
     profiles = frame("station_id bigint, profile array<double>", enumerate(np.eye(24)[shapes].tolist()))
     assert rows_of(cluster_profiles(profiles)) == [(station, shape, 0.0) for station, shape in enumerate(shapes)]
+
+
+def hourly(counts_by_station: dict[int, list[int]], start: str = "2025-04-21"):
+    """Gold with one count an hour."""
+    rows = [(station, *entry) for station, counts in counts_by_station.items() for entry in enumerate(counts)]
+    return frame(GOLD, [(station, at(start) + timedelta(hours=hours), bikes) for station, hours, bikes in rows])
+
+
+def test_the_next_hour_model_learns_large_swings_and_can_be_loaded(spark, warehouse):
+    gold = hourly({1: [0, 40] * 48})
+    neighbours = frame("station_id bigint, neighbour_rank int, other_station_id bigint", [])
+    run = run_next_hour_training(warehouse.with_views(gold=gold), neighbours, CUTOFF)
+    assert rows_of(warehouse.read("model_runs"), "test_mae") == [(pytest.approx(0, abs=0.01),)]
+
+    model = PooledModel.load(spark, run.model_path)
+    again = model.predict(next_hour_examples(gold, neighbours, model.habits, [date(2025, 4, 21)]))
+    assert set(rows_of(run.predictions, *KEY, "prediction")) < set(rows_of(again, *KEY, "prediction"))
+
+
+def test_a_glitch_is_judged_by_its_own_station():
+    rows = [(station, top * (n % 2), 0) for station, top in ((1, 20), (2, 200)) for n in range(500)]
+    examples = frame("station_id bigint, bikes bigint, bikes_1h bigint", [*rows, (1, 255, 3), (1, 3, 255), (2, 255, 3)])
+    assert rows_of(examples.exceptAll(without_glitches(examples))) == [(1, 3, 255), (1, 255, 3)]
+    assert without_glitches(examples, glitch_share=0).count() == 1003
+
+
+def test_the_habits_of_a_very_small_station_reach_the_model():
+    gold = hourly({1: [1] + [0] * 23})
+    offsets = rows_of(calendar_examples(gold, station_habits(gold, []), []), "usual_offset")
+    assert offsets[-1] == (pytest.approx((1 - 1 / 24) / 7),)
+
+
+def test_statutory_holidays_follow_the_years_of_the_data(warehouse):
+    registry = Registry(warehouse.with_views(gold=hourly({1: [1, 2]}, "2010-12-31 23:00")))
+    assert {day.year for day in registry.holidays()} == {2010, 2011}
+    assert date(2200, 12, 25) in registry.holidays([2200])
+
+
+def test_seasonal_models_are_saved_with_their_settings(warehouse):
+    gold, settings = hourly({1: [2, 4, 255]}), SeasonalSettings(clipped_share=0)
+    forecasts = run_seasonal_forecasts(warehouse.with_views(gold=gold), CUTOFF, settings)
+    saved = warehouse.read("seasonal_models")
+    assert rows_of(saved, "station_id", "n_observations", "daily_order", "clipped_share") == [(1, 3, 4, 0)]
+    assert rows_of(forecast_seasonal(saved, CUTOFF), "yhat") == rows_of(forecasts, "yhat") == [(87.0,)] * 144
+
+
+def test_tuning_saves_its_trials_and_the_chosen_model(warehouse):
+    result = run_tuning(warehouse.with_views(gold=hourly({1: [*range(24)] * 4})), at("2025-04-23"), CUTOFF)
+    setting = ["station_id", "max_depth", "n_trees"]
+    assert rows_of(warehouse.read("tuning_trials"), "n_fit", "n_validation") == [(49, 24)] * 4
+    saved = warehouse.read("tuned_models").where("size(trees) = n_trees")
+    assert rows_of(saved, *setting, "test_mae") == rows_of(result.where("chosen"), *setting, "test_mae")
+
+
+def test_one_station_is_retrained_and_evaluated_up_to_an_end(warehouse):
+    warehouse = warehouse.with_views(gold=hourly({1: [4, 4, 6, 99], 2: [1, 1, 1, 3]}, "2025-04-23 23:00"))
+    configure_models(warehouse)
+    run_training_chain(warehouse, "2025-04-24")
+
+    def of_other_station() -> list:
+        tables = ("model_runs", "model_versions", "model_aliases", "version_tags")
+        return [rows_of(warehouse.read(name).where("model_name = 'station_2'")) for name in tables]
+
+    before = of_other_station()
+    chain = run_training_chain(warehouse, "2025-04-24", True, station_id=1, evaluation_end=at("2025-04-24 01:00"))
+    for logged in (chain.baselines, chain.trainings):
+        assert rows_of(logged, "model_name", "n_test", "test_mae") == [("station_1", 1, 2.0)]
+    assert rows_of(chain.validations, "model_name", "champion_version") == [("station_1", "4")]
+    assert of_other_station() == before
