@@ -178,7 +178,7 @@ class AttentionModel:
         self._class_totals = emissions.sum(axis=0, dtype=np.float64).astype(np.float32)
 
     def state(self) -> np.ndarray:
-        """All that has been learned as one vector, on a scale at which the vectors of several copies can be averaged."""
+        """All that has been learned as one vector, on a scale at which several copies can be averaged."""
         self._smooth()
         arrays = [*self.parameters.values(), *self._squares.values(), np.float32([self.n_steps])]
         return np.concatenate([array.ravel() for array in arrays])

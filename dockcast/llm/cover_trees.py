@@ -122,8 +122,9 @@ class DualTreeSearch:
     def _upper_bounds(self, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
         """The most that a point of each query node can score with a point of each data node."""
         queries, data = self._queries, self._data
-        query, query_radius, query_reach = queries.centres(asking), queries.radii[asking, None], queries.reaches[asking, None]
-        centre, radius, reach = data.centres(offered), data.radii[offered], data.reaches[offered]
+        query, centre = queries.centres(asking), data.centres(offered)
+        query_radius, radius = queries.radii[asking, None], data.radii[offered]
+        query_reach, reach = queries.reaches[asking, None], data.reaches[offered]
         query_norm, norm = np.linalg.norm(query, axis=1, keepdims=True), np.linalg.norm(centre, axis=1)
         by_offsets = query @ centre.T + query_radius * norm + radius * query_norm + query_radius * radius
         apart = np.maximum(_distances(query, centre) - query_radius - radius, 0)

@@ -45,7 +45,9 @@ class LicenseRules:
     exact_up_to: int = 12
 
 
-def scan_licenses(docs: DataFrame, rules: LicenseRules = LicenseRules(), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, rules: LicenseRules = LicenseRules(), keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The columns ``keep``, ``n_words``, the spans of ``mentions`` and ``notices``, their ``labels``, and a ``score``.
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z lower-cased. The score is that of the

@@ -56,7 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     rows = pieces.select(carried(pieces, "sequence_id", "offset"), F.col("length").cast("long"))
     rows = materialize(rows.withColumn("draw", F.xxhash64("carried")))
     demand = np.zeros(capacity + 1, np.int64)
-    for length, n_pieces in rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, n_pieces in rows.groupBy(valid_length).count().collect():
         if length is None:
             raise ValueError(f"{n_pieces} pieces have no length between 1 and {capacity}")
         demand[length] = n_pieces

@@ -42,7 +42,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, components_per_tree:
     """
     if k < 1:
         raise ValueError("k must be positive")
-    sides = [materialize(side.select(F.col("vec_id").cast("long"), "vector").dropna().distinct()) for side in (queries, data)]
+    columns = [F.col("vec_id").cast("long"), "vector"]
+    sides = [materialize(side.select(columns).dropna().distinct()) for side in (queries, data)]
     counts, widths = zip(*(side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides))
     width = max(width or 1 for width in widths)
     n_blocks, n_shards = (max(1, ceil(count * max(width, k) / components_per_tree)) for count in counts)

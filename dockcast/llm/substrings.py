@@ -104,7 +104,8 @@ def remove_repeated_passages(
     repeated = candidates.groupBy("shard").applyInArrow(_group_exactly, "to_block bigint, windows binary")
     cut = with_blocks(repeated, lambda rows, answers: steps.cut_block(rows, answers), result)
     text = F.when(~F.col("is_null"), F.col("text").cast("string")).alias("text")
-    return cut.select("carried.*", text, *added.names).select(*map(named, docs.drop(*added.names).columns), *added.names)
+    columns = [*docs.drop(*added.names).columns, *added.names]
+    return cut.select("carried.*", text, *added.names).select(*map(named, columns))
 
 
 class _Block:

@@ -59,9 +59,8 @@ def fit_toxicity(
 
     examples = map_texts(sample, present, "features array<int>", ["toxic"]).toArrow()
     found = examples["features"].combine_chunks()
-    weights, bias = _fit_logistic(
-        pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy(), examples["toxic"].to_numpy(), len(features)
-    )
+    columns = [pc.list_parent_indices(found), found.flatten(), examples["toxic"]]
+    weights, bias = _fit_logistic(*(column.to_numpy() for column in columns), len(features))
     return ToxicityModel(restorer, {name: weight for name, weight in zip(features, weights.tolist()) if weight}, bias)
 
 
@@ -92,7 +91,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(size)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text")))
+    texts = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("draw")))
     # Many texts may share an id, so the bound is applied to the texts too.
     return texts.join(F.broadcast(texts.select("draw").orderBy("draw").limit(size)), "draw", "left_semi")
 
@@ -123,7 +122,8 @@ def _telling_features(sample: DataFrame, most_features: int) -> list[str]:
             features = pa.concat_arrays(list(_stems(Words(restored, ALPHANUMERIC).array().unique()))).unique()
             texts, found = _occurrences(restored, features)
             in_toxic = found[rows["toxic"].to_numpy()[texts] == 1]
-            yield record_batch([features, *(np.bincount(some, None, len(features)) for some in (found, in_toxic))], schema)
+            n_docs, n_toxic = (np.bincount(some, minlength=len(features)) for some in (found, in_toxic))
+            yield record_batch([features, n_docs, n_toxic], schema)
 
     rate = sample.agg((F.coalesce(F.sum("toxic"), F.lit(0)) + _PRIOR) / (F.count("*") + 1)).first()[0]
     counts = sample.mapInArrow(count, _FEATURE_COUNTS).groupBy("feature").sum().toDF("feature", "n_docs", "n_toxic")
@@ -134,8 +134,10 @@ def _telling_features(sample: DataFrame, most_features: int) -> list[str]:
     return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(most_features).collect()]
 
 
-def _fit_logistic(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Adagrad. No weight is negative, so harmless words cannot excuse a text."""
+def _fit_logistic(
+    texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, n_features: int
+) -> tuple[np.ndarray, float]:
+    """Ridge logistic regression by RMSprop. No weight is negative, so harmless words cannot excuse a text."""
     values, squares = np.zeros(n_features + 1), np.full(n_features + 1, 1e-6)
     values[-1] = np.log((toxic.sum() + _PRIOR) / (len(toxic) - toxic.sum() + 1 - _PRIOR))
     for _ in range(_N_STEPS):

@@ -56,13 +56,15 @@ def plain_ids(text: str | None) -> list[int]:
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Ids and texts with nulls, blanks, strange white space, copies, shared passages and one very long text."""
     passage, original = prose(100, 60), prose(101, 400)
-    texts = [None, "", " \t\n\v\f\r", "one", "Two WORDS", "a\xa0b c \x85 ÉÀ \x00 日本語 😀 <|endoftext|> it's  \n x "]
+    texts = [None, "", " \t\n\v\f\r", "one", "Two WORDS"]
+    texts += ["a\xa0b\u2003c \x85 ÉÀ \x00 日本語 😀 <|endoftext|> it's  \n x "]
     texts += [prose(seed, 10 + 9 * seed) for seed in range(30)]
     texts += [original, original, original.upper(), f"{original} Tail.", original.replace(" ", " \t ")]
-    texts += [f"{prose(102, 40)} {passage}", f"  {passage}\n{prose(103, 40)}\n", f"{prose(104, 9)} {passage} {prose(105, 9)}"]
+    texts += [f"{prose(102, 40)} {passage}", f"  {passage}\n{prose(103, 40)}\n"]
+    texts += [f"{prose(104, 9)} {passage} {prose(105, 9)}"]
     texts += ["again " * 90, f"{prose(106, 50)}\n" * 2, "a | b | c | d | #$ <e> " * 9, prose(107, 30_000)]
-    twice = (900, prose(108, 70))
-    return [*enumerate(texts), twice, twice, (900, prose(109, 50)), (None, prose(110, 45)), (None, None), (-3, original)]
+    one_id = [(900, prose(108, 70)), (900, prose(108, 70)), (900, prose(109, 50))]
+    return [*enumerate(texts), *one_id, (None, prose(110, 45)), (None, None), (-3, original)]
 
 
 def corpus(rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
@@ -75,7 +77,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("extra").alias(name) for name in _CLASHING.split()))
 
 
-def write_tables(folder: Path, rows: Iterable[tuple] = (), labels: Iterable[tuple] = (), vectors: Iterable[tuple] = ()) -> str:
+def write_tables(
+    folder: Path, rows: Iterable[tuple] = (), labels: Iterable[tuple] = (), vectors: Iterable[tuple] = ()
+) -> str:
     """Write the tables that the queries read. Half the documents have one source, and some have none."""
     sources = ["big", "small", "big", None, "big", "other"]
     documents = [(doc_id, text, None, sources[(doc_id or 0) % 6], text and len(text) or None) for doc_id, text in rows]

@@ -77,7 +77,7 @@ def plain_unigram_scores(rows: list[tuple], training: list[str | None]) -> list[
     denominator = counts.total() + len(counts) + 1
     found = [(key, [counts[token] for token in tokens(text)]) for key, text in rows]
     return [
-        (key, len(own), sum(map(bool, own)), counts.total(), sum(math.log10((count + 1) / denominator) for count in own))
+        (key, len(own), sum(map(bool, own)), counts.total(), sum(math.log10((n + 1) / denominator) for n in own))
         for key, own in found
     ]
 

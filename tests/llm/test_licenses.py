@@ -35,7 +35,8 @@ def test_statistics_and_matches_agree_with_brute_force(sequences, text):
 
 def test_every_notice_gets_its_own_label_and_not_that_of_a_relative():
     texts = [f"{prose(1, 30)}\n{notice.text}\n{prose(2, 30)}" for notice in NOTICES]
-    found = rows_of(scan_licenses(corpus(enumerate(texts))), "doc_id", "notices.label", "notices.start", "notices.coverage")
+    scanned = scan_licenses(corpus(enumerate(texts)))
+    found = rows_of(scanned, "doc_id", "notices.label", "notices.start", "notices.coverage")
     assert found == [(number, [notice.label], [30], [1.0]) for number, notice in enumerate(NOTICES)]
 
 
@@ -54,8 +55,9 @@ def test_matches_are_chained_across_edits_but_only_in_order():
 
 
 def test_phrases_in_odd_documents(spark, tmp_path):
-    texts = ["CC-BY cc_by CC BY", "mit\nLICENSE apache license", "émit license, mit licenses, cc\xa0by", "the mit", "license"]
-    rows = [*odd_rows(), *enumerate([*texts, f"{prose(4, 20_000)} GNU General Public License"], 1000)]
+    texts = ["CC-BY cc_by CC BY", "mit\nLICENSE apache license", "émit license, mit licenses, cc\xa0by"]
+    texts += ["the mit", "license", f"{prose(4, 20_000)} GNU General Public License"]
+    rows = [*odd_rows(), *enumerate(texts, 1000)]
     expected = []
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))

@@ -49,7 +49,7 @@ def test_every_source_meets_its_quota_by_whole_permutations(many_tasks):
     assert 0 < exponent < 1
     for source, total in sizes.items():
         quota = 1.2 * sum(sizes.values()) * total**exponent / sum(size**exponent for size in sizes.values())
-        own = sorted((position, epoch, doc_id, size) for doc_id, name, size, epoch, position, *_ in mixed if name == source)
+        own = sorted((at, epoch, doc_id, size) for doc_id, name, size, epoch, at, *_ in mixed if name == source)
         read = np.cumsum([size for *_, size in own])
         assert abs(read[-1] - quota) <= 20
         assert [position * quota + size / 2 for position, *_, size in own] == pytest.approx(read)
@@ -63,7 +63,7 @@ def test_every_source_meets_its_quota_by_whole_permutations(many_tasks):
 def test_odd_rows_and_clashing_columns():
     rows = [(1, "a", 5), (1, "a", 5), (None, None, 10), (2, "a", 0), (3, "b", None)]
     mixed = mix_sources(with_clashes(frame(SIZED, rows)), Mixture(budget=1))
-    assert rows_of(mixed, "doc_id", "epoch", "weight", "block") == [(doc_id, 0, 0.5, "extra") for doc_id in (1, 1, None)]
+    assert rows_of(mixed, "doc_id", "epoch", "weight", "block") == [(key, 0, 0.5, "extra") for key in (1, 1, None)]
 
 
 def test_odd_documents_and_an_empty_table(spark, odd_dir, empty_dir):

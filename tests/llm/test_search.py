@@ -1,6 +1,7 @@
 """Cover trees against their invariants, and the search against brute force."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ def clustered(n_points: int, width: int, spread: int) -> np.ndarray:
 def brute_force(asking: list[tuple], data: list[tuple], k: int) -> list[tuple]:
     hits = []
     for query_id, query in asking:
-        scored = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in data if vec_id != query_id)
+        scored = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in data if vec_id != query_id)
         hits += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return sorted(hits)
 
@@ -66,7 +67,8 @@ def test_many_trees_and_a_third_of_the_rows_as_copies(many_tasks):
 
 
 def test_odd_vectors(spark, tmp_path):
-    usable = [(0, [1, -0.01]), (20, [0, 0]), (20, [0.5, 2]), (-40, [2.0**24, 1 / 64]), (1, [2.0**24, 1 / 64]), (2, [3]), (3, [])]
+    huge = [2.0**24, 1 / 64]
+    usable = [(0, [1, -0.01]), (20, [0, 0]), (20, [0.5, 2]), (-40, huge), (1, huge), (2, [3]), (3, [])]
     unusable = [(40, None), (60, [1, None]), (4, [math.nan, 1]), (5, [-math.inf, 1]), (6, [1e30, 1]), (None, [1, 1])]
     whole = [(vec_id, [math.floor(64 * component) for component in vector]) for vec_id, vector in usable]
     found = queries.top_k_search(spark, write_tables(tmp_path, vectors=[*usable, *unusable, usable[0]]))

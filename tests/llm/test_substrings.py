@@ -14,18 +14,21 @@ from tests.support.rows import rows_of
 
 
 def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
-    documents = list(map(words_in, texts))
-    windows = [[tuple(words[start : start + window]) for start in range(len(words) - window + 1)] for words in documents]
-    counts = Counter(one for own in windows for one in own)
-    covered = [{start + step for start, one in enumerate(own) if counts[one] > 1 for step in range(window)} for own in windows]
-    return [[word for place, word in enumerate(words) if place not in gone] for words, gone in zip(documents, covered)]
+    def windows(words: list[str]) -> list[tuple]:
+        return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
+
+    counts, kept = Counter(one for text in texts for one in windows(words_in(text))), []
+    for words in map(words_in, texts):
+        gone = {start + step for start, one in enumerate(windows(words)) if counts[one] > 1 for step in range(window)}
+        kept.append([word for place, word in enumerate(words) if place not in gone])
+    return kept
 
 
 def test_odd_documents(spark, odd_dir):
-    expected = [
-        (doc_id, len(words_in(text)), len(words_in(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for (doc_id, text), kept in zip(odd_rows(), kept_words([text for _, text in odd_rows()], 35))
-    ]
+    expected = []
+    for (doc_id, text), kept in zip(odd_rows(), kept_words([text for _, text in odd_rows()], 35)):
+        n_words = len(words_in(text))
+        expected.append((doc_id, n_words, n_words - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest()))
     assert rows_of(queries.substring_dedup(spark, odd_dir)) == in_order(expected)
 
 

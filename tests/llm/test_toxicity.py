@@ -85,7 +85,8 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
 def test_odd_documents_and_labels(spark, odd_dir):
     scores = rows_of(queries.toxicity(spark, odd_dir))
     assert [row[:1] for row in scores] == in_order(row[:1] for row in odd_rows())
-    assert all(held_out is not None and 0 < score < 1 and found == (score >= 0.3) for _, held_out, score, found in scores)
+    assert {held_out for _, held_out, _, _ in scores} == {True, False}
+    assert all(0 < score < 1 and predicted == (score >= 0.3) for _, _, score, predicted in scores)
 
 
 def test_no_labels_and_an_empty_table(spark, empty_dir):
