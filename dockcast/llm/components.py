@@ -1,63 +1,93 @@
 """Connected components of a graph whose edges stay distributed."""
 
+from itertools import cycle
+from math import ceil
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dockcast.llm.frames import look_up
+from dockcast.session import task_count
 from dockcast.sources.scratch import materialize
 
+_STEP_SCHEMA = "node bigint, node_part bigint, target bigint, target_part bigint, root bigint, is_settled boolean"
+
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace some edges by fewer that connect the same nodes: from each node to the smallest one it reaches."""
     nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    one, other = places[: len(left)], places[len(left) :]
-    root = np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
+    root = _smallest_connected(len(nodes), *np.split(places, 2))
     is_member = root != np.arange(len(nodes))
     return nodes[is_member], nodes[root[is_member]]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_part: int = 500_000) -> DataFrame:
     """``node`` and ``root``, the smallest node that it reaches, for every node of two-column edges but the roots.
 
-    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left. That takes
-    O(log² n) steps at worst, and never adds edges. Each step is written to scratch space.
+    Large-star and small-star steps alternate (Kiveris et al., 2014), in their partition-aware form (Park et al.,
+    2016). Nodes are dealt into parts by hash, and a task merges all that the edges of one part connect. Only one node
+    of each part points at a component's root, so even a giant component makes no hot key. Each step is one shuffle,
+    and is written to scratch space.
     """
     one, other = edges.columns
-    edges = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
-    while True:
-        edges, n_raised = _settle(_large_star(edges))
-        edges, n_merged = _settle(_small_star(edges))
-        if not n_raised and not n_merged:
-            return edges
+    edges = materialize(edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target")))
+    n_parts = max(task_count(edges.sparkSession), ceil(edges.count() / edges_per_part))
+    parts = {f"{end}_part": F.pmod(F.xxhash64(end), F.lit(n_parts)) for end in ("node", "target")}
+    edges = edges.where("node != target").withColumns(parts)
+    for moves_larger in cycle([True, False]):
+        edges, is_settled = _star_step(edges, moves_larger)
+        if is_settled:
+            return edges.where("root IS NOT NULL").select("node", "root")
+
 
+def _star_step(edges: DataFrame, moves_larger: bool) -> tuple[DataFrame, bool]:
+    """The edges after one step, and whether no part found anything left to move."""
+    dealt = edges.withColumn("part", F.explode(F.array_distinct(F.array("node_part", "target_part"))))
+    stepped = dealt.groupBy("part").applyInArrow(lambda rows: _merge_part(rows, moves_larger), _STEP_SCHEMA)
+    seen = Observation()
+    stored = materialize(stepped.observe(seen, F.count_if(~F.col("is_settled")).alias("n")).where("node != target"))
+    return stored, not seen.get["n"]
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
+def _merge_part(edges: pa.Table, moves_larger: bool) -> pa.Table:
+    """New edges for a part's own nodes, and for either their larger or their smaller neighbours.
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand the larger neighbours of each node over to its smallest neighbour."""
-    joined = look_up(edges, _smallest_neighbours(edges).withColumnRenamed("node", "root"), "root", "node")
-    return joined.selectExpr("node", "coalesce(smallest, root) AS root", "smallest IS NOT NULL AS moved")
+    An edge between two parts is thus taken care of by exactly one of them. A node points at the smallest connected
+    one of its own part, and that one at the smallest of all. Own nodes also get that ``root``.
+    """
+    ends, end_parts = (np.concatenate([edges[f"node{kind}"], edges[f"target{kind}"]]) for kind in ("", "_part"))
+    nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
+    larger, smaller = np.split(places, 2)
+    parts, root = end_parts[first], _smallest_connected(len(nodes), larger, smaller)
 
+    def targets(members: np.ndarray) -> np.ndarray:
+        _, leaders, group = np.unique(root[members] << 32 | parts[members], return_index=True, return_inverse=True)
+        return np.where(members[leaders][group] == members, root[members], members[leaders][group])
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hand the smaller neighbours of each node over to the smallest of them."""
-    joined = look_up(edges, _smallest_neighbours(edges), "node", "root")
-    return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root", "root != smallest AS moved")
+    is_own = parts == edges["part"][0].as_py()
+    moved = np.union1d(np.flatnonzero(is_own), larger if moves_larger else smaller)
+    target = targets(moved)
+    is_settled = np.array_equal(targets(np.arange(len(nodes)))[larger], smaller)
+    return pa.table(
+        {
+            "node": nodes[moved],
+            "node_part": parts[moved],
+            "target": nodes[target],
+            "target_part": parts[target],
+            "root": pa.array(nodes[root[moved]], mask=~is_own[moved]),
+            "is_settled": np.full(len(moved), is_settled),
+        }
+    )
 
 
-def _settle(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store the distinct edges of a step, and count those that it moved."""
-    seen = Observation()
-    distinct = edges.groupBy("node", "root").agg(F.max("moved").alias("moved"))
-    stored = materialize(distinct.observe(seen, F.count_if("moved").alias("n_moved")).drop("moved"))
-    return stored, seen.get["n_moved"]
+def _smallest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Label nodes by hooking roots onto smaller roots and shortening the paths."""
+    root = np.arange(n_nodes)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    return root

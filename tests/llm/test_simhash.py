@@ -32,7 +32,8 @@ def smallest_reachable(values: np.ndarray, names: np.ndarray, radius: int) -> np
 def drifting_fingerprints() -> np.ndarray:
     """Random walks of one to three bits a step, a crowd that differs in ten bits only, and loners."""
     random = np.random.default_rng(5)
-    flips = np.bitwise_xor.reduce((1 << random.integers(64, size=(4, 60, 3))) * (random.random((4, 60, 3)) < 0.6), axis=2)
+    bits = (1 << random.integers(64, size=(4, 60, 3))) * (random.random((4, 60, 3)) < 0.6)
+    flips = np.bitwise_xor.reduce(bits, axis=2)
     walks = random.integers(-(2**63), 2**63, (4, 1)) ^ np.bitwise_xor.accumulate(flips, axis=1)
     crowd = (random.integers(2, size=(150, 10)) << np.arange(0, 40, 4)).sum(axis=1)
     return np.unique([*walks.ravel(), *crowd, *random.integers(-(2**63), 2**63, 100)])
@@ -65,6 +66,15 @@ def test_links_connect_what_all_close_pairs_would(method):
     assert rows_of(connected_components(links)) == [pair for pair in zip(values, roots) if pair[0] != pair[1]]
 
 
+def test_long_paths_and_a_giant_star_over_many_parts():
+    shuffled = (1000 + np.random.default_rng(0).permutation(150)).tolist()
+    edges = [*zip(range(1, 100), range(99)), *zip(shuffled, shuffled[1:])]
+    edges += [(5000, node) for node in range(2000, 2300)]
+    roots = connected_components(frame("one bigint, other bigint", [*edges, (7, 7), (1, 0)]), edges_per_part=20)
+    members = [*range(1, 100), *range(1001, 1150), *range(2001, 2300), 5000]
+    assert rows_of(roots) == [(node, min(node // 1000 * 1000, 2000)) for node in members]
+
+
 def test_a_hot_key_is_looked_up_in_many_tasks(spark, many_tasks):
     rows = spark.range(3000).select("id", F.greatest(F.col("id") - 2000, F.lit(0)).alias("key"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -76,8 +86,8 @@ def test_a_hot_key_is_looked_up_in_many_tasks(spark, many_tasks):
 
 def test_exactly_one_row_of_each_group_stays():
     text, other = prose(1, 2000), prose(2, 50)
-    rows = [(5, text), (3, f"{text} More."), (None, text), (7, other), (7, other), (7, "Unrelated."), (9, None), (8, "")]
-    docs = with_clashes(corpus([*rows, (None, "No id."), (None, "no ID.")]))
+    rows = [(5, text), (3, f"{text} More."), (None, text), (7, other), (7, other), (7, "Unrelated.")]
+    docs = with_clashes(corpus([*rows, (9, None), (8, ""), (None, "No id."), (None, "no ID.")]))
     kept = rows_of(drop_near_duplicates(docs).select("doc_id", F.lower("text"), "row_key"))
     expected = [(3, f"{text} more."), (7, other), (7, "unrelated."), (8, ""), (None, "no id.")]
     assert kept == in_order((*row, "extra") for row in expected)
