@@ -4,7 +4,10 @@ Everything is a column expression over a single row, so the work needs neither a
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +27,8 @@ BOILERPLATE_PHRASES = (
 
 _SYMBOL = "[#*$%&|<>]"
 _SENTENCE_END = "[.!?…][\"'’”»)\\]]*(?:\\s|$)|[。！？।؟]|:\\s*$"
-_PUNCTUATION_RUN = "[!?#*$%&]{2,}"
-_MENU_SEPARATOR = "[|•·›]| [>»/] "
+_LOUD_MARKS = "!?#*$%&"
+_MENU_SEPARATORS = ("|", "•", "·", "›", " > ", " » ", " / ")
 
 _RESULT_COLUMNS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
@@ -88,17 +91,21 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first rule that a line fails: ``navigation``, ``boilerplate`` or ``punctuation``. Null if it passes."""
     n_words = F.regexp_count(line, F.lit(WORD))
 
-    def abounds(pattern: str, per_word: float) -> Column:
-        return let(F.regexp_count(line, F.lit(pattern)), lambda found: (found >= 2) & (found >= per_word * n_words))
+    def abounds(marks: Sequence[str], pattern: str, per_word: float) -> Column:
+        # Looking for the marks themselves is much cheaper than the pattern, and settles most lines.
+        has_mark = reduce(or_, map(line.contains, marks))
+        return has_mark & (F.regexp_count(line, F.lit(pattern)) >= F.greatest(per_word * n_words, F.lit(2)))
 
-    only_menu = line.rlike(f"(?iU)^\\W*+(?:{_any_of(rules.menu_entries)}\\b\\W*+){{1,20}}+$")
-    is_short = F.size(F.split(F.trim(line), "\\s+", rules.boilerplate_words + 1)) <= rules.boilerplate_words
+    is_menu = abounds(_MENU_SEPARATORS, _any_of(_MENU_SEPARATORS), rules.separators_per_word)
+    only_menu_entries = line.rlike(f"(?iU)^\\W*+(?:{_any_of(rules.menu_entries)}\\b\\W*+){{1,20}}+$")
+    is_short = line.rlike(f"^\\s*+(?:\\S++\\s*+){{0,{rules.boilerplate_words}}}+$")
     has_phrase = F.lower(line).rlike(f"\\b{_any_of(rules.boilerplate_phrases)}\\b")
+    is_loud = abounds(_LOUD_MARKS, f"[{_LOUD_MARKS}]{{2,}}", rules.punctuation_runs_per_word)
     return (
         F.when(~line.rlike(WORD), F.lit(None))
-        .when(abounds(_MENU_SEPARATOR, rules.separators_per_word) | only_menu, "navigation")
+        .when(is_menu | only_menu_entries, "navigation")
         .when(is_short & has_phrase, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | abounds(_PUNCTUATION_RUN, rules.punctuation_runs_per_word), "punctuation")
+        .when(~line.rlike(_SENTENCE_END) | is_loud, "punctuation")
     )
 
 
@@ -132,13 +139,14 @@ def _surplus(values: Column) -> Column:
 
 
 def _word_measures(words: Column, window: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, window)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, window)).alias("key"), start.alias("at"))
-    )
+    def keyed(start: Column) -> Column:
+        key = F.concat_ws(" ", *(words[start + step] for step in range(window)))
+        return F.struct(key.alias("key"), start.alias("at"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - window), keyed)
     # Distinct hashes prove distinct windows, which spares most texts the sort. The others are compared as text.
-    n_repeat_words = F.when((F.size(words) <= window) | (_surplus(hashes) == 0), 0).otherwise(
+    all_distinct = (F.size(words) <= window) | (let(_window_hashes(words, window), _surplus) == 0)
+    n_repeat_words = F.when(all_distinct, 0).otherwise(
         let(F.sort_array(windows), lambda ordered: _covered_words(_repeated_starts(ordered), window))
     )
     return F.struct(
@@ -148,6 +156,19 @@ def _word_measures(words: Column, window: int) -> Column:
     )
 
 
+def _window_hashes(values: Column, window: int, width: int = 1) -> Column:
+    """A hash of each window, from values that stand for ``width`` words each, by doubling that width."""
+    if (step := min(width, window - width)) == 0:
+        return values
+
+    def paired(some: Column) -> Column:
+        n_pairs = F.size(some) - step
+        firsts, seconds = F.slice(some, 1, n_pairs), F.slice(some, 1 + step, n_pairs)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return _window_hashes(let(values, paired), window, width + step)
+
+
 def _repeated_starts(ordered: Column) -> Column:
     def has_twin(one: Column, place: Column) -> Column:
         return (one["key"] == F.get(ordered, place - 1)["key"]) | (one["key"] == F.get(ordered, place + 1)["key"])

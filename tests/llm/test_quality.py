@@ -75,7 +75,8 @@ def test_the_plan_has_no_python_and_no_shuffle_and_measures_once(capsys):
     clean_lines(corpus([(1, "text")])).where("kept").explain()
     plan = capsys.readouterr().out
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert len(re.findall(r"regexp_extract_all\(coalesce\(text#\d+, \), \[\^", plan)) == 1
+    assert plan.count("split(") == 1
 
 
 def test_clashing_columns_and_an_empty_table(spark, empty_dir):
