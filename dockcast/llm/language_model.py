@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import binary_array, flat_bytes
 from dockcast.llm.attention import Architecture, AttentionModel
-from dockcast.llm.tasks import Shared, arrow_schema, map_binary, record_batch, sliced
+from dockcast.llm.tasks import Shared, arrow_schema, map_binary, record_batch, sliced, small_batches
 from dockcast.llm.tokenizing import TOKEN_ID
 
 _CHANGES = "start bigint, n_tokens bigint, change binary"
@@ -92,6 +92,7 @@ def _averaged_state(encoded: DataFrame, model: AttentionModel) -> np.ndarray:
 
     changes = encoded.select(_ids()).mapInArrow(train_copy, _CHANGES).repartition("start").mapInArrow(average, _CHANGES)
     state = model.state()
-    for start, _, change in changes.collect():
-        state[start : start + _VALUES_PER_PART] += np.frombuffer(change, np.float32)
+    with small_batches(encoded.sparkSession):
+        for start, _, change in changes.collect():
+            state[start : start + _VALUES_PER_PART] += np.frombuffer(change, np.float32)
     return state

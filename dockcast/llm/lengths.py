@@ -6,8 +6,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.llm.tasks import stored
 from dockcast.llm.tokenizing import token_counts
-from dockcast.sources.scratch import materialize
 
 _LENGTHS_PER_BAND = 4096
 
@@ -24,7 +24,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     the text is read. Lengths are counted before the shuffle, so a length that most documents share costs nothing.
     """
     lengths = token_counts(docs, (), tokenizer_path).groupBy(F.col("n_tokens").alias("length"))
-    counts = materialize(lengths.agg(F.count("*").alias("n_docs"))).withColumns(
+    counts = stored(lengths.agg(F.count("*").alias("n_docs"))).withColumns(
         {"n_tokens": F.col("length") * F.col("n_docs"), "band": F.floor(F.col("length") / _LENGTHS_PER_BAND)}
     )
     in_band = Window.partitionBy("band").orderBy(F.desc("length"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.frames import carried
-from dockcast.sources.scratch import materialize
+from dockcast.llm.tasks import stored
 
 _RESULT_COLUMNS = ("epoch", "position", "weight", "exponent")
 _BISECTIONS = 50
@@ -80,13 +80,13 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     result does not depend on partitioning. Other columns are carried along, unless a result column has their name.
     """
     draw = F.xxhash64(F.lit(mixture.seed), F.col("carried").cast("string"))
-    rows = materialize(
+    rows = stored(
         docs.where(F.col("n_tokens") > 0)
         .select(carried(docs, *_RESULT_COLUMNS), _source_key(), F.col("n_tokens").cast("long").alias("size"))
         .withColumn("draw", draw)
         .withColumn("block", F.pmod("draw", F.lit(mixture.n_blocks)))
     )
-    blocks = materialize(rows.groupBy("source_key", "block").agg(F.sum("size").alias("block_size")))
+    blocks = stored(rows.groupBy("source_key", "block").agg(F.sum("size").alias("block_size")))
     in_block = Window.partitionBy("source_key", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.sum("size").over(in_block) - F.col("size") / 2
     return (

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.configurations import Configuration, plan_sequences
 from dockcast.llm.frames import carried
-from dockcast.llm.tasks import arrow_schema
+from dockcast.llm.tasks import arrow_schema, stored
 from dockcast.llm.tokenizing import TOKEN_ID, token_ids
-from dockcast.sources.scratch import materialize
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 _PIECES_PER_SHARE = 100_000
@@ -54,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     name. A length that is null or outside 1 to ``capacity``, which :func:`cut_pieces` never gives, is refused.
     """
     rows = pieces.select(carried(pieces, "sequence_id", "offset"), F.col("length").cast("long"))
-    rows = materialize(rows.withColumn("draw", F.xxhash64("carried")))
+    rows = stored(rows.withColumn("draw", F.xxhash64("carried")))
     demand = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, n_pieces in rows.groupBy(valid_length).count().collect():

@@ -13,13 +13,13 @@ from dockcast.llm.quality import clean_lines
 from dockcast.llm.search import quantize, top_k
 from dockcast.llm.simhash import near_duplicate_classes
 from dockcast.llm.substrings import remove_repeated_passages
+from dockcast.llm.tasks import stored
 from dockcast.llm.text import words_of
 from dockcast.llm.tokenizing import Encoder, token_counts, token_ids
 from dockcast.llm.toxicity import fit_toxicity, toxicity_scores
 from dockcast.llm.unigrams import unigram_scores
 from dockcast.session import task_count
 from dockcast.sources.files import is_file
-from dockcast.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,9 +48,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and an attention model, both learned from six sevenths."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = materialize(token_ids(docs.select("*", row_key()), ("doc_id", "row_key")))
+    encoded = stored(token_ids(docs.select("*", row_key()), ("doc_id", "row_key")))
     model = train_model(encoded.where(~_held_out(7)), Encoder().vocabulary_size)
-    scores = model_scores(encoded, model, ("doc_id", "row_key"))
+    scores = stored(model_scores(encoded, model, ("doc_id", "row_key")))
     both = scores.join(unigram_scores(docs, docs.where(~_held_out(7))), "row_key")
     perplexity = F.pow(10, -F.col("score") / F.col("n_subwords")).alias("perplexity")
     return both.select(

@@ -14,8 +14,7 @@ from dockcast.llm.arrays import run_starts
 from dockcast.llm.bk_trees import BKForest
 from dockcast.llm.components import connected_components, spanning_stars
 from dockcast.llm.frames import carried, look_up, row_key
-from dockcast.llm.tasks import map_texts
-from dockcast.sources.scratch import materialize
+from dockcast.llm.tasks import map_texts, stored
 
 _SEED = 42
 _TILE = ("bucket", "tree_shard", "probe_shard")
@@ -61,7 +60,7 @@ def near_duplicate_classes(docs: DataFrame, method: SimHash = SimHash()) -> Data
     Documents with a null id pass links on; a class of only such documents has a null ``component_id``. Other
     columns are not read, and an empty table gives no rows.
     """
-    prints = materialize(fingerprints(docs, method.shingle_words))
+    prints = stored(fingerprints(docs, method.shingle_words))
     members = _with_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), method)
     smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = look_up(members, smallest, "root", "fingerprint").select("fingerprint", "component_id")
@@ -88,9 +87,9 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
 
 def _with_roots(distinct: DataFrame, method: SimHash) -> DataFrame:
     """Add to distinct fingerprints the ``root`` that names their class."""
-    distinct = materialize(distinct)
+    distinct = stored(distinct)
     roots = connected_components(fingerprint_links(distinct, method)).withColumnRenamed("node", "fingerprint")
-    return materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))
+    return stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.nvl("root", "fingerprint")))
 
 
 def fingerprint_links(distinct: DataFrame, method: SimHash = SimHash()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Run numpy code over the texts of a corpus inside Spark tasks, in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,8 +13,12 @@ from pyspark.sql.types import StructType
 
 from dockcast.llm.arrays import portions
 from dockcast.llm.frames import named
+from dockcast.session import session_settings, unless_set
+from dockcast.sources.scratch import materialize
 
 SLICE_BYTES = 4 * 2**20
+# A little under two slices, as a batch ends with the row that takes it over the limit.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7680k"}
 
 
 class Shared[T]:
@@ -33,6 +38,17 @@ class Shared[T]:
         return holder["value"]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand small batches to Python inside a ``with`` block. Spark's own hold 64 MB, of which a task has several."""
+    return session_settings(spark, unless_set(spark, _SMALL_BATCHES))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, in small batches, into the cluster's scratch space, and read them from there."""
+    with small_batches(rows.sparkSession):
+        return materialize(rows)
+
+
 def text_bytes() -> Column:
     """The column ``text`` as UTF-8, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import owners, run_starts
 from dockcast.llm.deobfuscation import Restorer, count_character_grams
-from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced
+from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced, stored
 from dockcast.llm.text import ALPHANUMERIC, Words
-from dockcast.sources.scratch import materialize
 
 # The features of a word are its beginnings of these lengths, with a space marking its end.
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 32)
@@ -50,7 +49,7 @@ def fit_toxicity(
     labels every text scores 0.1.
     """
     restorer = Restorer(count_character_grams(docs))
-    sample = materialize(restore_texts(_sample(docs, labels, most_labels), restorer, ["toxic"]).toDF("toxic", "text"))
+    sample = stored(restore_texts(_sample(docs, labels, most_labels), restorer, ["toxic"]).toDF("toxic", "text"))
     features = _telling_features(sample, most_features)
 
     def present(restored: pa.Array) -> list[pa.Array]:
@@ -91,7 +90,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(size)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("draw")))
+    texts = stored(labelled.groupBy("text").agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("draw")))
     # Many texts may share an id, so the bound is applied to the texts too.
     return texts.join(F.broadcast(texts.select("draw").orderBy("draw").limit(size)), "draw", "left_semi")
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import bounds_of, owners
 from dockcast.llm.frames import row_key
-from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced, text_bytes
+from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced, stored, text_bytes
 from dockcast.llm.text import LOWER_CASE, Words
-from dockcast.sources.scratch import materialize
 
 _COUNTS = "word binary, count bigint"
 _SLICE_BYTES = 8 * 2**20
@@ -53,7 +52,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
     The ``n_frequent`` most frequent short words are broadcast, which takes all hot keys out of the join that counts
     the rest. Their number has no effect on the result.
     """
-    counts = materialize(word_counts(training))
+    counts = stored(word_counts(training))
     n_ends = F.sum(F.when(F.length("word") == 0, F.col("count")))
     totals = counts.agg(F.sum("count"), F.count("*"), n_ends).first()
     train_tokens, n_kinds, n_ends = (total or 0 for total in totals)
@@ -70,7 +69,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
         return [np.diff(words.bounds), np.bincount(owners(words.bounds), logs, len(texts)), rare]
 
     schema = "n_words bigint, frequent_sum double, rare array<binary>"
-    partly = materialize(map_texts(docs.select("text", row_key()), score_frequent, schema, ["row_key"], _SLICE_BYTES))
+    partly = stored(map_texts(docs.select("text", row_key()), score_frequent, schema, ["row_key"], _SLICE_BYTES))
     of_frequent = partly.groupBy("row_key").agg(
         F.count("*").alias("n_rows"),
         F.max("n_words").alias("n_words"),
