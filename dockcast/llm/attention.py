@@ -3,6 +3,9 @@
 Each position attends to the embeddings of the tokens up to it in its window. What it reads is added to its own
 embedding, and a softmax of the sum weighs a few latent classes, each of which is a distribution over the whole
 vocabulary. The next token's probability is thus exactly normalised, at a cost that does not grow with the vocabulary.
+
+Activations have the axes (position, feature, window) and attention has (position, key, window). The other axes are
+short, so numpy is fastest where its inner loops run across the windows of a batch.
 """
 
 from dataclasses import dataclass
@@ -11,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from dockcast.llm.arrays import bounds_of, owners, ranges, run_starts
+from dockcast.llm.arrays import bounds_of, owners, ranges
 
 PADDING = -1
 
-_WINDOWS_PER_BATCH = 1024
+# Not a power of two, whose strides would collide in the processor's caches.
+_WINDOWS_PER_BATCH = 2064
 _LARGEST_LOGIT = np.float32(30)
 # The probability that a class keeps for tokens that it has never emitted, all together.
 _UNSEEN_MASS = 1e-3
@@ -33,8 +37,8 @@ class Architecture:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.width < 2 or self.width % 2 or not 0 < self.stride <= self.window:
-            raise ValueError("The width must be positive and even, and the stride between 1 and the window")
+        if self.width < 1 or not 0 < self.stride <= self.window:
+            raise ValueError("The width must be positive, and the stride between 1 and the window")
 
 
 class _Activations(NamedTuple):
@@ -66,14 +70,15 @@ class AttentionModel:
         }
         self._squares = {name: np.zeros(len(self.parameters[name]), np.float32) for name in _LEARNING_RATES}
         self._class_totals = np.ones(width, np.float32)
-        self._distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
+        self._overlap = shape.window - shape.stride
+        self._distances = np.arange(self._overlap, shape.window)[:, None] - np.arange(shape.window)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows in which each token and end of some texts is scored once, and each window's text.
 
         A row holds the window's tokens and the one after them. The last window of a text is padded.
         """
-        stride, overlap = self.shape.stride, self.shape.window - self.shape.stride
+        stride, overlap = self.shape.stride, self._overlap
         n_windows = np.diff(bounds) // stride + 1
         starts = bounds_of(n_windows * stride + overlap + 1)
         padded = np.full(starts[-1] + self.shape.window + 1, PADDING, np.int32)
@@ -90,82 +95,110 @@ class AttentionModel:
         sums = np.empty(len(windows))
         for start in range(0, len(windows), _WINDOWS_PER_BATCH):
             batch = slice(start, start + _WINDOWS_PER_BATCH)
-            sums[batch] = _row_sums(self.log_probabilities(windows[batch])).ravel()
+            sums[batch] = self.log_probabilities(windows[batch]).sum(axis=1)
         return np.bincount(texts, sums, len(bounds) - 1) / np.log(10)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log probability at each scored position of some windows; 0 at padding."""
-        found, targets = self._forward(windows), windows[:, -self.shape.stride :]
-        probabilities = found.joint @ (1 / self._class_totals) / _row_sums(found.classes).ravel()
-        return np.log(probabilities).reshape(targets.shape) * (targets != PADDING)
-
-    def _forward(self, windows: np.ndarray) -> _Activations:
-        parameters, stride, width = self.parameters, self.shape.stride, self.shape.width
-        keys = parameters["embeddings"].take(windows[:, :-1], axis=0)
-        own = keys[:, -stride:].reshape(-1, width)
-        queries = (own @ parameters["query_key"]).reshape(-1, stride, width)
-        attention = _exponentiate(queries @ keys.mT)
-        # The causal mask: tokens at a negative distance lie ahead.
-        attention *= np.exp(parameters["distance_bias"][self._distances, 0]) * (self._distances >= 0)
-        attention *= 1 / _row_sums(attention)
-        read = (attention @ keys).reshape(-1, width)
-        logits = read @ parameters["value_output"]
+        tokens = windows.T.astype(np.intp, order="C")
+        found = self._forward(tokens)
+        probabilities = found.joint.sum(axis=1) / found.classes.sum(axis=1)
+        return (np.log(probabilities) * (tokens[self._overlap + 1 :] != PADDING)).T
+
+    def _forward(self, tokens: np.ndarray) -> _Activations:
+        parameters = self.parameters
+        keys = _rows_by_feature(parameters["embeddings"], tokens[:-1])
+        own = keys[self._overlap :]
+        queries = parameters["query_key"] @ own
+        attention = _bounded(self._dots_with_keys(queries, keys))
+        for position, scores in enumerate(attention):
+            seen = scores[: self._overlap + position + 1]
+            np.exp(seen, out=seen)
+        # The causal mask: keys at a negative distance lie ahead.
+        attention *= np.exp(parameters["distance_bias"][self._distances]) * (self._distances >= 0)[..., None]
+        attention *= 1 / attention.sum(axis=1, keepdims=True)
+        read = self._sums_over_keys(attention, keys)
+        logits = parameters["value_output"] @ read
         logits += own
-        classes = _exponentiate(logits)
-        joint = parameters["emissions"].take(windows[:, -stride:].ravel(), axis=0)
+        classes = np.exp(_bounded(logits), out=logits)
+        joint = _rows_by_feature(parameters["emissions"], tokens[self._overlap + 1 :])
+        joint *= 1 / self._class_totals[:, None]
         joint *= classes
         return _Activations(keys, own, queries, attention, read, classes, joint)
 
-    def gradients(self, windows: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The gradients of the windows' log likelihood, and each scored position's posterior over the classes.
+    def gradients(self, tokens: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The gradients of the log likelihood, and each scored position's posterior over the classes.
 
-        That of the embeddings has one row for each token of the windows.
+        ``tokens`` has one column per window. The gradient of the embeddings is given for each key, as an activation.
         """
-        parameters, stride, width = self.parameters, self.shape.stride, self.shape.width
-        keys, own, queries, attention, read, prior, posterior = self._forward(windows)
-        is_real = (windows[:, -stride:] != PADDING).reshape(-1, 1)
-        prior *= is_real / _row_sums(prior)
-        posterior *= 1 / self._class_totals
-        posterior *= is_real / _row_sums(posterior)
+        keys, own, queries, attention, read, prior, posterior = self._forward(tokens)
+        is_real = tokens[self._overlap + 1 :, None] != PADDING
+        prior *= is_real / prior.sum(axis=1, keepdims=True)
+        posterior *= is_real / posterior.sum(axis=1, keepdims=True)
         d_logits = np.subtract(posterior, prior, out=prior)
-        d_read = (d_logits @ parameters["value_output"].T).reshape(-1, stride, width)
-        d_scores = d_read @ keys.mT
-        d_scores -= _row_sums(d_scores * attention)
+        d_read = self.parameters["value_output"].T @ d_logits
+        d_scores = self._dots_with_keys(d_read, keys)
+        d_scores -= np.einsum("pfw,pfw->pw", d_read, read)[:, None]
         d_scores *= attention
-        d_queries = (d_scores @ keys).reshape(-1, width)
-        d_keys = attention.mT @ d_read
-        d_keys += d_scores.mT @ queries
-        d_keys[:, -stride:] += (d_logits + d_queries @ parameters["query_key"].T).reshape(-1, stride, width)
-        d_bias = np.bincount(np.maximum(self._distances, 0).ravel(), d_scores.sum(axis=0).ravel())
+        d_queries = self._sums_over_keys(d_scores, keys)
+        d_keys = self._sums_over_positions(attention, d_read)
+        d_keys += self._sums_over_positions(d_scores, queries)
+        d_keys[self._overlap :] += d_logits
+        d_keys[self._overlap :] += self.parameters["query_key"].T @ d_queries
+        d_bias = np.bincount(np.maximum(self._distances, 0).ravel(), np.einsum("pkw->pk", d_scores).ravel())
         gradients = {
-            "embeddings": d_keys.reshape(-1, width),
-            "query_key": own.T @ d_queries,
-            "value_output": read.T @ d_logits,
+            "embeddings": d_keys,
+            "query_key": (d_queries @ own.mT).sum(axis=0),
+            "value_output": (d_logits @ read.mT).sum(axis=0),
             "distance_bias": d_bias.astype(np.float32)[:, None],
         }
         return gradients, posterior
 
+    def _dots_with_keys(self, vectors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Each position's vector times each key. This and the two sums below skip the pairs that the mask hides."""
+        dots = np.zeros((self.shape.stride, self.shape.window, keys.shape[2]), np.float32)
+        for position in range(self.shape.stride):
+            seen = slice(self._overlap + position + 1)
+            np.einsum("fw,kfw->kw", vectors[position], keys[seen], out=dots[position, seen])
+        return dots
+
+    def _sums_over_keys(self, weights: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        sums = np.empty((self.shape.stride, *keys.shape[1:]), np.float32)
+        for position in range(self.shape.stride):
+            seen = slice(self._overlap + position + 1)
+            np.einsum("kw,kfw->fw", weights[position, seen], keys[seen], out=sums[position])
+        return sums
+
+    def _sums_over_positions(self, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        sums = np.empty((self.shape.window, *vectors.shape[1:]), np.float32)
+        for key in range(self.shape.window):
+            seeing = slice(max(key - self._overlap, 0), None)
+            np.einsum("pw,pfw->fw", weights[seeing, key], vectors[seeing], out=sums[key])
+        return sums
+
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Go once through all windows of some texts in a shuffled order, with one step for each batch."""
         windows, _ = self.windows(ids, bounds)
         order = np.random.default_rng([self.shape.seed, self.n_steps]).permutation(len(windows))
         for batch in np.array_split(order, -(-len(order) // _WINDOWS_PER_BATCH)):
-            self._step(windows.take(batch, axis=0))
+            self._step(windows.take(batch, axis=0).T.astype(np.intp, order="C"))
 
-    def _step(self, windows: np.ndarray) -> None:
+    def _step(self, tokens: np.ndarray) -> None:
         """Adagrad with one rate per row for the network, and a step of online EM for the classes' emissions."""
-        gradients, posterior = self.gradients(windows)
+        gradients, posterior = self.gradients(tokens)
+        met, places = _distinct_ids(tokens, self.end_id + 1)
+        gradients["embeddings"] = _sum_by_place(places[:-1], gradients["embeddings"], len(met))
         for name, gradient in gradients.items():
-            rows, gradient = _sum_by_id(windows[:, :-1], gradient) if name == "embeddings" else (slice(None), gradient)
-            self._squares[name][rows] += _row_sums(gradient * gradient).ravel() / gradient.shape[1]
+            rows = met if name == "embeddings" else slice(None)
+            self._squares[name][rows] += np.einsum("rf,rf->r", gradient, gradient) / gradient.shape[1]
             gradient *= (_LEARNING_RATES[name] / np.sqrt(self._squares[name][rows] + 1e-2))[:, None]
             self.parameters[name][rows] += gradient
 
         self.n_steps += 1
-        tokens, counts = _sum_by_id(windows[:, -self.shape.stride :], posterior)
+        counts = _sum_by_place(places[self._overlap + 1 :], posterior, len(met))
         # Later batches count for more, as better parameters assigned their tokens to classes.
         counts *= self._class_totals.sum() * ((1 + 1 / self.n_steps) ** 6 - 1) / counts.sum()
-        self.parameters["emissions"][tokens] += counts
+        self.parameters["emissions"][met] += counts
         self._class_totals += counts.sum(axis=0)
         if self.n_steps % _STEPS_PER_SMOOTHING == 0 or self._class_totals.max() > 100:
             self._smooth()
@@ -192,23 +225,27 @@ class AttentionModel:
         self._smooth()
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
+def _bounded(logits: np.ndarray) -> np.ndarray:
     if logits.min() < -_LARGEST_LOGIT or logits.max() > _LARGEST_LOGIT:
         np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+    return logits
+
+
+def _rows_by_feature(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(table.take(ids, axis=0).mT)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along a short last axis, which a matrix product gives much faster than a reduction."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
+def _distinct_ids(tokens: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids among some tokens, and each token's place among them. Padding comes after them all."""
+    is_met = np.zeros(n_ids + 1, bool)
+    is_met[tokens] = True
+    met, places = np.flatnonzero(is_met[:PADDING]), np.empty(n_ids + 1, np.intp)
+    places[met], places[PADDING] = np.arange(len(met)), len(met)
+    return met, places.take(tokens)
 
 
-def _sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids other than padding, and the sum of the rows of each."""
-    # Ids in the narrowest type can be radix sorted, and pairs of floats add up faster as complex numbers.
-    keys = (ids - PADDING).astype(np.min_scalar_type(int(ids.max()) - PADDING)).ravel()
-    order = np.argsort(keys, kind="stable")[keys.size - np.count_nonzero(keys) :]
-    firsts = np.flatnonzero(run_starts(keys := keys.take(order)))
-    sums = np.add.reduceat(rows.take(order, axis=0).view(np.complex64), firsts)
-    return keys.take(firsts).astype(np.int64) + PADDING, sums.view(np.float32)
+def _sum_by_place(places: np.ndarray, activations: np.ndarray, n_places: int) -> np.ndarray:
+    sums = np.empty((n_places, activations.shape[1]), np.float32)
+    for feature in range(sums.shape[1]):
+        sums[:, feature] = np.bincount(places.ravel(), activations[:, feature].ravel(), n_places)[:n_places]
+    return sums

@@ -12,28 +12,35 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import binary_array, flat_bytes
 from dockcast.llm.attention import Architecture, AttentionModel
-from dockcast.llm.tasks import Shared, arrow_schema, map_binary, record_batch, sliced, small_batches
-from dockcast.llm.tokenizing import TOKEN_ID
+from dockcast.llm.tasks import Shared, arrow_schema, map_binary, record_batch, sliced, small_batches, stored
+from dockcast.llm.tokenizing import Encoder, token_ids
 
 _CHANGES = "start bigint, n_tokens bigint, change binary"
 _VALUES_PER_PART = 2**15
 _DRAWS = 2**20
 
 
+def encode_corpus(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), tokenizer_path: str | None = None
+) -> tuple[DataFrame, int]:
+    """Store the columns ``keep`` and ``token_ids`` in the narrowest type, and tell the vocabulary's size."""
+    vocabulary_size = Encoder(tokenizer_path).vocabulary_size
+    return stored(token_ids(docs, keep, tokenizer_path, _id_type(vocabulary_size))), vocabulary_size
+
+
 def train_model(
     encoded: DataFrame,
     vocabulary_size: int,
     shape: Architecture = Architecture(),
     average_after: Sequence[float] = (0.05, 0.25),
 ) -> AttentionModel:
-    """Train for one epoch over all ``token_ids``, as :func:`dockcast.llm.tokenizing.token_ids` gives them.
+    """Train for one epoch over all ``token_ids``, as :func:`encode_corpus` gives them.
 
     Every task trains its own copy, and the copies are averaged by their tokens: after the shares of the documents in
     ``average_after``, and at the end. Only the averaged model, of fixed size, leaves the executors. Like all local
     gradient descent, it depends slightly on how the rows are partitioned.
 
-    ``encoded`` is read once per average, so it should be stored. Null ids are an empty text, and without rows the
-    model stays uniform.
+    Null ids are an empty text, repeated rows count each time, and without rows the model stays uniform.
     """
     model = AttentionModel(vocabulary_size, shape)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
@@ -50,7 +57,7 @@ def model_scores(encoded: DataFrame, model: AttentionModel, keep: Sequence[str]
     shared = Shared(encoded.sparkSession, model)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        ids, bounds = _unpacked(texts)
+        ids, bounds = _unpacked(texts, shared.get())
         return [np.diff(bounds) + 1, shared.get().score(ids, bounds)]
 
     return map_binary(encoded, _ids(), score, "n_subwords bigint, score double", keep)
@@ -60,9 +67,13 @@ def _ids() -> Column:
     return F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
 
 
-def _unpacked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = flat_bytes(texts)
-    return data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.min_scalar_type(vocabulary_size).newbyteorder("<")
+
+
+def _unpacked(texts: pa.Array, model: AttentionModel) -> tuple[np.ndarray, np.ndarray]:
+    (data, bounds), id_type = flat_bytes(texts), _id_type(model.end_id)
+    return data.view(id_type), bounds // id_type.itemsize
 
 
 def _averaged_state(encoded: DataFrame, model: AttentionModel) -> np.ndarray:
@@ -72,7 +83,7 @@ def _averaged_state(encoded: DataFrame, model: AttentionModel) -> np.ndarray:
         copy, n_tokens = deepcopy(shared.get()), 0
         before = copy.state()
         for _, texts in sliced(batches, 0):
-            ids, bounds = _unpacked(texts)
+            ids, bounds = _unpacked(texts, copy)
             copy.learn(ids, bounds)
             n_tokens += len(ids) + len(texts)
         if n_tokens:

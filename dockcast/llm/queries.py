@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.frames import row_key
-from dockcast.llm.language_model import model_scores, train_model
+from dockcast.llm.language_model import encode_corpus, model_scores, train_model
 from dockcast.llm.lengths import length_histogram
 from dockcast.llm.licenses import scan_licenses
 from dockcast.llm.mixing import mix_sources
@@ -15,7 +15,7 @@ from dockcast.llm.simhash import near_duplicate_classes
 from dockcast.llm.substrings import remove_repeated_passages
 from dockcast.llm.tasks import stored
 from dockcast.llm.text import words_of
-from dockcast.llm.tokenizing import Encoder, token_counts, token_ids
+from dockcast.llm.tokenizing import token_counts
 from dockcast.llm.toxicity import fit_toxicity, toxicity_scores
 from dockcast.llm.unigrams import unigram_scores
 from dockcast.session import task_count
@@ -48,8 +48,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and an attention model, both learned from six sevenths."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = stored(token_ids(docs.select("*", row_key()), ("doc_id", "row_key")))
-    model = train_model(encoded.where(~_held_out(7)), Encoder().vocabulary_size)
+    encoded, vocabulary_size = encode_corpus(docs.select("*", row_key()), ("doc_id", "row_key"))
+    model = train_model(encoded.where(~_held_out(7)), vocabulary_size)
     scores = stored(model_scores(encoded, model, ("doc_id", "row_key")))
     both = scores.join(unigram_scores(docs, docs.where(~_held_out(7))), "row_key")
     perplexity = F.pow(10, -F.col("score") / F.col("n_subwords")).alias("perplexity")

@@ -168,11 +168,14 @@ def token_counts(docs: DataFrame, keep: Sequence[str] = ("doc_id",), tokenizer_p
     return map_texts(docs, lambda texts: [encoder.get().count(texts)], "n_tokens bigint", keep, ENCODE_BYTES)
 
 
-def token_ids(docs: DataFrame, keep: Sequence[str] = ("doc_id",), tokenizer_path: str | None = None) -> DataFrame:
-    """The columns ``keep`` and ``token_ids``: the whole text as little-endian unsigned 32-bit ids."""
+def token_ids(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), tokenizer_path: str | None = None, id_type: np.dtype = TOKEN_ID
+) -> DataFrame:
+    """The columns ``keep`` and ``token_ids``: the whole text's ids, by default little-endian unsigned 32-bit ones."""
     encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [binary_array(*encoder.get().encode(texts))]
+        ids, bounds = encoder.get().encode(texts)
+        return [binary_array(ids.astype(id_type, copy=False), bounds)]
 
     return map_texts(docs, encode, "token_ids binary", keep, ENCODE_BYTES)

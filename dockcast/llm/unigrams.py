@@ -15,7 +15,7 @@ from dockcast.llm.text import LOWER_CASE, Words
 
 _COUNTS = "word binary, count bigint"
 _SLICE_BYTES = 8 * 2**20
-_MOST_COUNTED_BYTES = 24 * 2**20
+_MOST_COUNTED_BYTES = 12 * 2**20
 _LONGEST_BROADCAST_WORD = 32
 
 
@@ -23,19 +23,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """How often each ``word`` occurs, with A to Z lower-cased. The empty word stands for the end of a text."""
     schema = arrow_schema(_COUNTS)
 
-    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        sums = pa.Table.from_batches(parts, schema).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return sums.rename_columns(schema.names).to_batches()
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        known, counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
         for _, texts in sliced(batches, most_bytes=_SLICE_BYTES):
-            parts.append(record_batch(Words(texts, LOWER_CASE).array().value_counts().flatten(), schema))
-            parts.append(record_batch([[b""], [len(texts)]], schema))
-            if sum(part.nbytes for part in parts) > _MOST_COUNTED_BYTES:
-                yield from merged(parts)
-                parts = []
-        yield from merged(parts)
+            ends = pa.repeat(pa.scalar(b"", pa.large_binary()), len(texts))
+            merged = pa.concat_arrays([known, Words(texts, LOWER_CASE).array(), ends]).dictionary_encode()
+            added = np.bincount(merged.indices.to_numpy()[len(known) :], minlength=len(known))
+            added[: len(known)] += counts
+            known, counts = merged.dictionary, added
+            if known.nbytes > _MOST_COUNTED_BYTES:
+                yield record_batch([known, counts], schema)
+                known, counts = known[:0], counts[:0]
+        yield record_batch([known, counts], schema)
 
     # The tasks have combined their counts already, so Spark need not try again before the shuffle.
     partial = docs.select(text_bytes()).mapInArrow(count, _COUNTS).repartition("word")

@@ -48,9 +48,9 @@ def test_predictions_add_up_to_one_and_see_nothing_ahead(model, position):
 
 def test_gradients_agree_with_finite_differences(model):
     windows, _ = model.windows(np.random.default_rng(2).integers(N_IDS, size=14), np.array([0, 5, 14]))
-    gradients, _ = model.gradients(windows)
+    gradients, _ = model.gradients(windows.T)
     by_token = np.zeros_like(model.parameters["embeddings"])
-    np.add.at(by_token, windows[:, :-1].ravel(), gradients["embeddings"])
+    np.add.at(by_token, windows.T[:-1], gradients["embeddings"].mT)
     for name, gradient in (gradients | {"embeddings": by_token}).items():
         for place in np.ndindex(gradient.shape):
             likelihoods = []
