@@ -1,6 +1,6 @@
 """Toxicity scores: restore disguised words, then weigh the restored text by a lexicon learned from labels."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.arrays import owners, run_starts
+from dockcast.llm.arrays import binary_array, flat_bytes, owners, run_starts
 from dockcast.llm.deobfuscation import Restorer, count_character_grams
 from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced, stored
 from dockcast.llm.text import ALPHANUMERIC, Words
@@ -19,14 +19,16 @@ _STEM_LENGTHS = (4, 5, 6, 7, 8, 32)
 _FEATURE_COUNTS = "feature string, n_docs bigint, n_toxic bigint"
 # A feature is considered if its log likelihood ratio reaches this, which chance does about once in 100,000.
 _LEAST_EVIDENCE = 9.0
-_PENALTY, _N_STEPS = 0.1, 500
+_PENALTY, _N_STEPS = 0.05, 1000
+# Toxic texts tend to hold several toxic words. Hiding some in each step teaches every one of them to suffice.
+_DROPOUT = 0.4
 # The share of toxic texts that is assumed before any label, with the weight of one text.
 _PRIOR = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the features of restored words, each of which counts once in a text."""
+    """A logistic model over stems. A word stands for its first stem in the lexicon, which counts once in a text."""
 
     restorer: Restorer
     lexicon: dict[str, float]
@@ -34,7 +36,7 @@ class ToxicityModel:
 
     def score(self, restored: pa.Array) -> np.ndarray:
         """The probability that each restored text is toxic."""
-        texts, features = _occurrences(restored, list(self.lexicon))
+        texts, features = _leading_features(restored, list(self.lexicon))
         weights = np.fromiter(self.lexicon.values(), float)
         return _sigmoid(self.bias + np.bincount(texts, weights[features], len(restored)))
 
@@ -53,14 +55,14 @@ def fit_toxicity(
     features = _telling_features(sample, most_features)
 
     def present(restored: pa.Array) -> list[pa.Array]:
-        texts, found = _occurrences(restored, features)
-        return [pa.LargeListArray.from_arrays(np.searchsorted(texts, np.arange(len(restored) + 1)), found)]
+        texts, found = _leading_features(restored, features)
+        return [binary_array(found.astype("<i4"), np.searchsorted(texts, np.arange(len(restored) + 1)))]
 
-    examples = map_texts(sample, present, "features array<int>", ["toxic"]).toArrow()
-    found = examples["features"].combine_chunks()
-    columns = [pc.list_parent_indices(found), found.flatten(), examples["toxic"]]
-    weights, bias = _fit_logistic(*(column.to_numpy() for column in columns), len(features))
-    return ToxicityModel(restorer, {name: weight for name, weight in zip(features, weights.tolist()) if weight}, bias)
+    examples = map_texts(sample, present, "features binary", ["toxic"]).toArrow()
+    examples = examples.sort_by([("toxic", "ascending"), ("features", "ascending")])
+    found, bounds = flat_bytes(examples["features"].combine_chunks())
+    weights, bias = _fit_logistic(owners(bounds // 4), found.view("<i4"), examples["toxic"].to_numpy(), len(features))
+    return ToxicityModel(restorer, dict(zip(features, weights.tolist())), bias)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -100,26 +102,35 @@ def _stems(words: pa.Array) -> Iterator[pa.Array]:
     return (pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS)
 
 
-def _occurrences(restored: pa.Array, features: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of ``features`` in it, as their places, in order."""
-    words, features = Words(restored, ALPHANUMERIC), pa.array(features, pa.string())
-    distinct, places = words.vocabulary()
-    texts, pairs = owners(words.bounds), []
-    for stems in _stems(distinct):
-        found = pc.index_in(stems, features).fill_null(-1).to_numpy()[places]
-        pairs.append(texts[found >= 0] << 32 | found[found >= 0])
-    pairs = np.sort(np.concatenate(pairs))
+def _stem_places(words: pa.Array, features: pa.Array) -> list[np.ndarray]:
+    """For each length of stem, its place among ``features`` for each word; their number where it is not one of them."""
+    return [pc.index_in(stems, features).fill_null(len(features)).to_numpy() for stems in _stems(words)]
+
+
+def _occurrences(words: Words, found: Iterable[np.ndarray], n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature that was ``found`` at one of its words, in order."""
+    texts = owners(words.bounds) << 32
+    pairs = np.sort(np.concatenate([(texts | places)[places < n_features] for places in found]))
     return np.divmod(pairs[run_starts(pairs)], 2**32)
 
 
+def _leading_features(restored: pa.Array, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(restored, ALPHANUMERIC)
+    distinct, places = words.vocabulary()
+    leading = np.minimum.reduce(_stem_places(distinct, pa.array(features, pa.string())))
+    return _occurrences(words, [leading[places]], len(features))
+
+
 def _telling_features(sample: DataFrame, most_features: int) -> list[str]:
-    """The features that are most surely more common in toxic texts than in others."""
+    """The features that are most surely more common in toxic texts than in others, the surest first."""
     schema = arrow_schema(_FEATURE_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, restored in sliced(batches):
-            features = pa.concat_arrays(list(_stems(Words(restored, ALPHANUMERIC).array().unique()))).unique()
-            texts, found = _occurrences(restored, features)
+            words = Words(restored, ALPHANUMERIC)
+            distinct, places = words.vocabulary()
+            features = pa.concat_arrays(list(_stems(distinct))).unique()
+            texts, found = _occurrences(words, (own[places] for own in _stem_places(distinct, features)), len(features))
             in_toxic = found[rows["toxic"].to_numpy()[texts] == 1]
             n_docs, n_toxic = (np.bincount(some, minlength=len(features)) for some in (found, in_toxic))
             yield record_batch([features, n_docs, n_toxic], schema)
@@ -130,7 +141,9 @@ def _telling_features(sample: DataFrame, most_features: int) -> list[str]:
     n_clean = n_docs - n_toxic
     evidence = n_toxic * F.ln(n_toxic / n_docs / rate) + F.nvl(n_clean * F.ln(n_clean / n_docs / (1 - rate)), F.lit(0))
     telling = counts.where((n_toxic / n_docs >= (1 + rate) / 2) & (evidence >= _LEAST_EVIDENCE))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").limit(most_features).collect()]
+    # Of equally sure stems, the longest one that leaves the ending open is the least likely to fit a harmless word.
+    ranked = telling.orderBy(evidence.desc(), F.col("feature").endswith(" "), -F.length("feature"), "feature")
+    return [row.feature for row in ranked.limit(most_features).collect()]
 
 
 def _fit_logistic(
@@ -139,12 +152,14 @@ def _fit_logistic(
     """Ridge logistic regression by RMSprop. No weight is negative, so harmless words cannot excuse a text."""
     values, squares = np.zeros(n_features + 1), np.full(n_features + 1, 1e-6)
     values[-1] = np.log((toxic.sum() + _PRIOR) / (len(toxic) - toxic.sum() + 1 - _PRIOR))
-    for _ in range(_N_STEPS):
-        errors = _sigmoid(values[-1] + np.bincount(texts, values[features], len(toxic))) - toxic
-        of_weights = np.bincount(features, errors[texts], n_features) + _PENALTY * values[:-1]
+    random = np.random.default_rng(0)
+    for rate in np.linspace(1, 0, _N_STEPS):
+        shown = random.random(len(features)) >= _DROPOUT
+        errors = _sigmoid(values[-1] + np.bincount(texts, values[features] * shown, len(toxic))) - toxic
+        of_weights = np.bincount(features, errors[texts] * shown, n_features) + _PENALTY * values[:-1]
         gradient = np.append(of_weights, errors.sum() + _sigmoid(values[-1]) - _PRIOR)
         squares = 0.95 * squares + gradient**2
-        values -= gradient / np.sqrt(squares + 1)
+        values -= rate * gradient / np.sqrt(squares + 1)
         values[:-1] = np.maximum(values[:-1], 0)
     return values[:-1], float(values[-1])
 
