@@ -1,5 +1,6 @@
 """Cover trees over integer vectors, and the dual-tree search for the largest inner products."""
 
+from collections.abc import Mapping
 from math import ceil, log
 
 import numpy as np
@@ -83,10 +84,15 @@ class DualTreeSearch:
 
     Both trees are descended together. A pair of nodes is dropped when its covering radii show that it cannot reach the
     worst k-th score among the queries of its query node. ``n_scored`` counts the products that were computed.
+
+    ``floors`` maps places in the query tree to k-th scores that were found elsewhere. Nothing below them is sought.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: Mapping[int, int] | None = None):
         self._queries, self._data, self._k = queries, data, k
+        self._floors = np.full(len(queries.ids), _NO_SCORE)
+        if floors:
+            self._floors[list(floors)] = list(floors.values())
         self._scores = np.full((len(queries.ids), k), _NO_SCORE)
         self._ids = np.zeros_like(self._scores)
         # Doubles hold whole numbers exactly up to 2**53, and multiply much faster.
@@ -102,8 +108,7 @@ class DualTreeSearch:
     def _visit(self, asking: np.ndarray, offered: np.ndarray) -> None:
         """Search some data nodes for some query nodes. Either side is one inner node, or a bundle of leaves."""
         queries, data = self._queries, self._data
-        kth_scores = self._scores[queries.members(asking), -1]
-        worst = np.minimum.reduceat(kth_scores, bounds_of(queries.sizes[asking])[:-1])
+        worst = np.minimum.reduceat(self._floors[queries.members(asking)], bounds_of(queries.sizes[asking])[:-1])
         is_open = self._upper_bounds(asking, offered) >= worst[:, None]
         asking, offered = asking[is_open.any(axis=1)], offered[is_open.any(axis=0)]
         if not len(asking):
@@ -137,7 +142,7 @@ class DualTreeSearch:
         scores = queries.points[rows].astype(self._exact_type) @ data.points[columns].astype(self._exact_type).T
         scores = np.where(queries.ids[rows, None] == data.ids[columns], _NO_SCORE, scores.astype(np.int64))
         self.n_scored += scores.size
-        floors = self._scores[rows, -1]
+        floors = self._floors[rows]
         if len(columns) > k and (floors == _NO_SCORE).any():
             floors = np.maximum(floors, np.partition(scores, -k, axis=1)[:, -k])
         row, column = np.nonzero(scores >= floors[:, None])
@@ -147,3 +152,4 @@ class DualTreeSearch:
         order = np.lexsort((all_ids, -all_scores, np.concatenate([np.repeat(improved, k), row])))
         best = order[bounds_of(n_new + k)[:-1, None] + np.arange(k)]
         self._scores[rows[improved]], self._ids[rows[improved]] = all_scores[best], all_ids[best]
+        self._floors[rows] = np.maximum(floors, self._scores[rows, -1])

@@ -14,7 +14,7 @@ from dockcast.llm.search import quantize, top_k
 from dockcast.llm.simhash import near_duplicate_classes
 from dockcast.llm.substrings import remove_repeated_passages
 from dockcast.llm.tasks import stored
-from dockcast.llm.text import words_of
+from dockcast.llm.text import WORD, words_of
 from dockcast.llm.tokenizing import token_counts
 from dockcast.llm.toxicity import fit_toxicity, toxicity_scores
 from dockcast.llm.unigrams import unigram_scores
@@ -91,6 +91,18 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors)
 
 
+TOP_K_SEARCH_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id != c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the words that stay."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -98,6 +110,22 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept_sha256.alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words
+    FROM documents),
+places AS (SELECT number, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS ahead
+    FROM places),
+starts AS (SELECT *, len(ahead) = 35 AND count(*) OVER (PARTITION BY ahead) > 1 AS repeats FROM windows),
+judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY number ORDER BY place ROWS 34 PRECEDING) AS gone FROM starts)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (number) GROUP BY number, doc_id
+"""
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"))

@@ -5,16 +5,19 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import ranges
 from dockcast.llm.cover_trees import CoverTree, DualTreeSearch
+from dockcast.llm.tasks import arrow_schema, record_batch
+from dockcast.session import task_count
 from dockcast.sources.scratch import materialize
 
-_HITS = "query_id bigint, query_hash bigint, vec_id bigint, score bigint"
+_HITS = "block int, place bigint, query_id bigint, vec_id bigint, score bigint"
+_LEAST_ROWS_PER_SHARD = 250
+_WAVE_GROWTH = 8
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -38,7 +41,9 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, components_per_tree:
     vector take no part, repeated rows count once, and different vectors under one id are searched and found apart.
 
     Rows are dealt to trees by a hash of id and vector, so copies of a vector spread evenly. Each tree is built once,
-    and a task holds one pair of them, whose size ``components_per_tree`` bounds.
+    and a task holds one pair of them, whose size ``components_per_tree`` bounds. The shards are searched in growing
+    waves, each starting from the k-th scores so far. Later waves thus prune more, and a query's hits grow only with
+    the logarithm of the number of shards.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -47,25 +52,52 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, components_per_tree:
     counts, widths = zip(*(side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides))
     width = max(width or 1 for width in widths)
     n_blocks, n_shards = (max(1, ceil(count * max(width, k) / components_per_tree)) for count in counts)
-    query_trees = _trees(sides[0], n_blocks, width, None).toDF("block", "tree")
-    data_trees = _trees(sides[1], n_shards, width, k + 1).toDF("shard", "tree")
+    wave_size = ceil(data.sparkSession.sparkContext.defaultParallelism / n_blocks)
+    n_shards = max(n_shards, min(wave_size, counts[1] // _LEAST_ROWS_PER_SHARD))
+    query_trees = materialize(_trees(sides[0], n_blocks, width, None).toDF("block", "tree"))
+    data_trees = materialize(_trees(sides[1], n_shards, width, k + 1).toDF("shard", "tree"))
+
+    ranking = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
+    best, wave = None, range(min(wave_size, n_shards))
+    while wave:
+        hits = _search_tiles(_with_floors(query_trees, best, k), range(n_blocks), data_trees, wave, k)
+        hits = hits if best is None else hits.unionByName(best.drop("rank"))
+        best = materialize(hits.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k))
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, n_shards))
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _with_floors(query_trees: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add to each tree the k-th scores that its queries have reached, as pairs of place and score."""
+    if best is None:
+        return query_trees.withColumn("floors", F.array().cast("array<array<bigint>>"))
+    kth = best.where(F.col("rank") == k)
+    floors = kth.groupBy("block").agg(F.collect_list(F.array("place", "score")).alias("floors"))
+    return query_trees.join(floors, "block", "left")
+
+
+def _search_tiles(query_trees: DataFrame, blocks: range, data_trees: DataFrame, shards: range, k: int) -> DataFrame:
+    """The hits of every block's queries in each of some shards."""
+    schema = arrow_schema(_HITS)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        columns = [np.zeros(0, np.int64)] * 4
-        if len(asking) and len(offered):
-            query_tree, data_tree = (cloudpickle.loads(side["tree"][0].as_py()) for side in (asking, offered))
-            places, ids, scores = DualTreeSearch(query_tree, data_tree, k).results()
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, query_tree.points.astype(np.int64)), np.uint64)
-            columns = [query_tree.ids[places], hashes.view(np.int64)[places], ids, scores]
-        return pa.table(columns, ["query_id", "query_hash", "vec_id", "score"])
-
-    def for_each(trees: DataFrame, name: str, number: int):
-        return trees.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(number - 1)))).groupBy("block", "shard")
-
-    tiles = for_each(query_trees, "shard", n_shards).cogroup(for_each(data_trees, "block", n_blocks))
-    ranking = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = tiles.applyInArrow(search, _HITS).withColumn("rank", F.row_number().over(ranking))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        if not len(asking) or not len(offered):
+            return schema.empty_table()
+        (block,), (shard,) = asking.to_pylist(), offered.to_pylist()
+        query_tree, data_tree = cloudpickle.loads(block["tree"]), cloudpickle.loads(shard["tree"])
+        places, ids, scores = DualTreeSearch(query_tree, data_tree, k, dict(block["floors"] or [])).results()
+        columns = [np.full(len(places), block["block"]), places, query_tree.ids[places], ids, scores]
+        return pa.table(record_batch(columns, schema))
+
+    def for_each(trees: DataFrame, name: str, numbers: range) -> GroupedData:
+        copies = trees.withColumn(name, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+        # Trees are small for the work that they cause, so adaptive execution must not merge these tasks.
+        return copies.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
+
+    n_tasks = 4 * task_count(query_trees.sparkSession)
+    in_wave = data_trees.where(F.col("shard").between(shards[0], shards[-1]))
+    tiles = for_each(query_trees, "shard", shards).cogroup(for_each(in_wave, "block", blocks))
+    return tiles.applyInArrow(search, _HITS)
 
 
 def _trees(vectors: DataFrame, n_trees: int, width: int, most_copies: int | None) -> DataFrame:

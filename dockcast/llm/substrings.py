@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from dockcast.llm.arrays import binary_array, bounds_of, flat_bytes, owners, ranges, run_starts
 from dockcast.llm.frames import carried, named
-from dockcast.llm.tasks import record_batch, text_bytes
+from dockcast.llm.tasks import record_batch, stored, text_bytes
 from dockcast.llm.text import Words
 from dockcast.session import task_count
 
@@ -36,6 +36,8 @@ _DIGEST = np.dtype("S16")
 _WINDOW_NUMBER = np.dtype("<u4")
 # A shard gets this many bytes of text per column of its counters, which fills about a quarter of them.
 _TEXT_BYTES_PER_COLUMN = 1.5
+# What a row weighs besides its text.
+_BYTES_PER_ROW = 16
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MIX = 0x9E3779B97F4A7C15
 
@@ -73,16 +75,22 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_blocks = max(ceil(n_bytes / block_bytes), task_count(docs.sparkSession))
-    n_shards = ceil(n_bytes / (_TEXT_BYTES_PER_COLUMN * 2**sketch.width_bits))
     added = StructType.fromDDL(_ADDED)
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("block"),
         carried(docs, "text", *added.names),
         F.col("text").isNull().alias("is_null"),
         text_bytes(),
     )
+    size = F.length("text") + _BYTES_PER_ROW
+    alike = rows.groupBy("block").agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    n_bytes, most_repeated_bytes = alike.selectExpr("nvl(sum(total), 1)", "nvl(max(total - one), 0)").first()
+    if most_repeated_bytes > block_bytes:
+        # Rows that agree in id and text would share a block. Once stored, they can be told apart by number.
+        rows = stored(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    n_blocks = max(ceil(n_bytes / block_bytes), task_count(docs.sparkSession))
+    n_shards = ceil(n_bytes / (_TEXT_BYTES_PER_COLUMN * 2**sketch.width_bits))
+    dealt = rows.withColumn("block", F.pmod("block", F.lit(n_blocks)))
     result = StructType(dealt.drop("block").schema.fields + added.fields)
     steps = _Steps(window, sketch, n_shards, to_arrow_schema(result))
 
@@ -195,8 +203,9 @@ class _Steps:
         owner, first, end = block.covered_runs(_unpacked(repeated["windows"], _WINDOW_NUMBER)[0])
         # A cut takes the white space behind its words, or at the end of a text that before them.
         at_end = end == words.bounds[owner + 1]
-        cut_from = np.where(at_end, np.maximum(words.ends[first - 1] * (first > 0), words.text_starts[owner]), 0)
-        cut_from = np.where(at_end, cut_from, words.starts[first]) - owner
+        after_kept = np.where(first > words.bounds[owner], words.ends[first - 1], words.text_starts[owner])
+        # Word positions count one separator behind each text.
+        cut_from = np.where(at_end, after_kept, words.starts[first]) - owner
         cut_to = np.where(at_end, words.text_starts[owner + 1] - 1, words.starts.take(end, mode="clip")) - owner
 
         data, text_bounds = flat_bytes(block.rows["text"])

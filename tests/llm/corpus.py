@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +91,14 @@ def write_tables(
     return str(folder)
 
 
+def sql_result(data_dir: str, statement: str) -> pa.Table:
+    """What DuckDB computes from a folder's documents and embeddings."""
+    connection = duckdb.connect()
+    for name in ("documents", "embeddings"):
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    return connection.sql(statement).to_arrow_table()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted as ``rows_of`` sorts them."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])

@@ -9,7 +9,8 @@ import pytest
 from dockcast.llm import queries
 from dockcast.llm.cover_trees import CoverTree, DualTreeSearch
 from dockcast.llm.search import top_k
-from tests.llm.corpus import with_clashes, write_tables
+from tests.llm.corpus import sql_result, with_clashes, write_tables
+from tests.support.comparing import assert_same_rows
 from tests.support.rows import frame, rows_of
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -66,6 +67,17 @@ def test_many_trees_and_a_third_of_the_rows_as_copies(many_tasks):
     assert rows_of(found) == brute_force(rows[::3], rows, 4)
 
 
+def test_scores_found_elsewhere_prune_a_whole_tree():
+    points, ids = clustered(500, 8, 20), np.arange(500)
+    floors = dict.fromkeys(range(50), 10**8)
+    assert DualTreeSearch(CoverTree(points[:50], ids[:50]), CoverTree(points, ids), 5, floors).n_scored == 0
+
+
+def test_the_sample_agrees_with_sql(spark, sample_dir):
+    expected = sql_result(sample_dir, queries.TOP_K_SEARCH_SQL)
+    assert_same_rows(queries.top_k_search(spark, sample_dir).toArrow(), expected)
+
+
 def test_odd_vectors(spark, tmp_path):
     huge = [2.0**24, 1 / 64]
     usable = [(0, [1, -0.01]), (20, [0, 0]), (20, [0.5, 2]), (-40, huge), (1, huge), (2, [3]), (3, [])]

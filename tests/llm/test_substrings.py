@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockcast.llm import queries
 from dockcast.llm.substrings import CountMin, remove_repeated_passages
-from tests.llm.corpus import corpus, in_order, odd_rows, with_clashes, words_in
+from tests.llm.corpus import corpus, in_order, odd_rows, sql_result, with_clashes, words_in
+from tests.support.comparing import assert_same_rows
 from tests.support.rows import rows_of
 
 
@@ -41,6 +43,18 @@ def test_many_blocks_and_shards_lose_nothing(sketch, many_tasks):
     assert [words_in(text) for _, text in rows_of(cut, "doc_id", "text")] == kept_words(texts, 6)
 
 
+def test_very_many_repeated_rows_are_spread_over_the_tasks(many_tasks):
+    cut = remove_repeated_passages(corpus([(None, "a b c d")] * 2000 + [(1, "b c d e")]), 3, block_bytes=1000)
+    found = rows_of(cut.select("text", F.spark_partition_id()))
+    assert [text for text, _ in found] == [""] * 2000 + ["e"]
+    assert max(Counter(task for _, task in found).values()) < 1000
+
+
+def test_the_sample_agrees_with_sql(spark, sample_dir):
+    expected = sql_result(sample_dir, queries.SUBSTRING_DEDUP_SQL)
+    assert_same_rows(queries.substring_dedup(spark, sample_dir).toArrow(), expected)
+
+
 def test_the_sketch_never_counts_too_little_and_rarely_too_much():
     entries = np.random.default_rng(0).integers(2**32, size=4000, dtype=np.uint32)
     copies = np.array([300, 2] + [1] * 3998)
