@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.clock import BUCKET, MINUTE, floor_time, period_number
-from dockcast.operators.skew import ordered_chunks, rows_matching
+from dockcast.operators.skew import ordered_chunks, rows_matching, salted_join
 from dockcast.sources.scratch import materialize
 
 # 19 years of 10-minute buckets, 16 MB.
@@ -73,9 +73,9 @@ def late_arrivals(
 
     # Within a bucket, later deliveries are only ever later, so its first reading decides.
     key = ["station_id", "bucket"]
-    firsts = rows.groupBy(key).agg(F.min("reading_id").alias("first_id")).join(late, key, "left_semi")
+    firsts = rows.groupBy(key).agg(F.min("reading_id").alias("first_id")).join(late.select(key).distinct(), key)
     lost = firsts.join(late.select(F.col("reading_id").alias("first_id")), "first_id", "left_semi")
-    return late.join(lost, key, "left").select(
+    return salted_join(late, lost, key, F.col("reading_id"), how="left").select(
         "reading_id",
         "station_id",
         F.timestamp_seconds(F.col("bucket") * BUCKET).alias("bucket_ts"),

@@ -80,7 +80,14 @@ def station_models(configs: DataFrame, aliased: DataFrame) -> DataFrame:
 
 def with_test_error(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the ``test_mae`` of the run behind each version; null if the run is unknown."""
-    return versions.join(runs.select("run_id", "test_mae"), "run_id", "left")
+    return _with_run(versions, runs.select("run_id", "test_mae"))
+
+
+def _with_run(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """A left join in which the versions without a ``run_id`` do not all meet in one task."""
+    salt = F.when(F.col("run_id").isNull(), F.hash("model_name", "model_version")).otherwise(0)
+    salted = versions.withColumn("salt", salt)
+    return salted.join(runs.withColumn("salt", F.lit(0)), ["run_id", "salt"], "left").drop("salt")
 
 
 def feature_usage(models: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def resolve_aliases(aliases: DataFrame, versions: DataFrame, runs: DataFrame, ta
     return (
         aliases.join(_with_versions_behind(versions), version, "left")
         .join(validation, version, "left")
-        .join(runs.select("run_id", "run_type", "test_mae", F.lit(True).alias("run_found")), "run_id", "left")
+        .transform(_with_run, runs.select("run_id", "run_type", "test_mae", F.lit(True).alias("run_found")))
         .select(
             "model_name",
             "alias_name",
