@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.llm.frames import carried
+from dockcast.llm.frames import carried, look_up
 from dockcast.llm.tasks import stored
 
 _RESULT_COLUMNS = ("epoch", "position", "weight", "exponent")
 _BISECTIONS = 50
+_STRETCH_BITS = 7
 
 
 @dataclass(frozen=True)
@@ -105,21 +106,29 @@ def _source_key() -> Column:
 
 def _block_schedule(blocks: DataFrame, mixture: Mixture) -> DataFrame:
     """Each reading of a block that begins within its source's quota, with the tokens read before it."""
+    sources = stored(blocks.groupBy("source_key").agg(F.sum("block_size").alias("source_size")))
     # T tokens allow at most sqrt(2T) distinct sizes, however many sources there are.
-    totals = blocks.groupBy("source_key").agg(F.sum("block_size").alias("size")).groupBy("size").count().toArrow()
-    sizes, n_sources = (column.to_numpy().astype(float) for column in totals.sort_by("size").columns)
+    totals = sources.groupBy("source_size").count().toArrow().sort_by("source_size")
+    sizes, n_sources = (column.to_numpy().astype(float) for column in totals.columns)
     exponent = solve_exponent(sizes, n_sources, mixture) if len(sizes) else 1.0
     weight = F.try_divide(F.pow("source_size", F.lit(exponent)), F.lit(float(sizes**exponent @ n_sources)))
-
-    shuffled = F.xxhash64(F.lit(mixture.seed), "source_key", "epoch", "block")
-    in_epoch = Window.partitionBy("source_key", "epoch").orderBy(shuffled, "block")
-    read_before = F.col("epoch") * F.col("source_size") + F.sum("block_size").over(in_epoch) - F.col("block_size")
-    return (
-        blocks.withColumn("source_size", F.sum("block_size").over(Window.partitionBy("source_key")))
+    readings = stored(
+        look_up(blocks, sources, "source_key", "block")
         .withColumns({"weight": weight, "exponent": F.lit(exponent)})
         .withColumn("quota", F.col("weight") * float(mixture.budget * (sizes @ n_sources)))
         .withColumn("epoch", F.explode(F.expr("sequence(0, int(ceil(quota / source_size)) - 1)")))
-        .withColumn("block_start", read_before)
+        .withColumn("turn", F.xxhash64(F.lit(mixture.seed), "source_key", "epoch", "block"))
+        .withColumn("stretch", F.shiftright("turn", 64 - _STRETCH_BITS))
+    )
+
+    # A permutation is summed stretch by stretch, so that no window holds all blocks of a large source.
+    stretch, size = ["source_key", "epoch", "stretch"], F.col("block_size")
+    earlier_stretches = F.sum(size).over(Window.partitionBy("source_key", "epoch").orderBy("stretch")) - size
+    earlier_blocks = F.sum(size).over(Window.partitionBy(stretch).orderBy("turn", "block")) - size
+    stretches = readings.groupBy(stretch).agg(F.sum(size).alias("block_size"))
+    return (
+        readings.join(stretches.select(*stretch, earlier_stretches.alias("stretch_start")), stretch)
+        .withColumn("block_start", F.col("epoch") * F.col("source_size") + F.col("stretch_start") + earlier_blocks)
         .where("block_start < quota")
-        .drop("block_size", "source_size")
+        .select("source_key", "block", "block_start", "quota", "epoch", "weight", "exponent")
     )
