@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# An odd multiplier for hashing, with well-mixed bits: 2**64 divided by the golden ratio.
+MIXER = 0x9E3779B97F4A7C15
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary or string array end to end, and the ``len(values) + 1`` bounds between the values."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dockcast.llm.arrays import binary_array, bounds_of, flat_bytes, owners, ranges, run_starts
+from dockcast.llm.arrays import MIXER, binary_array, bounds_of, flat_bytes, owners, ranges, run_starts
 from dockcast.llm.frames import carried, named
 from dockcast.llm.tasks import record_batch, stored, text_bytes
 from dockcast.llm.text import Words
@@ -38,8 +38,6 @@ _WINDOW_NUMBER = np.dtype("<u4")
 _TEXT_BYTES_PER_COLUMN = 1.5
 # What a row weighs besides its text.
 _BYTES_PER_ROW = 16
-# An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
-_MIX = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class CountMin:
         """Count all 32-bit entries into the rows, and give each entry the least of its counters, up to 255."""
         least = np.full(len(entries), 255, np.uint8)
         for row in range(self.depth):
-            multiplier = np.uint64(pow(_MIX, row + 1, 2**64))
+            multiplier = np.uint64(pow(MIXER, row + 1, 2**64))
             columns = ((entries * multiplier) >> np.uint64(64 - self.width_bits)).astype(np.uint32)
             used, counts = np.unique(columns, return_counts=True)
             counters = np.zeros(2**self.width_bits, np.uint8)
@@ -130,10 +128,10 @@ class _Block:
         """For each window, its shard in the high and its entry in the low 32 bits, from a rolling hash."""
         distinct, places = self.words.vocabulary()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
-        powers, inverses = (np.cumprod(np.full(len(places), pow(_MIX, sign, 2**64), np.uint64)) for sign in (1, -1))
+        powers, inverses = (np.cumprod(np.full(len(places), pow(MIXER, sign, 2**64), np.uint64)) for sign in (1, -1))
         sums = np.cumulative_sum(hashes[places] * powers, include_initial=True)
         rolled = (sums[self.starts + self.window] - sums[self.starts]) * inverses[self.starts]
-        mixed = (rolled ^ (rolled >> 32)) * np.uint64(_MIX)
+        mixed = (rolled ^ (rolled >> 32)) * np.uint64(MIXER)
         return ((mixed >> 32) % n_shards << 32) | (mixed & 0xFFFFFFFF)
 
     def digests(self, starts: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from dockcast.llm.frames import named
 from dockcast.session import session_settings, unless_set
 from dockcast.sources.scratch import materialize
 
-SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 4 * 2**20
 # A little under two slices, as a batch ends with the row that takes it over the limit.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7680k"}
 
@@ -54,13 +54,13 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def sliced(
-    batches: Iterable[pa.RecordBatch], column: str | int = "text", most_bytes: int = SLICE_BYTES
-) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices of whole rows with about ``most_bytes`` in a binary column, each beside that column."""
+def sliced(batches: Iterable[pa.RecordBatch], column: str | int = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of whole rows with a few megabytes in a binary column, each beside that column."""
     for batch in batches:
-        for rows in portions(pc.binary_length(batch[column]).to_numpy(), most_bytes):
+        for rows in portions(pc.binary_length(batch[column]).to_numpy(), _SLICE_BYTES):
             yield batch[rows], batch[column][rows].cast(pa.large_binary())
+    # The worker's next task may need its memory for numpy rather than for Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -78,26 +78,17 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def map_texts(
-    docs: DataFrame,
-    compute: Callable[[pa.Array], Sequence],
-    schema: str,
-    keep: Sequence[str] = ("doc_id",),
-    most_bytes: int = SLICE_BYTES,
+    docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The columns ``keep`` of each document, followed by those of ``schema``.
 
     ``compute`` takes a binary array of texts and returns the new columns, each with one value per text.
     """
-    return map_binary(docs, text_bytes(), compute, schema, keep, most_bytes)
+    return map_binary(docs, text_bytes(), compute, schema, keep)
 
 
 def map_binary(
-    docs: DataFrame,
-    values: Column,
-    compute: Callable[[pa.Array], Sequence],
-    schema: str,
-    keep: Sequence[str],
-    most_bytes: int = SLICE_BYTES,
+    docs: DataFrame, values: Column, compute: Callable[[pa.Array], Sequence], schema: str, keep: Sequence[str]
 ) -> DataFrame:
     """The same for any binary ``values`` that are never null."""
     added = StructType.fromDDL(schema)
@@ -106,7 +97,7 @@ def map_binary(
     result_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, some in sliced(batches, 0, most_bytes):
+        for rows, some in sliced(batches, 0):
             yield record_batch([*rows.columns[1:], *compute(some)], result_schema)
 
     carried = [named(name).alias(f"kept_{place}") for place, name in enumerate(kept.columns)]

@@ -17,13 +17,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from dockcast.llm.arrays import binary_array, bounds_of, flat_bytes, portions
 from dockcast.llm.tasks import Shared, map_texts
+from dockcast.llm.word_table import WordTable
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-ENCODE_BYTES = 8 * 2**20
 
-_MOST_REMEMBERED_WORDS = 500_000
-_MOST_REMEMBERED_BYTES = 32 * 2**20
+_MOST_REMEMBERED_WORDS = 800_000
+_MOST_REMEMBERED_BYTES = 40 * 2**20
 _BYTES_PER_CALL = 2**17
 # The pattern by which byte-level tokenizers split a text before they merge.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,7 +48,7 @@ class Encoder:
         self._by_words = _splits_before_spaces(parsed)
         self._ranks = _equivalent_ranks(parsed["model"], tokenizer) if self._by_words else None
         self._added_tokens = [token["content"] for token in parsed.get("added_tokens", [])]
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
@@ -66,14 +66,13 @@ class Encoder:
         if not self._by_words:
             return self._encode_each(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
         words, bounds = _cut_before_spaces(texts)
-        n_known = len(self._known_words)
-        merged = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        table = pa.concat_arrays([self._known_ids, self._encode_words(merged.dictionary[n_known:])])
-        # Frequent words turn up early, so a full memory forgets its later half.
-        full = len(table) > _MOST_REMEMBERED_WORDS or table.nbytes + merged.dictionary.nbytes > _MOST_REMEMBERED_BYTES
-        n_kept = len(table) // 2 if full else len(table)
-        self._known_words, self._known_ids = merged.dictionary[:n_kept], table[:n_kept]
-        return table, merged.indices.to_numpy()[n_known:], bounds
+        places, known = self._known.number(words), self._known.words
+        table = self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(known[len(self._known_ids) :])])
+        if len(known) > _MOST_REMEMBERED_WORDS or known.nbytes + table.nbytes > _MOST_REMEMBERED_BYTES:
+            # Frequent words turn up early, so a full memory forgets its later half.
+            self._known.keep_first(len(known) // 2)
+            self._known_ids = table[: len(known) // 2]
+        return table, places, bounds
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the plain words in one go by their ranks, which is several times faster, and the others one by one."""
@@ -97,6 +96,10 @@ class Encoder:
             parts.append(binary_array(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
 
+    @cached_property
+    def _known(self) -> WordTable:
+        return WordTable()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark has given this task one core.
@@ -165,7 +168,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def token_counts(docs: DataFrame, keep: Sequence[str] = ("doc_id",), tokenizer_path: str | None = None) -> DataFrame:
     """The columns ``keep`` and ``n_tokens``, the encoded length of the whole text. A null or empty text has 0."""
     encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
-    return map_texts(docs, lambda texts: [encoder.get().count(texts)], "n_tokens bigint", keep, ENCODE_BYTES)
+    return map_texts(docs, lambda texts: [encoder.get().count(texts)], "n_tokens bigint", keep)
 
 
 def token_ids(
@@ -178,4 +181,4 @@ def token_ids(
         ids, bounds = encoder.get().encode(texts)
         return [binary_array(ids.astype(id_type, copy=False), bounds)]
 
-    return map_texts(docs, encode, "token_ids binary", keep, ENCODE_BYTES)
+    return map_texts(docs, encode, "token_ids binary", keep)

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,9 @@ from dockcast.llm.arrays import bounds_of, owners
 from dockcast.llm.frames import row_key
 from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced, stored, text_bytes
 from dockcast.llm.text import LOWER_CASE, Words
+from dockcast.llm.word_table import WordTable
 
 _COUNTS = "word binary, count bigint"
-_SLICE_BYTES = 8 * 2**20
 _MOST_COUNTED_BYTES = 12 * 2**20
 _LONGEST_BROADCAST_WORD = 32
 
@@ -24,17 +23,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     schema = arrow_schema(_COUNTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
-        for _, texts in sliced(batches, most_bytes=_SLICE_BYTES):
-            ends = pa.repeat(pa.scalar(b"", pa.large_binary()), len(texts))
-            merged = pa.concat_arrays([known, Words(texts, LOWER_CASE).array(), ends]).dictionary_encode()
-            added = np.bincount(merged.indices.to_numpy()[len(known) :], minlength=len(known))
-            added[: len(known)] += counts
-            known, counts = merged.dictionary, added
-            if known.nbytes > _MOST_COUNTED_BYTES:
-                yield record_batch([known, counts], schema)
-                known, counts = known[:0], counts[:0]
-        yield record_batch([known, counts], schema)
+        table, counts = WordTable(), np.zeros(1, np.int64)
+        for _, texts in sliced(batches):
+            added = np.bincount(table.number(Words(texts, LOWER_CASE).array()), minlength=len(counts))
+            added[: len(counts)] += counts
+            added[0] += len(texts)
+            counts = added
+            if table.words.nbytes > _MOST_COUNTED_BYTES:
+                yield record_batch([table.words, counts], schema)
+                table, counts = WordTable(), np.zeros(1, np.int64)
+        if counts[0]:
+            yield record_batch([table.words, counts], schema)
 
     # The tasks have combined their counts already, so Spark need not try again before the shuffle.
     partial = docs.select(text_bytes()).mapInArrow(count, _COUNTS).repartition("word")
@@ -56,19 +55,22 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
     totals = counts.agg(F.sum("count"), F.count("*"), n_ends).first()
     train_tokens, n_kinds, n_ends = (total or 0 for total in totals)
     short = counts.where(F.length("word") <= _LONGEST_BROADCAST_WORD)
-    frequent = short.where(F.col("count") > _cut_off(short, n_frequent)).toArrow()
-    shared = Shared(docs.sparkSession, (frequent["word"].cast(pa.large_binary()), frequent["count"].to_numpy()))
+    frequent, table = short.where(F.col("count") > _cut_off(short, n_frequent)).toArrow(), WordTable()
+    numbers = table.number(frequent["word"].combine_chunks().cast(pa.large_binary()))
+    # The last entry is that of the place -1.
+    frequent_logs = np.bincount(numbers, np.log10(frequent["count"].to_numpy() + 1), len(table.words) + 1)
+    shared = Shared(docs.sparkSession, (table, frequent_logs))
 
     def score_frequent(texts: pa.Array) -> list:
-        frequent_words, frequent_counts = shared.get()
+        known, known_logs = shared.get()
         words = Words(texts, LOWER_CASE)
-        places = pc.index_in(array := words.array(), frequent_words).fill_null(-1).to_numpy()
-        logs = np.append(np.log10(frequent_counts + 1), 0)[places]
+        places = known.find(array := words.array())
+        logs = known_logs[places]
         rare = pa.LargeListArray.from_arrays(bounds_of(places < 0)[words.bounds], array.filter(places < 0))
         return [np.diff(words.bounds), np.bincount(owners(words.bounds), logs, len(texts)), rare]
 
     schema = "n_words bigint, frequent_sum double, rare array<binary>"
-    partly = stored(map_texts(docs.select("text", row_key()), score_frequent, schema, ["row_key"], _SLICE_BYTES))
+    partly = stored(map_texts(docs.select("text", row_key()), score_frequent, schema, ["row_key"]))
     of_frequent = partly.groupBy("row_key").agg(
         F.count("*").alias("n_rows"),
         F.max("n_words").alias("n_words"),
