@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     name. A length that is null or outside 1 to ``capacity``, which :func:`cut_pieces` never gives, is refused.
     """
     rows = pieces.select(carried(pieces, "sequence_id", "offset"), F.col("length").cast("long"))
-    rows = stored(rows.withColumn("draw", F.xxhash64("carried")))
+    rows = stored(rows.withColumn("draw", F.xxhash64(F.col("carried").cast("string"))))
     demand = np.zeros(capacity + 1, np.int64)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, n_pieces in rows.groupBy(valid_length).count().collect():

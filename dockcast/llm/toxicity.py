@@ -16,6 +16,7 @@ from dockcast.llm.text import ALPHANUMERIC, Words
 
 # The features of a word are its beginnings of these lengths, with a space marking its end.
 _STEM_LENGTHS = (4, 5, 6, 7, 8, 32)
+_WIDE_PUNCTUATION = "“”‘’„«»‹›¿¡–—…"
 _FEATURE_COUNTS = "feature string, n_docs bigint, n_toxic bigint"
 # A feature is considered if its log likelihood ratio reaches this, which chance does about once in 100,000.
 _LEAST_EVIDENCE = 9.0
@@ -98,7 +99,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _stems(words: pa.Array) -> Iterator[pa.Array]:
-    closed = pc.binary_join_element_wise(words.cast(pa.string()), "", " ")
+    closed = pc.binary_join_element_wise(pc.utf8_trim(words.cast(pa.string()), _WIDE_PUNCTUATION), "", " ")
     return (pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS)
 
 

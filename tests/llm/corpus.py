@@ -75,8 +75,9 @@ def corpus(rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    """Add columns whose names could clash with an operator's own."""
-    return rows.select("*", *(F.lit("extra").alias(name) for name in _CLASHING.split()))
+    """Add columns whose names could clash with an operator's own, and one of a type that cannot be hashed."""
+    notes = F.create_map(F.lit("seen"), F.timestamp_seconds(F.lit(0))).alias("notes")
+    return rows.select("*", notes, *(F.lit("extra").alias(name) for name in _CLASHING.split()))
 
 
 def write_tables(

@@ -69,7 +69,7 @@ def test_plain_labels_catch_disguised_insults_at_the_end_of_long_texts():
     texts = [f"{prose(number, 30)} {INSULTS[number % 5] if number < 60 else ''}" for number in range(400)]
     labels = frame(LABELS, [(number, int(number < 60)) for number in range(400)])
     model = fit_toxicity(with_clashes(corpus(enumerate(texts))), with_clashes(labels))
-    toxic = [f"{prose(1000, 5000)} {disguised}" for disguised in DISGUISES]
+    toxic = [f"{prose(1000, 5000)} {disguised}" for disguised in [*DISGUISES, "“l0ser”"]]
     clean = [None, "", prose(1000, 5000), "B2B at 10 a.m. in the U.S.A. Sooo good!!!"]
     scores = rows_of(toxicity_scores(with_clashes(corpus(enumerate(toxic + clean))), model))
     assert [score > 0.5 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
