@@ -5,6 +5,8 @@ the last return the columns of ``documents``, with ``n_chars`` following the tex
 ``doc_id``, ``lang`` and ``source`` are carried along, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from dockcast.llm.queries import read_table
 from dockcast.llm.simhash import drop_near_duplicates
 from dockcast.llm.substrings import remove_repeated_passages
 from dockcast.llm.tokenizing import token_counts
+from dockcast.session import build_session
 from dockcast.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline wherever spark-submit points."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
