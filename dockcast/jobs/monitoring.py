@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from dockcast.operators.changes import row_changes
 from dockcast.operators.monitoring import monitoring_rows, scored_pairs
 from dockcast.operators.predictions import KEY
-from dockcast.operators.profiles import DRIFT_COLUMNS, SEGMENT, segment_histograms, segment_statistics
+from dockcast.operators.profiles import DRIFT_COLUMNS, SEGMENT, daily_histograms, segment_statistics
 from dockcast.operators.quality import daily_quality, weekly_quality
 from dockcast.operators.series import known_stations
 from dockcast.sources.scratch import materialize
@@ -39,7 +39,7 @@ def refresh_profiles(
     warehouse: Warehouse, monitoring: DataFrame, slices: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Overwrite ``monitor_histograms``, ``monitor_profiles`` and ``monitor_drift``; return the last two as one."""
-    histograms = warehouse.table("monitor_histograms").overwrite(segment_histograms(monitoring, slices))
+    histograms = warehouse.table("monitor_histograms").overwrite(daily_histograms(monitoring, slices))
     statistics = materialize(segment_statistics(histograms))
     warehouse.table("monitor_profiles").overwrite(statistics.drop(*DRIFT_COLUMNS))
     drift = statistics.selectExpr(*SEGMENT, "window_start", "n_rows - n_null AS n", *DRIFT_COLUMNS)

@@ -43,12 +43,11 @@ def daily_profile(monitoring: DataFrame) -> DataFrame:
     )
 
 
-def segment_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | None = None) -> DataFrame:
-    """How often each exact value of every measure occurs, for every day and week, model version and slice.
+def daily_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | None = None) -> DataFrame:
+    """How often each exact value of every measure occurs, by day, model version and combination of slices.
 
     The measures are the actual count, the prediction, the error and the lead time in hours. The
-    default slices are the part of the day, weekends and empty stations. Rows are counted once, at
-    the finest grain, and only the counts are fanned out into the segments that contain them.
+    default slices are the part of the day, weekends and empty stations.
     """
     if slices is None:
         slices = {
@@ -63,25 +62,17 @@ def segment_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | Non
         "lead_hours": seconds_between("prediction_date", "ts") / HOUR,
     }
     grain = ["day", "model_version", *slices]
-    finest = (
+    return (
         _predicted(monitoring)
         .withColumns({"day": scoring_day(), **slices, **measures})
         .unpivot(grain, list(measures), "column_name", "value")
         .groupBy(*grain, "column_name", "value")
         .agg(F.count("*").alias("n"))
     )
-    windows = F.create_map(F.lit("day"), F.col("day"), F.lit("week"), week_start("day"))
-    return (
-        finest.select("*", explode_slices(list(slices)))
-        .select("*", F.explode(windows).alias("granularity", "window_start"))
-        .withColumn("model_version", F.explode(F.array_distinct(F.array("model_version", F.lit(None)))))
-        .groupBy(*SEGMENT, "window_start", "value")
-        .agg(F.sum("n").alias("n"))
-    )
 
 
 def segment_statistics(histograms: DataFrame) -> DataFrame:
-    """The exact profile of each histogram, and its drift against the day or week before.
+    """The exact profile of every day and week, model version and slice, and its drift against the window before.
 
     The ``DRIFT_COLUMNS`` are null unless both windows have values.
     """
@@ -123,16 +114,11 @@ def _distribution_functions(histograms: DataFrame) -> DataFrame:
     A window may have as many values as rows. They are cut into chunks by range, so a running sum covers one chunk,
     and starts from the totals of the chunks before it.
     """
-
-    def side(start: Column, n: Column, n_before: Column) -> Column:
-        # Structs compare equal on null fields, which the rows over all model versions need.
-        segment = F.struct(*SEGMENT, start.alias("window_start"))
-        return F.struct(segment.alias("segment"), n.alias("n"), n_before.alias("n_before"))
-
-    start, n, none = F.col("window_start"), F.col("n"), F.lit(0).cast("long")
-    next_start = F.date_add(start, F.when(F.col("granularity") == "week", 7).otherwise(1))
-    sides = histograms.select("value", F.inline(F.array(side(start, n, none), side(next_start, none, n))))
-    chunks = materialize(sides.repartitionByRange("segment", "value").withColumn("chunk", F.spark_partition_id()))
+    ranged = histograms.repartitionByRange("column_name", "value")
+    chunks = materialize(ranged.withColumn("chunk", F.spark_partition_id()))
+    condensed = chunks.groupBy(chunks.drop("value", "n").columns).agg(
+        F.min("value").alias("value"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n")
+    )
 
     in_chunk = Window.partitionBy("segment", "chunk").orderBy("value")
     across = Window.partitionBy("segment").orderBy("chunk")
@@ -144,6 +130,26 @@ def _distribution_functions(histograms: DataFrame) -> DataFrame:
         offsets[f"size{when}"] = F.sum(own).over(Window.partitionBy("segment"))
         # The default frame includes all rows with an equal value, so ties step together.
         shares[f"share{when}"] = F.try_divide(F.col(f"below{when}") + n_values.over(in_chunk), F.col(f"size{when}"))
-    summaries = chunks.groupBy("segment", "chunk").agg(*totals).withColumns(offsets)
+    summaries = _in_segments(condensed).groupBy("segment", "chunk").agg(*totals).withColumns(offsets)
     next_value = F.coalesce(F.lead("value").over(in_chunk), "next_least")
-    return chunks.join(summaries, ["segment", "chunk"]).withColumns(shares | {"next_value": next_value})
+    return _in_segments(chunks).join(summaries, ["segment", "chunk"]).withColumns(shares | {"next_value": next_value})
+
+
+def _in_segments(counts: DataFrame) -> DataFrame:
+    """Each count as ``n`` in every ``segment`` that contains it, and as ``n_before`` in the segments that follow."""
+
+    def side(start: Column, n: Column, n_before: Column) -> Column:
+        # Structs compare equal on null fields, which the rows over all model versions need.
+        segment = F.struct(*SEGMENT, start.alias("window_start"))
+        return F.struct(segment.alias("segment"), n.alias("n"), n_before.alias("n_before"))
+
+    slices = counts.drop("day", "model_version", "column_name", "value", "n", "chunk").columns
+    windows = F.create_map(F.lit("day"), F.col("day"), F.lit("week"), week_start("day"))
+    start, n, none = F.col("window_start"), F.col("n"), F.lit(0).cast("long")
+    next_start = F.date_add(start, F.when(F.col("granularity") == "week", 7).otherwise(1))
+    return (
+        counts.select("*", explode_slices(slices))
+        .select("*", F.explode(windows).alias("granularity", "window_start"))
+        .withColumn("model_version", F.explode(F.array_distinct(F.array("model_version", F.lit(None)))))
+        .select("chunk", "value", F.inline(F.array(side(start, n, none), side(next_start, none, n))))
+    )
