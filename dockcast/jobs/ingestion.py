@@ -21,14 +21,14 @@ from dockcast.operators.snapshots import (
 from dockcast.session import SNAPSHOT_SCANS, session_settings
 from dockcast.sources.files import require_locations
 from dockcast.sources.inputs import empty_files, landing_stream, parquet_stream
-from dockcast.sources.schemas import bronze_schema, countries_with
+from dockcast.sources.schemas import countries_with, loaded_bronze_schema
 from dockcast.sources.warehouse import Warehouse
 from dockcast.streaming.dedup import first_per_bucket, one_per_bucket
 from dockcast.streaming.runner import StreamReport, append_to_files, append_to_table, counting_skipped
 
 log = logging.getLogger(__name__)
 
-_BRONZE_FOR_SILVER = f"{bronze_schema(countries_with(STATION_FIELDS))}, modified_at timestamp"
+_BRONZE_FOR_SILVER = loaded_bronze_schema(countries_with(STATION_FIELDS))
 
 
 @dataclass(frozen=True)

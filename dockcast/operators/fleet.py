@@ -14,6 +14,7 @@ from dockcast.operators.snapshots import (
     STANDARD_RULES,
     all_places,
     count_entries,
+    delivery_order,
     home_places,
     nested_entries,
     station_places,
@@ -66,7 +67,7 @@ def hourly_occupancy(bronze: DataFrame) -> DataFrame:
 
     Needs ``spot``, ``number``, ``bikes`` and ``bike_racks``.
     """
-    first = F.min(F.struct("snapshot_id", "position", "place.bikes", "place.bike_racks"))
+    first = F.min(F.struct(*delivery_order(bronze, "snapshot_id"), "position", "place.bikes", "place.bike_racks"))
     bikes, racks = F.col("first.bikes"), F.col("first.bike_racks")
     return (
         _numbered_stations(bronze)
@@ -113,13 +114,14 @@ def moves_between_stations(bronze: DataFrame) -> DataFrame:
 
     Needs ``spot``, ``bike``, ``number`` and ``bike_numbers``.
     """
+    first = F.min(F.struct(*delivery_order(bronze, "snapshot_id"), "station_id"))
     sightings = (
         _numbered_stations(bronze)
         .where(~F.col("place.bike").eqNullSafe(True))
         .withColumn("bike_number", F.explode("place.bike_numbers"))
         .where(F.col("bike_number").isNotNull())
         .groupBy("bike_number", "ts", "feed_id")
-        .agg(F.min(F.struct("snapshot_id", "station_id"))["station_id"].alias("to_station_id"))
+        .agg(first["station_id"].alias("to_station_id"))
     )
     journey = Window.partitionBy("bike_number", "feed_id").orderBy("ts")
     return (

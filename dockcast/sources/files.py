@@ -1,5 +1,7 @@
 """File operations on whatever file system a path names (HDFS, an object store, local disk)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -77,3 +79,15 @@ def temporary_subfolder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def short_lived_subfolder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """The same, but the new folder goes at the end of a ``with`` block."""
+    path = temporary_subfolder(spark, parent, prefix)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

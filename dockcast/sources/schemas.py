@@ -73,6 +73,11 @@ def bronze_schema(countries: str = COUNTRIES) -> str:
     return f"snapshot_id bigint, feed_id bigint, filename string, ingestion_time timestamp, countries {countries}"
 
 
+def loaded_bronze_schema(countries: str = COUNTRIES) -> str:
+    """The same as ingestion writes it. ``modified_at`` is null unless the files came from a folder."""
+    return f"{bronze_schema(countries)}, modified_at timestamp"
+
+
 PREDICTIONS = "station_id bigint, ts timestamp, bikes double, model_version string, prediction_date timestamp"
 
 INPUT_TABLES = {

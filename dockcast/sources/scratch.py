@@ -1,15 +1,21 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.session import is_local
-from dockcast.sources.files import temporary_subfolder, write_parquet
+from dockcast.sources.files import short_lived_subfolder, temporary_subfolder, write_parquet
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under the cluster's ``spark.checkpoint.dir``."""
+    return temporary_subfolder(spark, _shared_folder(spark), "dockcast")
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -17,7 +23,7 @@ def scratch_folder(spark: SparkSession) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dockcast-"))
         shared = context.getCheckpointDir()
-    return temporary_subfolder(spark, shared, "dockcast")
+    return shared
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,7 +32,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the planner the true
     size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for a ``with`` block, after which the space is freed. A stream would otherwise fill it."""
+    with short_lived_subfolder(rows.sparkSession, _shared_folder(rows.sparkSession), "dockcast") as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.sources.files import list_names, require_locations
-from dockcast.sources.schemas import INPUT_TABLES, PREDICTIONS, TREES, bronze_schema
+from dockcast.sources.schemas import INPUT_TABLES, PREDICTIONS, TREES, loaded_bronze_schema
 from dockcast.sources.table import DailyTable, Table
 
 # Tables that jobs may read before anything has been written to them.
@@ -104,7 +104,7 @@ class Warehouse:
         if name in self.views:
             return self.views[name]
         if name == _BRONZE:
-            return self.spark.read.schema(bronze_schema()).parquet(self.location(name))
+            return self.spark.read.schema(loaded_bronze_schema()).parquet(self.location(name))
         return self.table(name).read()
 
     def create_temp_views(self) -> list[str]:

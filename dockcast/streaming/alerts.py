@@ -8,7 +8,7 @@ from dockcast.functions.clock import floor_time
 from dockcast.models.scoring import MODEL, with_predictions
 from dockcast.operators.series import readings_between, time_range
 from dockcast.operators.skew import salted_join
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialized
 from dockcast.sources.table import Table
 from dockcast.streaming.runner import for_each_batch
 
@@ -37,12 +37,13 @@ def raise_alerts(
     limits = limits.dropna(subset="limit")
 
     def check(batch: DataFrame, _: str) -> None:
-        suspects = materialize(_suspect_buckets(batch, limits, holidays))
+        bucketed = batch.withColumn("bucket", floor_time("ts"))
         # Copies of one reading are spread by the part of the input that they come from.
         spread_by = F.struct("reading_id", F.spark_partition_id())
-        found = salted_join(batch.withColumn("bucket", floor_time("ts")), suspects, ["station_id", "bucket"], spread_by)
-        known = readings_between(alerts.read(), *time_range(suspects, "bucket"))
-        alerts.append(found.where(_is_far("bikes")).distinct().join(known, "reading_id", "left_anti"))
+        with materialized(_suspect_buckets(batch, limits, holidays)) as suspects:
+            found = salted_join(bucketed, suspects, ["station_id", "bucket"], spread_by)
+            known = readings_between(alerts.read(), *time_range(suspects, "bucket"))
+            alerts.append(found.where(_is_far("bikes")).distinct().join(known, "reading_id", "left_anti"))
 
     for_each_batch(readings.select("reading_id", "station_id", "ts", "bikes").dropna(), check, checkpoint)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.clock import MINUTE, add_seconds
 from dockcast.operators.series import known_stations, time_range
-from dockcast.sources.scratch import materialize
+from dockcast.sources.scratch import materialized
 from dockcast.sources.warehouse import Warehouse
 from dockcast.streaming.runner import for_each_batch
 
@@ -33,10 +33,10 @@ def track_station_status(readings: DataFrame, warehouse: Warehouse, checkpoint:
     )
 
     def publish(batch: DataFrame, _: str) -> None:
-        stations = materialize(batch)
-        _, newest = time_range(stations, "last_ts")
-        silent = add_seconds("last_ts", silence_minutes * MINUTE) < newest
-        warehouse.table("station_status").overwrite(stations.withColumn("silent", silent))
+        with materialized(batch) as stations:
+            _, newest = time_range(stations, "last_ts")
+            silent = add_seconds("last_ts", silence_minutes * MINUTE) < newest
+            warehouse.table("station_status").overwrite(stations.withColumn("silent", silent))
 
     for_each_batch(states, publish, checkpoint, "complete")
 

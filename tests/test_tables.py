@@ -1,6 +1,7 @@
 """Versioned tables, the warehouse and scratch space."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators.changes import row_changes
 from dockcast.sources.files import publish_text, read_text
-from dockcast.sources.scratch import materialize, scratch_folder
+from dockcast.sources.scratch import materialize, materialized, scratch_folder
 from dockcast.sources.table import DailyTable, Table
 from dockcast.sources.warehouse import Warehouse
 from tests.support.rows import GOLD, at, frame, rows_of
@@ -140,3 +141,13 @@ def test_plain_sql_reads_what_the_library_reads(spark, table, daily):
     assert rows_of(spark.sql(table.as_sql())) == []
     daily.upsert(frame(GOLD, [(1, TUESDAY, 7), (1, WEDNESDAY, 8)]), ["station_id", "ts"])
     assert rows_of(spark.sql(daily.as_sql())) == [(1, MONDAY, 1), (1, TUESDAY, 7), (1, WEDNESDAY, 8), (2, TUESDAY, 3)]
+
+
+def test_a_short_lived_result_frees_its_own_space_and_no_other(spark):
+    shared, lasting = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(2))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+    assert lasting.count() == 2
