@@ -3,6 +3,7 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says otherwise:
 
 - a null text counts as an empty one, and a null ``doc_id`` is carried along like any other;
+- a text of any length is processed whole, by one task whose memory grows in proportion to it;
 - every row is a document, also where rows or ids repeat;
 - an empty table gives an empty result with the usual columns;
 - further columns play no part, and a result column replaces an input column of the same name.

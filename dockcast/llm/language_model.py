@@ -52,7 +52,8 @@ def train_model(
 def model_scores(encoded: DataFrame, model: AttentionModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, ``n_subwords`` and ``score``: the log10 probability of all ``token_ids`` and one end.
 
-    An empty or null text is scored by its end alone, and a text of any length by as many windows as it takes.
+    An empty or null text is scored by its end alone, and a text of any length by as many windows as it takes. Each row
+    gets its score, also with a null or repeated id. Other columns are not read, and an empty table gives no rows.
     """
     shared = Shared(encoded.sparkSession, model)
 

@@ -20,8 +20,9 @@ def length_histogram(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     - ``quantile`` is the share of the documents that are no longer than ``length``;
     - ``truncated_tokens`` remain if every document is cut to ``length``.
 
-    Null and empty texts have length 0, repeated rows count each time, and an empty table gives no rows. Only
-    the text is read. Lengths are counted before the shuffle, so a length that most documents share costs nothing.
+    Null and empty texts have length 0, and very long ones their full length. Repeated rows count each time, and an
+    empty table gives no rows. Only the text is read, so other columns may hold anything. Lengths are counted before
+    the shuffle, so a length that most documents share costs nothing.
     """
     lengths = token_counts(docs, (), tokenizer_path).groupBy(F.col("n_tokens").alias("length"))
     counts = stored(lengths.agg(F.count("*").alias("n_docs"))).withColumns(

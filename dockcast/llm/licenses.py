@@ -52,7 +52,9 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z lower-cased. The score is that of the
     best span: its coverage, with the doubt halved by every two words covered. A text without spans, such as a null or
-    empty one, has empty lists and the score 0. Rows are scanned one by one, repeated or not, without a shuffle.
+    empty one, has empty lists and the score 0. Of equally good notices for the same words, the first label in the
+    alphabet wins. Rows are scanned whole and one by one, however long or repeated they are, without a shuffle. Other
+    columns are not read, and an empty table gives no rows.
     """
     scanner = Shared(docs.sparkSession, _Scanner(rules))
     schema = f"n_words bigint, mentions {_SPANS}, notices {_SPANS}"

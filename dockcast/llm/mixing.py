@@ -79,6 +79,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     Null is a source like any other. Documents with no or a null number of tokens are left out, as they add nothing to
     a quota. Null ids and repeated rows are documents of their own, and ties fall to the content of the row, so the
     result does not depend on partitioning. Other columns are carried along, unless a result column has their name.
+    A document is never cut, however long, and an empty table stays empty.
     """
     draw = F.xxhash64(F.lit(mixture.seed), F.col("carried").cast("string"))
     rows = stored(

@@ -1,4 +1,4 @@
-"""Line-first cleaning: judge each line, remove those that fail, and reject documents that lose too much.
+"""Line-first cleaning: rate each line, remove those that fail, and reject documents that lose too much.
 
 Everything is a column expression over a single row, so the work needs neither a shuffle nor Python.
 """
@@ -64,8 +64,9 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     - Of its lines: how many each rule removed, the ``lost_share`` of characters, and the ``clean_text`` that is left.
     - ``kept``: the document passes the base rules and loses no more than the allowed share.
 
-    Blank lines stay. A null text counts as empty: all measures are 0, and it fails the base rules. Rows are judged
-    one by one, repeated or not. Other columns are carried along, unless a result column has their name.
+    Blank lines stay. A null text counts as empty: all measures are 0, and it fails the base rules. Rows are rated
+    whole and one by one, however long or repeated they are, and an empty table stays empty. Other columns are carried
+    along, nulls included, unless a result column has their name.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # A generator keeps later filters and projections from copying these expressions.

@@ -39,6 +39,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 20, components_per_tree:
     Both sides have a ``vec_id`` and an integer ``vector``, as :func:`quantize` gives them. A query does not find its
     own id, and gets fewer rows if there are fewer others. Shorter vectors are padded with zeros. Rows with a null id or
     vector take no part, repeated rows count once, and different vectors under one id are searched and found apart.
+    Other columns are not read, and an empty side gives no rows.
 
     Rows are dealt to trees by a hash of id and vector, so copies of a vector spread evenly. Each tree is built once,
     and a task holds one pair of them, whose size ``components_per_tree`` bounds. The shards are searched in growing

@@ -58,7 +58,7 @@ def near_duplicate_classes(docs: DataFrame, method: SimHash = SimHash()) -> Data
 
     Null, empty and blank texts share the fingerprint 0 and link like any other. Repeated rows each get their row.
     Documents with a null id pass links on; a class of only such documents has a null ``component_id``. Other
-    columns are not read, and an empty table gives no rows.
+    columns are not read, and an empty table gives no rows. Every shingle of a long text votes, and a tied bit is 0.
     """
     prints = stored(fingerprints(docs, method.shingle_words))
     members = _with_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), method)

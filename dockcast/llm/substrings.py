@@ -70,6 +70,7 @@ def remove_repeated_passages(
 
     Null, empty and short texts come back as they are. Repeated rows repeat each other's windows, and ids may be null
     or repeated. Other columns are carried along, unless a result column has their name. An empty table stays empty.
+    A text longer than ``block_bytes`` stays whole and enlarges its block.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

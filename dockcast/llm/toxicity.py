@@ -69,7 +69,8 @@ def fit_toxicity(
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``score``, from 0 to 1. It depends on the whole text and on nothing else.
 
-    Null and empty texts get the score of a text without any toxic word. Repeated rows each get their row.
+    Null and empty texts get the score of a text without any toxic word. A long text does not dilute one. Each row gets
+    its score, also with a null or repeated id. Other columns are not read, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, model)
 
