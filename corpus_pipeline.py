@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns of ``documents``, with ``n_chars`` following the text. Further columns are dropped, nulls in
-``doc_id``, ``lang`` and ``source`` are carried along, and an empty table stays empty.
+``doc_id``, ``lang`` and ``source`` are carried along, long texts are handled whole, and an empty table stays empty.
 """
 
 import argparse
