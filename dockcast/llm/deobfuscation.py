@@ -142,9 +142,11 @@ def lattice_arcs(span: str, place: int) -> Iterator[tuple[int, str, float]]:
     # Punctuation that stays between two letters is as unlikely as a digit there.
     is_wedged = character in "!(*|" and 0 < place < len(span) - 1 and span[place + 1].isalnum()
     yield place + 1, character, _MIXTURE_COST * is_wedged
-    for end in range(place + 1, min(place + 2, len(span)) + 1):
-        for letter in LOOKALIKES.get(span[place:end], ""):
-            yield end, letter, _SUBSTITUTION_COST
+    # From its third time on, a character is repetition or decoration, and stands for no further letter.
+    if not span.endswith(2 * character, 0, place):
+        for end in range(place + 1, min(place + 2, len(span)) + 1):
+            for letter in LOOKALIKES.get(span[place:end], ""):
+                yield end, letter, _SUBSTITUTION_COST
     if character in SPACERS:
         yield place + 1, "", _SPACER_COST
     elif place and character == span[place - 1] and character * 3 in span[max(place - 2, 0) : place + 2]:

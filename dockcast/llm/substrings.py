@@ -13,6 +13,7 @@ A block reports a window at most twice, however often it holds it, so frequent p
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
@@ -94,7 +95,7 @@ def remove_repeated_passages(
     steps = _Steps(window, sketch, n_shards, to_arrow_schema(result))
 
     # All three passes read the same shuffle of the texts.
-    def with_blocks(answers: DataFrame, step, schema: StructType | str) -> DataFrame:
+    def with_blocks(answers: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         return dealt.groupBy("block").cogroup(answers.groupBy("to_block")).applyInArrow(step, schema)
 
     parts = dealt.groupBy("block").applyInArrow(
