@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockcast.functions.calendar import SATURDAY
 from dockcast.functions.clock import HOUR, seconds_between, utc_hour, utc_weekday, week_start
 from dockcast.operators.quality import explode_slices, scoring_day
+from dockcast.session import task_count
 from dockcast.sources.scratch import materialize
 
 # What tells the monitor's distributions apart. A null model_version stands for all versions.
@@ -74,32 +75,32 @@ def daily_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | None
 def segment_statistics(histograms: DataFrame) -> DataFrame:
     """The exact profile of every day and week, model version and slice, and its drift against the window before.
 
-    The ``DRIFT_COLUMNS`` are null unless both windows have values.
+    The ``DRIFT_COLUMNS`` are null unless both windows have values. A window may have as many values
+    as rows. They are cut into chunks by range, so a running sum covers one segment's *part* of one
+    chunk, and starts from the totals of the parts before it.
     """
-    value, n, n_before = F.col("value"), F.col("n"), F.col("n_before")
+    ranged = histograms.repartitionByRange(task_count(histograms.sparkSession), "column_name", "value")
+    chunks = materialize(ranged.withColumn("chunk", F.spark_partition_id()))
+    parts = materialize(_parts(chunks))
+
     n_values, n_values_before = F.max("size"), F.max("size_before")
-    mean = F.try_divide(F.sum(n * value), n_values)
-    squared_deviations = F.greatest(F.sum(n * value * value) - mean * F.sum(n * value), F.lit(0.0))
-    gap = F.abs(F.col("share") - F.col("share_before"))
-    drift = [
-        n_values_before,
-        mean - F.try_divide(F.sum(n_before * value), n_values_before),
-        F.max(gap),
-        F.coalesce(F.sum(gap * (F.col("next_value") - value)), F.lit(0.0)),
-    ]
+    mean = F.try_divide(F.sum("total"), n_values)
+    squared_deviations = F.greatest(F.sum("squares") - mean * F.sum("total"), F.lit(0.0))
+    mean_shift = mean - F.try_divide(F.sum("total_before"), n_values_before)
+    drift = [n_values_before, mean_shift, F.max("widest_gap"), F.coalesce(F.sum("area"), F.lit(0.0))]
     both_have_values = (n_values > 0) & (n_values_before > 0)
     return (
-        _distribution_functions(histograms)
+        parts.join(_part_figures(chunks, parts), "part")
         .groupBy("segment")
         .agg(
-            F.sum(n).alias("n_rows"),
-            (F.sum(n) - n_values).alias("n_null"),
-            F.sum(F.when(value == 0, n).otherwise(0)).alias("n_zero"),
-            F.min(F.when(n > 0, value)).alias("min_value"),
-            F.max(F.when(n > 0, value)).alias("max_value"),
+            F.sum("n_rows").alias("n_rows"),
+            (F.sum("n_rows") - n_values).alias("n_null"),
+            F.sum("n_zero").alias("n_zero"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
             mean.alias("mean_value"),
             F.when(n_values > 1, F.sqrt(squared_deviations / (n_values - 1))).alias("stddev_value"),
-            *(F.min(F.when(F.col("share") >= q, value)).alias(name) for name, q in QUARTILES.items()),
+            *(F.min(name).alias(name) for name in QUARTILES),
             *(F.when(both_have_values, figure).alias(name) for name, figure in zip(DRIFT_COLUMNS, drift, strict=True)),
         )
         .where(F.col("n_rows") > 0)
@@ -108,31 +109,57 @@ def segment_statistics(histograms: DataFrame) -> DataFrame:
     )
 
 
-def _distribution_functions(histograms: DataFrame) -> DataFrame:
-    """At each value of a window or of the one before it, the share of either's values that do not exceed it.
-
-    A window may have as many values as rows. They are cut into chunks by range, so a running sum covers one chunk,
-    and starts from the totals of the chunks before it.
-    """
-    ranged = histograms.repartitionByRange("column_name", "value")
-    chunks = materialize(ranged.withColumn("chunk", F.spark_partition_id()))
+def _parts(chunks: DataFrame) -> DataFrame:
+    """Number the parts. For both windows, each gets the ``size`` of its segment and how many values lie ``below``."""
     condensed = chunks.groupBy(chunks.drop("value", "n").columns).agg(
-        F.min("value").alias("value"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("n")
+        F.min("value").alias("value"), _n_values("n").alias("n")
     )
-
-    in_chunk = Window.partitionBy("segment", "chunk").orderBy("value")
-    across = Window.partitionBy("segment").orderBy("chunk")
-    totals, offsets, shares = [F.min("value").alias("least")], {"next_least": F.lead("least").over(across)}, {}
+    totals = [F.min("value").alias("least"), F.sum("n").alias("own"), F.sum("n_before").alias("own_before")]
+    whole, across = Window.partitionBy("segment"), Window.partitionBy("segment").orderBy("chunk")
+    columns = [F.monotonically_increasing_id().alias("part"), F.lead("least").over(across).alias("next_least")]
     for when in ("", "_before"):
-        n_values, own = F.sum(F.when(F.col("value").isNotNull(), F.col(f"n{when}")).otherwise(0)), F.col(f"own{when}")
-        totals.append(n_values.alias(f"own{when}"))
-        offsets[f"below{when}"] = F.sum(own).over(across) - own
-        offsets[f"size{when}"] = F.sum(own).over(Window.partitionBy("segment"))
-        # The default frame includes all rows with an equal value, so ties step together.
-        shares[f"share{when}"] = F.try_divide(F.col(f"below{when}") + n_values.over(in_chunk), F.col(f"size{when}"))
-    summaries = _in_segments(condensed).groupBy("segment", "chunk").agg(*totals).withColumns(offsets)
-    next_value = F.coalesce(F.lead("value").over(in_chunk), "next_least")
-    return _in_segments(chunks).join(summaries, ["segment", "chunk"]).withColumns(shares | {"next_value": next_value})
+        own = F.col(f"own{when}")
+        columns += [(F.sum(own).over(across) - own).alias(f"below{when}"), F.sum(own).over(whole).alias(f"size{when}")]
+    return _in_segments(condensed).groupBy("segment", "chunk").agg(*totals).select("segment", "chunk", *columns)
+
+
+def _part_figures(chunks: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each part's sums and extremes, the quartiles that it reaches, and the gap between both distributions in it."""
+    counted = (
+        _in_segments(chunks)
+        .join(parts, ["chunk", "segment"])
+        .groupBy("part", "value")
+        .agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
+    )
+    ascending = Window.partitionBy("part").orderBy("value")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
+    share, share_before = (
+        F.try_divide(F.col(f"below{when}") + _n_values(f"n{when}").over(so_far), F.col(f"size{when}"))
+        for when in ("", "_before")
+    )
+    value, n = F.col("value"), F.col("n")
+    width = F.coalesce(F.lead(value).over(ascending), "next_least") - value
+    return (
+        counted.join(parts.drop("segment"), "part")
+        .withColumns({"share": share, "gap": F.abs(share - share_before), "width": width})
+        .groupBy("part")
+        .agg(
+            F.sum(n).alias("n_rows"),
+            F.sum(F.when(value == 0, n).otherwise(0)).alias("n_zero"),
+            F.min(F.when(n > 0, value)).alias("min_value"),
+            F.max(F.when(n > 0, value)).alias("max_value"),
+            F.sum(n * value).alias("total"),
+            F.sum(n * value * value).alias("squares"),
+            F.sum(F.col("n_before") * value).alias("total_before"),
+            *(F.min(F.when(F.col("share") >= q, value)).alias(name) for name, q in QUARTILES.items()),
+            F.max("gap").alias("widest_gap"),
+            F.sum(F.col("gap") * F.col("width")).alias("area"),
+        )
+    )
+
+
+def _n_values(count: str) -> Column:
+    return F.sum(F.when(F.col("value").isNotNull(), F.col(count)).otherwise(0))
 
 
 def _in_segments(counts: DataFrame) -> DataFrame:
