@@ -1,4 +1,4 @@
-"""Upserts into a keyed table, and the change feed between two of its versions."""
+"""Upserts into a keyed table, and whether and how a table has changed."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,15 @@ def upserted(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     return stored.join(new, list(keys), "left_anti").unionByName(new)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with any row, but not with the rows' order or partitioning. It takes one scan."""
+    # Spark's hash skips nulls, so it alone would not tell in which column a value stands.
+    values = [rows[name] for name in rows.columns]
+    hashes = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28, 0)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}:{total or 0}"
+
+
 def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inserts, deletes and updates that turn ``old`` into ``new``.
 

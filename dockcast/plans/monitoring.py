@@ -1,12 +1,15 @@
 """Queries that compare predictions with what then happened."""
 
 from datetime import UTC, datetime
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.clock import DAY, add_seconds
+from dockcast.functions.clock import DAY, add_seconds, utc_date
 from dockcast.jobs.monitoring import refresh_profiles, run_monitoring
+from dockcast.jobs.publishing import refresh_catalog_tables
 from dockcast.operators import drift, monitoring, quality
 from dockcast.operators.changes import row_changes, upserted
 from dockcast.operators.predictions import KEY, last_delivered
@@ -24,8 +27,10 @@ from dockcast.plans.common import (
     warehouse_over_readings,
 )
 from dockcast.plans.shared_sql import ALIASED, FORECASTS, OBSERVATIONS, PAIRS, SERIES, bucket
+from dockcast.sources.scratch import materialize, scratch_folder
 
 EARLIER_RUN = datetime(2025, 5, 7, 12, tzinfo=UTC)
+FIRST_PUBLICATION = datetime(2025, 5, 7, tzinfo=UTC)
 RETAINED_FROM = datetime(2025, 4, 3, 12, tzinfo=UTC)
 
 _ERRORS = "count(*) AS n, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse"
@@ -56,6 +61,48 @@ def monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MONITORING_JOB_SQL = f"WITH {SERIES}, {FORECASTS} SELECT * FROM series LEFT JOIN forecasts USING (station_id, ts)"
 
 
+def catalog_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold, predictions and monitoring in three runs, the last idle, and sum up what readers find each time."""
+    readings, predictions = read_readings(spark, data_dir), _predictions(spark, data_dir)
+    clock = F.lit(FIRST_PUBLICATION)
+    early = readings.where(F.col("arrived_at") < clock), predictions.where(F.col("prediction_date") < clock)
+    catalog, schema, location = "spark_catalog", f"dockcast_{uuid4().hex}", scratch_folder(spark)
+    found = []
+    for run_number, inputs in enumerate([early, (readings, predictions), (readings, predictions)], 1):
+        refresh_catalog_tables(*inputs, catalog, schema, location=location)
+        totals = _published_totals(spark, f"{catalog}.{schema}")
+        found.append(materialize(totals.select(F.lit(run_number).alias("run_number"), "*")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _published_totals(spark: SparkSession, namespace: str) -> DataFrame:
+    totals = [
+        spark.table(f"{namespace}.{name}")
+        .groupBy(F.lit(name).alias("table_name"), "station_id", utc_date("ts").alias("day"))
+        .agg(F.count("*").alias("n_rows"), F.count(value).alias("n_values"), F.avg(value).alias("mean_value"))
+        for name, value in {"gold": "bikes", "predictions": "bikes", "monitoring": "prediction"}.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
+
+
+CATALOG_TABLES_JOB_SQL = f"""
+WITH {FORECASTS}, runs(run_number) AS (VALUES (1), (2), (3)),
+gold AS (
+    SELECT run_number, station_id, {bucket("ts")} AS ts, arg_min_null(bikes, reading_id) AS bikes
+    FROM station_readings, runs
+    WHERE ts IS NOT NULL AND (run_number > 1 OR arrived_at < TIMESTAMP '2025-05-07') GROUP BY ALL),
+seen AS (SELECT * FROM forecasts, runs WHERE run_number > 1 OR prediction_date < TIMESTAMP '2025-05-07'),
+published AS (
+    SELECT run_number, 'gold' AS table_name, station_id, ts, bikes AS value FROM gold
+    UNION ALL SELECT run_number, 'predictions', station_id, ts, prediction FROM seen
+    UNION ALL SELECT run_number, 'monitoring', station_id, ts, prediction
+    FROM gold LEFT JOIN seen USING (run_number, station_id, ts))
+SELECT run_number, table_name, station_id, ts::DATE AS day, count(*) AS n_rows, count(value) AS n_values,
+    avg(value) AS mean_value
+FROM published GROUP BY ALL
+"""
+
+
 def monitoring_join_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table of a single-model deployment: one station's forecast beside every station's counts."""
     rows = monitoring.monitoring_rows_by_time(read_series(spark, data_dir), _predictions(spark, data_dir))
