@@ -7,6 +7,7 @@ work on cells for that reason.
 
 from collections.abc import Collection
 from datetime import date
+from math import prod
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ Holidays = Collection[date]
 # Feature names in model order, each with one more than its greatest value.
 FEATURE_LIMITS = {"hour": 24, "minute": 60, "day_of_week": 7, "month": 13, "is_holiday": 2}
 FEATURES = tuple(FEATURE_LIMITS)
+# Within a day, the cell rises by this much from one minute to the next.
+CELL_STEP_PER_MINUTE = prod(FEATURE_LIMITS[name] for name in ("day_of_week", "month", "is_holiday"))
 SATURDAY = 5
 
 

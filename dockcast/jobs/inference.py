@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.clock import as_utc, grid_bounds
 from dockcast.jobs.registry import Registry
-from dockcast.models.scoring import MODEL, forecast_next_day
+from dockcast.models.scoring import MODEL, forecast_next_day, with_day_forecasts
+from dockcast.operators.backfill import days_with_holes, filled_holes, unfilled_days, with_version_of_day
 from dockcast.operators.predictions import KEY, ambiguous_batches, last_delivered
 from dockcast.operators.registry import CHAMPION
-from dockcast.operators.skew import salted_join
+from dockcast.operators.skew import partitioned, salted_join
+from dockcast.session import task_count
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 
@@ -28,6 +30,14 @@ class InferenceReport:
     rows_written: int
 
 
+@dataclass(frozen=True)
+class Backfill:
+    """The rows that a backfill has added, and the station days whose holes it could not fill."""
+
+    inserted: DataFrame
+    unfilled: DataFrame
+
+
 def run_inference(warehouse: Warehouse, now: datetime | None = None) -> InferenceReport:
     """Score the 24 hours from ``now`` with every station's Champion and upsert them into ``predictions``."""
     now = as_utc(now)
@@ -45,6 +55,31 @@ def run_inference(warehouse: Warehouse, now: datetime | None = None) -> Inferenc
     return report
 
 
+def run_backfill(warehouse: Warehouse, readings: DataFrame | None = None) -> Backfill:
+    """Fill the holes in ``predictions`` as a run at each day's start would have, with the newest version of that time.
+
+    It covers the days on which a configured station has ``readings``, by default rows of gold. Stored rows stay,
+    so a second run adds nothing. A day without a version, or whose version fails anywhere on it, gets no rows
+    and is listed in ``unfilled_days``: an older version would misstate what was in service.
+    """
+    registry, predictions = Registry(warehouse), warehouse.table("predictions")
+    predictions.create_if_missing()
+    readings = warehouse.read("gold") if readings is None else readings
+
+    version = ["model_name", "model_version"]
+    days = with_version_of_day(days_with_holes(readings, predictions.read(), registry.configs), registry.versions)
+    # Days are small rows but slow to score, so they are dealt out by number rather than by size.
+    dealt = days.repartition(task_count(warehouse.spark), *version)
+    models = dealt.join(partitioned(registry.versions.select(*version, *MODEL)), version, "left")
+    scored = materialize(with_day_forecasts(models, Registry(warehouse.with_views(gold=readings)).holidays()))
+
+    backfill = Backfill(filled_holes(scored), warehouse.table("unfilled_days").overwrite(unfilled_days(scored)))
+    predictions.merge(backfill.inserted.withColumn("batch_id", F.lit(None).cast("long")), DataFrame.unionByName)
+    if n_unfilled := backfill.unfilled.count():
+        log.warning("%d station days keep their holes; see the table unfilled_days", n_unfilled)
+    return backfill
+
+
 def merge_backlog(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Merge scored batches into ``predictions`` as if one by one, in a single all-or-nothing write.
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from dockcast.functions.calendar import Holidays, calendar_cell
-from dockcast.functions.clock import grid_times
+from dockcast.functions.calendar import CELL_STEP_PER_MINUTE, Holidays, calendar_cell
+from dockcast.functions.clock import BUCKET, DAY, MINUTE, grid_times
 from dockcast.models.forest import cell_features, forests_of, walk_trees
 from dockcast.models.histograms import StationHistogram, cell_histograms
 from dockcast.session import task_count
@@ -122,6 +122,23 @@ def forecast_next_day(models: DataFrame, now: datetime, holidays: Holidays) -> D
     return scored.select(*others, F.get(grid_times(now), "step").alias("ts"), "bikes")
 
 
+def with_day_forecasts(models: DataFrame, holidays: Holidays) -> DataFrame:
+    """Replace each row's model by ``forecast``, its 144 predictions for the UTC day that begins at ``day_start``.
+
+    The forecast is null if the model fails at any of those times.
+    """
+    since_midnight = np.arange(0, DAY, BUCKET) // MINUTE * CELL_STEP_PER_MINUTE
+
+    @F.arrow_udf("array<double>")
+    def score_day(base_scores: pa.Array, trees: pa.Array, midnights: pa.Array) -> pa.Array:
+        cells = midnights.to_pylist()
+        grids = {cell: cell_features(cell + since_midnight) for cell in set(cells)}
+        forecasts = map(walk_trees, forests_of(base_scores, trees), map(grids.get, cells))
+        return pa.array([None if np.isnan(day).any() else day for day in forecasts], pa.list_(pa.float64()))
+
+    return models.withColumn("forecast", score_day(*MODEL, calendar_cell("day_start", holidays))).drop(*MODEL)
+
+
 def _spread(models: DataFrame) -> DataFrame:
     """Models are small but slow to walk, so they are dealt out by number rather than by size."""
     return models.repartition(task_count(models.sparkSession), "model_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.clock import utc_date
 from dockcast.jobs.cycle import run_day
-from dockcast.jobs.inference import merge_backlog, run_inference
+from dockcast.jobs.inference import merge_backlog, run_backfill, run_inference
 from dockcast.models.scoring import MODEL, evaluate, with_predictions
 from dockcast.operators.predictions import COLUMNS, scoring_grid
 from dockcast.operators.registry import BASELINE, CHALLENGER, CHAMPION
@@ -58,6 +58,28 @@ SELECT * FROM (SELECT {_PREDICTION_COLUMNS} FROM stored_predictions) ANTI JOIN s
 """
 
 
+def prediction_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the holes that missed runs left in the predictions with each day's newest version; return the new rows."""
+    tables = ("model_configs", "model_versions", "public_holidays", "stored_predictions")
+    return run_backfill(scratch_warehouse(spark, data_dir, *tables), read_readings(spark, data_dir)).inserted
+
+
+PREDICTION_BACKFILL_JOB_SQL = f"""
+WITH RECURSIVE days AS (SELECT DISTINCT station_id, ts::DATE::TIMESTAMP AS prediction_date FROM station_readings),
+in_force AS (
+    SELECT station_id, prediction_date, model_name, max(model_version::INT)::VARCHAR AS model_version
+    FROM days JOIN model_configs USING (station_id) JOIN model_versions USING (model_name)
+    WHERE created_at::TIMESTAMP <= prediction_date GROUP BY ALL),
+times AS (SELECT *, prediction_date + to_minutes(10 * step) AS ts FROM in_force, range(144) steps(step)),
+{stored_model_values("model_versions", "times")},
+scored AS (
+    SELECT station_id, ts, prediction AS bikes, model_version, prediction_date
+    FROM times JOIN model_values USING (model_name, model_version, ts)
+    QUALIFY count(prediction) OVER (PARTITION BY station_id, prediction_date) = 144)
+SELECT * FROM scored ANTI JOIN (SELECT {_PREDICTION_COLUMNS} FROM stored_predictions) USING (station_id, ts)
+"""
+
+
 def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table after merging the backlog of scored batches, except those with ambiguous keys."""
     warehouse = scratch_warehouse(spark, data_dir, "stored_predictions")
