@@ -103,7 +103,7 @@ class Registry:
         rows = versions.select("model_name", "model_version", F.explode(pairs).alias("tag_key", "tag_value"))
         self.warehouse.table("version_tags").upsert(rows, ["model_name", "model_version", "tag_key"])
 
-    def set_alias(self, versions: DataFrame, alias_name: str) -> None:
+    def set_alias(self, versions: DataFrame, alias_name: Column | str) -> None:
         """Point an alias of each ``model_name`` at its ``model_version``. Other aliases stay."""
         rows = versions.withColumn("alias_name", F.lit(alias_name))
         self.warehouse.table("model_aliases").upsert(rows, ["model_name", "alias_name"])

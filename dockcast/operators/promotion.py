@@ -30,6 +30,17 @@ def challenger_outcome(test_mae: Column, baseline_mae: Column) -> Column:
     )
 
 
+def retraining_outcome() -> Column:
+    """How far new trees get at once, where ``test_mae``, ``baseline_mae`` and ``champion_mae`` cover one period."""
+    test_mae, champion_mae = F.col("test_mae"), F.col("champion_mae")
+    return (
+        F.when(test_mae.isNull(), "no_data")
+        .when(~challenger_outcome(test_mae, F.col("baseline_mae")).isin(*CHALLENGER_OUTCOMES), "rejected")
+        .when(champion_mae.isNull() | (test_mae < champion_mae) | says_true(F.col("force_promotion")), "champion")
+        .otherwise("challenger")
+    )
+
+
 def challenger_decisions(configs: DataFrame, runs: DataFrame, versions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Whether each configured model's latest run becomes its Challenger, and under which version."""
     baselines = with_test_error(aliased_versions(aliases, versions, BASELINE), runs).select(
