@@ -7,9 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from dockcast.jobs.inference import merge_backlog, run_inference
+from dockcast.jobs.inference import merge_backlog, run_backfill, run_inference
 from dockcast.jobs.ingestion import profile_fields, quarantine_files, rebuild_gold, run_ingestion
 from dockcast.jobs.monitoring import monitoring_changes, refresh_profiles, run_monitoring
+from dockcast.jobs.publishing import refresh_catalog_tables
+from dockcast.jobs.retraining import retrain_stations
 from dockcast.jobs.stations import refresh_closest_stations
 from dockcast.jobs.training import (
     configure_models,
@@ -91,6 +93,13 @@ def _sql(warehouse: Warehouse, statement: str, rows: int) -> None:
     warehouse.spark.sql(statement).show(rows, truncate=False)
 
 
+def _catalog_tables(spark: SparkSession, readings: str, predictions: str, **options: str | int | None) -> None:
+    """Keep gold, predictions and monitoring in Spark's catalog, and list the folders of versions that expire."""
+    report = refresh_catalog_tables(spark.read.parquet(readings), spark.read.parquet(predictions), **options)
+    for folder in report.expired_folders:
+        print(folder)
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None, rows: int) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = all_queries()[name](spark, data_dir)
@@ -126,6 +135,7 @@ _ARGUMENTS = {
     "--start": {"type": datetime.fromisoformat, "help": "ignore snapshots taken before this time"},
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock (default: the present)"},
     "--station-id": {"type": int, "help": "work on this station's model only"},
+    "--stations": {"type": int, "nargs": "+", "help": "the stations to retrain (default: those marked for it)"},
     "--evaluation-end": {"type": datetime.fromisoformat, "help": "ignore observations after this time"},
     "--train-cutoff": {"help": "end of the training period (default: each model's own)"},
     "--force-retrain": _FLAG | {"default": None, "help": "retrain baselines that exist"},
@@ -135,6 +145,11 @@ _ARGUMENTS = {
     "--kept-versions": {"type": int, "default": 2, "help": "how many of the latest versions stay readable"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
+    "--readings": {"required": True, "help": "Parquet table of flat readings"},
+    "--predictions": {"required": True, "help": "Parquet table of predictions"},
+    "--location": {"help": "folder for a new schema's files (default: the catalog's own)"},
+    "catalog": {"help": "name of a Spark catalog, such as spark_catalog"},
+    "schema": {"help": "name of a schema in it"},
     "table": {"help": "name of the table"},
     "path": {"help": "Parquet file or folder"},
     "statement": {"help": "the SQL text"},
@@ -158,8 +173,10 @@ _JOBS: dict[str, tuple[Callable[..., object], list[str]]] = {
     "train": (run_training, _TRAINING),
     "promote": (run_promotion, ["--target", "--station-id"]),
     "validate": (run_validation, ["--force-promotion", "--station-id"]),
+    "retrain": (retrain_stations, ["--stations", "--train-cutoff", "--evaluation-end", "--now"]),
     "register-freshest": (register_freshest, []),
     "infer": (run_inference, ["--now"]),
+    "backfill": (run_backfill, []),
     "merge-backlog": (_merge_backlog, []),
     "monitor": (run_monitoring, []),
     "profile": (_profile, []),
@@ -176,6 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="command")
     shared = ["--catalog", "--schema", "--publish-as"]
     commands = {name: (run, [*shared, *arguments]) for name, (run, arguments) in _JOBS.items()}
+    publishing = ["catalog", "schema", "--readings", "--predictions", "--kept-versions", "--location"]
+    commands["catalog-tables"] = (_catalog_tables, publishing)
     commands["query"] = (_query, ["name", "data_dir", "--output", "--rows"])
     commands["queries"] = (_list_queries, [])
     for name, (run, arguments) in commands.items():
@@ -197,7 +216,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         run()
         return
     spark = SparkSession.getActiveSession() or build_session(local_cores)
-    if run is _query:
+    if run in (_query, _catalog_tables):
         run(spark, **options)
         return
     warehouse, database = Warehouse(spark, options.pop("catalog"), options.pop("schema")), options.pop("publish_as")
