@@ -12,10 +12,12 @@ from dockcast.llm.frames import row_key
 from dockcast.llm.tasks import Shared, arrow_schema, map_texts, record_batch, sliced, stored, text_bytes
 from dockcast.llm.text import LOWER_CASE, Words
 from dockcast.llm.word_table import WordTable
+from dockcast.operators.skew import salted_join
 
 _COUNTS = "word binary, count bigint"
 _MOST_COUNTED_BYTES = 12 * 2**20
 _LONGEST_BROADCAST_WORD = 32
+_USES_PER_SALT = 100_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
     the token's count c, and N (``train_tokens``) tokens of V kinds in training. ``n_known`` of the ``n_tokens`` have
     a count. A null text is an end alone, and without training rows every token has probability 1.
 
-    The ``n_frequent`` most frequent short words are broadcast, which takes all hot keys out of the join that counts
-    the rest. Their number has no effect on the result.
+    The ``n_frequent`` most frequent short words are broadcast, which leaves little for the join that counts the
+    rest. Their number has no effect on the result.
     """
     counts = stored(word_counts(training))
     n_ends = F.sum(F.when(F.length("word") == 0, F.col("count")))
@@ -70,7 +72,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
         return [np.diff(words.bounds), np.bincount(owners(words.bounds), logs, len(texts)), rare]
 
     schema = "n_words bigint, frequent_sum double, rare array<binary>"
-    partly = stored(map_texts(docs.select("text", row_key()), score_frequent, schema, ["row_key"]))
+    partly = map_texts(docs.select("text", row_key()), score_frequent, schema, ["row_key"])
+    partly = stored(partly.withColumn("number", F.monotonically_increasing_id()))
     of_frequent = partly.groupBy("row_key").agg(
         F.count("*").alias("n_rows"),
         F.max("n_words").alias("n_words"),
@@ -78,8 +81,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
         F.max("frequent_sum").alias("frequent_sum"),
     )
     of_rare = (
-        partly.select("row_key", F.explode("rare").alias("word"))
-        .join(counts, "word")
+        with_word_counts(partly.select("row_key", "number", F.explode("rare").alias("word")), counts)
         .groupBy("row_key")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
     )
@@ -93,6 +95,17 @@ def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 500_0
     )
 
 
+def with_word_counts(uses: DataFrame, counts: DataFrame, uses_per_salt: int = _USES_PER_SALT) -> DataFrame:
+    """The uses of a ``word`` that has a ``count``, with that count.
+
+    A word that is long, or rare in training, may still stand in most of the texts to score. Its uses are then spread
+    by their text's ``number``. Such words are listed by hash, as their length has no bound.
+    """
+    uses, counts = (side.withColumn("word_hash", F.xxhash64("word")) for side in (uses, counts))
+    keys, hashes = ["word_hash", "word"], uses.select("word_hash")
+    return salted_join(uses, counts, keys, F.col("number"), uses_per_salt, counted=hashes).drop("word_hash")
+
+
 def _cut_off(counts: DataFrame, n_words: int) -> int:
     """A count that at most ``n_words`` words exceed. N tokens allow at most sqrt(2N) distinct counts."""
     histogram = counts.groupBy("count").agg(F.count("*").alias("n_words")).toArrow().sort_by([("count", "descending")])

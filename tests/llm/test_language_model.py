@@ -6,13 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockcast.llm import queries
 from dockcast.llm.arrays import bounds_of
 from dockcast.llm.attention import PADDING, Architecture, AttentionModel
 from dockcast.llm.language_model import model_scores, train_model
 from dockcast.llm.tokenizing import token_ids
-from dockcast.llm.unigrams import unigram_scores
+from dockcast.llm.unigrams import unigram_scores, with_word_counts
 from tests.llm.corpus import ascii_lower, corpus, in_order, odd_rows, plain_ids, with_clashes, words_in
 from tests.support.rows import rows_of
 
@@ -110,6 +111,15 @@ def test_rare_words_are_joined_with_the_same_result():
     assert_close(rows_of(scores), in_order(row[1:] for row in expected))
 
 
+def test_a_word_that_is_rare_in_training_but_used_everywhere_is_joined_in_several_tasks(spark, many_tasks):
+    uses = spark.range(3000).selectExpr("id AS number", "binary(string(IF(id < 2000, 0, id))) AS word")
+    counts = spark.range(3000).selectExpr("binary(string(id)) AS word", "1L AS count").hint("merge")
+    joined = with_word_counts(uses, counts, uses_per_salt=100)
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).sum("count"))]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 1000
+
+
 def test_without_training_rows_every_id_is_equally_likely():
     encoded = with_clashes(token_ids(with_clashes(corpus([(1, "hello world")]))))
     scores = model_scores(encoded, train_model(encoded.limit(0), 99_999))
