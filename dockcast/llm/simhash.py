@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import run_starts
@@ -17,6 +18,8 @@ from dockcast.llm.frames import carried, look_up, row_key
 from dockcast.llm.tasks import map_texts, stored
 
 _SEED = 42
+# At distance 2, two splits leave at most 15 of a bucket's 32 free bits, and so at most 32,768 fingerprints.
+_MOST_SPLITS = 2
 _TILE = ("bucket", "tree_shard", "probe_shard")
 
 
@@ -95,18 +98,12 @@ def _with_roots(distinct: DataFrame, method: SimHash) -> DataFrame:
 def fingerprint_links(distinct: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Edges between distinct values of ``fingerprint`` that connect exactly what all close pairs would connect.
 
-    Close fingerprints agree under at least one of a few masks, so only the buckets of equal masked bits need
-    trees. A bucket larger than a tree is split into shards, and each shard's tree goes to the probes of every
-    later shard. It goes there by shuffle, as Spark's own broadcast would gather all fingerprints in one process.
+    Only the buckets of :func:`candidate_buckets` need trees. One that is larger than a tree is cut into shards, and
+    each shard's tree goes to the probes of every later shard. It goes there by shuffle, as Spark's own broadcast
+    would gather all fingerprints in one process.
     """
-    masks = enumerate(_masks(method.max_distance))
-    buckets = [F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask)) for number, mask in masks]
-    entries = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    shares = shared.select("bucket", F.ceil(F.col("count") / method.tree_size).alias("n_shards"))
     tiles = (
-        look_up(entries, shares, "bucket", "fingerprint")
-        .where("n_shards IS NOT NULL")
+        candidate_buckets(distinct, method)
         .selectExpr("*", "pmod(hash(fingerprint), n_shards) AS own", "explode(sequence(0, n_shards - 1)) AS other")
         .selectExpr("*", "least(own, other) AS tree_shard", "greatest(own, other) AS probe_shard")
         .selectExpr(*_TILE, "fingerprint", "own <= other AS is_node", "own >= other AS is_probe")
@@ -119,6 +116,43 @@ def fingerprint_links(distinct: DataFrame, method: SimHash = SimHash()) -> DataF
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(search, "one bigint, other bigint")
 
 
+def candidate_buckets(distinct: DataFrame, method: SimHash = SimHash()) -> DataFrame:
+    """``fingerprint, bucket, n_shards``: buckets such that any two close fingerprints share one.
+
+    Close fingerprints agree under at least one of a few masks, so a bucket is a value of the masked bits. A crowded
+    bucket is split by the same argument, applied to the bits that vary within it. With the default settings no bucket
+    then has more than three shards, so the search stays linear even in a huge family of near copies.
+    """
+    n_groups, size = method.max_distance + 1, F.col("size")
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    is_crowded = (size > n_groups * method.tree_size) & (F.bit_count("varying") >= n_groups)
+    first_masks = F.array(*(F.lit(mask).cast("long") for mask in _masks(method.max_distance)))
+    entries, settled = _split(distinct.withColumns({"bucket": F.lit(0), "masks": first_masks})), []
+    for splits_left in range(_MOST_SPLITS, -1, -1):
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying).where(size > 1)
+        masks = F.when(is_crowded & F.lit(splits_left > 0), _dealt_bits("varying", n_groups)).alias("masks")
+        buckets = stored(buckets.select("bucket", F.ceil(size / method.tree_size).alias("n_shards"), masks))
+        sized = look_up(entries, buckets, "bucket", "fingerprint").where("n_shards IS NOT NULL")
+        settled.append(sized.where("masks IS NULL").select("fingerprint", "bucket", "n_shards"))
+        if buckets.where("masks IS NOT NULL").isEmpty():
+            break
+        entries = stored(_split(sized))
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Each fingerprint in one part of its ``bucket`` for each of the ``masks``."""
+    masked = entries.selectExpr("fingerprint", "bucket", "explode(masks) AS mask")
+    return masked.selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
+
+
+def _dealt_bits(bits: str, n_groups: int) -> Column:
+    """The set bits of a column, dealt in turn into ``n_groups`` masks."""
+    singles = f"filter(transform(sequence(0, 63), place -> {bits} & shiftleft(1L, place)), bit -> bit != 0)"
+    own = f"filter({singles}, (bit, turn) -> turn % {n_groups} = hand)"
+    return F.expr(f"transform(sequence(0, {n_groups - 1}), hand -> aggregate({own}, 0L, (mask, bit) -> mask | bit))")
+
+
 def _masks(max_distance: int) -> list[int]:
     """Of ``max_distance + 2`` groups of bits, two hold no differing bit. There is a signed mask for each pair."""
     n_groups = max_distance + 2
