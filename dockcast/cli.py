@@ -26,6 +26,7 @@ from dockcast.operators.snapshots import SnapshotRules
 from dockcast.plans.catalog import all_queries
 from dockcast.session import build_session
 from dockcast.sources.inputs import LANDING_FORMATS, read_landing
+from dockcast.sources.table import Table
 from dockcast.sources.warehouse import Warehouse
 
 
@@ -81,6 +82,14 @@ def _changes(warehouse: Warehouse, since: int | None, rows: int) -> None:
     monitoring_changes(warehouse, since).show(rows, truncate=False)
 
 
+def _compact(warehouse: Warehouse, table: str) -> None:
+    """Merge the small folders that appends have left in a table."""
+    stored = warehouse.table(table)
+    if not isinstance(stored, Table):
+        raise ValueError(f"{table} is kept by day, and needs no compaction")
+    stored.compact()
+
+
 def _unused_folders(warehouse: Warehouse, table: str, kept_versions: int) -> None:
     """List the folders of a table that only its old versions need, for a clean-up of your own."""
     for folder in warehouse.table(table).unused_folders(kept_versions):
@@ -181,6 +190,7 @@ _JOBS: dict[str, tuple[Callable[..., object], list[str]]] = {
     "monitor": (run_monitoring, []),
     "profile": (_profile, []),
     "changes": (_changes, ["--since", "--rows"]),
+    "compact": (_compact, ["table"]),
     "unused-folders": (_unused_folders, ["table", "--kept-versions"]),
     "sql": (_sql, ["statement", "--rows"]),
 }

@@ -24,6 +24,7 @@ from dockcast.functions.clock import DAY, on_days, utc_date
 from dockcast.operators.changes import upserted
 from dockcast.sources import files
 
+_ADOPTED, _COMPACTED = "adopted", "compacted"
 _DAY_FOLDER = "utc_day"
 # A write that spans more days is shuffled by day first, lest every task leave a small file in each.
 _DAYS_WITHOUT_SHUFFLE = 3
@@ -112,7 +113,7 @@ class VersionedTable:
         """Let existing Parquet files be the table's content, without copying or ever changing them."""
         folder = files.absolute_uri(self.spark, parquet_path)
         schema = self.schema or self.spark.read.parquet(folder).schema.toDDL()
-        self._publish(_Pointer(self.version() + 1, schema, {"adopted": folder}))
+        self._publish(_Pointer(self.version() + 1, schema, {_ADOPTED: folder}))
 
     def _outside(self, days: Iterable[str]) -> str:
         """The SQL condition that a row lies on none of some days. Only a :class:`DailyTable` has any."""
@@ -168,6 +169,23 @@ class Table(VersionedTable):
         """Replace the rows that match on ``keys`` and insert the rest. Keys must be unique and non-null."""
         self.overwrite(upserted(self.read(), self._conform(rows), keys))
 
+    def compact(self) -> None:
+        """Rewrite the appends since the last compaction as one folder of large files. No row is rewritten twice.
+
+        Of the labels ``<stream>/<batch>``, each stream's latest stays apart, as that batch may come again.
+        """
+        current = self._load()
+        latest = {label.partition("/")[0]: label for label in current.folders if "/" in label}.values()
+        kept = {
+            label: folder
+            for label, folder in current.folders.items()
+            if label in latest or label.startswith((_ADOPTED, _COMPACTED))
+        }
+        appended = [folder for label, folder in current.folders.items() if label not in kept]
+        if len(appended) > 1:
+            rows = self._scan(current.schema, appended).hint("rebalance")
+            self._add(replace(current, folders=kept), rows, f"{_COMPACTED}/{current.version}")
+
     def _add(self, current: _Pointer, rows: DataFrame, label: str) -> DataFrame:
         folder, schema = self._new_folder(), self.schema or rows.schema.toNullable().toDDL()
         files.write_parquet(self._conform(rows), folder)

@@ -137,6 +137,19 @@ def test_a_write_leaves_the_session_settings_as_they_were(spark, table):
     assert spark.conf.getAll == before
 
 
+def test_compaction_merges_appends_once_and_still_knows_a_repeated_batch(table):
+    def n_folders() -> int:
+        return len({path.rpartition("/")[0] for path in table.read().inputFiles()})
+
+    for number, label in enumerate(["stream/0", "stream/1", "stream/2", None]):
+        table.append(frame(PAIRS, [(number, 10)]), label)
+    table.compact()
+    table.compact()
+    table.append(frame(PAIRS, [(2, 10)]), "stream/2")
+    assert rows_of(table.read()) == rows_of(table.read(4)) == [(number, 10) for number in range(4)]
+    assert (table.version(), n_folders(), len(table.unused_folders(kept_versions=1))) == (5, 2, 3)
+
+
 def test_plain_sql_reads_what_the_library_reads(spark, table, daily):
     assert rows_of(spark.sql(table.as_sql())) == []
     daily.upsert(frame(GOLD, [(1, TUESDAY, 7), (1, WEDNESDAY, 8)]), ["station_id", "ts"])
