@@ -1,14 +1,20 @@
 """Profiles of the monitoring table's columns over all stations."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.functions.calendar import SATURDAY
 from dockcast.functions.clock import HOUR, seconds_between, utc_hour, utc_weekday, week_start
 from dockcast.operators.quality import explode_slices, scoring_day
-from dockcast.session import task_count
+from dockcast.sources.files import bounded_tasks
 from dockcast.sources.scratch import materialize
 
 # What tells the monitor's distributions apart. A null model_version stands for all versions.
@@ -17,6 +23,13 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DRIFT_COLUMNS = ["n_before", "mean_shift", "ks_distance", "wasserstein_distance"]
 
 _DAY_PARTS = ["night", "morning", "afternoon", "evening"]
+_WINDOW_DAYS = {"day": 1, "week": 7}
+_ROWS_PER_CHUNK = 500_000
+# So many values are drawn for each chunk to place the cuts, which decide only how the work is shared.
+_DRAWS_PER_CHUNK = 30
+_PART_COUNTS = ["part", "n_rows", "n_zero"]
+_PART_MEASURES = ["min_value", "max_value", "total", "squares", "total_before", *QUARTILES, "widest_gap", "area"]
+_PART_FIGURES = pa.schema(dict.fromkeys(_PART_COUNTS, pa.int64()) | dict.fromkeys(_PART_MEASURES, pa.float64()))
 
 
 def _predicted(monitoring: DataFrame) -> DataFrame:
@@ -72,16 +85,19 @@ def daily_histograms(monitoring: DataFrame, slices: Mapping[str, Column] | None
     )
 
 
-def segment_statistics(histograms: DataFrame) -> DataFrame:
+def segment_statistics(histograms: DataFrame, rows_per_chunk: int = _ROWS_PER_CHUNK) -> DataFrame:
     """The exact profile of every day and week, model version and slice, and its drift against the window before.
 
     The ``DRIFT_COLUMNS`` are null unless both windows have values. A window may have as many values
     as rows. They are cut into chunks by range, so a running sum covers one segment's *part* of one
-    chunk, and starts from the totals of the parts before it.
+    chunk, and starts from the totals of the parts before it. A count belongs to dozens of segments,
+    but is shuffled only once, to its chunk. ``histograms`` are read several times, so store them first.
     """
-    ranged = histograms.repartitionByRange(task_count(histograms.sparkSession), "column_name", "value")
-    chunks = materialize(ranged.withColumn("chunk", F.spark_partition_id()))
-    parts = materialize(_parts(chunks))
+    n_rows = histograms.count()
+    n_chunks = max(histograms.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / rows_per_chunk))
+    chunks = histograms.withColumn("chunk", _chunk_number(histograms, n_chunks / max(n_rows, 1)))
+    with bounded_tasks(histograms):
+        parts = materialize(_parts(chunks))
 
     n_values, n_values_before = F.max("size"), F.max("size_before")
     mean = F.try_divide(F.sum("total"), n_values)
@@ -90,7 +106,7 @@ def segment_statistics(histograms: DataFrame) -> DataFrame:
     drift = [n_values_before, mean_shift, F.max("widest_gap"), F.coalesce(F.sum("area"), F.lit(0.0))]
     both_have_values = (n_values > 0) & (n_values_before > 0)
     return (
-        parts.join(_part_figures(chunks, parts), "part")
+        parts.join(_part_figures(chunks, parts, n_chunks), "part")
         .groupBy("segment")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -109,6 +125,31 @@ def segment_statistics(histograms: DataFrame) -> DataFrame:
     )
 
 
+def _chunk_number(histograms: DataFrame, chunks_per_row: float) -> Column:
+    """A chunk holds one range of one measure's values. Numbers rise with the values, and nulls come first."""
+    share = min(1.0, _DRAWS_PER_CHUNK * chunks_per_row)
+    drawn = histograms.select("column_name", "value").sample(share, seed=0).dropna().toArrow()
+    lists = drawn.group_by("column_name").aggregate([("value", "list")]).to_pylist()
+    cuts = {row["column_name"]: np.sort(row["value_list"])[_DRAWS_PER_CHUNK // 2 :: _DRAWS_PER_CHUNK] for row in lists}
+
+    @F.arrow_udf("int")
+    def number(names: pa.Array, values: pa.Array) -> pa.Array:
+        numbers, first = np.zeros(len(values), np.int32), 1
+        values = values.fill_null(-np.inf).to_numpy()
+        for name, own_cuts in cuts.items():
+            own = _equals(names, name)
+            numbers[own] = first + own_cuts.searchsorted(values[own])
+            first += len(own_cuts) + 1
+        return pa.array(numbers)
+
+    return number("column_name", "value")
+
+
+def _equals(texts: pa.Array | pa.ChunkedArray, text: str | None) -> np.ndarray:
+    matches = texts.is_null() if text is None else pc.equal(texts, text).fill_null(False)
+    return matches.to_numpy(zero_copy_only=False)
+
+
 def _parts(chunks: DataFrame) -> DataFrame:
     """Number the parts. For both windows, each gets the ``size`` of its segment and how many values lie ``below``."""
     condensed = chunks.groupBy(chunks.drop("value", "n").columns).agg(
@@ -123,39 +164,76 @@ def _parts(chunks: DataFrame) -> DataFrame:
     return _in_segments(condensed).groupBy("segment", "chunk").agg(*totals).select("segment", "chunk", *columns)
 
 
-def _part_figures(chunks: DataFrame, parts: DataFrame) -> DataFrame:
+def _part_figures(chunks: DataFrame, parts: DataFrame, n_tasks: int) -> DataFrame:
     """Each part's sums and extremes, the quartiles that it reaches, and the gap between both distributions in it."""
-    counted = (
-        _in_segments(chunks)
-        .join(parts, ["chunk", "segment"])
-        .groupBy("part", "value")
-        .agg(F.sum("n").alias("n"), F.sum("n_before").alias("n_before"))
-    )
-    ascending = Window.partitionBy("part").orderBy("value")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    share, share_before = (
-        F.try_divide(F.col(f"below{when}") + _n_values(f"n{when}").over(so_far), F.col(f"size{when}"))
-        for when in ("", "_before")
-    )
-    value, n = F.col("value"), F.col("n")
-    width = F.coalesce(F.lead(value).over(ascending), "next_least") - value
-    return (
-        counted.join(parts.drop("segment"), "part")
-        .withColumns({"share": share, "gap": F.abs(share - share_before), "width": width})
-        .groupBy("part")
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(F.when(value == 0, n).otherwise(0)).alias("n_zero"),
-            F.min(F.when(n > 0, value)).alias("min_value"),
-            F.max(F.when(n > 0, value)).alias("max_value"),
-            F.sum(n * value).alias("total"),
-            F.sum(n * value * value).alias("squares"),
-            F.sum(F.col("n_before") * value).alias("total_before"),
-            *(F.min(F.when(F.col("share") >= q, value)).alias(name) for name, q in QUARTILES.items()),
-            F.max("gap").alias("widest_gap"),
-            F.sum(F.col("gap") * F.col("width")).alias("area"),
-        )
-    )
+
+    def measure(counts: pa.Table, own_parts: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_measure_chunk(counts, own_parts)), _PART_FIGURES)
+
+    labelled = chunks.withColumns({name: F.col(name).cast("string") for name in _slice_names(chunks)})
+    sides = labelled, parts.select("*", "segment.*").drop("segment")
+    counts, wanted = (side.repartition(n_tasks, "chunk").groupBy("chunk") for side in sides)
+    return counts.cogroup(wanted).applyInArrow(measure, from_arrow_schema(_PART_FIGURES))
+
+
+def _measure_chunk(counts: pa.Table, parts: pa.Table) -> Iterator[dict]:
+    """Sort a chunk once, and pick each part's rows from it by version, then by window, then by slice."""
+    counts = counts.sort_by("value")
+    day, n = counts["day"].cast(pa.int32()).to_numpy(), counts["n"].to_numpy()
+    value, has_value = counts["value"].to_numpy(), counts["value"].is_valid().to_numpy()
+
+    @lru_cache(maxsize=1)
+    def of_version(version: str | None) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.arange(len(day)) if version is None else np.flatnonzero(_equals(counts["model_version"], version))
+        return rows, day[rows]
+
+    @lru_cache(maxsize=1)
+    def of_both_windows(version: str | None, start: int, length: int) -> np.ndarray:
+        rows, days = of_version(version)
+        return rows[(days >= start - length) & (days < start + length)]
+
+    @lru_cache(maxsize=128)
+    def in_slice(key: str, label: str | None) -> np.ndarray:
+        return _equals(counts[key], label) if key in counts.column_names else np.ones(len(day), bool)
+
+    parts = parts.append_column("start", parts["window_start"].cast(pa.int32()))
+    for part in parts.sort_by([(name, "ascending") for name in ("model_version", "granularity", "start")]).to_pylist():
+        rows = of_both_windows(part["model_version"], part["start"], _WINDOW_DAYS[part["granularity"]])
+        rows = rows[in_slice(part["slice_key"], part["slice_value"])[rows]]
+        both = n[rows]
+        now = both * (day[rows] >= part["start"])
+        # Nulls are sorted last.
+        known = slice(np.count_nonzero(has_value[rows]))
+        figures = _measure_part(part, value[rows[known]], now[known], (both - now)[known]) if known.stop else {}
+        yield {"part": part["part"], "n_rows": now.sum(), "n_zero": 0} | figures
+
+
+def _measure_part(part: dict, value: np.ndarray, n: np.ndarray, n_before: np.ndarray) -> dict:
+    """The figures of a part's ascending values, which may repeat and then step together."""
+    weighted, own = n * value, value[n > 0]
+    figures = {
+        "n_zero": n[value == 0].sum(),
+        "total": weighted.sum(),
+        "squares": (weighted * value).sum(),
+        "total_before": (n_before * value).sum(),
+    }
+    if len(own):
+        figures |= {"min_value": own[0], "max_value": own[-1]}
+    if not part["size"]:
+        return figures
+
+    ends = np.flatnonzero(np.append((value[:-1] != value[1:]) & ~np.isnan(value[:-1]), True))
+    steps, share = value[ends], (part["below"] + n.cumsum()[ends]) / part["size"]
+    figures |= {name: steps[share.searchsorted(q)] for name, q in QUARTILES.items() if share[-1] >= q}
+    if part["size_before"]:
+        gap = np.abs(share - (part["below_before"] + n_before.cumsum()[ends]) / part["size_before"])
+        widths = np.diff(steps if part["next_least"] is None else np.append(steps, part["next_least"]))
+        figures |= {"widest_gap": gap.max(), "area": (gap[: len(widths)] * widths).sum()}
+    return figures
+
+
+def _slice_names(counts: DataFrame) -> list[str]:
+    return counts.drop("day", "model_version", "column_name", "value", "n", "chunk").columns
 
 
 def _n_values(count: str) -> Column:
@@ -170,12 +248,11 @@ def _in_segments(counts: DataFrame) -> DataFrame:
         segment = F.struct(*SEGMENT, start.alias("window_start"))
         return F.struct(segment.alias("segment"), n.alias("n"), n_before.alias("n_before"))
 
-    slices = counts.drop("day", "model_version", "column_name", "value", "n", "chunk").columns
     windows = F.create_map(F.lit("day"), F.col("day"), F.lit("week"), week_start("day"))
     start, n, none = F.col("window_start"), F.col("n"), F.lit(0).cast("long")
     next_start = F.date_add(start, F.when(F.col("granularity") == "week", 7).otherwise(1))
     return (
-        counts.select("*", explode_slices(slices))
+        counts.select("*", explode_slices(_slice_names(counts)))
         .select("*", F.explode(windows).alias("granularity", "window_start"))
         .withColumn("model_version", F.explode(F.array_distinct(F.array("model_version", F.lit(None)))))
         .select("chunk", "value", F.inline(F.array(side(start, n, none), side(next_start, none, n))))

@@ -1,13 +1,21 @@
 """File operations on whatever file system a path names (HDFS, an object store, local disk)."""
 
+from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from math import ceil
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.session import PARQUET_WRITES, SMALL_SPLITS, session_settings, unless_set
+from dockcast.session import PARQUET_WRITES, SHUFFLE_PARTITIONS, SMALL_SPLITS, session_settings, task_count, unless_set
+
+# A row of a series takes a few bytes in Parquet, and some eighty in a sort or a hash table.
+_STORED_BYTES_PER_TASK = 8 * 2**20
+_SHUFFLED_BYTES_PER_TASK = 16 * 2**20
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -65,6 +73,37 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has created {path}")
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """About how large the files behind ``rows`` are. A folder with several of them is measured whole, in one call."""
+    folders = defaultdict(list)
+    for path in map(unquote, rows.inputFiles()):
+        folders[path.rpartition("/")[0]].append(path)
+    places = (_locate(rows.sparkSession, folder if paths[1:] else paths[0]) for folder, paths in folders.items())
+    return sum(system.getContentSummary(location).getLength() for system, location in places)
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_TASK) -> int:
+    """How many tasks to deal ``rows`` out to, so that larger files mean more tasks rather than larger ones."""
+    return max(task_count(rows.sparkSession), ceil(_stored_bytes(rows) / bytes_per_task))
+
+
+def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Keep the tasks that scan and shuffle ``rows`` inside a ``with`` block small, however many the rows are.
+
+    Spark's default sizes would give a task tens of millions of readings. Smaller sizes of the session stay.
+    """
+    spark = rows.sparkSession
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": _STORED_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_BYTES_PER_TASK,
+    }
+    sizes = {key: min(limit, as_bytes(spark.conf.get(key, str(limit)))) for key, limit in limits.items()}
+    partitions = int(spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+    sizes[_FIRST_PARTITIONS] = max(partitions, ceil(_stored_bytes(rows) / _STORED_BYTES_PER_TASK))
+    return session_settings(spark, {key: str(size) for key, size in sizes.items()})
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error") -> None:
     """Write rows as Parquet, with timestamps that filters can be pushed down to."""
     spark = rows.sparkSession

@@ -188,7 +188,8 @@ class Table(VersionedTable):
 
     def _add(self, current: _Pointer, rows: DataFrame, label: str) -> DataFrame:
         folder, schema = self._new_folder(), self.schema or rows.schema.toNullable().toDDL()
-        files.write_parquet(self._conform(rows), folder)
+        with files.bounded_tasks(rows):
+            files.write_parquet(self._conform(rows), folder)
         self._publish(_Pointer(current.version + 1, schema, current.folders | {label: folder}))
         return self._scan(schema, [folder])
 
