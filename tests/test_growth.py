@@ -5,9 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from dockcast.models.pooled import next_hour_examples, station_habits
+from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
+from dockcast.operators.series import first_arrivals
+from dockcast.plans.common import read_readings
 from tests.support.comparing import assert_same_rows
-from tests.support.rows import frame
+from tests.support.rows import GOLD, READINGS, at, frame, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -26,3 +30,19 @@ def test_monitor_counts_are_not_copied_per_segment_and_chunks_change_nothing():
     coarse, fine = (segment_statistics(frame(schema, rows), size) for size in (1000, 10))
     assert "Generate" not in plan_of(coarse)
     assert_same_rows(fine.toArrow(), coarse.toArrow())
+
+
+def test_labels_from_the_blocks_are_those_of_a_join_on_time():
+    times = [(number, at(f"2025-05-05 {number // 6:02}:{number % 6}0")) for number in range(120) if number % 7]
+    gold = frame(GOLD, [(station, ts, number * station) for station in (1, 2) for number, ts in times])
+    neighbours = frame("station_id bigint, neighbour_rank int, other_station_id bigint", [(1, 1, 2)])
+    inputs = gold, neighbours, station_habits(gold.where("station_id = 1"), []), []
+    joined = next_hour_examples(*inputs).join(gold, KEY)
+    assert rows_of(next_hour_examples(*inputs, labelled=True), *joined.columns) == rows_of(joined)
+
+
+def test_first_arrivals_are_the_same_when_shuffled_by_hour(spark, awkward_dir):
+    odd = frame(READINGS, [(None, -1, at("2025-05-01"), 3), (-7, None, at("1969-12-31 23:49:59.5"), None)])
+    readings = read_readings(spark, awkward_dir).select(odd.columns).union(odd)
+    by_hour, by_bucket = (first_arrivals(readings, "reading_id", "bikes", by_hour=flag) for flag in (True, False))
+    assert rows_of(by_hour) == rows_of(by_bucket)
