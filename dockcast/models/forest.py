@@ -6,7 +6,10 @@ a feature is a leaf.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +21,8 @@ from dockcast.functions.calendar import FEATURE_LIMITS, FEATURES
 # The first features tell the time of day, and the others the kind of day.
 _TIME_FEATURES = 2
 _DAY_KINDS = math.prod(list(FEATURE_LIMITS.values())[_TIME_FEATURES:])
+# How many grids wait for others of their shape, and how many of those fit the processor's cache together.
+_GRIDS_AT_HAND, _GRIDS_PER_STACK = 512, 16
 
 
 @dataclass(frozen=True)
@@ -69,31 +74,69 @@ def grow_trees(cells: np.ndarray, counts: np.ndarray, sums: np.ndarray, settings
     rows or columns, so a node is a 0/1 mask over these *lines*, and a few small matrix products
     score all splits of a whole level.
     """
+    (forest,) = grow_forests([(cells, counts, sums)], settings)
+    return forest
+
+
+def grow_forests(totals: Iterable[tuple[np.ndarray, ...]], settings: TreeSettings) -> Iterator[Forest]:
+    """What :func:`grow_trees` gives for each ``cells, counts, sums``, in order.
+
+    A grid is so small that calls cost more than arithmetic. Grids with the same lines are therefore stacked.
+    """
+    for grids in batched((_as_grid(*own) for own in totals), _GRIDS_AT_HAND):
+        alike, forests = defaultdict(list), {}
+        for number, grid in enumerate(grids):
+            alike[grid.times.tobytes(), grid.kinds.tobytes()].append(number)
+        for numbers in alike.values():
+            for stack in batched(numbers, _GRIDS_PER_STACK):
+                forests.update(zip(stack, _boost([grids[number] for number in stack], settings), strict=True))
+        yield from (forests[number] for number in range(len(grids)))
+
+
+class _Grid(NamedTuple):
+    """The summed residuals and the number of observations, as two ``layers``, by time of day and kind of day."""
+
+    times: np.ndarray
+    kinds: np.ndarray
+    base_score: float
+    layers: np.ndarray
+
+
+def _as_grid(cells: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> _Grid:
     (times, row), (kinds, column) = (np.unique(part, return_inverse=True) for part in np.divmod(cells, _DAY_KINDS))
     base_score = sums.sum() / counts.sum()
-    grid = np.zeros((2, len(times), len(kinds)))
-    residuals, sizes = grid
+    layers = np.zeros((2, len(times), len(kinds)))
+    residuals, sizes = layers
     for layer, values in ((residuals, sums), (sizes, counts)):
         layer.flat = np.bincount(row * len(kinds) + column, values, layer.size)
     residuals -= base_score * sizes
+    return _Grid(times, kinds, base_score, layers)
+
+
+def _boost(grids: list[_Grid], settings: TreeSettings) -> list[Forest]:
+    """A forest for each of some grids with the same lines. The first axis of the arrays tells the grids apart."""
+    times, kinds = grids[0].times, grids[0].kinds
+    layers = np.stack([grid.layers for grid in grids])
+    residuals, sizes = layers.swapaxes(0, 1)
 
     feature, threshold, below, sides = _splits(cell_features(np.append(times * _DAY_KINDS, kinds)), len(times))
-    chosen = np.zeros((settings.n_trees, 2 ** (settings.max_depth + 1) - 1), dtype=np.intp)
+    chosen = np.zeros((len(grids), settings.n_trees, 2 ** (settings.max_depth + 1) - 1), dtype=np.intp)
     leaves = np.zeros(chosen.shape)
     for tree in range(settings.n_trees):
-        nodes = np.ones((1, len(times) + len(kinds)))
+        nodes = np.ones((len(grids), 1, len(times) + len(kinds)))
         for depth in range(settings.max_depth + 1):
-            level = slice(len(nodes) - 1, 2 * len(nodes) - 1)
-            rows, columns = nodes[:, : len(times)], nodes[:, len(times) :]
-            by_column = (rows @ grid) * columns
-            total, size = by_column.sum(axis=2)
-            leaves[tree, level] = settings.learning_rate * total / (size + settings.l2_penalty)
+            level = slice(2**depth - 1, 2 ** (depth + 1) - 1)
+            rows, columns = nodes[:, None, :, : len(times)], nodes[:, None, :, len(times) :]
+            by_column = (rows @ layers) * columns
+            total, size = by_column.sum(axis=3).swapaxes(0, 1)
+            leaves[:, tree, level] = settings.learning_rate * total / (size + settings.l2_penalty)
             if depth < settings.max_depth:
-                by_line = np.concatenate([(columns @ grid.mT) * rows, by_column], axis=2)
-                chosen[tree, level] = best = _best_splits(*(by_line @ below), settings.l2_penalty)
-                nodes = (nodes[:, None] * sides[best]).reshape(2 * len(nodes), -1)
-        residuals -= (rows.T * leaves[tree, level]) @ columns * sizes
-    return Forest(base_score, _as_trees(feature[chosen], threshold[chosen], leaves))
+                by_line = np.concatenate([(columns @ layers.mT) * rows, by_column], axis=3)
+                chosen[:, tree, level] = best = _best_splits(*(by_line @ below).swapaxes(0, 1), settings.l2_penalty)
+                nodes = (nodes[:, :, None] * sides[best]).reshape(len(grids), 2 ** (depth + 1), -1)
+        residuals -= (rows[:, 0].mT * leaves[:, None, tree, level]) @ columns[:, 0] * sizes
+    trees = map(_as_trees, feature[chosen], threshold[chosen], leaves)
+    return [Forest(grid.base_score, own) for grid, own in zip(grids, trees, strict=True)]
 
 
 def _splits(lines: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
@@ -110,10 +153,10 @@ def _splits(lines: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
 
 def _best_splits(left_total: np.ndarray, left_size: np.ndarray, l2_penalty: float) -> np.ndarray:
     """The best split per node, from the summed residuals and the observations that each split sends left."""
-    right_total, right_size = left_total[:, :1] - left_total, left_size[:, :1] - left_size
+    right_total, right_size = left_total[..., :1] - left_total, left_size[..., :1] - left_size
     score = left_total**2 / (left_size + l2_penalty) + right_total**2 / (right_size + l2_penalty)
-    score[:, 1:] *= (left_size * right_size)[:, 1:] > 0
-    return score.argmax(axis=1)
+    score[..., 1:] *= (left_size * right_size)[..., 1:] > 0
+    return score.argmax(axis=-1)
 
 
 def _as_trees(feature: np.ndarray, threshold: np.ndarray, leaf: np.ndarray) -> pa.ListArray:

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,22 +15,24 @@ from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.functions.clock import DAY
 from dockcast.functions.parsing import DEFAULT_HOLD_OUT, says_true
 from dockcast.models.boosting import DEFAULT_SETTINGS
-from dockcast.models.forest import Forest, TreeSettings, cell_features, grow_trees, walk_trees
-from dockcast.models.tasks import per_station
+from dockcast.models.forest import Forest, TreeSettings, cell_features, grow_forests, walk_trees
+from dockcast.models.tasks import across_stations
 from dockcast.operators.promotion import CHALLENGER_OUTCOMES, challenger_outcome
-from dockcast.session import task_count
+from dockcast.sources.files import tasks_for
 
 _REPLAYED_DAYS = (
     "day date, n_train bigint, test_mae double, baseline_test_mae double, outcome string, champion_day date, "
     "n_day bigint, champion_mae double, fresh_mae double, baseline_mae double"
 )
+_STATIONS_AT_ONCE = 24
 
 
 class _Fit(NamedTuple):
-    """What was trained on one day, with the test errors of the trees and of the plain mean."""
+    """What was trained on one day, as its ``mean`` and its trees' value per cell, with the test errors of both."""
 
     day: int
-    forest: Forest
+    mean: float
+    by_cell: np.ndarray
     test_mae: float
     mean_test_mae: float
 
@@ -44,8 +48,8 @@ def replay_policy(
 
     At each midnight a station's trees are fitted on its observations up to ``hold_out`` earlier and
     tested on the rest so far. The promotion rules then pick the Champion that forecasts the day.
-    Each day adds its own rows to the training totals and scores only the held-out period and
-    itself, so the work is linear in the days.
+    Each day adds its own rows to the training totals and walks its trees once per calendar
+    cell, so the work is linear in the days.
 
     The Baseline is the first day's unless retraining is forced. A Challenger must beat the
     Champion's logged error, so the Champion is the best Challenger so far, or the latest one if
@@ -66,38 +70,59 @@ def replay_policy(
         challenger_outcome(F.lit(0), F.lit(0)).alias("if_not_worse"),
         challenger_outcome(F.lit(1), F.lit(0)).alias("if_worse"),
     )
+    n_tasks = tasks_for(observations)
     examples = observations.select(
         "station_id", F.unix_seconds("ts").alias("seconds"), calendar_cell("ts", holidays).alias("cell"), "bikes"
-    ).repartition(task_count(observations.sparkSession), "station_id")
-    held_out = int(hold_out.total_seconds())
-    history = examples.join(policies, "station_id")
-    return per_station(history, lambda group: _replay_station(group, settings, held_out), _REPLAYED_DAYS)
+    ).repartition(n_tasks, "station_id")
+    replay = partial(_replay_stations, settings=settings, held_out=int(hold_out.total_seconds()))
+    return across_stations(examples.join(policies, "station_id"), replay, _REPLAYED_DAYS, n_tasks)
 
 
-def _replay_station(group: pa.Table, settings: TreeSettings, held_out: int) -> Iterator[dict]:
-    group, (policy,) = group.sort_by("seconds"), group[:1].to_pylist()
-    seconds, bikes = group["seconds"].to_numpy(), group["bikes"].to_numpy().astype(float)
-    cells, position = np.unique(group["cell"].to_numpy(), return_inverse=True)
-    features = cell_features(cells)
-    counts, sums, n_counted = np.zeros(len(cells), np.int64), np.zeros(len(cells)), 0
+class _History:
+    """A station's observations in time order, and the rows that test and that make up each of its ``days``."""
 
-    def error_of_trees(forest: Forest, rows: slice) -> float:
-        return np.abs(walk_trees(forest, features[:, position[rows]]) - bikes[rows]).mean()
+    def __init__(self, rows: pa.Table, held_out: int) -> None:
+        rows, (self.policy,) = rows.select(["seconds", "cell", "bikes"]).sort_by("seconds"), rows[:1].to_pylist()
+        seconds, self.bikes = rows["seconds"].to_numpy(), rows["bikes"].to_numpy().astype(float)
+        self.cells, self.position = np.unique(rows["cell"].to_numpy(), return_inverse=True)
+        self.days = []
+        for day, start, size in zip(*np.unique(seconds // DAY, return_index=True, return_counts=True), strict=True):
+            n_train = np.searchsorted(seconds, day * DAY - held_out, side="right")
+            if 0 < n_train < start:
+                self.days.append((int(day), slice(n_train, start), slice(start, start + size)))
 
-    def error_of_mean(forest: Forest, rows: slice) -> float:
-        return np.abs(forest.base_score - bikes[rows]).mean()
+    def training_totals(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each day, the cells of its training rows with their counts and sums."""
+        counts, sums, n_counted = np.zeros(len(self.cells), np.int64), np.zeros(len(self.cells)), 0
+        for _, tested, _ in self.days:
+            added, n_counted = slice(n_counted, tested.start), tested.start
+            np.add.at(counts, self.position[added], 1)
+            np.add.at(sums, self.position[added], self.bikes[added])
+            seen = np.flatnonzero(counts)
+            yield self.cells[seen], counts[seen], sums[seen]
+
+
+def _replay_stations(stations: Iterator[pa.Table], settings: TreeSettings, held_out: int) -> Iterator[dict]:
+    for histories in batched((_History(rows, held_out) for rows in stations), _STATIONS_AT_ONCE):
+        forests = grow_forests((totals for history in histories for totals in history.training_totals()), settings)
+        for history in histories:
+            yield from _replay_station(history, forests)
+
+
+def _replay_station(history: _History, forests: Iterator[Forest]) -> Iterator[dict]:
+    policy, bikes, features = history.policy, history.bikes, cell_features(history.cells)
+
+    def error_of_trees(by_cell: np.ndarray, rows: slice) -> float:
+        return np.abs(by_cell[history.position[rows]] - bikes[rows]).mean()
+
+    def error_of_mean(mean: float, rows: slice) -> float:
+        return np.abs(mean - bikes[rows]).mean()
 
     baseline = champion = None
-    for day, start, size in zip(*np.unique(seconds // DAY, return_index=True, return_counts=True), strict=True):
-        n_train = np.searchsorted(seconds, day * DAY - held_out, side="right")
-        if not 0 < n_train < start:
-            continue
-        added, tested, today = slice(n_counted, n_train), slice(n_train, start), slice(start, start + size)
-        np.add.at(counts, position[added], 1)
-        np.add.at(sums, position[added], bikes[added])
-        seen, n_counted = np.flatnonzero(counts), n_train
-        forest = grow_trees(cells[seen], counts[seen], sums[seen], settings)
-        fresh = _Fit(int(day), forest, error_of_trees(forest, tested), error_of_mean(forest, tested))
+    for day, tested, today in history.days:
+        forest = next(forests)
+        mean, by_cell = forest.base_score, walk_trees(forest, features)
+        fresh = _Fit(day, mean, by_cell, error_of_trees(by_cell, tested), error_of_mean(mean, tested))
 
         if baseline is None or policy["force_retrain"]:
             baseline = fresh
@@ -106,14 +131,15 @@ def _replay_station(group: pa.Table, settings: TreeSettings, held_out: int) -> I
         if wins and outcome in CHALLENGER_OUTCOMES:
             champion = fresh
         yield {
+            "station_id": policy["station_id"],
             "day": fresh.day,
-            "n_train": n_train,
+            "n_train": tested.start,
             "test_mae": fresh.test_mae,
             "baseline_test_mae": baseline.mean_test_mae,
             "outcome": outcome,
             "champion_day": champion and champion.day,
-            "n_day": size,
-            "champion_mae": champion and error_of_trees(champion.forest, today),
-            "fresh_mae": error_of_trees(forest, today),
-            "baseline_mae": error_of_mean(baseline.forest, today),
+            "n_day": today.stop - today.start,
+            "champion_mae": champion and error_of_trees(champion.by_cell, today),
+            "fresh_mae": error_of_trees(by_cell, today),
+            "baseline_mae": error_of_mean(baseline.mean, today),
         }

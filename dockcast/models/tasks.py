@@ -1,12 +1,16 @@
 """Run a function on each station's rows inside Spark tasks."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_RECORDS_PER_BATCH = 10_000
+
 
 def per_station(rows: DataFrame, compute: Callable[[pa.Table], Iterable[Mapping]], schema: str) -> DataFrame:
     """The records that ``compute`` yields for each station's rows, as ``station_id`` and the columns of ``schema``.
@@ -21,3 +25,27 @@ def per_station(rows: DataFrame, compute: Callable[[pa.Table], Iterable[Mapping]
         return pa.Table.from_pylist([{**station, **record} for record in compute(group)], arrow_schema)
 
     return rows.groupBy("station_id").applyInArrow(as_table, result)
+
+
+def across_stations(
+    rows: DataFrame, compute: Callable[[Iterator[pa.Table]], Iterable[Mapping]], schema: str, n_tasks: int
+) -> DataFrame:
+    """The same for work that stations can share. Rows already dealt to ``n_tasks`` by station stay where they are.
+
+    ``compute`` draws a task's stations one after the other, and names the ``station_id`` in its records.
+    """
+    result = StructType.fromDDL(f"station_id bigint, {schema}")
+    arrow_schema = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stations = groupby(_cut_between_stations(batches), lambda piece: piece["station_id"][0].as_py())
+        records = compute(pa.Table.from_batches(pieces) for _, pieces in stations)
+        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(records, _RECORDS_PER_BATCH))
+
+    return rows.repartition(n_tasks, "station_id").sortWithinPartitions("station_id").mapInArrow(run, result)
+
+
+def _cut_between_stations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["station_id"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))

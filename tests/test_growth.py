@@ -3,13 +3,18 @@
 import math
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from dockcast.models import forest
+from dockcast.models.boosting import DEFAULT_SETTINGS
 from dockcast.models.pooled import next_hour_examples, station_habits
+from dockcast.models.tasks import across_stations
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
 from dockcast.plans.common import read_readings
+from dockcast.session import session_settings
 from tests.support.comparing import assert_same_rows
 from tests.support.rows import GOLD, READINGS, at, frame, rows_of
 
@@ -46,3 +51,20 @@ def test_first_arrivals_are_the_same_when_shuffled_by_hour(spark, awkward_dir):
     readings = read_readings(spark, awkward_dir).select(odd.columns).union(odd)
     by_hour, by_bucket = (first_arrivals(readings, "reading_id", "bikes", by_hour=flag) for flag in (True, False))
     assert rows_of(by_hour) == rows_of(by_bucket)
+
+
+def test_forests_grown_together_are_those_grown_alone():
+    random = np.random.default_rng(0)
+    shapes = [random.choice(200_000, size, replace=False) for size in (1, 30, 30)]
+    totals = [(cells, random.integers(1, 5, len(cells)), 40 * random.random(len(cells))) for cells in shapes * 20]
+    alone = [forest.grow_trees(*own, DEFAULT_SETTINGS) for own in totals]
+    assert list(forest.grow_forests(totals, DEFAULT_SETTINGS)) == alone
+
+
+def test_a_station_stays_whole_across_arrow_batches(spark):
+    def sizes(tables):
+        return ({"station_id": table["station_id"][0].as_py(), "n": len(table)} for table in tables)
+
+    rows = spark.range(100).selectExpr("nullif(id % 4, 0) AS station_id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert rows_of(across_stations(rows, sizes, "n bigint", 2)) == [(1, 25), (2, 25), (3, 25), (None, 25)]
