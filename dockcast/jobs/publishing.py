@@ -9,6 +9,7 @@ from dockcast.operators.changes import content_digest
 from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.series import first_arrivals
 from dockcast.sources.catalog import CatalogSchema
+from dockcast.sources.table import days_of
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +44,11 @@ def refresh_catalog_tables(
     readings = readings.select("reading_id", "station_id", "ts", "bikes")
     of_readings, of_predictions = content_digest(readings), content_digest(predictions)
     is_new = {
-        "gold": tables.refresh("gold", first_arrivals(readings, "bikes"), of_readings),
+        "gold": tables.refresh("gold", first_arrivals(readings, "bikes", by_hour=True), of_readings),
         "predictions": tables.refresh("predictions", predictions, of_predictions),
     }
-    monitoring = monitoring_rows(tables.read("gold"), tables.read("predictions"))
+    published = tables.read("predictions")
+    monitoring = monitoring_rows(tables.read("gold"), published, days_of(published))
     is_new["monitoring"] = tables.refresh("monitoring", monitoring, f"{of_readings} {of_predictions}")
 
     report = PublishingReport(

@@ -1,9 +1,12 @@
 """Actual counts joined with predictions."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.clock import utc_date
+from dockcast.functions.clock import on_days, utc_date
 from dockcast.operators.predictions import KEY
 from dockcast.operators.skew import partitioned
 
@@ -17,9 +20,19 @@ def _as_forecasts(predictions: DataFrame) -> DataFrame:
     return predictions.withColumnRenamed("bikes", "prediction").select(*KEY, *_FORECAST)
 
 
-def monitoring_rows(series: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Every series row, with the ``prediction`` for its station and time if there is one."""
-    return series.join(partitioned(_as_forecasts(predictions)), KEY, "left")
+def monitoring_rows(
+    series: DataFrame, predictions: DataFrame, predicted_days: Collection[date] | None = None
+) -> DataFrame:
+    """Every series row, with the ``prediction`` for its station and time if there is one.
+
+    Given all UTC dates that have predictions, the series rows of other days are not shuffled or sorted.
+    """
+    forecasts = partitioned(_as_forecasts(predictions))
+    if predicted_days is None:
+        return series.join(forecasts, KEY, "left")
+    may_match = on_days("ts", predicted_days)
+    others = series.where(~may_match.eqNullSafe(True))
+    return series.where(may_match).join(forecasts, KEY, "left").unionByName(others, allowMissingColumns=True)
 
 
 def monitoring_rows_by_time(

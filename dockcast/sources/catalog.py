@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.sources.files import require_locations, write_parquet
+from dockcast.sources.files import bounded_tasks, require_locations, write_parquet
 
 _LABEL, _FOLDER, _SHOWN = "dockcast.label", "dockcast.folder", "dockcast.version"
 
@@ -89,7 +89,8 @@ class CatalogSchema:
         home = self.spark.sql(f"DESCRIBE SCHEMA {self._qualified()}").where("info_name = 'Location'").first()[1]
         # The catalog reports an escaped URI, but takes plain paths.
         folder = f"{unquote(home)}/{table}-{uuid4().hex}"
-        write_parquet(rows, folder)
+        with bounded_tasks(rows):
+            write_parquet(rows, folder)
         self.spark.sql(
             f"CREATE TABLE {self._qualified(table)} ({rows.schema.toNullable().toDDL()}) USING parquet "
             f"LOCATION {_literal(folder)} "

@@ -10,11 +10,13 @@ from dockcast.models import forest
 from dockcast.models.boosting import DEFAULT_SETTINGS
 from dockcast.models.pooled import next_hour_examples, station_habits
 from dockcast.models.tasks import across_stations
+from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
 from dockcast.plans.common import read_readings
 from dockcast.session import session_settings
+from dockcast.sources.table import days_of
 from tests.support.comparing import assert_same_rows
 from tests.support.rows import GOLD, READINGS, at, frame, rows_of
 
@@ -68,3 +70,12 @@ def test_a_station_stays_whole_across_arrow_batches(spark):
     rows = spark.range(100).selectExpr("nullif(id % 4, 0) AS station_id")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert rows_of(across_stations(rows, sizes, "n bigint", 2)) == [(1, 25), (2, 25), (3, 25), (None, 25)]
+
+
+def test_days_without_predictions_go_around_the_monitoring_join():
+    day = at("2025-05-02")
+    gold = frame(GOLD, [(1, day, 4), (None, day, 5), (1, at("2025-05-03"), 6), (1, None, 7)])
+    predictions = frame("stored_predictions", [(1, day, 4.5, "1", day), (1, None, 1.0, "1", day)])
+    rows, joined = monitoring_rows(gold, predictions, days_of(predictions)), monitoring_rows(gold, predictions)
+    assert "Union" in plan_of(rows)
+    assert (rows.dtypes, rows_of(rows)) == (joined.dtypes, rows_of(joined))
