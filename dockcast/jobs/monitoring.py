@@ -11,12 +11,14 @@ from dockcast.operators.profiles import DRIFT_COLUMNS, SEGMENT, daily_histograms
 from dockcast.operators.quality import daily_quality, weekly_quality
 from dockcast.operators.series import known_stations
 from dockcast.sources.scratch import materialize
+from dockcast.sources.table import days_of
 from dockcast.sources.warehouse import Warehouse
 
 
 def run_monitoring(warehouse: Warehouse) -> DataFrame:
     """Overwrite ``monitoring`` from gold and the predictions, and refresh its daily and weekly quality."""
-    rows = monitoring_rows(known_stations(warehouse.read("gold")), warehouse.read("predictions"))
+    predictions = warehouse.read("predictions")
+    rows = monitoring_rows(known_stations(warehouse.read("gold")), predictions, days_of(predictions))
     monitoring = warehouse.table("monitoring").overwrite(rows)
     warehouse.table("quality_daily").overwrite(daily_quality(scored_pairs(monitoring)))
     warehouse.table("quality_weekly").overwrite(weekly_quality(scored_pairs(monitoring)))

@@ -2,10 +2,13 @@
 
 import math
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
+from dockcast.jobs.monitoring import run_monitoring
 from dockcast.models import forest
 from dockcast.models.boosting import DEFAULT_SETTINGS
 from dockcast.models.pooled import next_hour_examples, station_habits
@@ -14,8 +17,9 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
-from dockcast.plans.common import read_readings
+from dockcast.plans.common import NOW, read_readings
 from dockcast.session import session_settings
+from dockcast.sources import files, scratch
 from dockcast.sources.table import days_of
 from tests.support.comparing import assert_same_rows
 from tests.support.rows import GOLD, READINGS, at, frame, rows_of
@@ -79,3 +83,33 @@ def test_days_without_predictions_go_around_the_monitoring_join():
     rows, joined = monitoring_rows(gold, predictions, days_of(predictions)), monitoring_rows(gold, predictions)
     assert "Union" in plan_of(rows)
     assert (rows.dtypes, rows_of(rows)) == (joined.dtypes, rows_of(joined))
+
+
+class Write(NamedTuple):
+    """The plan of a write, the files that it reads, and how many bytes of them a task may take."""
+
+    plan: str
+    inputs: str
+    split_bytes: int
+
+
+@pytest.fixture
+def writes(spark, monkeypatch) -> list[Write]:
+    seen, write_parquet = [], files.write_parquet
+
+    def record(rows: DataFrame, *arguments: str) -> None:
+        split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes").removesuffix("b"))
+        seen.append(Write(plan_of(rows), " ".join(rows.inputFiles()), split_bytes))
+        write_parquet(rows, *arguments)
+
+    monkeypatch.setattr(files, "write_parquet", record)
+    monkeypatch.setattr(scratch, "write_parquet", record)
+    return seen
+
+
+def test_the_monitoring_job_joins_only_the_predicted_days(warehouse, writes):
+    gold = frame(GOLD, [(1, NOW, 4), (1, at("2025-04-03"), 6)])
+    predictions = frame("stored_predictions", [(1, NOW, 4.5, "1", NOW)])
+    monitoring = run_monitoring(warehouse.with_views(gold=gold, predictions=predictions))
+    assert rows_of(monitoring, "bikes", "prediction") == [(4, 4.5), (6, None)]
+    assert "Union" in writes[0].plan
