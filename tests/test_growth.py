@@ -7,11 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockcast.jobs.monitoring import run_monitoring
 from dockcast.models import forest
 from dockcast.models.boosting import DEFAULT_SETTINGS
-from dockcast.models.pooled import next_hour_examples, station_habits
+from dockcast.models.pooled import PooledModel, next_hour_examples, station_habits
 from dockcast.models.tasks import across_stations
 from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
@@ -113,3 +114,16 @@ def test_the_monitoring_job_joins_only_the_predicted_days(warehouse, writes):
     monitoring = run_monitoring(warehouse.with_views(gold=gold, predictions=predictions))
     assert rows_of(monitoring, "bikes", "prediction") == [(4, 4.5), (6, None)]
     assert "Union" in writes[0].plan
+
+
+def test_a_pooled_fit_computes_its_points_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf(returnType="double", useArrow=False)
+    def target(number: int) -> float:
+        computed.add(1)
+        return number % 3 / 2
+
+    points = spark.range(50).selectExpr("id % 3 AS hour", "1 AS weight", "id AS point_id")
+    PooledModel.fit(points.withColumn("target", target("point_id")), spark.range(0))
+    assert computed.value == 50
