@@ -21,6 +21,8 @@ _CLUSTER_DEFAULTS = {"spark.sql.streaming.stateStore.providerClass": f"{_STREAMI
 _LOCAL_DEFAULTS = session.SMALL_SPLITS | {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
+# Only to count its rows, RocksDB would look up every key before it writes or evicts it.
+_STATE_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 _WRITTEN, _SKIPPED = "written", "skipped"
 
 
@@ -98,6 +100,7 @@ def _drain(
         "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1),
     }
     own_settings |= session.unless_set(spark, _LOCAL_DEFAULTS if session.is_local(spark) else _CLUSTER_DEFAULTS)
+    own_settings |= session.unless_set(spark, _STATE_DEFAULTS)
     # A query works on its own copy of the settings, taken when it starts.
     with session.session_settings(spark, own_settings | dict(settings or {})):
         query = writer.trigger(availableNow=True).start(queryName=checkpoint, checkpointLocation=checkpoint)

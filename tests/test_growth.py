@@ -21,7 +21,9 @@ from dockcast.operators.series import first_arrivals
 from dockcast.plans.common import NOW, read_readings
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
+from dockcast.sources.inputs import DataFolder
 from dockcast.sources.table import days_of
+from dockcast.streaming.runner import for_each_batch
 from tests.support.comparing import assert_same_rows
 from tests.support.rows import GOLD, READINGS, at, frame, rows_of
 
@@ -127,3 +129,12 @@ def test_a_pooled_fit_computes_its_points_once(spark):
     points = spark.range(50).selectExpr("id % 3 AS hour", "1 AS weight", "id AS point_id")
     PooledModel.fit(points.withColumn("target", target("point_id")), spark.range(0))
     assert computed.value == 50
+
+
+def test_state_rows_are_counted_only_if_the_session_asks(spark, awkward_dir, tmp_path):
+    key, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+    readings = DataFolder(spark, awkward_dir).stream("station_readings", "ts")
+    for name, own in {"default": {}, "asked": {key: "true"}}.items():
+        with session_settings(spark, own):
+            for_each_batch(readings, lambda rows, _: seen.append(rows.sparkSession.conf.get(key)), f"{tmp_path}/{name}")
+    assert seen == ["false", "true"]
