@@ -97,7 +97,7 @@ def closest_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series row with the counts at the five closest stations in the same bucket."""
     closest = nearest.nearest_stations(_positions(spark, data_dir))
-    return neighbours.with_close_bikes(read_series(spark, data_dir), closest)
+    return neighbours.with_close_bikes(read_series(spark, data_dir, by_hour=True), closest)
 
 
 NEIGHBOUR_FEATURES_SQL = f"""

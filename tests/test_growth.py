@@ -18,6 +18,7 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
+from dockcast.plans import stations
 from dockcast.plans.common import NOW, read_readings
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
@@ -138,3 +139,13 @@ def test_state_rows_are_counted_only_if_the_session_asks(spark, awkward_dir, tmp
         with session_settings(spark, own):
             for_each_batch(readings, lambda rows, _: seen.append(rows.sparkSession.conf.get(key)), f"{tmp_path}/{name}")
     assert seen == ["false", "true"]
+
+
+def assert_small_scans(writes: list[Write], table: str = "station_readings") -> None:
+    assert max(write.split_bytes for write in writes if table in write.inputs) <= 8 * 2**20
+
+
+def test_neighbour_blocks_are_packed_from_hours_in_small_tasks(spark, awkward_dir, writes):
+    stations.neighbour_features(spark, awkward_dir)
+    assert_small_scans(writes[-1:])
+    assert "Generate explode" in writes[-1].plan
