@@ -228,7 +228,8 @@ class DailyTable(VersionedTable):
         dated = self._conform(rows).withColumn(_DAY_FOLDER, utc_date(self.time_column))
         if len(days) > _DAYS_WITHOUT_SHUFFLE:
             dated = dated.hint("rebalance", _DAY_FOLDER)
-        files.write_parquet(dated, folder, _DAY_FOLDER)
+        with files.bounded_tasks(dated):
+            files.write_parquet(dated, folder, _DAY_FOLDER)
 
         names = [name for name in files.list_names(self.spark, folder) if name.startswith(_DAY_FOLDER)]
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}

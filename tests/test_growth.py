@@ -18,7 +18,7 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
-from dockcast.plans import stations
+from dockcast.plans import ingestion, stations
 from dockcast.plans.common import NOW, read_readings
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
@@ -149,3 +149,8 @@ def test_neighbour_blocks_are_packed_from_hours_in_small_tasks(spark, awkward_di
     stations.neighbour_features(spark, awkward_dir)
     assert_small_scans(writes[-1:])
     assert "Generate explode" in writes[-1].plan
+
+
+def test_loads_are_merged_into_gold_in_small_tasks(spark, awkward_dir, writes):
+    ingestion.gold_incremental_merge(spark, awkward_dir)
+    assert_small_scans(writes)
