@@ -154,3 +154,17 @@ def test_neighbour_blocks_are_packed_from_hours_in_small_tasks(spark, awkward_di
 def test_loads_are_merged_into_gold_in_small_tasks(spark, awkward_dir, writes):
     ingestion.gold_incremental_merge(spark, awkward_dir)
     assert_small_scans(writes)
+
+
+def test_gold_is_rebuilt_in_small_tasks(spark, awkward_dir, writes):
+    ingestion.gold_rebuild(spark, awkward_dir)
+    assert_small_scans(writes)
+
+
+def test_larger_files_get_more_partitions_and_the_session_keeps_its_settings(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(files, "_stored_bytes", lambda rows: 8 * 2**30)
+    partitions, split = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {split: "1m"}):
+        with files.bounded_tasks(read_readings(spark, awkward_dir)):
+            assert (spark.conf.get(partitions), spark.conf.get(split)) == ("1024", str(2**20))
+        assert (spark.conf.get(partitions, None), spark.conf.get(split)) == (None, "1m")
