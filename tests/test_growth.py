@@ -18,7 +18,7 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
-from dockcast.plans import ingestion, stations
+from dockcast.plans import ingestion, stations, training
 from dockcast.plans.common import NOW, read_readings
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
@@ -168,3 +168,9 @@ def test_larger_files_get_more_partitions_and_the_session_keeps_its_settings(spa
         with files.bounded_tasks(read_readings(spark, awkward_dir)):
             assert (spark.conf.get(partitions), spark.conf.get(split)) == ("1024", str(2**20))
         assert (spark.conf.get(partitions, None), spark.conf.get(split)) == (None, "1m")
+
+
+def test_the_split_is_made_from_hours_in_small_tasks(spark, awkward_dir, writes):
+    training.train_test_split(spark, awkward_dir)
+    assert_small_scans(writes)
+    assert "Generate explode" in writes[0].plan
