@@ -1,22 +1,27 @@
 """Fit boosted trees on calendar features, one model per station, all stations in parallel."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.calendar import Holidays
-from dockcast.models.forest import Forest, TreeSettings
+from dockcast.models.forest import Forest, TreeSettings, grow_forests
 from dockcast.models.histograms import StationHistogram, cell_histograms
-from dockcast.models.tasks import per_station
+from dockcast.models.tasks import across_stations, per_station
 from dockcast.operators.splits import is_training
+from dockcast.sources.files import tasks_for
 from dockcast.sources.schemas import TREES
 
 DEFAULT_SETTINGS = TreeSettings()
 
+_STATIONS_AT_ONCE = 64
+
 
 def fit_trees(histograms: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit a model for each station that has training observations, and measure it on both sets.
@@ -28,13 +33,23 @@ def fit_trees(histograms: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS)
     """
     overridden = [name for name in asdict(settings) if name in histograms.columns]
 
-    def fit(rows: pa.Table) -> Iterator[dict]:
-        histogram = StationHistogram(rows)
-        training, test = histogram.training, ~histogram.training
-        if training.any():
-            forest = histogram.fit(replace(settings, **{name: rows[name][0].as_py() for name in overridden}))
-            residuals = histogram.residuals(forest)
+    def fit_alone(rows: pa.Table) -> Iterator[dict]:
+        return _fit_stations([rows], replace(settings, **{name: rows[name][0].as_py() for name in overridden}))
+
+    schema = f"base_score double, trees {TREES}, n_train bigint, train_mae double, n_test bigint, test_mae double"
+    if overridden:
+        return per_station(histograms, fit_alone, schema)
+    return across_stations(histograms, partial(_fit_stations, settings=settings), schema, tasks_for(histograms))
+
+
+def _fit_stations(stations: Iterable[pa.Table], settings: TreeSettings) -> Iterator[dict]:
+    histograms = ((rows["station_id"][0].as_py(), StationHistogram(rows)) for rows in stations)
+    for some in batched(((station, own) for station, own in histograms if own.training.any()), _STATIONS_AT_ONCE):
+        forests = grow_forests((histogram.training_totals() for _, histogram in some), settings)
+        for (station, histogram), forest in zip(some, forests, strict=True):
+            training, test, residuals = histogram.training, ~histogram.training, histogram.residuals(forest)
             yield {
+                "station_id": station,
                 **forest.as_record(),
                 "n_train": histogram.size(training),
                 "train_mae": histogram.mae(residuals, training),
@@ -42,9 +57,6 @@ def fit_trees(histograms: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS)
                 "test_mae": histogram.mae(residuals, test),
             }
 
-    figures = "n_train bigint, train_mae double, n_test bigint, test_mae double"
-    return per_station(histograms, fit, f"base_score double, trees {TREES}, {figures}")
-
 
 def train_and_test(
     observations: DataFrame, cutoffs: DataFrame, holidays: Holidays, settings: TreeSettings = DEFAULT_SETTINGS

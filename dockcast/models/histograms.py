@@ -33,10 +33,14 @@ class StationHistogram:
         cells, self._position = np.unique(self.cell, return_inverse=True)
         self._features = cell_features(cells)
 
+    def training_totals(self) -> tuple[np.ndarray, ...]:
+        """The cells of the training rows, with their counts and sums."""
+        cell, count, bikes = (values[self.training] for values in (self.cell, self.count, self.bikes))
+        return cell, count, count * bikes.astype(float)
+
     def fit(self, settings: TreeSettings) -> Forest:
         """Boosted trees for the training observations, of which there must be some."""
-        cell, count, bikes = (values[self.training] for values in (self.cell, self.count, self.bikes))
-        return grow_trees(cell, count, count * bikes.astype(float), settings)
+        return grow_trees(*self.training_totals(), settings)
 
     def residuals(self, forest: Forest) -> np.ndarray:
         """Each row's count minus the model's prediction; NaN where the model has none."""

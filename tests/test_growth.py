@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dockcast.jobs.monitoring import run_monitoring
 from dockcast.models import forest
-from dockcast.models.boosting import DEFAULT_SETTINGS
+from dockcast.models.boosting import DEFAULT_SETTINGS, fit_trees
+from dockcast.models.histograms import cell_histograms
 from dockcast.models.pooled import PooledModel, next_hour_examples, station_habits
 from dockcast.models.tasks import across_stations
 from dockcast.operators.monitoring import monitoring_rows
@@ -19,7 +20,7 @@ from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
 from dockcast.plans import ingestion, stations, training
-from dockcast.plans.common import NOW, read_readings
+from dockcast.plans.common import NOW, read_observations, read_readings
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
 from dockcast.sources.inputs import DataFolder
@@ -174,3 +175,11 @@ def test_the_split_is_made_from_hours_in_small_tasks(spark, awkward_dir, writes)
     training.train_test_split(spark, awkward_dir)
     assert_small_scans(writes)
     assert "Generate explode" in writes[0].plan
+
+
+def test_stations_are_fitted_together_without_another_shuffle(spark, awkward_dir):
+    histograms = cell_histograms(read_observations(spark, awkward_dir), [], F.lit(True))
+    together, alone = fit_trees(histograms), fit_trees(histograms.withColumn("n_trees", F.lit(10)))
+    assert "MapInArrow" in plan_of(together)
+    assert plan_of(together).count("Exchange") == plan_of(histograms).count("Exchange")
+    assert rows_of(together) == rows_of(alone)
