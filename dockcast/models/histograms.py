@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.models.forest import Forest, TreeSettings, cell_features, grow_trees, walk_trees
-from dockcast.session import task_count
+from dockcast.sources.files import tasks_for
 
 
 def cell_histograms(observations: DataFrame, holidays: Holidays, is_training: Column) -> DataFrame:
@@ -21,7 +21,7 @@ def cell_histograms(observations: DataFrame, holidays: Holidays, is_training: Co
     """
     cell = calendar_cell("ts", holidays).alias("cell")
     examples = observations.select("station_id", is_training.alias("training"), cell, "bikes")
-    return examples.repartition(task_count(examples.sparkSession), "station_id").groupBy(examples.columns).count()
+    return examples.repartition(tasks_for(examples), "station_id").groupBy(examples.columns).count()
 
 
 class StationHistogram:

@@ -183,3 +183,9 @@ def test_stations_are_fitted_together_without_another_shuffle(spark, awkward_dir
     assert "MapInArrow" in plan_of(together)
     assert plan_of(together).count("Exchange") == plan_of(histograms).count("Exchange")
     assert rows_of(together) == rows_of(alone)
+
+
+def test_histograms_of_larger_files_take_more_tasks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(files, "_stored_bytes", lambda rows: 8 * 2**30)
+    histograms = cell_histograms(read_observations(spark, awkward_dir), [], F.lit(True))
+    assert ", 1024), REPARTITION_BY_NUM" in plan_of(histograms)
