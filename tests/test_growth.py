@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.jobs.monitoring import run_monitoring
+from dockcast.jobs.training import run_baseline
 from dockcast.models import forest
 from dockcast.models.boosting import DEFAULT_SETTINGS, fit_trees
 from dockcast.models.histograms import cell_histograms
@@ -20,7 +21,7 @@ from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
 from dockcast.plans import ingestion, stations, training
-from dockcast.plans.common import NOW, read_observations, read_readings
+from dockcast.plans.common import NOW, read_observations, read_readings, warehouse_with_gold
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
 from dockcast.sources.inputs import DataFolder
@@ -189,3 +190,8 @@ def test_histograms_of_larger_files_take_more_tasks(spark, awkward_dir, monkeypa
     monkeypatch.setattr(files, "_stored_bytes", lambda rows: 8 * 2**30)
     histograms = cell_histograms(read_observations(spark, awkward_dir), [], F.lit(True))
     assert ", 1024), REPARTITION_BY_NUM" in plan_of(histograms)
+
+
+def test_the_baseline_reads_gold_in_small_tasks(spark, awkward_dir, writes):
+    run_baseline(warehouse_with_gold(spark, awkward_dir, "model_configs"), now=NOW)
+    assert_small_scans(writes, "/gold/")
