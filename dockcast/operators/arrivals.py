@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.clock import BUCKET, MINUTE, floor_time, period_number
 from dockcast.operators.skew import ordered_chunks, rows_matching, salted_join
+from dockcast.sources.files import bounded_tasks
 from dockcast.sources.scratch import materialize
 
 # 19 years of 10-minute buckets, 16 MB.
@@ -94,10 +95,12 @@ def losses_by_limit(readings: DataFrame, limits_minutes: Sequence[int] = LIMITS_
         .groupBy("station_id", period_number("ts").alias("bucket"))
         .agg(F.min("reading_id").alias("reading_id"), F.min_by("feed_id", "reading_id").alias("feed_id"))
     )
+    with bounded_tasks(readings):
+        firsts = materialize(firsts.drop("station_id"))
     losses = [F.count_if(F.col("minutes_behind") >= limit) for limit in limits_minutes]
     by_limit = F.explode(F.map_from_arrays(F.lit(list(limits_minutes)), "losses")).alias("limit_minutes", "n_lost")
     return (
-        _with_minutes_behind(materialize(firsts.drop("station_id")), MOST_BROADCAST_BUCKETS)
+        _with_minutes_behind(firsts, MOST_BROADCAST_BUCKETS)
         .groupBy("feed_id")
         .agg(F.count("*").alias("n_buckets"), F.array(*losses).alias("losses"))
         .select("feed_id", by_limit, "n_buckets")

@@ -20,7 +20,7 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
-from dockcast.plans import ingestion, stations, training
+from dockcast.plans import ingestion, series, stations, training
 from dockcast.plans.common import NOW, read_observations, read_readings, warehouse_with_gold
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
@@ -195,3 +195,8 @@ def test_histograms_of_larger_files_take_more_tasks(spark, awkward_dir, monkeypa
 def test_the_baseline_reads_gold_in_small_tasks(spark, awkward_dir, writes):
     run_baseline(warehouse_with_gold(spark, awkward_dir, "model_configs"), now=NOW)
     assert_small_scans(writes, "/gold/")
+
+
+def test_first_readings_are_found_in_small_tasks(spark, awkward_dir, writes):
+    series.lateness_tradeoff(spark, awkward_dir)
+    assert_small_scans(writes)
