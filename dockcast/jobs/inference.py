@@ -14,12 +14,15 @@ from dockcast.operators.backfill import days_with_holes, filled_holes, unfilled_
 from dockcast.operators.predictions import KEY, ambiguous_batches, last_delivered
 from dockcast.operators.registry import CHAMPION
 from dockcast.operators.skew import partitioned, salted_join
-from dockcast.session import task_count
+from dockcast.sources.files import bounded_tasks, tasks_for
 from dockcast.sources.scratch import materialize
 from dockcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Trees compress far better than series, so the size of their files says little about a task's memory.
+_VERSIONS_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class InferenceReport:
@@ -69,9 +72,10 @@ def run_backfill(warehouse: Warehouse, readings: DataFrame | None = None) -> Bac
     version = ["model_name", "model_version"]
     days = with_version_of_day(days_with_holes(readings, predictions.read(), registry.configs), registry.versions)
     # Days are small rows but slow to score, so they are dealt out by number rather than by size.
-    dealt = days.repartition(task_count(warehouse.spark), *version)
+    dealt = days.repartition(max(tasks_for(days), registry.versions.count() // _VERSIONS_PER_TASK), *version)
     models = dealt.join(partitioned(registry.versions.select(*version, *MODEL)), version, "left")
-    scored = materialize(with_day_forecasts(models, Registry(warehouse.with_views(gold=readings)).holidays()))
+    with bounded_tasks(models):
+        scored = materialize(with_day_forecasts(models, Registry(warehouse.with_views(gold=readings)).holidays()))
 
     backfill = Backfill(filled_holes(scored), warehouse.table("unfilled_days").overwrite(unfilled_days(scored)))
     predictions.merge(backfill.inserted.withColumn("batch_id", F.lit(None).cast("long")), DataFrame.unionByName)

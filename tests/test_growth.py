@@ -20,7 +20,7 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
-from dockcast.plans import ingestion, series, stations, training
+from dockcast.plans import inference, ingestion, series, stations, training
 from dockcast.plans.common import NOW, read_observations, read_readings, warehouse_with_gold
 from dockcast.session import session_settings
 from dockcast.sources import files, scratch
@@ -200,3 +200,9 @@ def test_the_baseline_reads_gold_in_small_tasks(spark, awkward_dir, writes):
 def test_first_readings_are_found_in_small_tasks(spark, awkward_dir, writes):
     series.lateness_tradeoff(spark, awkward_dir)
     assert_small_scans(writes)
+
+
+def test_holes_are_found_and_filled_in_small_tasks(spark, awkward_dir, writes):
+    inference.prediction_backfill_job(spark, awkward_dir)
+    assert_small_scans(writes)
+    assert_small_scans(writes, "stored_predictions")
