@@ -38,14 +38,13 @@ def conflicts(readings: DataFrame) -> DataFrame:
     rows = _placed(readings).withColumn("ts", floor_time("ts"))
     partly_null = F.count("bikes").between(1, F.count("*") - 1)
     buckets = rows.groupBy(key).agg(((F.min("bikes") < F.max("bikes")) | partly_null).alias("disputed"))
-    values = (
-        rows_matching(rows.select(*key, "reading_id", "bikes"), materialize(buckets.where("disputed")), key)
-        .groupBy(*key, "bikes")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.min("reading_id").alias("first_id"),
-            F.max("reading_id").alias("last_id"),
-        )
+    with bounded_tasks(readings):
+        disputed = materialize(buckets.where("disputed"))
+        involved = materialize(rows_matching(rows.select(*key, "reading_id", "bikes"), disputed, key))
+    values = involved.groupBy(*key, "bikes").agg(
+        F.count("*").alias("n_readings"),
+        F.min("reading_id").alias("first_id"),
+        F.max("reading_id").alias("last_id"),
     )
     return (
         values.groupBy(key)

@@ -206,3 +206,8 @@ def test_holes_are_found_and_filled_in_small_tasks(spark, awkward_dir, writes):
     inference.prediction_backfill_job(spark, awkward_dir)
     assert_small_scans(writes)
     assert_small_scans(writes, "stored_predictions")
+
+
+def test_conflicts_are_found_in_small_tasks(spark, awkward_dir, writes):
+    series.conflicting_readings(spark, awkward_dir)
+    assert_small_scans(writes)
