@@ -22,6 +22,7 @@ from dockcast.functions.clock import (
     period_number,
     seconds_between,
 )
+from dockcast.sources.files import cut_large_scans
 
 LAGS = {"bikes_10m": BUCKET, "bikes_1h": HOUR, "bikes_1d": DAY, "bikes_7d": WEEK}
 
@@ -47,9 +48,11 @@ def _first_arrivals_by_hour(timed: DataFrame, columns: tuple[str, ...]) -> DataF
     def firsts(column: str) -> Column:
         return F.array(*(F.min_by(column, F.when(slot == number, F.col("reading_id"))) for number in slots))
 
+    start = floor_time("ts", HOUR)
     return (
-        timed.withColumn("slot", F.pmod(period_number("ts"), F.lit(len(slots))).cast("int"))
-        .groupBy("station_id", floor_time("ts", HOUR).alias("start"))
+        cut_large_scans(timed, "station_id", start)
+        .withColumn("slot", F.pmod(period_number("ts"), F.lit(len(slots))).cast("int"))
+        .groupBy("station_id", start.alias("start"))
         .agg(F.expr("bit_or(shiftleft(1, slot)) AS present"), *(firsts(column).alias(column) for column in columns))
         .withColumn("slot", F.explode(F.lit(list(slots))))
         .where(F.bit_get("present", slot) == 1)

@@ -1,21 +1,27 @@
 """File operations on whatever file system a path names (HDFS, an object store, local disk)."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
 from math import ceil
 from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockcast.session import PARQUET_WRITES, SHUFFLE_PARTITIONS, SMALL_SPLITS, session_settings, task_count, unless_set
 
 # A row of a series takes a few bytes in Parquet, and some eighty in a sort or a hash table.
 _STORED_BYTES_PER_TASK = 8 * 2**20
 _SHUFFLED_BYTES_PER_TASK = 16 * 2**20
+_ROWS_PER_SCAN = 4_000_000
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -82,6 +88,27 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(system.getContentSummary(location).getLength() for system, location in places)
 
 
+def _as_pattern(path: str) -> str:
+    """Spark's readers take every path for a pattern. This one matches ``path`` alone."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _stored_rows(rows: DataFrame) -> tuple[int, int]:
+    """How many rows the Parquet files behind ``rows`` hold: in all, and in the largest task of a bounded scan.
+
+    Tasks read the footers only. Input that fits a single split is not worth that job, and counts as none.
+    """
+    if rows.isStreaming or _stored_bytes(rows) <= _STORED_BYTES_PER_TASK:
+        return 0, 0
+    paths = [_as_pattern(unquote(path)) for path in rows.inputFiles() if path.endswith(".parquet")]
+    spark = rows.sparkSession
+    settings = unless_set(spark, SMALL_SPLITS | {_LISTING_TASKS: str(task_count(spark))})
+    with bounded_tasks(rows), session_settings(spark, settings):
+        tasks = spark.read.schema(StructType()).parquet(*paths).groupBy(F.spark_partition_id()).count()
+        total, largest = tasks.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
 def tasks_for(rows: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_TASK) -> int:
     """How many tasks to deal ``rows`` out to, so that larger files mean more tasks rather than larger ones."""
     return max(task_count(rows.sparkSession), ceil(_stored_bytes(rows) / bytes_per_task))
@@ -104,6 +131,20 @@ def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     return session_settings(spark, {key: str(size) for key, size in sizes.items()})
 
 
+def cut_large_scans(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """The same rows in smaller tasks, if their files have row groups too large for one, which no split can cut.
+
+    Several tasks then read each row group, and each keeps its share of the ``keys``. An aggregation by these
+    holds fewer at a time and shuffles no more than before, whereas a repartitioning would move every row.
+    """
+    _, largest = _stored_rows(rows)
+    n_shares = ceil(largest / _ROWS_PER_SCAN)
+    if n_shares <= 1:
+        return rows
+    share = F.pmod(F.xxhash64(*keys), F.lit(n_shares))
+    return reduce(DataFrame.union, (rows.where(share == number) for number in range(n_shares)))
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "error") -> None:
     """Write rows as Parquet, with timestamps that filters can be pushed down to."""
     spark = rows.sparkSession

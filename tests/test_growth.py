@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.jobs.ingestion import rebuild_gold
 from dockcast.jobs.monitoring import run_monitoring
 from dockcast.jobs.training import run_baseline
 from dockcast.models import forest
@@ -211,3 +212,27 @@ def test_holes_are_found_and_filled_in_small_tasks(spark, awkward_dir, writes):
 def test_conflicts_are_found_in_small_tasks(spark, awkward_dir, writes):
     series.conflicting_readings(spark, awkward_dir)
     assert_small_scans(writes)
+
+
+def test_tasks_share_a_large_row_group_without_another_shuffle(spark, warehouse, writes, tmp_path):
+    columns = "id AS reading_id", "id % 100 AS station_id", "timestamp_seconds(id div 100 * 6) AS ts", "id AS bikes"
+    spark.range(0, 4_500_000, 1, 1).selectExpr(*columns).write.parquet(f"{tmp_path}/readings [1]")
+    gold = rebuild_gold(warehouse, spark.read.parquet(f"{tmp_path}/readings*"))
+    assert (writes[0].plan.count("FileScan"), writes[0].plan.count("Exchange")) == (2, 1)
+    assert gold.count() == gold.where("bikes = unix_seconds(ts) div 6 * 100 + station_id").count() == 45_000
+
+
+def test_only_large_scans_are_cut_and_first_arrivals_stay_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(files, "_stored_bytes", lambda rows: 16 * 2**20)
+    readings = read_readings(spark, awkward_dir)
+    whole = first_arrivals(readings, "reading_id", "bikes", by_hour=True)
+    monkeypatch.setattr(files, "_ROWS_PER_SCAN", math.ceil(readings.count() / 5))
+    cut = first_arrivals(readings, "reading_id", "bikes", by_hour=True)
+    assert [plan_of(rows).count("FileScan") for rows in (whole, cut)] == [1, 5]
+    assert rows_of(cut) == rows_of(whole)
+
+
+def test_files_of_other_formats_are_not_read_as_parquet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_stored_bytes", lambda rows: 16 * 2**20)
+    frame(READINGS, [(1, 7, NOW, 4)]).write.orc(f"{tmp_path}/readings")
+    assert rows_of(first_arrivals(spark.read.orc(f"{tmp_path}/readings"), "bikes", by_hour=True)) == [(7, NOW, 4)]
