@@ -15,7 +15,7 @@ from dockcast.models.forest import Forest, TreeSettings, grow_forests
 from dockcast.models.histograms import StationHistogram, cell_histograms
 from dockcast.models.tasks import across_stations, per_station
 from dockcast.operators.splits import is_training
-from dockcast.sources.files import tasks_for
+from dockcast.sources.files import tasks_to_hold
 from dockcast.sources.schemas import TREES
 
 DEFAULT_SETTINGS = TreeSettings()
@@ -39,7 +39,7 @@ def fit_trees(histograms: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS)
     schema = f"base_score double, trees {TREES}, n_train bigint, train_mae double, n_test bigint, test_mae double"
     if overridden:
         return per_station(histograms, fit_alone, schema)
-    return across_stations(histograms, partial(_fit_stations, settings=settings), schema, tasks_for(histograms))
+    return across_stations(histograms, partial(_fit_stations, settings=settings), schema, tasks_to_hold(histograms))
 
 
 def _fit_stations(stations: Iterable[pa.Table], settings: TreeSettings) -> Iterator[dict]:

@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame
 
 from dockcast.functions.calendar import Holidays, calendar_cell
 from dockcast.models.forest import Forest, TreeSettings, cell_features, grow_trees, walk_trees
-from dockcast.sources.files import tasks_for
+from dockcast.sources.files import tasks_to_hold
 
 
 def cell_histograms(observations: DataFrame, holidays: Holidays, is_training: Column) -> DataFrame:
     """The ``count`` of observations per ``station_id``, ``training`` flag, calendar ``cell`` and ``bikes``.
 
-    The result stays partitioned by station, so per-station tasks need no further shuffle.
+    The result stays partitioned by station, so per-station tasks need no further shuffle. A short history
+    has about as many histogram rows as observations, so the tasks are sized to hold all of these.
     """
     cell = calendar_cell("ts", holidays).alias("cell")
     examples = observations.select("station_id", is_training.alias("training"), cell, "bikes")
-    return examples.repartition(tasks_for(examples), "station_id").groupBy(examples.columns).count()
+    return examples.repartition(tasks_to_hold(examples), "station_id").groupBy(examples.columns).count()
 
 
 class StationHistogram:

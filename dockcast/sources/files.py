@@ -20,6 +20,7 @@ from dockcast.session import PARQUET_WRITES, SHUFFLE_PARTITIONS, SMALL_SPLITS, s
 _STORED_BYTES_PER_TASK = 8 * 2**20
 _SHUFFLED_BYTES_PER_TASK = 16 * 2**20
 _ROWS_PER_SCAN = 4_000_000
+_ROWS_HELD_PER_TASK = 500_000
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -114,6 +115,12 @@ def tasks_for(rows: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_TASK) ->
     return max(task_count(rows.sparkSession), ceil(_stored_bytes(rows) / bytes_per_task))
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """The same for tasks that keep their rows in memory. Those also go by number, however well they compress."""
+    total, _ = _stored_rows(rows)
+    return max(tasks_for(rows), ceil(total / _ROWS_HELD_PER_TASK))
+
+
 def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     """Keep the tasks that scan and shuffle ``rows`` inside a ``with`` block small, however many the rows are.
 

@@ -1,6 +1,7 @@
 """What keeps shuffles narrow and tasks small as the network grows, and that it changes no result."""
 
 import math
+import re
 from datetime import date
 from typing import NamedTuple
 
@@ -236,3 +237,11 @@ def test_files_of_other_formats_are_not_read_as_parquet(spark, tmp_path, monkeyp
     monkeypatch.setattr(files, "_stored_bytes", lambda rows: 16 * 2**20)
     frame(READINGS, [(1, 7, NOW, 4)]).write.orc(f"{tmp_path}/readings")
     assert rows_of(first_arrivals(spark.read.orc(f"{tmp_path}/readings"), "bikes", by_hour=True)) == [(7, NOW, 4)]
+
+
+def test_well_compressed_gold_is_fitted_in_tasks_sized_by_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_stored_bytes", lambda rows: 16 * 2**20)
+    columns = "id div 5000 AS station_id", "timestamp_seconds(id % 5000 * 600) AS ts", "3L AS bikes"
+    spark.range(4_500_000).selectExpr(*columns).write.parquet(f"{tmp_path}/gold")
+    models = fit_trees(cell_histograms(spark.read.parquet(f"{tmp_path}/gold"), [], F.lit(True)))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(models)) == ["9"]
