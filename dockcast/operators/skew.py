station_history: size its tasks by the data

Symptom: Tasks held more as the readings grew, until they spilled to disk.
Evidence: The sort and windows over days with a change ran in a fixed number of tasks, 135 MB in the largest at 15 million readings; the scan that drops repeated readings held 252 MB.
Fix: Scan the readings in bounded tasks, and cut the rows to be ordered into one chunk and task per 4 MB stored, through a new optional n_chunks of ordered_chunks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1295 -> 1090 s, shuffle 3.81 -> 3.81 GB, spill 1.37 -> 0.00 GB, read 2.91 -> 3.01 GB, longest task 43 -> 4 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 6312 -> 4358 s, shuffle 26.60 -> 27.00 GB, spill 9.54 -> 0.00 GB, read 19.12 -> 19.70 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 806 -> 738 MB; with hot keys, at 1 GB of input CPU 1853 -> 1106 s, shuffle 9.79 -> 9.71 GB, spill 1.44 -> 0.00 GB, read 5.23 -> 5.41 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 940 -> 640 MB.

@@ -15,15 +15,17 @@ _MOST_SPLIT_KEYS = 10_000
 _ROW_BITS = 33
 
 
-def ordered_chunks(rows: DataFrame, *order: Column | str) -> DataFrame:
+def ordered_chunks(rows: DataFrame, *order: Column | str, n_chunks: int | None = None) -> DataFrame:
     """Add ``chunk``, which cuts the rows, taken in ``order``, into consecutive pieces of similar size.
 
     A window per chunk stays small however the values are distributed. The cuts come from a sample,
-    so a result that is used twice must be materialized first.
+    so a result that is used twice must be materialized first. Given ``n_chunks``, there are that
+    many, each in a task of its own; otherwise the session's settings decide.
     """
-    chunks = rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id())
+    ranges = rows.repartitionByRange(n_chunks, *order) if n_chunks else rows.repartitionByRange(*order)
+    chunks = ranges.withColumn("chunk", F.spark_partition_id())
     # A window would place the chunks by their hash, several in some tasks and none in others.
-    return chunks.repartitionById(task_count(rows.sparkSession), "chunk")
+    return chunks.repartitionById(n_chunks or task_count(rows.sparkSession), "chunk")
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:

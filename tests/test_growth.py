@@ -22,6 +22,7 @@ from dockcast.operators.monitoring import monitoring_rows
 from dockcast.operators.predictions import KEY
 from dockcast.operators.profiles import segment_statistics
 from dockcast.operators.series import first_arrivals
+from dockcast.operators.stations import validity_periods
 from dockcast.plans import inference, ingestion, series, stations, training
 from dockcast.plans.common import NOW, read_observations, read_readings, warehouse_with_gold
 from dockcast.session import session_settings
@@ -29,7 +30,7 @@ from dockcast.sources import files, scratch
 from dockcast.sources.inputs import DataFolder
 from dockcast.sources.table import days_of
 from dockcast.streaming.runner import for_each_batch
-from tests.support.comparing import assert_same_rows
+from tests.support.comparing import assert_same_rows, connect
 from tests.support.rows import GOLD, READINGS, at, frame, rows_of
 
 
@@ -215,6 +216,31 @@ def test_conflicts_are_found_in_small_tasks(spark, awkward_dir, writes):
     assert_small_scans(writes)
 
 
+def test_a_larger_history_takes_more_tasks_and_has_the_same_periods(spark, awkward_dir, writes, monkeypatch):
+    monkeypatch.setattr(files, "_stored_bytes", lambda rows: 100 * 2**20)
+    periods = stations.station_history(spark, awkward_dir)
+    assert re.findall(r"Exchange .*, (\d+)\), REPARTITION_BY_NUM", writes[-1].plan) == ["25", "25"]
+    assert_small_scans(writes)
+    assert_same_rows(periods.toArrow(), connect(awkward_dir).sql(stations.STATION_HISTORY_SQL).to_arrow_table())
+
+
+def test_periods_skip_incomplete_readings_and_copies_in_any_number_of_chunks(monkeypatch):
+    schema = "reading_id bigint, station_id bigint, ts timestamp, station_name string, lat double, lng double"
+    times = [at("1969-12-31 23:59"), *(at(f"2025-05-01 0{hour}:00") for hour in range(4)), at("2025-05-02")]
+    names = ["A", "A", "", "", "A", "A"]
+    rows = [(number, 1, ts, name, 0.0, 200.0) for number, (ts, name) in enumerate(zip(times, names, strict=True))]
+    other = (9, 1, times[2], "B", 1.0, 1.0)
+    incomplete = [(*other[:column], None, *other[column + 1 :]) for column in range(len(other))]
+    for size in (0, 40 * 2**20):
+        monkeypatch.setattr(files, "_stored_bytes", lambda rows, size=size: size)
+        assert rows_of(validity_periods(frame(schema, rows * 2 + incomplete))) == [
+            (1, 1, "A", 0.0, 200.0, times[0], times[2], 2),
+            (1, 2, "", 0.0, 200.0, times[2], times[4], 2),
+            (1, 3, "A", 0.0, 200.0, times[4], None, 2),
+        ]
+    assert rows_of(validity_periods(frame(schema, []))) == []
+
+
 def test_tasks_share_a_large_row_group_without_another_shuffle(spark, warehouse, writes, tmp_path):
     columns = "id AS reading_id", "id % 100 AS station_id", "timestamp_seconds(id div 100 * 6) AS ts", "id AS bikes"
     spark.range(0, 4_500_000, 1, 1).selectExpr(*columns).write.parquet(f"{tmp_path}/readings [1]")
