catalog_tables_job: plan a table only when it is to be written

Symptom: A run without new input went over the readings and the predictions a second time, although it wrote nothing.
Evidence: Gold and monitoring were planned before their labels were compared, and planning them counts the rows of the reading files and scans the predictions for their days: 19.2 million rows in 6 stages at 15 million readings.
Fix: CatalogSchema.refresh also takes a function, which it calls only for a new version, and the job passes gold and monitoring that way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1369 -> 1330 s, shuffle 6.95 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 9.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 10416 -> 6689 s, shuffle 48.22 -> 44.76 GB, spill 0.00 -> 0.00 GB, read 67.90 -> 60.02 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1887 -> 1223 s, shuffle 6.64 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 9.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -43,12 +43,18 @@ def refresh_catalog_tables(
 
     readings = readings.select("reading_id", "station_id", "ts", "bikes")
     of_readings, of_predictions = content_digest(readings), content_digest(predictions)
+
+    def gold() -> DataFrame:
+        return first_arrivals(readings, "bikes", by_hour=True)
+
+    def monitoring() -> DataFrame:
+        published = tables.read("predictions")
+        return monitoring_rows(tables.read("gold"), published, days_of(published))
+
     is_new = {
-        "gold": tables.refresh("gold", first_arrivals(readings, "bikes", by_hour=True), of_readings),
+        "gold": tables.refresh("gold", gold, of_readings),
         "predictions": tables.refresh("predictions", predictions, of_predictions),
     }
-    published = tables.read("predictions")
-    monitoring = monitoring_rows(tables.read("gold"), published, days_of(published))
     is_new["monitoring"] = tables.refresh("monitoring", monitoring, f"{of_readings} {of_predictions}")
 
     report = PublishingReport(

@@ -6,6 +6,7 @@ listing. A table takes one writer at a time.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -58,13 +59,16 @@ class CatalogSchema:
         # Somebody else's table may have such a name too.
         return sorted(int(match[1]) for match in matches if match and _LABEL in self._properties(match[0]))
 
-    def refresh(self, name: str, rows: DataFrame, label: str) -> bool:
-        """Make ``rows`` a new version, unless the latest one has this ``label``. Tells whether it wrote one."""
+    def refresh(self, name: str, rows: DataFrame | Callable[[], DataFrame], label: str) -> bool:
+        """Make ``rows`` a new version, unless the latest one has this ``label``. Tells whether it wrote one.
+
+        Rows that take a scan just to plan can be given as a function, which is called only if they are written.
+        """
         latest = max(self.versions(name), default=0)
         is_new = not latest or self._properties(f"{name}_v{latest}")[_LABEL] != label
         if is_new:
             latest += 1
-            self._write(f"{name}_v{latest}", rows, label)
+            self._write(f"{name}_v{latest}", rows() if callable(rows) else rows, label)
         self._show(name, latest)
         return is_new
 

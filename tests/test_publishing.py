@@ -7,6 +7,7 @@ import pytest
 from dockcast.cli import main
 from dockcast.jobs.publishing import PublishingReport, refresh_catalog_tables
 from dockcast.operators.changes import content_digest
+from dockcast.plans.common import read_readings, read_table
 from dockcast.sources.catalog import CatalogSchema
 from tests.support.rows import READINGS, at, frame, rows_of
 
@@ -47,6 +48,26 @@ def test_only_tables_with_new_input_are_rewritten(publish, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["it's here"]
 
 
+def test_an_idle_run_computes_nothing_but_the_digests(spark, tables, awkward_dir, tmp_path, monkeypatch):
+    def jobs_of(action) -> int:
+        context, tag = spark.sparkContext, uuid4().hex
+        context.addJobTag(tag)
+        try:
+            action()
+        finally:
+            context.removeJobTag(tag)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+    def run() -> PublishingReport:
+        return refresh_catalog_tables(*inputs, tables.catalog, tables.schema, location=str(tmp_path))
+
+    monkeypatch.setattr("dockcast.sources.files._stored_bytes", lambda rows: 16 * 2**20)
+    inputs = read_readings(spark, awkward_dir), read_table(spark, awkward_dir, "stored_predictions")
+    assert run().written == ["gold", "predictions", "monitoring"]
+    assert jobs_of(run) == jobs_of(lambda: [content_digest(rows) for rows in inputs]) > 0
+
+
 def test_superseded_versions_expire_but_not_the_current_one_or_a_strangers_table(spark, tables, publish):
     publish(FIRST_READINGS, 1.0)
     spark.range(1).write.saveAsTable(f"{tables.schema}.gold_v7")
