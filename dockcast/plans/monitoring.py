catalog_tables_job: sum up unchanged tables only once

Symptom: After a run that changed nothing, gold, predictions and monitoring were scanned and aggregated all over again.
Evidence: The last summary repeated the four stages of the one before on the very same files: 29.6 million rows read and 18 MB shuffled at 15 million readings.
Fix: After each run, look up the files that the three names lead to, and sum them up only if that has not been done in this call. A name that moves is read anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1369 -> 1330 s, shuffle 6.95 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 9.29 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 10416 -> 6689 s, shuffle 48.22 -> 44.76 GB, spill 0.00 -> 0.00 GB, read 67.90 -> 60.02 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1887 -> 1223 s, shuffle 6.64 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 9.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -33,6 +33,7 @@ EARLIER_RUN = datetime(2025, 5, 7, 12, tzinfo=UTC)
 FIRST_PUBLICATION = datetime(2025, 5, 7, tzinfo=UTC)
 RETAINED_FROM = datetime(2025, 4, 3, 12, tzinfo=UTC)
 
+_PUBLISHED_VALUES = {"gold": "bikes", "predictions": "bikes", "monitoring": "prediction"}
 _ERRORS = "count(*) AS n, avg(miss) AS bias, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse"
 _REGRESSION = f"""{_ERRORS}, avg(abs(miss / bikes)) FILTER (bikes <> 0) AS mape,
     CASE WHEN min(bikes) < max(bikes) THEN 1 - sum(miss * miss) / (count(*) * var_pop(bikes)) END AS r2"""
@@ -67,20 +68,27 @@ def catalog_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = F.lit(FIRST_PUBLICATION)
     early = readings.where(F.col("arrived_at") < clock), predictions.where(F.col("prediction_date") < clock)
     catalog, schema, location = "spark_catalog", f"dockcast_{uuid4().hex}", scratch_folder(spark)
-    found = []
+    found, totals = [], {}
     for run_number, inputs in enumerate([early, (readings, predictions), (readings, predictions)], 1):
         refresh_catalog_tables(*inputs, catalog, schema, location=location)
-        totals = _published_totals(spark, f"{catalog}.{schema}")
-        found.append(materialize(totals.select(F.lit(run_number).alias("run_number"), "*")))
+        # A version's files never change, so names that still lead to the same files have the same totals.
+        files = _published_files(spark, f"{catalog}.{schema}")
+        if files not in totals:
+            totals[files] = materialize(_published_totals(spark, f"{catalog}.{schema}"))
+        found.append(totals[files].select(F.lit(run_number).alias("run_number"), "*"))
     return reduce(DataFrame.unionByName, found)
 
 
+def _published_files(spark: SparkSession, namespace: str) -> tuple[frozenset[str], ...]:
+    return tuple(frozenset(spark.table(f"{namespace}.{name}").inputFiles()) for name in _PUBLISHED_VALUES)
+
+
 def _published_totals(spark: SparkSession, namespace: str) -> DataFrame:
     totals = [
         spark.table(f"{namespace}.{name}")
         .groupBy(F.lit(name).alias("table_name"), "station_id", utc_date("ts").alias("day"))
         .agg(F.count("*").alias("n_rows"), F.count(value).alias("n_values"), F.avg(value).alias("mean_value"))
-        for name, value in {"gold": "bikes", "predictions": "bikes", "monitoring": "prediction"}.items()
+        for name, value in _PUBLISHED_VALUES.items()
     ]
     return reduce(DataFrame.unionByName, totals)
 

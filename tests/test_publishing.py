@@ -1,15 +1,18 @@
 """What other jobs find in Spark's catalog after each run of the publishing job."""
 
+from unittest.mock import Mock
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockcast.cli import main
 from dockcast.jobs.publishing import PublishingReport, refresh_catalog_tables
 from dockcast.operators.changes import content_digest
+from dockcast.plans import monitoring
 from dockcast.plans.common import read_readings, read_table
 from dockcast.sources.catalog import CatalogSchema
-from tests.support.rows import READINGS, at, frame, rows_of
+from tests.support.rows import READINGS, arrow_table, at, frame, rows_of
 
 NOON = at("2025-02-03 12:00")
 FIRST_READINGS = [(2, 1, at("2025-02-03 12:01"), 5), (3, 1, NOON, 6), (4, None, NOON, 7), (5, 1, None, 8)]
@@ -68,6 +71,38 @@ def test_an_idle_run_computes_nothing_but_the_digests(spark, tables, awkward_dir
     assert jobs_of(run) == jobs_of(lambda: [content_digest(rows) for rows in inputs]) > 0
 
 
+@pytest.mark.parametrize(("copies", "runs_that_write"), [(0, 1), (2, 2)])
+def test_unchanged_tables_are_summed_up_once(spark, tmp_path, monkeypatch, copies, runs_that_write):
+    names = ["reading_id", "station_id", "ts", "bikes", "arrived_at"]
+    arrivals = [*((*row, NOON) for row in FIRST_READINGS), (*EARLIER_READING, monitoring.FIRST_PUBLICATION)]
+    readings = [dict(zip(names, row, strict=True)) for row in arrivals] * copies
+    for name, rows in {"station_readings": readings, "stored_predictions": []}.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    summing = Mock(wraps=monitoring._published_totals)
+    monkeypatch.setattr(monitoring, "_published_totals", summing)
+
+    found = monitoring.catalog_tables_job(spark, str(tmp_path))
+    expected = [
+        (run_number, name, station_id, NOON.date(), 1, *(bikes if name == "gold" else (0, None)))
+        for run_number in (1, 2, 3)
+        for name in ("gold", "monitoring")
+        for station_id, bikes in {1: (1, 5.0) if run_number == 1 else (0, None), None: (1, 7.0)}.items()
+    ]
+    assert rows_of(found) == (expected if copies else [])
+    assert summing.call_count == runs_that_write
+
+
+def test_the_totals_show_a_name_that_moves_in_the_last_run(spark, awkward_dir, monkeypatch):
+    def refresh_and_roll_back(readings, predictions, catalog, schema, location):
+        if not refresh_catalog_tables(readings, predictions, catalog, schema, location=location).written:
+            spark.sql(f"ALTER VIEW {schema}.gold AS SELECT * FROM {schema}.gold_v1")
+
+    monkeypatch.setattr(monitoring, "refresh_catalog_tables", refresh_and_roll_back)
+    gold = monitoring.catalog_tables_job(spark, awkward_dir).where("table_name = 'gold'")
+    first, second, third = (rows_of(gold.where(f"run_number = {number}").drop("run_number")) for number in (1, 2, 3))
+    assert third == first != second
+
+
 def test_superseded_versions_expire_but_not_the_current_one_or_a_strangers_table(spark, tables, publish):
     publish(FIRST_READINGS, 1.0)
     spark.range(1).write.saveAsTable(f"{tables.schema}.gold_v7")
