@@ -224,6 +224,12 @@ def test_a_larger_history_takes_more_tasks_and_has_the_same_periods(spark, awkwa
     assert_same_rows(periods.toArrow(), connect(awkward_dir).sql(stations.STATION_HISTORY_SQL).to_arrow_table())
 
 
+def test_days_with_a_change_are_dropped_before_readings_are_counted(spark, awkward_dir, writes):
+    stations.station_history(spark, awkward_dir)
+    plan = writes[-2].plan
+    assert plan.index("partial_count(distinct reading_id") < plan.index("LeftAnti")
+
+
 def test_periods_skip_incomplete_readings_and_copies_in_any_number_of_chunks(monkeypatch):
     schema = "reading_id bigint, station_id bigint, ts timestamp, station_name string, lat double, lng double"
     times = [at("1969-12-31 23:59"), *(at(f"2025-05-01 0{hour}:00") for hour in range(4)), at("2025-05-02")]
